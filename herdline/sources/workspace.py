@@ -1,0 +1,39 @@
+"""Scratch space that every executor can reach and that outlives any one of them."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which a cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset, and then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="herdline-"))
+    return context.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute a table now and cut its lineage, so that later steps neither repeat nor lose the work."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet, so that Spark knows the real size and can skip columns."""
+    path = fresh_folder(df.sparkSession, "scratch")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

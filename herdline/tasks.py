@@ -1,0 +1,15 @@
+"""Support for the few steps that run Python inside Spark tasks."""
+
+import sys
+from collections.abc import Callable
+
+from pyspark import cloudpickle
+
+
+def runs_in_tasks(function: Callable) -> Callable:
+    """Send a function's code along with its tasks, so that executors need not have this package.
+
+    The function may use other modules of the package only for plain constants.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function
