@@ -5,17 +5,17 @@ an array of ``(x, y)`` vertices in either direction. Everything here works withi
 of shapes needs no shuffle and gives the same digits however the table is partitioned.
 """
 
+import sys
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from herdline.functions.arrays import let
+from herdline.functions.arrays import array_sum, let
 
 GEOMETRY_TYPE = "array<array<array<struct<x:double,y:double>>>>"
 
-# A few units in the last place of a double.
-_RELATIVE_NOISE = 1e-15
+_RELATIVE_NOISE = sys.float_info.epsilon
 
 
 def vertex(x: Column, y: Column) -> Column:
@@ -45,18 +45,21 @@ def num_holes(geometry: Column | str) -> Column:
 
 def num_vertices(geometry: Column | str) -> Column:
     """How many vertices are stored, closing and repeated ones included; 0 for null."""
-    return _size(vertices(geometry))
+    return F.coalesce(F.aggregate(F.flatten(geometry), F.lit(0), lambda count, ring: count + F.size(ring)), F.lit(0))
 
 
 def num_repeated_vertices(geometry: Column | str) -> Column:
     """How many vertices equal the one before them in their ring; 0 for null."""
-    repeats = F.transform(F.flatten(geometry), lambda ring: map_edges(ring, lambda a, b: a == b))
-    return _size(F.array_remove(F.flatten(repeats), False))
 
+    def repeats(ring: Column) -> Column:
+        return F.filter(ring, lambda point, i: (point.x == F.get(ring, i - 1).x) & (point.y == F.get(ring, i - 1).y))
 
-def bounds(points: Column | str) -> Column:
+    return _size(F.flatten(F.transform(F.flatten(geometry), repeats)))
+
+
+def bounds(points: Column) -> Column:
     """The box ``(min_x, min_y, max_x, max_y)`` around an array of vertices; all null if it is empty."""
-    xs, ys = F.transform(points, lambda point: point.x), F.transform(points, lambda point: point.y)
+    xs, ys = points.x, points.y
     return F.struct(
         F.array_min(xs).alias("min_x"),
         F.array_min(ys).alias("min_y"),
@@ -70,11 +73,6 @@ def map_rings(geometry: Column | str, change: Callable[[Column], Column]) -> Col
     return F.transform(geometry, lambda polygon: F.transform(polygon, change))
 
 
-def map_edges(ring: Column, value: Callable[[Column, Column], Column]) -> Column:
-    """An array with ``value(start, end)`` for every edge of a ring."""
-    return F.transform(_all_but_first(ring), lambda end, position: value(F.get(ring, position), end))
-
-
 def area_centroid(geometry: Column | str) -> Column:
     """A struct of the ``area`` of shells minus holes and of that area's centroid, ``x`` and ``y``.
 
@@ -104,43 +102,67 @@ def polygon_contains(polygon: Column | str, x: Column, y: Column) -> Column:
     return F.coalesce(F.array_min(sides) >= 0, F.lit(False))
 
 
-def _ring_moments(ring: Column, sign: Column) -> Column:
-    """A ring's area and first moments by the shoelace formula, times ``sign``; null for an empty ring.
+def polygons_from_rings(rings: Column) -> Column:
+    """Build a geometry from rings in any order, of which shells run clockwise and holes the other way.
 
-    The sums run over offsets from the first vertex, since products of raw map coordinates would cancel
-    most of their digits.
+    A hole goes to the smallest shell around it. One that lies in no shell is taken for a shell drawn backwards.
     """
 
-    def add_edge(sums: Column, end: Column) -> Column:
-        x0, y0, x1, y1 = sums.last_x, sums.last_y, end.x, end.y
-        cross = x0 * y1 - x1 * y0
-        return _struct(
-            last_x=x1,
-            last_y=y1,
-            cross=sums.cross + cross,
-            x=sums.x + (x0 + x1) * cross,
-            y=sums.y + (y0 + y1) * cross,
-            outline=sums.outline + F.abs(x1 - x0) + F.abs(y1 - y0),
+    def measured(ring: Column, number: Column) -> Column:
+        trapezoids = F.transform(_all_but_first(ring), lambda b, i: (b.x - ring[i].x) * (b.y + ring[i].y))
+        return _struct(clockwise_area=array_sum(trapezoids) / 2, number=number, ring=ring)
+
+    def with_owner(parts: Column, part: Column) -> Column:
+        def surrounds(shell: Column) -> Column:
+            start = F.get(part.ring, 0)
+            return (shell.clockwise_area > -part.clockwise_area) & (_side_of_ring(shell.ring, start.x, start.y) >= 0)
+
+        shell = F.when(part.clockwise_area < 0, F.array_min(F.filter(parts, surrounds)).number)
+        return _struct(shell=shell, number=part.number, ring=part.ring)
+
+    def polygons(parts: Column) -> Column:
+        return F.transform(
+            F.filter(parts, lambda part: F.isnull(part.shell)),
+            lambda shell: F.array_prepend(F.filter(parts, lambda part: part.shell == shell.number).ring, shell.ring),
         )
 
-    def around(origin: Column) -> Column:
-        x, y = origin.x, origin.y
+    owned = let(F.transform(rings, measured), lambda parts: F.transform(parts, lambda part: with_owner(parts, part)))
+    return let(owned, polygons)
 
-        def moments(sums: Column) -> Column:
-            factor = sign * F.signum(sums.cross)
-            area = factor * sums.cross / 2
+
+def _ring_moments(ring: Column, sign: Column) -> Column:
+    """A ring's area and first moments by the shoelace formula, times ``sign``; null for an empty ring.
+
+    The sums run over offsets from the first vertex, since products of raw map coordinates would cancel most of
+    their digits. They use plain arrays of numbers, which Spark walks several times faster than structs.
+    """
+    x0, y0 = F.get(ring, 0).x, F.get(ring, 0).y
+
+    def from_offsets(xs: Column, ys: Column) -> Column:
+        def moment(offsets: Column, crosses: Column) -> Column:
+            return array_sum(F.transform(crosses, lambda cross, i: (offsets[i] + offsets[i + 1]) * cross)) / 6
+
+        def moments(crosses: Column, signed_area: Column) -> Column:
+            factor = sign * F.signum(signed_area)
+            extent = F.array_max(xs) - F.array_min(xs) + F.array_max(ys) - F.array_min(ys)
             return _struct(
-                area=area,
-                x=area * x + factor * sums.x / 6,
-                y=area * y + factor * sums.y / 6,
-                noise=(F.abs(x) + F.abs(y) + sums.outline) * sums.outline * _RELATIVE_NOISE,
+                area=factor * signed_area,
+                x=factor * (signed_area * x0 + moment(xs, crosses)),
+                y=factor * (signed_area * y0 + moment(ys, crosses)),
+                noise=(F.abs(x0) + F.abs(y0) + extent) * extent * F.size(ring) * _RELATIVE_NOISE,
             )
 
-        offsets = F.transform(ring, lambda point: _struct(x=point.x - x, y=point.y - y))
-        start = _zeros("last_x", "last_y", "cross", "x", "y", "outline")
-        return F.when(F.isnotnull(origin), F.aggregate(offsets, start, add_edge, moments))
+        edges = F.sequence(F.lit(1), F.size(ring) - 1)
+        return let(
+            F.transform(edges, lambda i: xs[i - 1] * ys[i] - xs[i] * ys[i - 1]),
+            lambda crosses: let(array_sum(crosses) / 2, lambda signed_area: moments(crosses, signed_area)),
+        )
+
+    def offsets(values: Column, first: Column) -> Column:
+        return let(first, lambda origin: F.transform(values, lambda value: value - origin))
 
-    return let(F.get(ring, 0), around)
+    measured = let(offsets(ring.x, x0), lambda xs: let(offsets(ring.y, y0), lambda ys: from_offsets(xs, ys)))
+    return F.when(F.size(ring) > 1, measured)
 
 
 def _side_of_ring(ring: Column, x: Column, y: Column) -> Column:
@@ -149,17 +171,18 @@ def _side_of_ring(ring: Column, x: Column, y: Column) -> Column:
     Every edge that a ray from the point to the east crosses flips the sign.
     """
 
-    def flip(a: Column, b: Column) -> Column:
-        ax, ay, bx, by = a.x, a.y, b.x, b.y
-        turn = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+    def flip(b: Column, position: Column) -> Column:
+        a = F.get(ring, position - 1)
+        ax, ay, bx, by = a.x - x, a.y - y, b.x - x, b.y - y
+        turn = (b.y - a.y) * ax - (b.x - a.x) * ay
         return (
-            F.when(~y.between(F.least(ay, by), F.greatest(ay, by)), 1)
-            .when((turn == 0) & x.between(F.least(ax, bx), F.greatest(ax, bx)), 0)
-            .when(((ay > y) != (by > y)) & ((turn > 0) == (by > ay)), -1)
+            F.when(ay * by > 0, 1)
+            .when((turn == 0) & (ax * bx <= 0), 0)
+            .when(((ay > 0) != (by > 0)) & ((turn > 0) == (by > ay)), -1)
             .otherwise(1)
         )
 
-    return F.aggregate(map_edges(ring, flip), F.lit(-1), lambda side, factor: side * factor)
+    return F.aggregate(F.transform(ring, flip), F.lit(-1), lambda side, factor: side * factor)
 
 
 def _ring_sign(position: Column) -> Column:

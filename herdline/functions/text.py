@@ -8,8 +8,9 @@ from herdline.functions.arrays import let
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# Possessive quantifiers keep the match linear and off the call stack, however long a field is.
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# A field and its comma. The group is what stands between its quotes, or all of it if it is not well quoted.
+# Possessive quantifiers keep the match off the call stack, however long a field is.
+_CSV_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
 _END_OF_JSON = "end of document"
 
 
@@ -38,21 +39,13 @@ PARSERS = {"bigint": whole_number, "double": decimal_number, "date": iso_date}
 
 
 def csv_fields(line: Column | str) -> Column:
-    """Split a CSV line into any number of fields, which keep their quotes."""
+    """Split a CSV line into any number of fields. Read those that are needed with ``field_text``."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
 
 
-def unquote(field: Column) -> Column:
-    """Remove the quotes around a CSV field and undouble those inside it."""
-    quote, length = F.lit('"'), F.length(field)
-    is_quoted = F.startswith(field, quote) & F.endswith(field, quote) & (length > 1)
-    inner = F.substr(field, F.lit(2), length - 2)
-    return F.when(is_quoted, F.replace(inner, F.lit('""'), quote)).otherwise(field)
-
-
 def field_text(field: Column) -> Column:
-    """The untrimmed text of a CSV field; null if it is empty, quoted or not."""
-    return F.when(~field.isin("", '""'), unquote(field))
+    """The untrimmed text of a CSV field, with doubled quotes made single; null if it is empty."""
+    return F.replace(F.when(field != "", field), F.lit('""'), F.lit('"'))
 
 
 def json_object(text: Column | str, schema: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.functions.projections import Crs
-from herdline.jobs.reporting import log_schema, reported_failure, store_audits
+from herdline.jobs.reporting import log_schema, report, reported_failure
 from herdline.operators.spatial.boundaries import in_province, locate
 from herdline.settings import NATIONAL_CRS, PROVINCE, PROVINCIAL_CRS
 from herdline.sources.boundary_files import read_boundaries
@@ -32,7 +32,7 @@ def run(
         "regions_found": regions.agg(F.count("*").alias("num_regions")),
         "regions": regions.select("caruid", "carename"),
     }
-    store_audits(audits, f"{output_dir}/audits")
+    report(audits, f"{output_dir}/audits")
     return write_csv(centroids(regions, stored_in, measured_in), f"{output_dir}/region_centroids")
 
 

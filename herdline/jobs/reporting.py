@@ -1,13 +1,14 @@
-"""How jobs tell what they found: complete audits go to files, and their first rows to the log."""
+"""How jobs tell what they found: complete audits go to files of JSON lines, and their first rows to the log."""
 
 import logging
 from collections.abc import Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdline.operators.rows import union_all
 from herdline.sources.sinks import write_lines
 
 log = logging.getLogger("herdline")
@@ -30,32 +31,23 @@ def log_schema(name: str, df: DataFrame) -> None:
     log.info("%s has the columns %s", name, ", ".join(f"{column} {kind}" for column, kind in df.dtypes))
 
 
-def log_audits(audits: Mapping[str, DataFrame], warn_of: Collection[str] = ()) -> None:
-    """Log the first rows of each audit. Those named in ``warn_of`` are warnings if they have any rows."""
-    previews = _as_lines({name: audit.limit(LOGGED_ROWS + 1) for name, audit in audits.items()})
-    _log_lines(previews, audits, warn_of)
+def report(audits: Mapping[str, DataFrame], folder: str | None = None, warn_of: Collection[str] = ()) -> None:
+    """Log the first rows of each audit, and write it whole to ``<folder>/<name>`` if a folder is given.
 
+    The audits are computed side by side. Those named in ``warn_of`` are warnings if they have any rows.
+    """
 
-def store_audits(audits: Mapping[str, DataFrame], folder: str, warn_of: Collection[str] = ()) -> None:
-    """Write each audit whole, as JSON lines in ``<folder>/audit=<name>``, and log its first rows."""
-    lines = _as_lines(audits)
-    write_lines(lines, folder, partition_by=["audit"])
-    stored = lines.sparkSession.read.schema(lines.schema).text(folder)
-    numbered = stored.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("line_id"))
-    place = F.row_number().over(Window.partitionBy("audit").orderBy("file_name", "line_id"))
-    _log_lines(numbered.withColumn("place", place).where(F.col("place") <= LOGGED_ROWS + 1), audits, warn_of)
+    def first_lines(name: str) -> list[str]:
+        lines = audits[name].select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
+        if folder:
+            lines = write_lines(lines, f"{folder}/{name}")
+        return [line.value for line in lines.take(LOGGED_ROWS + 1)]
 
-
-def _as_lines(audits: Mapping[str, DataFrame]) -> DataFrame:
-    """All audits in one table, so that one action computes them side by side."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value")
-    return union_all(audit.select(as_json, F.lit(name).alias("audit")) for name, audit in audits.items())
-
-
-def _log_lines(previews: DataFrame, names: Collection[str], warn_of: Collection[str]) -> None:
-    rows = previews.collect()
-    for name in names:
-        lines = [row.value for row in rows if row.audit == name]
+    spark = next(iter(audits.values())).sparkSession
+    with ThreadPoolExecutor(len(audits)) as pool:
+        pending = {name: pool.submit(inheritable_thread_target(spark)(first_lines), name) for name in audits}
+    for name, outcome in pending.items():
+        lines = outcome.result()
         shown = lines[:LOGGED_ROWS] + ["..."] * (len(lines) > LOGGED_ROWS)
         level = logging.WARNING if lines and name in warn_of else logging.INFO
         log.log(level, "%s:\n  %s", name.replace("_", " "), "\n  ".join(shown or ["none"]))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.operators.census import figures
-from herdline.operators.rows import sums
+from herdline.operators.rows import sums, tag
 from herdline.operators.trade import reports, series
 from herdline.sources.stored_table import StoredTable
 from herdline.sources.tables import SCHEMAS
@@ -40,9 +40,8 @@ class SeriesStore:
 
     def apply(self, delivery: int, kept: DataFrame) -> None:
         """Add a batch. Only the years of periods that it has rows for are rewritten."""
-        batch = F.lit(delivery)
-        changes = series.roll_up(kept).withColumns({"first_batch": batch, "last_batch": batch})
-        self.table.merge(str(delivery), series.with_unit_price(changes), self._add_up)
+        changes = tag(series.roll_up(kept), first_batch=delivery, last_batch=delivery)
+        self.table.merge(str(delivery), changes, self._add_up)
 
     def read(self) -> DataFrame:
         """One row per series and period, with the first and the last batch that contributed to it."""
@@ -126,6 +125,4 @@ class _Revisions:
 
     def apply(self, delivery: str, versions: DataFrame) -> None:
         self.history.append_unseen(delivery, versions, self._version_id)
-        # More than this delivery is pending only after a stop between the two tables.
-        for pending in self.history.deliveries()[len(self.current.deliveries()) :]:
-            self.current.merge(pending, self.history.read_delivery(pending), self._fold)
+        self.current.follow(self.history, self._fold)

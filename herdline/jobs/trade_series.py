@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdline.jobs.reporting import log_audits, log_schema, reported_failure, store_audits
-from herdline.operators.profiles import count_by, distinct_values
+from herdline.jobs.reporting import log_schema, report, reported_failure
+from herdline.operators.profiles import SOURCE_ROWS, count_by, distinct_values
 from herdline.operators.rows import sums
 from herdline.operators.trade import cleaning, labels, series
 from herdline.settings import WINDOW, AnalysisWindow
@@ -23,18 +23,17 @@ def run(
 ) -> DataFrame:
     """Turn a folder of trade reports into the series table, storing all audits in ``<output_dir>/audits``.
 
-    The files are parsed once. Every audit but the list of rows outside the window then works on the much
-    smaller condensed table.
+    The files are read once; the audits and the series then work on the much smaller condensed table.
     """
     labels.require_unique_keys(lookup)
-    trade = checkpointed(read_report_folder(spark, reports_dir))
-    condensed = checkpointed(cleaning.condense(trade))
+    trade = read_report_folder(spark, reports_dir)
+    condensed = checkpointed(cleaning.condense(trade, keep_apart=~window.contains("period")))
     clean = cleaning.clean(condensed, window)
     kept = labels.kept_rows(condensed, lookup, window)
     table = checkpointed(series.series_table(kept))
     audits = {
         **loss_audits(condensed, lookup, window),
-        "rows_outside_window": cleaning.outside_window(trade, window),
+        "rows_outside_window": cleaning.outside_window(condensed, window).select("original.*", SOURCE_ROWS),
         "rows_per_year": count_by(cleaning.with_calendar(clean), "year"),
         "excluded_commodities": labels.excluded_commodities(clean, lookup),
         "rows_per_label": count_by(kept, "commodity_label"),
@@ -43,7 +42,7 @@ def run(
         "coverage": series.coverage_overview(table, window),
         "labels_present": distinct_values(table, "commodity_label"),
     }
-    store_audits(audits, f"{output_dir}/audits", warn_of=_WARNINGS)
+    report(audits, f"{output_dir}/audits", warn_of=_WARNINGS)
     log_schema("the series table", table)
     return table
 
@@ -51,7 +50,7 @@ def run(
 def build_series(trade: DataFrame, lookup: DataFrame, window: AnalysisWindow = WINDOW) -> DataFrame:
     """Turn loaded trade rows into the series table in one pass over them, logging what is lost on the way."""
     condensed = checkpointed(cleaning.condense(trade))
-    log_audits(loss_audits(condensed, lookup, window), warn_of=_WARNINGS)
+    report(loss_audits(condensed, lookup, window), warn_of=_WARNINGS)
     return series.series_table(labels.kept_rows(condensed, lookup, window))
 
 

@@ -9,8 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdline.operators.joins import computed_side
 from herdline.sources.workspace import checkpointed
 
+# Half the width, as a share of a group's rows, of the bracket in which its median is looked for.
+_BRACKET = 0.004
+
 
 def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's distinct non-null values with their ``rank``: 1 plus the number of greater rows."""
@@ -20,8 +24,17 @@ def value_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 
 def group_medians(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's exact ``median`` of the non-null values; for an even count, the mean of the middle two."""
-    counts, slices = _ordered_slices(df, keys, value)
+    """Each group's exact ``median`` of the non-null values; for an even count, the mean of the middle two.
+
+    A first pass brackets the median with a sketch, whose error in rank has a guaranteed limit. Values outside
+    the bracket only matter by their number, so they are moved onto its ends and hardly any are shuffled.
+    """
+    rows = df.where(F.isnotnull(value)).select(F.struct(*keys).alias("_keys"), value)
+    ends = F.percentile_approx(value, [0.5 - _BRACKET, 0.5 + _BRACKET], round(2 / _BRACKET))
+    # In a small group one rank is wider than the bracket's margin, so all its values stay as they are.
+    brackets = rows.groupBy("_keys").agg(F.when(F.count("*") > 4 / _BRACKET, ends).alias("_ends"))
+    moved = F.least(F.greatest(value, F.get("_ends", 0)), F.get("_ends", 1)).alias(value)
+    counts, slices = _ordered_slices(rows.join(computed_side(brackets), "_keys").select("_keys.*", moved), keys, value)
     half = F.col("_group_rows") / 2
     middle_slices = slices.where(half.between(F.col("_offset"), F.col("_offset") + F.col("_slice_rows")))
     return (

@@ -46,11 +46,13 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     """
     carried = [name for name in df.columns if name not in keys and name not in totals]
     newest = F.max_by(F.struct(*carried), F.struct(*order)).alias("_newest")
-    grouped = df.groupBy(*keys).agg(newest, *(total.alias(name) for name, total in totals.items()))
+    # Spark sorts for this kind of aggregate, and sorts fastest when the first column tells the keys apart.
+    grouping = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
+    grouped = df.groupBy(*grouping).agg(newest, *(value.alias(name) for name, value in totals.items()))
     return grouped.select(*keys, "_newest.*", *totals)
 
 
-def with_costly_columns(df: DataFrame, /, **columns: Column) -> DataFrame:
+def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
 
     Catalyst copies a column's expression into every filter on it, which repeats a parse or a pass over a

@@ -14,31 +14,46 @@ _FINEST, _COARSEST = -8, 4
 def containing_shapes(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
     """Each distinct point ``(x, y)`` in degrees that lies in a shape, with the smallest ``key`` of any such.
 
-    A polygon is filed in the finest grid whose cells are as wide as it is, so under at most four cells, and a
-    cell holds only the few polygons of about its own size. A point looks into its cell of every grid.
+    A polygon's bounding box is filed in the finest grid whose cells are as wide as it is, so under at most four
+    cells, and a cell holds only the few boxes of about its own size. A point looks into its cell of every
+    grid. Only the polygons whose box holds a point are then fetched and tested.
     """
-
-    def cell(coordinate: str) -> Column:
-        return F.floor(F.col(coordinate) / F.pow(F.lit(4), "level"))
-
-    # Copies of one polygon would multiply the candidates without changing the answer.
-    polygons = shapes.withColumn("polygon", F.explode("geometry")).groupBy("polygon").agg(F.min(key).alias(key))
-    width = F.greatest(F.col("box.max_x") - F.col("box.min_x"), F.col("box.max_y") - F.col("box.min_y"))
-    filed = (
-        with_costly_columns(polygons, box=geometry.bounds(F.get("polygon", 0)))
-        .withColumn("level", F.least(F.greatest(F.ceil(F.log2(width) / 2), F.lit(_FINEST)), F.lit(_COARSEST)))
-        .withColumn("column", F.explode(F.sequence(cell("box.min_x"), cell("box.max_x"))))
-        .withColumn("row", F.explode(F.sequence(cell("box.min_y"), cell("box.max_y"))))
-    )
+    polygons = shapes.select(key, F.posexplode("geometry").alias("polygon_no", "polygon"))
     probes = (
         points.select("x", "y")
         .distinct()
         .withColumn("level", F.explode(F.sequence(F.lit(_FINEST).cast("bigint"), F.lit(_COARSEST))))
-        .withColumns({"column": cell("x"), "row": cell("y")})
+        .withColumns({"column": _cell("x"), "row": _cell("y")})
     )
     x, y, box = F.col("x"), F.col("y"), F.col("box")
-    candidates = salted_join(probes, filed, ["level", "column", "row"]).where(
-        x.between(box.min_x, box.max_x) & y.between(box.min_y, box.max_y)
+    candidates = (
+        salted_join(probes, _filed_boxes(polygons, key), ["level", "column", "row"])
+        .where(x.between(box.min_x, box.max_x) & y.between(box.min_y, box.max_y))
+        .select("x", "y", key, "polygon_no")
+        .join(polygons, [key, "polygon_no"])
     )
     tested = with_costly_columns(candidates, inside=geometry.polygon_contains("polygon", x, y))
     return tested.where("inside").groupBy("x", "y").agg(F.min(key).alias(key))
+
+
+def _filed_boxes(polygons: DataFrame, key: str) -> DataFrame:
+    """Each polygon's ``box`` under the cells that it overlaps.
+
+    Copies of a polygon, known by their box and hash, would multiply the candidates without changing the
+    answer, so only the one with the smallest key is filed.
+    """
+    box = F.col("box")
+    width = F.greatest(box.max_x - box.min_x, box.max_y - box.min_y)
+    return (
+        with_costly_columns(polygons, box=geometry.bounds(F.get("polygon", 0)))
+        .groupBy(F.xxhash64("polygon"), "box")
+        .agg(F.min(F.struct(key, "polygon_no")).alias("first"))
+        .select("first.*", "box")
+        .withColumn("level", F.least(F.greatest(F.ceil(F.log2(width) / 2), F.lit(_FINEST)), F.lit(_COARSEST)))
+        .withColumn("column", F.explode(F.sequence(_cell("box.min_x"), _cell("box.max_x"))))
+        .withColumn("row", F.explode(F.sequence(_cell("box.min_y"), _cell("box.max_y"))))
+    )
+
+
+def _cell(coordinate: str) -> Column:
+    return F.floor(F.col(coordinate) / F.pow(F.lit(4), "level"))

@@ -7,7 +7,7 @@ total distance to any place, so the cells' optimum is a lower bound of the true
 its guess, measured against all its points, comes close enough to that bound; two passes are typical.
 """
 
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -44,7 +44,7 @@ def geometric_medians(
     settled = []
     for number in range(_MAX_PASSES):
         # Between two equal clusters every place is about as good, and full steps would jump back and forth.
-        improve = partial(_improve, tolerance, 1.0 if number < 2 else 0.5)
+        improve = _improver(tolerance, step=1.0 if number < 2 else 0.5)
         cells = _polar_cells(points.join(broadcast_if_small(guesses), "key"), pull)
         outcome = scratch_table(cells.groupBy("key").applyInPandas(improve, schema))
         settled.append(outcome.where(F.isnotnull("mean_km")))
@@ -70,6 +70,13 @@ def _polar_cells(points: DataFrame, pull: list[Column]) -> DataFrame:
     )
 
 
+def _improver(tolerance: float, step: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def improve(cells: pd.DataFrame) -> pd.DataFrame:
+        return _improve(tolerance, step, cells)
+
+    return improve
+
+
 @runs_in_tasks
 def _improve(tolerance: float, step: float, cells: pd.DataFrame) -> pd.DataFrame:
     """Accept a group's guess by filling in ``mean_km``, or else move it towards the cells' median."""

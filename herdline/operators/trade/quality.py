@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions.keys import flow_of_code, tariff_code
+from herdline.operators.joins import computed_side
 from herdline.operators.rows import sums, total, with_costly_columns
 from herdline.operators.trade.cleaning import TRADE_COLUMNS, is_complete, is_negative
 from herdline.settings import WINDOW, AnalysisWindow
@@ -13,8 +14,12 @@ def repeated_rows(trade: DataFrame) -> DataFrame:
     """Each set of equal rows with more than one member, and the value that its extra members add.
 
     ``num_ids`` is 1 for a plain redelivery and greater when the same trade came under several ids.
+    Nearly all rows are unique, so their hashes are counted first and only the suspects are compared in full.
     """
-    groups = trade.groupBy(*TRADE_COLUMNS).agg(
+    hashed = trade.withColumn("hash", F.xxhash64(*TRADE_COLUMNS))
+    shared = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    suspects = hashed.join(computed_side(shared), "hash", "left_semi")
+    groups = suspects.groupBy(*TRADE_COLUMNS).agg(
         F.min("record_id").alias("first_record_id"),
         F.count("*").alias("num_rows"),
         F.count_distinct("record_id").alias("num_ids"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from herdline.functions.text import csv_fields, field_text, iso_date
 from herdline.operators.rows import latest_per_key, total
-from herdline.sources.titled_csv import narrowest_type, split_documents
+from herdline.sources.titled_csv import named_field, narrowest_type, split_documents
 from herdline.sources.trade_reports import REPORT_COLUMNS, parse_reports
 
 FIGURE_KEY = ("animal_type", "flow_type", "period", "state", "commodity")
@@ -27,14 +27,12 @@ def file_audit(archive: DataFrame) -> DataFrame:
         .when(F.size("lines") == 0, "no_rows")
         .otherwise("ok")
     )
-    period_field = F.get("fields", F.array_position("header", "Period").cast("int") - 1)
     counts = (
         split_documents(reports)
         .withColumn("status", status)
         .withColumn("line", F.explode_outer("lines"))
         .withColumn("fields", csv_fields("line"))
-        .withColumn("period", period_field)
-        .withColumn("period", field_text(F.col("period")))
+        .withColumn("period", named_field("Period"))
         .groupBy("report_id", "status", *sent)
         .agg(
             F.count("line").alias("data_lines"),

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions.keys import commodity_description
-from herdline.operators.joins import attach_in_blocks, computed_side
-from herdline.sources.workspace import checkpointed
+from herdline.operators.joins import attach_in_blocks, broadcast_if_small
+from herdline.sources.workspace import checkpointed, scratch_table
 
 EXCLUDED = "excluded"
 
@@ -68,13 +68,16 @@ def predict_labels(unmapped: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``predicted_label`` of each ``commodity`` from its description alone, ignoring case.
 
     ``confidence`` is the share of trigrams that it has in common with the most similar example (their Dice
-    coefficient). A text that resembles no example at all is predicted to be excluded, with confidence 0.
+    coefficient). A text that resembles no example at all has confidence 0, and is taken as excluded if the
+    model knows that class.
     """
     texts = checkpointed(unmapped.select("*", _description()).withColumn("text_id", F.md5("description")))
+    model = scratch_table(model)
+    fallback = model.agg(F.min_by("label", F.struct(F.col("label") != EXCLUDED, "label"))).scalar()
     overlap = F.count("*") * 2 / (F.col("num_trigrams") + F.col("example_trigrams"))
     predictions = (
         _trigrams(texts.select("text_id", "description").distinct())
-        .join(computed_side(model), "trigram")
+        .join(broadcast_if_small(model), "trigram")
         .groupBy("text_id", "num_trigrams", "example", "example_trigrams", "label")
         .agg(F.round(F.sum("weight"), 9).alias("similarity"), overlap.alias("confidence"))
         .groupBy("text_id")
@@ -82,15 +85,16 @@ def predict_labels(unmapped: DataFrame, model: DataFrame) -> DataFrame:
     )
     return texts.join(predictions, "text_id", "left").select(
         *unmapped.columns,
-        F.coalesce("best.label", F.lit(EXCLUDED)).alias("predicted_label"),
+        F.coalesce("best.label", fallback).alias("predicted_label"),
         F.coalesce("best.confidence", F.lit(0.0)).alias("confidence"),
     )
 
 
 def _description() -> Column:
     """A commodity's description in one case, with single spaces around and between its words."""
-    folded = F.lower(F.upper(commodity_description("commodity")))
-    padded = F.concat(F.lit(" "), F.regexp_replace(folded, r"\p{M}", ""), F.lit(" "))
+    # Going through both cases also unites letters that have two forms in one of them.
+    folded = F.upper(F.regexp_replace(F.lower(commodity_description("commodity")), r"\p{M}", ""))
+    padded = F.concat(F.lit(" "), folded, F.lit(" "))
     return F.regexp_replace(padded, r"[^\p{L}\p{N}<>=]+", " ").alias("description")
 
 

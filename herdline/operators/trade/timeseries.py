@@ -4,14 +4,17 @@ All of them start from ``monthly_totals``, which leaves a series at most one row
 However many trade rows a series has, the windows and arrays here therefore stay that short.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from herdline.functions.arrays import let
 from herdline.functions.keys import series_id
 from herdline.settings import WINDOW, AnalysisWindow
+from herdline.tasks import runs_in_tasks
 
 SMOOTHING_WEIGHTS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 
@@ -144,34 +147,10 @@ def exponential_smoothing(
 
     Returns that ``alpha``, its ``squared_error`` and the ``final_level``. The smallest weight wins a tie.
     """
-
-    def smooth(alpha: Column) -> Column:
-        def state(squared_error: Column, level: Column) -> Column:
-            return F.struct(
-                alpha.alias("alpha"), squared_error.alias("squared_error"), level.alias("final_level")
-            )
-
-        def step(fit: Column, quantity: Column) -> Column:
-            error = quantity - fit.final_level
-            return state(fit.squared_error + error * error, fit.final_level + alpha * error)
-
-        return F.aggregate("quantities", state(F.lit(0.0), F.get("quantities", 0)), step)
-
-    def best(fits: Column) -> Column:
-        tied = F.array_min(fits.squared_error) * (1 + _NOISE)
-        return F.get(F.filter(fits, lambda fit: fit.squared_error <= tied), 0)
-
-    quantities = F.transform(
-        month_numbers(window.months),
-        lambda month_no: F.coalesce(F.try_element_at("by_month", month_no), F.lit(0.0)),
-    )
-    return (
-        monthly_totals(kept, window)
-        .groupBy("series_id")
-        .agg(by_month("total_quantity").alias("by_month"))
-        .withColumn("quantities", quantities)
-        .select("series_id", F.inline(F.array(let(F.transform(F.lit(sorted(weights)), smooth), best))))
-    )
+    months = F.collect_list(F.struct("month_no", "total_quantity")).alias("months")
+    histories = monthly_totals(kept, window).groupBy("series_id").agg(months)
+    schema = "series_id string, alpha double, squared_error double, final_level double"
+    return histories.mapInArrow(partial(_smooth, window.months, sorted(weights)), schema)
 
 
 def linear_trends(kept: DataFrame, window: AnalysisWindow = WINDOW) -> DataFrame:
@@ -242,6 +221,26 @@ def level_shifts(
     )
 
 
+@runs_in_tasks
+def _smooth(months: int, weights: list[float], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Step through the months for all series of a batch and all weights at once; no window can recur."""
+    alphas = np.array(weights, float)
+    for batch in batches:
+        totals = batch["months"].flatten()
+        series = np.arange(batch.num_rows)
+        owners = np.repeat(series, batch["months"].value_lengths())
+        quantities = np.zeros((months, batch.num_rows, 1))
+        quantities[totals.field("month_no"), owners, 0] = totals.field("total_quantity")
+
+        level, squared_error = quantities[0].repeat(len(alphas), axis=1), 0.0
+        for quantity in quantities:
+            error = quantity - level
+            level, squared_error = level + alphas * error, squared_error + error**2
+        best = (squared_error <= squared_error.min(axis=1, keepdims=True) * (1 + _NOISE)).argmax(axis=1)
+        fits = {"alpha": alphas[best], "squared_error": squared_error[series, best], "final_level": level[series, best]}
+        yield pa.record_batch({"series_id": batch["series_id"], **fits})
+
+
 def _panel(monthly: DataFrame, window: AnalysisWindow, min_months: int = 1) -> DataFrame:
     return fill_months(monthly, ["series_id"], window.months, min_months).fillna(0)
 

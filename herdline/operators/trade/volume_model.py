@@ -207,14 +207,15 @@ def _seasons(training: DataFrame, normal_months: Sequence[int]) -> DataFrame:
 
 
 def _trends(training: DataFrame, normal_months: Sequence[int]) -> DataFrame:
-    """Each partner's monthly ``growth`` rate, from how far its volume leans to late or to early months."""
-    lean = F.try_divide(
-        F.sum((F.col("month_no") - statistics.fmean(normal_months)) * F.col("quantity")), F.sum("quantity")
-    )
-    rate = F.try_divide(lean, F.lit(float(statistics.pvariance(normal_months))))
-    # Within less than two years, a trend cannot be told from the season.
-    usable = F.lit(normal_months[-1] - normal_months[0] >= 23)
-    return training.groupBy("partner").agg(F.when(usable, rate * _belief(_TREND_ROWS)).alias("growth"))
+    """Each partner's monthly ``growth`` rate, from how far its volume leans to late or to early years.
+
+    A month is only compared with the same month of other years, or an autumn peak would look like a trend.
+    """
+    same_season = {number: [other for other in normal_months if (other - number) % 12 == 0] for number in normal_months}
+    lateness = [number - statistics.fmean(others) for number, others in same_season.items()]
+    of_month = F.element_at(F.map_from_arrays(F.lit(normal_months), F.lit(lateness)), F.col("month_no"))
+    lean = F.try_divide(F.sum(of_month * F.col("quantity")), F.sum(F.pow(of_month, 2) * F.col("quantity")))
+    return training.groupBy("partner").agg((lean * _belief(_TREND_ROWS)).alias("growth"))
 
 
 def _chance_rows(training: DataFrame) -> Column:

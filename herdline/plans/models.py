@@ -3,10 +3,11 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from herdline.jobs.reporting import log_audits
+from herdline.jobs.reporting import report
 from herdline.operators.trade import imputation, seasonality, suggestions, volume_model
-from herdline.operators.trade.labels import unmapped_counts
+from herdline.operators.trade.labels import kept_rows, unmapped_counts
 from herdline.plans import inputs
 from herdline.sources.workspace import checkpointed
 
@@ -20,7 +21,7 @@ def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     The errors of the model and of repeating the previous year are logged.
     """
     forecasts = checkpointed(volume_model.forecast(inputs.kept_trade(spark, data_dir)))
-    log_audits({"forecast_errors": volume_model.forecast_errors(forecasts)})
+    report({"forecast_errors": volume_model.forecast_errors(forecasts)})
     return forecasts
 
 
@@ -31,9 +32,10 @@ def series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valued record's head count as predicted from its value, beside the reported one if it has any."""
-    predicted = imputation.predict_quantities(inputs.kept_trade(spark, data_dir), TRAINING_END)
-    columns = ("record_id", "period", "commodity_label", "value", "quantity", "predicted_quantity")
-    return predicted.select(*columns).withColumnRenamed("quantity", "reported_quantity").distinct()
+    trade = inputs.trade(spark, data_dir).withColumn("reported_quantity", F.col("quantity"))
+    predicted = imputation.predict_quantities(kept_rows(trade, inputs.lookup(spark, data_dir)), TRAINING_END)
+    columns = ("record_id", "period", "commodity_label", "value", "reported_quantity", "predicted_quantity")
+    return predicted.select(*columns).distinct()
 
 
 def seasonal_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

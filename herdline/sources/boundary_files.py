@@ -2,25 +2,35 @@
 
 import textwrap
 from collections.abc import Mapping
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdline.sources.geojson import parse_features, read_feature_lines
-
-_GEOJSON_SUFFIXES = (".geojsonl", ".geojsons", ".jsonl", ".ndjson")
+from herdline.sources.folders import Folder
+from herdline.sources.geojson import parse_features, read_feature_collections, read_feature_lines
+from herdline.sources.shapefile import read_shapefiles
 
 
 def read_boundaries(spark: SparkSession, path: str, properties: Mapping[str, str]) -> DataFrame:
     """The columns named in ``properties`` and the ``geometry``, from a file or a folder of files.
 
-    The path's suffix tells line-delimited GeoJSON from Parquet. A feature without an outline gets a null
-    geometry, but a damaged one fails the read, since a base map with silent holes would mislead every job.
+    The file names tell the format: shapefile, line-delimited GeoJSON, GeoJSON, or else Parquet.
     """
-    if not path.rstrip("/").lower().endswith(_GEOJSON_SUFFIXES):
-        return spark.read.parquet(path).select(*properties, "geometry")
-    features = parse_features(read_feature_lines(spark, path), properties)
-    damaged = features.where(F.col("problem").isin("malformed", "bad_coordinates")).select("feature").first()
+    suffixes = {PurePosixPath(name).suffix for name in (path, *Folder(spark, path).names(limit=20))}
+    if suffixes & {".shp", ".shx", ".dbf", ".zip"}:
+        return read_shapefiles(spark, path, properties)
+    if suffixes & {".geojsonl", ".geojsons", ".jsonl", ".ndjson"}:
+        return _base_map(read_feature_lines(spark, path), properties)
+    if suffixes & {".geojson", ".json"}:
+        return _base_map(read_feature_collections(spark, path), properties)
+    return spark.read.parquet(path).select(*properties, "geometry")
+
+
+def _base_map(features: DataFrame, properties: Mapping[str, str]) -> DataFrame:
+    """A feature without an outline gets a null geometry. A damaged one is an error, not a silent hole."""
+    parsed = parse_features(features, properties)
+    damaged = parsed.where(F.col("problem").isin("malformed", "bad_coordinates")).select("feature").first()
     if damaged:
-        raise ValueError(f"{path} has a damaged feature: {textwrap.shorten(damaged.feature, 200)}")
-    return features.select(*properties, "geometry")
+        raise ValueError(f"damaged feature: {textwrap.shorten(damaged.feature, 200)}")
+    return parsed.select(*properties, "geometry")

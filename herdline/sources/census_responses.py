@@ -26,11 +26,11 @@ _RECORDS = "array<struct<" + ",".join(f"{name}:string" for name in RECORD_FIELDS
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     """Read bodies saved as one file each into a table of responses, dated by the files' own times."""
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("response_id"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(
+        F.xxhash64("path").alias("response_id"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
         F.lit(200).alias("http_status"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
 
 

@@ -1,5 +1,6 @@
 """Listing folders and keeping small text files on any file system that Spark can write to."""
 
+import itertools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,11 +18,16 @@ class Folder:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside, sorted."""
-        if not self._files.exists(self._path):
+    def names(self, limit: int | None = None) -> list[str]:
+        """The sorted names of the files and folders directly inside, or of any ``limit`` of them."""
+        if not self._files.isDirectory(self._path):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+        entries = itertools.islice(self._files.listStatus(self._path), limit)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def is_file(self) -> bool:
+        """Whether the path is taken by a plain file."""
+        return self._files.isFile(self._path)
 
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""

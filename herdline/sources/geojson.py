@@ -1,4 +1,4 @@
-"""Line-delimited GeoJSON: one Feature per line, with a Polygon or MultiPolygon."""
+"""GeoJSON Features with a Polygon or MultiPolygon. Large maps should have one Feature per line."""
 
 from collections.abc import Mapping
 
@@ -22,6 +22,14 @@ def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
     return features.where(F.col("feature") != "")
 
 
+def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_feature_lines``, for FeatureCollections. A task reads each whole, so they must be small."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    features = json_object(F.col("content").cast("string"), "struct<features:array<variant>>").features
+    refusal = F.raise_error(F.concat("path", F.lit(" is no FeatureCollection, or too large to be read whole")))
+    return files.select(F.explode(F.coalesce(features, refusal)).alias("item")).select(F.to_json("item").alias("feature"))
+
+
 def parse_features(features: DataFrame, properties: Mapping[str, str] = COUNTY_PROPERTIES) -> DataFrame:
     """Parse the ``feature`` text into the named properties, as text, and a ``geometry``.
 

@@ -1,0 +1,125 @@
+"""Polygon shapefiles, plain or zipped, as statistical offices publish their boundaries.
+
+A shapefile's index tells where every record starts, so Spark cuts each file into ranges of records and its
+tasks read the ranges side by side. The layout is that of the *ESRI Shapefile Technical Description* (1998).
+Coordinates are returned as stored; the ``.prj`` file is not interpreted.
+"""
+
+import struct
+import zipfile
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from functools import partial
+from pathlib import PurePosixPath
+from typing import BinaryIO
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from herdline.functions.geometry import polygons_from_rings, vertex
+from herdline.tasks import open_file_system, runs_in_tasks
+
+_PARTS = (".shp", ".shx", ".dbf", ".cpg")
+_HEADER_BYTES = 100
+_NULL_SHAPE = 0
+# Polygons: flat, with heights and with measures. The extra values follow the points and are not read.
+_POLYGON_SHAPES = (5, 15, 25)
+
+
+def read_shapefiles(
+    spark: SparkSession, path: str, properties: Mapping[str, str], records_per_range: int = 2000
+) -> DataFrame:
+    """The ``.shp`` or ``.zip`` file at ``path``, or all below it, as a boundary table.
+
+    ``properties`` maps column names to attribute fields, which are read as text; blank ones are null.
+    """
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{shp,zip}")
+    ranges = (
+        files.select("path")
+        .mapInArrow(_count_records, "path string, records long")
+        .where(F.col("records") > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("records") - 1, F.lit(records_per_range))))
+        .select("path", "start", F.least(F.col("start") + records_per_range, "records").alias("stop"))
+        .repartition(spark.sparkContext.defaultParallelism, "path", "start")
+    )
+    schema = "".join(f"{column} string, " for column in properties) + "rings array<array<array<double>>>"
+    records = ranges.mapInArrow(partial(_read_ranges, dict(properties)), schema)
+    rings = F.transform("rings", lambda ring: F.transform(ring, lambda xy: vertex(xy[0], xy[1])))
+    return records.select(*properties, polygons_from_rings(rings).alias("geometry"))
+
+
+@runs_in_tasks
+def _count_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        with _open_parts(path) as parts:
+            (words,) = struct.unpack_from(">i", parts[".shx"].read(_HEADER_BYTES), 24)
+        yield pa.record_batch({"path": [path], "records": [(words * 2 - _HEADER_BYTES) // 8]})
+
+
+@runs_in_tasks
+def _read_ranges(properties: dict[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rings_type = pa.list_(pa.list_(pa.list_(pa.float64())))
+    schema = pa.schema([*((column, pa.string()) for column in properties), ("rings", rings_type)])
+    for wanted in (row for batch in batches for row in batch.to_pylist()):
+        numbers = range(wanted["start"], wanted["stop"])
+        with _open_parts(wanted["path"]) as parts:
+            records = zip(_attributes(parts, numbers, properties), _rings(parts, numbers))
+            rows = [{**attributes, "rings": rings} for attributes, rings in records if attributes is not None]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+@contextmanager
+def _open_parts(path: str) -> Iterator[dict[str, BinaryIO]]:
+    """The files that make up a shapefile, by suffix: those beside a ``.shp`` file, or inside an archive."""
+    files, place = open_file_system(path)
+    with ExitStack() as stack:
+        if place.endswith(".zip"):
+            archive = zipfile.ZipFile(stack.enter_context(files.open_input_file(place)))
+            names = [name for name in archive.namelist() if name.endswith(_PARTS) and not name.startswith("__MACOSX")]
+            open_part = archive.open
+        else:
+            found = files.get_file_info([place.removesuffix(".shp") + suffix for suffix in _PARTS])
+            names, open_part = [info.path for info in found if info.is_file], files.open_input_file
+        parts = {PurePosixPath(name).suffix: stack.enter_context(open_part(name)) for name in names}
+        if len(parts) < len(names) or not parts.keys() >= {".shp", ".shx", ".dbf"}:
+            raise ValueError(f"{path} must come with exactly one .shp, one .shx and one .dbf file")
+        yield parts
+
+
+def _rings(parts: dict[str, BinaryIO], numbers: range) -> Iterator[list | None]:
+    """Each record's rings as lists of [x, y]; None for a record without a shape."""
+    parts[".shx"].seek(_HEADER_BYTES + 8 * numbers.start)
+    for offset_words, length_words in struct.iter_unpack(">ii", parts[".shx"].read(8 * len(numbers))):
+        parts[".shp"].seek(offset_words * 2 + 8)
+        record = parts[".shp"].read(length_words * 2)
+        (shape,) = struct.unpack_from("<i", record)
+        if shape == _NULL_SHAPE:
+            yield None
+        elif shape in _POLYGON_SHAPES:
+            num_rings, num_points = struct.unpack_from("<ii", record, 36)
+            starts = np.frombuffer(record, "<i4", num_rings, 44)
+            points = np.frombuffer(record, "<f8", num_points * 2, 44 + 4 * num_rings).reshape(-1, 2)
+            yield [ring.tolist() for ring in np.split(points, starts)[1:]]
+        else:
+            raise ValueError(f"shape type {shape} is not a polygon")
+
+
+def _attributes(parts: dict[str, BinaryIO], numbers: range, properties: dict[str, str]) -> Iterator[dict | None]:
+    """Each record's wanted fields from the dBASE table; None for a record that is marked as deleted."""
+    table = parts[".dbf"]
+    encoding = parts[".cpg"].read().decode().strip() if ".cpg" in parts else "latin-1"
+    header_bytes, record_bytes = struct.unpack_from("<HH", table.read(32), 8)
+    fields, position = {}, 1
+    while (descriptor := table.read(32))[:1] != b"\r":
+        fields[descriptor[:11].split(b"\0")[0].decode(encoding)] = slice(position, position + descriptor[16])
+        position += descriptor[16]
+    if missing := set(properties.values()) - fields.keys():
+        raise ValueError(f"no field {min(missing)} among {', '.join(fields)}")
+
+    table.seek(header_bytes + record_bytes * numbers.start)
+    for _ in numbers:
+        record = table.read(record_bytes)
+        texts = {column: record[fields[name]].decode(encoding).strip(" \0") for column, name in properties.items()}
+        yield None if record.startswith(b"*") else {column: text or None for column, text in texts.items()}

@@ -32,15 +32,16 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     return reader.csv(path)
 
 
-def write_lines(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a table of one text column, besides ``partition_by``, as lines."""
-    _writer(df, path, partition_by).text(path)
+def write_lines(df: DataFrame, path: str) -> DataFrame:
+    """Write a table of one text column as lines, and return it as stored."""
+    _writer(df, path).text(path)
+    return df.sparkSession.read.schema(df.schema).text(path)
 
 
 def _writer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces the table at ``path``, once it is clear that nothing else lies there."""
     expected = _SPARK_OUTPUT + tuple(f"{column}=" for column in partition_by[:1])
-    foreign = [name for name in Folder(df.sparkSession, path).names() if not name.startswith(expected)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no earlier output of this table")
+    target = Folder(df.sparkSession, path)
+    if target.is_file() or not all(name.startswith(expected) for name in target.names()):
+        raise FileExistsError(f"{path} holds something other than an earlier output of this table")
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)

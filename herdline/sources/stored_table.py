@@ -1,128 +1,160 @@
 """A Parquet table that takes named deliveries exactly once.
 
-Plain Parquet cannot be updated in place, so a delivery writes the partitions it changes to a new folder
-under ``data/``. It then adds one small file under ``log/``, which lists the applied deliveries and the
-folders that now make up each partition. Until that file exists, readers and a restarted job see the table as
-it was. A table takes one writer at a time, and nothing is ever deleted from it.
+Plain Parquet cannot be updated in place, so a delivery writes the partitions it changes to new folders under
+``data/``. It then adds one small file under ``log/``, which lists the applied deliveries and the folders that
+now make up each partition. Until that file exists, readers and a restarted job see the table as it was.
+A table is meant for one writer at a time, and nothing is ever deleted from it.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterable
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from herdline.sources.folders import Folder
-from herdline.sources.workspace import checkpointed
+
+# For each partition's name, its folder below data/.
+Folders = dict[str, str]
+Combine = Callable[[DataFrame], DataFrame]
+
+
+@dataclass
+class _Version:
+    """One log file: what each delivery so far wrote, and the folders of each partition."""
+
+    deliveries: dict[str, Folders] = field(default_factory=dict)
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+
+    def folders(self, partitions: Iterable[str]) -> list[str]:
+        return [folder for name in partitions for folder in self.partitions.get(name, ())]
+
+    def split(self, written: Folders) -> tuple[Folders, Folders]:
+        """The written folders of partitions that the table does not have yet, and of those that it has."""
+        new = {name: folder for name, folder in written.items() if name not in self.partitions}
+        return new, {name: folder for name, folder in written.items() if name not in new}
 
 
 class StoredTable:
-    """The table at ``path``, which need not exist yet.
+    """The table at ``path``, which need not exist yet. A delivery whose name it knows changes nothing.
 
     ``partition`` is an integer expression over its columns with few distinct values, such as a year. Rows
-    that can replace or repeat each other must agree on it.
+    that can replace or repeat each other must agree on it. Set ``rebalance`` if a delivery may span dozens of
+    partitions: it spends a shuffle so that not every task writes a small file to each of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: Column | None = None, rebalance: bool = False
+    ):
         self._spark = spark
-        self._path = path
         self._schema = StructType.fromDDL(schema)
         self._is_partitioned = partition is not None
         self._partition = F.coalesce(partition, F.lit(0)) if self._is_partitioned else F.lit(0)
+        self._rebalance = rebalance
+        self._data = f"{path}/data"
         self._log = Folder(spark, f"{path}/log")
 
     def deliveries(self) -> list[str]:
         """The names of the applied deliveries, oldest first."""
-        return list(self._state()["deliveries"])
+        return list(self._latest().deliveries)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later deliveries do not change the returned DataFrame."""
-        return self._read_partitions(self._state()["partitions"])
+        version = self._latest()
+        return self._read(version.folders(version.partitions))
 
     def read_delivery(self, delivery: str) -> DataFrame:
         """The rows that an applied delivery wrote."""
-        return self._read_folders([self._state()["deliveries"][delivery]])
+        return self._read(self._latest().deliveries[delivery].values())
 
     def unused_folders(self) -> list[str]:
-        """The partition folders that the table no longer needs, for a retention policy to clear."""
-        partitions = self._state()["partitions"]
-        return [
-            f"{self._path}/data/{folder}/{partition}"
-            for folder in self._state()["deliveries"].values()
-            for partition in self._partitions_in(folder)
-            if folder not in partitions.get(partition, ())
-        ]
+        """The data folders that are not part of the table now, for a retention policy to clear between runs."""
+        version = self._latest()
+        writes = Folder(self._spark, self._data).names()
+        existing = {folder for write in writes for folder in self._folders_of(write).values()}
+        return [f"{self._data}/{folder}" for folder in sorted(existing - set(version.folders(version.partitions)))]
 
     def append(self, delivery: str, rows: DataFrame) -> None:
         """Add rows."""
-        if delivery not in self.deliveries():
-            self._commit(delivery, rows, replaced=())
+        if version := self._before(delivery):
+            self._commit(version, delivery, self._write(rows))
 
     def append_unseen(self, delivery: str, rows: DataFrame, key: str) -> None:
         """Add the rows whose ``key`` is not in the table yet, searching only the partitions they fall in."""
-        if delivery not in self.deliveries():
-            rows, touched = self._with_touched_partitions(rows)
-            if touched:
-                rows = rows.join(self._read_partitions(touched).select(key), key, "left_anti")
-            self._commit(delivery, rows, replaced=())
-
-    def merge(self, delivery: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        if version := self._before(delivery):
+            new, touched = version.split(self._write(rows))
+            offered, known = self._read(touched.values()), self._read(version.folders(touched)).select(key)
+            if touched and not offered.join(known, key, "left_semi").isEmpty():
+                touched = self._write(offered.join(known, key, "left_anti"))
+            self._commit(version, delivery, new | touched)
+
+    def merge(self, delivery: str, changes: DataFrame, combine: Combine) -> None:
         """Insert and update, rewriting only the partitions that the changes fall in.
 
-        ``combine`` gets those partitions' rows together with the changes, and returns their new content.
+        ``combine`` reduces changes and stored rows alike to one row per key. It must not matter whether some
+        of them were combined before.
         """
-        if delivery not in self.deliveries():
-            rows, touched = self._with_touched_partitions(changes)
-            if touched:
-                rows = rows.unionByName(self._read_partitions(touched))
-            self._commit(delivery, combine(rows), replaced=touched)
+        if version := self._before(delivery):
+            if self._is_partitioned:
+                new, touched = version.split(self._write(combine(changes)))
+                self._commit(version, delivery, new | self._combined(version, self, touched, combine), touched)
+            else:
+                stored = self._read(version.folders(version.partitions))
+                self._commit(version, delivery, self._write(combine(changes.unionByName(stored))), version.partitions)
+
+    def follow(self, source: "StoredTable", combine: Combine) -> None:
+        """Merge each delivery that was appended to ``source``, a table partitioned alike, and is missing here."""
+        version = self._latest()
+        for delivery, folders in source._latest().deliveries.items():
+            if delivery not in version.deliveries:
+                self._commit(version, delivery, self._combined(version, source, folders, combine), folders)
 
     def replace(self, delivery: str, rows: DataFrame) -> None:
         """Make the rows the table's whole content."""
-        if delivery not in self.deliveries():
-            self._commit(delivery, rows, replaced=self._state()["partitions"])
+        if version := self._before(delivery):
+            self._commit(version, delivery, self._write(rows), version.partitions)
 
-    def _state(self) -> dict:
+    def _latest(self) -> _Version:
         entries = [name for name in self._log.names() if name.endswith(".json")]
-        if not entries:
-            return {"deliveries": {}, "partitions": {}}
-        return json.loads(self._log.read_text(entries[-1]))
-
-    def _with_touched_partitions(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows, computed just once, and the stored partitions that any of them fall in."""
-        stored = self._state()["partitions"]
-        if not stored or not self._is_partitioned:
-            return rows, list(stored)
-        rows = checkpointed(rows)
-        names = rows.select(self._partition.alias("part")).distinct().collect()
-        return rows, [name for name in (f"part={row.part}" for row in names) if name in stored]
-
-    def _commit(self, delivery: str, rows: DataFrame, replaced: Iterable[str]) -> None:
-        state = self._state()
-        number = f"{len(state['deliveries']):08d}"
-        folder = f"{number}-{uuid.uuid4().hex}"
-        columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
-        # Rebalancing gives files of even size, whether a partition is tiny or most of the table.
-        balanced = rows.select(*columns, self._partition.alias("part")).hint("rebalance", "part")
-        balanced.write.partitionBy("part").parquet(f"{self._path}/data/{folder}")
-
-        state["deliveries"][delivery] = folder
-        for partition in replaced:
-            del state["partitions"][partition]
-        for partition in self._partitions_in(folder):
-            state["partitions"].setdefault(partition, []).append(folder)
-        self._log.create_text(f"{number}.json", json.dumps(state))
-
-    def _partitions_in(self, folder: str) -> list[str]:
-        names = Folder(self._spark, f"{self._path}/data/{folder}").names()
-        return [name for name in names if name.startswith("part=")]
-
-    def _read_partitions(self, names: Iterable[str]) -> DataFrame:
-        folders = self._state()["partitions"]
-        return self._read_folders([f"{folder}/{name}" for name in names for folder in folders[name]])
-
-    def _read_folders(self, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self._path}/data/{folder}" for folder in folders))
+        return _Version(**json.loads(self._log.read_text(entries[-1]))) if entries else _Version()
+
+    def _before(self, delivery: str) -> _Version | None:
+        """The version that a delivery builds on, or None if it has been applied."""
+        version = self._latest()
+        return None if delivery in version.deliveries else version
+
+    def _commit(self, version: _Version, delivery: str, written: Folders, replaced: Iterable[str] = ()) -> None:
+        """Advance the version and log it, which fails if another writer has advanced it meanwhile."""
+        for name in list(replaced):
+            version.partitions.pop(name, None)
+        for name, folder in written.items():
+            version.partitions.setdefault(name, []).append(folder)
+        version.deliveries[delivery] = written
+        self._log.create_text(f"{len(version.deliveries):08d}.json", json.dumps(asdict(version)))
+
+    def _combined(self, version: _Version, source: "StoredTable", changes: Folders, combine: Combine) -> Folders:
+        """Write the partitions anew that ``source`` holds changes for."""
+        rows = source._read(changes.values()).unionByName(self._read(version.folders(changes)))
+        return self._write(combine(rows)) if changes else {}
+
+    def _write(self, rows: DataFrame) -> Folders:
+        """Write rows to new folders, which are not part of the table until they are committed."""
+        write = uuid.uuid4().hex
+        rows = rows.to(self._schema).withColumn("part", self._partition)
+        if self._rebalance:
+            rows = rows.hint("rebalance", "part")
+        rows.write.partitionBy("part").parquet(f"{self._data}/{write}")
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> Folders:
+        names = Folder(self._spark, f"{self._data}/{write}").names()
+        return {name: f"{write}/{name}" for name in names if name.startswith("part=")}
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self._data}/{folder}" for folder in folders]
+        if not paths:
+            return self._spark.range(0).select(F.lit(None).cast(self._schema).alias("row")).select("row.*").limit(0)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)

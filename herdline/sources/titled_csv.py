@@ -11,17 +11,21 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from herdline.functions.text import PARSERS, csv_fields, field_text, unquote
+from herdline.functions.text import PARSERS, csv_fields, field_text
 from herdline.operators.joins import computed_side
 from herdline.operators.rows import with_costly_columns
 
 WHOLE_FILE_BYTES = 8 * 2**20
 MAX_COLUMNS = 2000
 
+_COMPRESSED = r"\.(gz|bz2|zst|lz4|snappy|deflate)$"
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def split_documents(documents: DataFrame) -> DataFrame:
     """Replace each row's ``content``, a whole file, by its ``header`` (null if none) and data ``lines``."""
-    body = F.filter(F.split("content", r"\r?\n"), lambda line, number: (number > 0) & _is_filled(line))
+    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    body = F.filter(lines, lambda line, number: (number > 0) & _is_filled(line))
     return (
         with_costly_columns(documents, body=body)
         .withColumns({"header": _names(F.get("body", 0)), "lines": F.slice("body", 2, F.array_size("body"))})
@@ -43,18 +47,35 @@ def read_lines(
     """The line table of a UTF-8 file or of all files below a folder, with each line's ``file_path``.
 
     ``file_columns`` are added, and computed once per file from ``file_path``. Files up to
-    ``whole_file_bytes`` are read as one value each, which needs no shuffle. Larger ones are read in parallel
-    splits, so no file has to fit into a task.
+    ``whole_file_bytes`` are read as one value each, which needs no shuffle. Larger and compressed ones are
+    read line by line, in parallel splits where possible, so no file has to fit into memory.
     """
     file_columns = dict(file_columns or {})
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    documents = files.where(is_small).select("_metadata.file_path", F.col("value").alias("content"))
-    lines = document_lines(documents.withColumns(file_columns))
-
-    # Conditions on the file size are applied to the listing, so neither read opens the other's files.
+    # Conditions on a file's size and name are applied to the listing, so neither read opens the other's files.
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~F.col("_metadata.file_name").rlike(_COMPRESSED)
+    files = spark.read.load(path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+    lines = _whole_file_lines(files.where(is_small), F.col("content"), file_columns)
+    if files.where(~is_small).isEmpty():
+        return lines
     large = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    return lines if large.isEmpty() else lines.unionByName(_split_file_lines(large, file_columns))
+    return lines.unionByName(_split_file_lines(large, file_columns))
+
+
+def stream_lines(
+    spark: SparkSession, folder: str, file_columns: Mapping[str, Column], files_per_batch: int
+) -> DataFrame:
+    """``read_lines`` as a stream of new files. Each must appear whole and uncompressed, and fit into memory."""
+    files = spark.readStream.load(
+        folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
+    )
+    refusal = F.raise_error(F.concat(F.lit("cannot stream the compressed file "), "path"))
+    content = F.when(F.col("path").rlike(_COMPRESSED), refusal).otherwise(F.col("content"))
+    return _whole_file_lines(files, content, dict(file_columns))
+
+
+def named_field(name: str) -> Column:
+    """The text in ``fields`` that stands under a name in ``header``; null if it is missing or empty."""
+    return field_text(F.get("fields", F.array_position("header", name).cast("int") - 1))
 
 
 def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -62,21 +83,17 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     Fields that are missing, empty or unparsable are null, and fields without a wanted name are ignored.
     """
-    carried = [name for name in lines.columns if name not in ("header", "line")]
-    slots = {name: f"_field{number}" for number, name in enumerate(types)}
-
-    def field(name: str) -> Column:
-        return F.get("fields", F.array_position("header", name).cast("int") - 1)
-
-    def typed(name: str) -> Column:
-        return F.col(slots[name]) if types[name] == "string" else PARSERS[types[name]](F.col(slots[name]))
-
-    texts = (
-        lines.withColumn("fields", csv_fields("line"))
-        .select(*carried, *(field(name).alias(slot) for name, slot in slots.items()))
-        .withColumns({slot: field_text(F.col(slot)) for slot in slots.values()})
+    carried = lines.drop("header", "line").columns
+    # Header names may be anything, so the columns go by number until the end.
+    slots = {f"_field{number}": name for number, name in enumerate(types)}
+    texts = lines.withColumn("fields", csv_fields("line")).select(
+        *carried, *(named_field(name).alias(slot) for slot, name in slots.items())
     )
-    return with_costly_columns(texts, **{name: typed(name) for name in types}).drop(*slots.values())
+    typed = {
+        f"{slot}_typed": F.col(slot) if types[name] == "string" else PARSERS[types[name]](F.col(slot))
+        for slot, name in slots.items()
+    }
+    return with_costly_columns(texts, **typed).drop(*slots).toDF(*carried, *types)
 
 
 def column_types(lines: DataFrame) -> dict[str, str]:
@@ -114,6 +131,11 @@ def read_titled_csv(spark: SparkSession, path: str, types: Mapping[str, str] | N
     return parse_lines(lines, types)
 
 
+def _whole_file_lines(files: DataFrame, content: Column, file_columns: dict[str, Column]) -> DataFrame:
+    documents = files.select("_metadata.file_path", content.cast("string").alias("content"))
+    return document_lines(documents.withColumns(file_columns))
+
+
 def _split_file_lines(text: DataFrame, file_columns: dict[str, Column]) -> DataFrame:
     """The line table of files read in splits. Only each file's first split is shuffled, to number it."""
     lines = text.select(
@@ -147,4 +169,4 @@ def _is_filled(line: Column | str) -> Column:
 
 
 def _names(header_line: Column | str) -> Column:
-    return F.transform(csv_fields(header_line), unquote)
+    return F.transform(csv_fields(header_line), lambda field: F.coalesce(field_text(field), F.lit("")))

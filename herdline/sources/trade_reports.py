@@ -14,15 +14,14 @@ from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.operators.rows import tag, union_all
 from herdline.operators.trade.cleaning import TRADE_COLUMNS
 from herdline.sources.folders import Folder
-from herdline.sources.titled_csv import document_lines, parse_lines, read_lines
-from herdline.tasks import runs_in_tasks
+from herdline.sources.titled_csv import document_lines, parse_lines, read_lines, stream_lines
+from herdline.tasks import open_file_system, runs_in_tasks
 
 # The report columns in use: header name, then our name and type.
 REPORT_COLUMNS = {
@@ -81,11 +80,9 @@ def find_sources(spark: SparkSession, folder: str) -> list[ReportSource]:
 
 
 def stream_report_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """``read_report_folder`` as a stream of new files. Each must appear whole and fit into a task."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(folder, wholetext=True, recursiveFileLookup=True)
-    documents = files.select("_metadata.file_path", F.col("value").alias("content"))
-    return parse_reports(documents.withColumns(_file_columns())).select("report_id", *TRADE_COLUMNS)
+    """``read_report_folder`` as a stream of new files. Move each file in only once it is complete."""
+    lines = stream_lines(spark, folder, _file_columns(), files_per_batch)
+    return _typed_rows(lines).select("report_id", *TRADE_COLUMNS)
 
 
 def restore_reports(archive: DataFrame, folder: str) -> int:
@@ -134,7 +131,7 @@ def _tag_from_path(name: str, known: Sequence[str]) -> Column:
 @runs_in_tasks
 def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spark's writers cannot name a file after a row, so the tasks write through Arrow's file systems."""
-    files, root = FileSystem.from_uri(folder.removeprefix("file:").replace("s3a://", "s3://", 1))
+    files, root = open_file_system(folder)
     made = set()
     for batch in batches:
         for report in batch.to_pylist():

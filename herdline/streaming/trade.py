@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.functions.dates import month_start, year_month
-from herdline.jobs.reporting import log_audits
+from herdline.jobs.reporting import report
 from herdline.jobs.stores import SeriesStore
 from herdline.operators.rows import sums, total
 from herdline.operators.trade.labels import kept_rows, unmapped_rows
@@ -42,7 +42,7 @@ class TradeLanding(StreamingJob):
         super().__init__(folder)
         # A copy repeats its original's time of receipt, so only that month has to be searched for it.
         month = F.year("received_at") * 100 + F.month("received_at")
-        self.records = StoredTable(spark, f"{folder}/records", SCHEMAS["trade_records"], partition=month)
+        self.records = StoredTable(spark, f"{folder}/records", SCHEMAS["trade_records"], month, rebalance=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.records.append_unseen(str(number), batch.distinct(), "record_id")
@@ -107,7 +107,7 @@ class UnmappedWatch(StreamingJob):
         delivery, arrived = str(number), checkpointed(self._add_up(batch))
         self.alerts.append_unseen(delivery, arrived, "commodity")
         new = {"new_unmapped_commodities": self.alerts.read_delivery(delivery)}
-        log_audits(new, warn_of=new)
+        report(new, warn_of=new)
         self._tallies.merge(delivery, arrived, self._add_up)
 
     def read(self) -> DataFrame:

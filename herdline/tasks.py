@@ -3,13 +3,22 @@
 import sys
 from collections.abc import Callable
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
 
 def runs_in_tasks(function: Callable) -> Callable:
     """Send a function's code along with its tasks, so that executors need not have this package.
 
-    The function may use other modules of the package only for plain constants.
+    Of the package's other modules, the function may use only plain constants and functions marked like this.
     """
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function
+
+
+@runs_in_tasks
+def open_file_system(path: str) -> tuple[FileSystem, str]:
+    """The Arrow file system for a path as Spark spells it, and the path within that file system."""
+    if path.startswith("file:") or "://" not in path:
+        return LocalFileSystem(), path.removeprefix("file:")
+    return FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

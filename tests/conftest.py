@@ -1,9 +1,17 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import local_session
+from tests.support import local_session, session_settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return local_session()
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small tables spread over several tasks and off the broadcast path, as large ones would be."""
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        yield

@@ -1,0 +1,32 @@
+"""Writing small shapefiles for the tests."""
+
+import itertools
+import struct
+from collections.abc import Sequence
+
+
+def shapefile_parts(fields: Sequence[str], records: Sequence[tuple], deleted: Sequence[int] = ()) -> dict[str, bytes]:
+    """The files by suffix. A record is its text fields followed by its list of rings, or by None."""
+    shapes = [_shape(record[-1]) for record in records]
+    offsets = itertools.accumulate((len(shape) + 8 for shape in shapes), initial=100)
+    main = b"".join(struct.pack(">ii", number, len(shape) // 2) + shape for number, shape in enumerate(shapes, 1))
+    index = b"".join(struct.pack(">ii", offset // 2, len(shape) // 2) for offset, shape in zip(offsets, shapes))
+
+    width = 30
+    table = struct.pack("<B3xIHH20x", 3, len(records), 33 + 32 * len(fields), 1 + width * len(fields))
+    table += b"".join(struct.pack("<11sc4xB15x", name.encode(), b"C", width) for name in fields) + b"\r"
+    for number, record in enumerate(records):
+        table += (b"*" if number in deleted else b" ") + b"".join(text.encode().ljust(width) for text in record[:-1])
+    return {".shp": _with_header(main), ".shx": _with_header(index), ".dbf": table + b"\x1a", ".cpg": b"UTF-8"}
+
+
+def _with_header(body: bytes) -> bytes:
+    return struct.pack(">i20xi", 9994, (100 + len(body)) // 2) + struct.pack("<ii64x", 1000, 5) + body
+
+
+def _shape(rings: Sequence | None) -> bytes:
+    if rings is None:
+        return struct.pack("<i", 0)
+    *starts, num_points = itertools.accumulate(map(len, rings), initial=0)
+    numbers = [number for ring in rings for point in ring for number in point]
+    return struct.pack(f"<i32xii{len(rings)}i{len(numbers)}d", 5, len(rings), num_points, *starts, *numbers)

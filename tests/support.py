@@ -1,8 +1,10 @@
 """What the tests share: a session, the sample tables, and comparison of tables."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,25 @@ def local_session() -> SparkSession:
     return session
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings that are otherwise at their defaults, for the length of a block."""
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""
     return str(Path(os.environ["TEST_DATA_DIR"], name))

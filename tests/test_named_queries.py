@@ -1,15 +1,54 @@
-"""Every named query against its SQL statement, on the sample tables."""
+"""Every named query against its SQL statement: on sample tables, on corner cases and on empty tables."""
+
+from pathlib import Path
 
 import pytest
 
 from herdline.plans.catalogue import named_queries, sql_of
+from herdline.sources.tables import SCHEMAS, table_path
+from tests.awkward_tables import write_awkward_tables
+from tests.builders import write_table
 from tests.support import assert_matches_sql, sample_dir
 
 QUERIES = named_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+NEED_INPUT = {"county_inventory_job", "census_inventory_load", "csv_scan_preamble", "union_sources"}
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("empty"))
+    for name in SCHEMAS:
+        write_table(Path(table_path(folder, name)), name, [])
+    return folder
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, name):
+def test_on_sample_tables(spark, name):
     data_dir = sample_dir("sf0.01")
     assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_corner_cases(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    if name in WITH_SQL:
+        assert_matches_sql(result, sql_of(QUERIES[name]), awkward_dir)
+    else:
+        assert result.collect()
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    if name in NEED_INPUT:
+        with pytest.raises(ValueError, match="no "):
+            QUERIES[name](spark, empty_dir)
+    elif name in WITH_SQL:
+        assert_matches_sql(QUERIES[name](spark, empty_dir), sql_of(QUERIES[name]), empty_dir)
+    else:
+        assert QUERIES[name](spark, empty_dir).collect() == []
