@@ -45,7 +45,8 @@ def run_watch_reports(options: Options) -> None:
     spark = _session()
     lookup = _lookup(spark, options)
     require_unique_keys(lookup)
-    job, stream = LiveSeries(spark, options.output, lookup, _window(options)), stream_report_folder(spark, options.reports)
+    job = LiveSeries(spark, options.output, lookup, _window(options))
+    stream = stream_report_folder(spark, options.reports)
     if options.every:
         job.start(stream, options.every).awaitTermination()
     else:
@@ -108,7 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     regions.add_argument("--measured-in", default=settings.PROVINCIAL_CRS, help="system to take centroids in")
 
     responses = "saved JSON response, or a folder of them"
-    counties = command("county-inventory", run_county_inventory, boundaries=boundaries, responses=responses, output=output)
+    counties = command(
+        "county-inventory", run_county_inventory, boundaries=boundaries, responses=responses, output=output
+    )
     counties.add_argument("--year", default=settings.COUNTY_CATTLE_TOTAL["year"], help="year of the census")
 
     query = command("query", run_query)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from herdline.jobs.reporting import log, reported_failure
 from herdline.operators.spatial.boundaries import with_centroid
 from herdline.operators.spatial.revisions import merge_outlines
+from herdline.runtime.workspace import checkpointed
 from herdline.sources import geojson
 from herdline.sources.sinks import write_parquet
-from herdline.sources.workspace import checkpointed
 
 
 @reported_failure("boundary merge")

@@ -8,10 +8,10 @@ from herdline.jobs.reporting import log, report, reported_failure
 from herdline.operators.census.counties import contiguous, join_inventory
 from herdline.operators.census.figures import Statistic, county_inventory, only_statistic
 from herdline.operators.profiles import null_counts
+from herdline.runtime.workspace import checkpointed
 from herdline.settings import COUNTY_CATTLE_TOTAL
 from herdline.sources import census_responses
 from herdline.sources.sinks import write_parquet
-from herdline.sources.workspace import checkpointed
 
 
 @reported_failure("county inventory")

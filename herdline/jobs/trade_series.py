@@ -7,10 +7,10 @@ from herdline.jobs.reporting import log_schema, report, reported_failure
 from herdline.operators.profiles import SOURCE_ROWS, count_by, distinct_values
 from herdline.operators.rows import sums
 from herdline.operators.trade import cleaning, labels, series
+from herdline.runtime.workspace import checkpointed
 from herdline.settings import WINDOW, AnalysisWindow
 from herdline.sources.sinks import write_parquet
 from herdline.sources.trade_reports import read_report_folder
-from herdline.sources.workspace import checkpointed
 
 PUBLISHED_BY = ("animal_type", "flow_type", "year")
 

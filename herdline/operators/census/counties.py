@@ -70,12 +70,16 @@ def current_herds(records: DataFrame, statistic: Statistic = COUNTY_CATTLE_TOTAL
     )
 
 
-def herd_points(records: DataFrame, counties: DataFrame) -> DataFrame:
-    """Each contiguous county's current herd, placed at the centroid of its outline in degrees."""
-    points = _with_extent(counties).select(
+def county_points(counties: DataFrame) -> DataFrame:
+    """``centroid_lat`` and ``centroid_lon`` of each contiguous county that has an area."""
+    return _with_extent(counties).select(
         "geoid", F.col("centroid_y").alias("centroid_lat"), F.col("centroid_x").alias("centroid_lon")
     )
-    return current_herds(records).join(points, "geoid")
+
+
+def herd_points(records: DataFrame, counties: DataFrame) -> DataFrame:
+    """Each contiguous county's current herd, placed at the centroid of its outline in degrees."""
+    return current_herds(records).join(county_points(counties), "geoid")
 
 
 def herd_densities(records: DataFrame, counties: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from herdline.functions.keys import county_key, district_key, state_code
 from herdline.functions.text import published_number
-from herdline.operators.rows import all_of, has_values, latest_per_key, with_costly_columns
+from herdline.operators.rows import all_of, has_values, latest_per_key
+from herdline.runtime.hints import with_costly_columns
 from herdline.settings import COUNTY_CATTLE_TOTAL
 
 STATISTIC_COLUMNS = (

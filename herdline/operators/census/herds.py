@@ -7,13 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions.arrays import array_sum
-from herdline.functions.sphere import haversine_km, km_to
+from herdline.functions.sphere import bearing, haversine_km, km_to
 from herdline.operators.clustering import weighted_kmeans
 from herdline.operators.components import connected_components
-from herdline.operators.joins import attach_in_blocks
+from herdline.operators.joins import attach_in_blocks, with_group_totals
 from herdline.operators.spatial.adjacency import border_links
+from herdline.runtime.workspace import checkpointed
 from herdline.settings import PORT_OF_ENTRY, Location
-from herdline.sources.workspace import checkpointed
+
+# A centre that moved less than this has no direction worth giving.
+_STANDSTILL_KM = 0.001
 
 
 def state_centres(herds: DataFrame) -> DataFrame:
@@ -27,6 +30,29 @@ def state_centres(herds: DataFrame) -> DataFrame:
     )
 
 
+def centre_shifts(changes: DataFrame, points: DataFrame, earlier: str, later: str) -> DataFrame:
+    """How far each state's cattle centre moved between two columns of head counts, and its compass bearing.
+
+    Only counties with a positive count in both take part, or withholding one figure would move the centre.
+    """
+
+    def centre(head: str) -> list[Column]:
+        return [_per_head("centroid_lat", head), _per_head("centroid_lon", head)]
+
+    way = *centre(earlier), *centre(later)
+    return (
+        changes.where((F.col(earlier) > 0) & (F.col(later) > 0))
+        .join(points, "geoid")
+        .groupBy(F.substring("geoid", 1, 2).alias("state_code"))
+        .agg(
+            F.count("*").alias("num_counties"),
+            haversine_km(*way).alias("shift_km"),
+            F.pmod(F.degrees(bearing(*way)), F.lit(360)).alias("bearing"),
+        )
+        .withColumn("bearing", F.when(F.col("shift_km") >= _STANDSTILL_KM, F.col("bearing")))
+    )
+
+
 def port_distances(herds: DataFrame, port: Location = PORT_OF_ENTRY) -> DataFrame:
     """How far the port is from each state's cattle centre, its average animal and its nearest county."""
     return _by_state(
@@ -78,13 +104,14 @@ def belts(herds: DataFrame, counties: DataFrame, min_head: float = 30_000) -> Da
     """
     rich = checkpointed(herds.where(F.col("head") >= min_head).select("geoid", "head"))
     components = connected_components(border_links(counties.join(rich, "geoid", "left_semi"), "geoid"))
-    members = rich.join(components.toDF("geoid", "belt"), "geoid", "left").withColumn(
-        "belt", F.coalesce("belt", "geoid")
-    )
-    totals = members.groupBy("belt").agg(
-        F.min("geoid").alias("belt_id"), F.count("*").alias("belt_counties"), F.sum("head").alias("belt_head")
-    )
-    return members.join(totals, "belt").select("geoid", "belt_id", "belt_counties", "belt_head")
+    linked = rich.join(components.toDF("geoid", "belt"), "geoid", "left")
+    return with_group_totals(
+        checkpointed(linked.withColumn("belt", F.coalesce("belt", "geoid"))),
+        ["belt"],
+        F.min("geoid").alias("belt_id"),
+        F.count("*").alias("belt_counties"),
+        F.sum("head").alias("belt_head"),
+    ).drop("belt", "head")
 
 
 def supply_areas(herds: DataFrame, hubs: int = 12) -> DataFrame:
@@ -103,6 +130,6 @@ def _by_state(herds: DataFrame, *aggregates: Column) -> DataFrame:
     return herds.where(F.isnotnull("state_name")).groupBy("state_name").agg(*aggregates)
 
 
-def _per_head(column: str) -> Column:
+def _per_head(column: str, head: str = "head") -> Column:
     """An aggregate: the head-weighted mean of a column."""
-    return F.sum(F.col(column) * F.col("head")) / F.sum("head")
+    return F.sum(F.col(column) * F.col(head)) / F.sum(head)

@@ -12,15 +12,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.operators.components import connected_components
+from herdline.operators.joins import salted_join, with_group_totals
 from herdline.operators.rows import has_values, total
 from herdline.operators.spatial.boundaries import with_centroid
-from herdline.sources.workspace import checkpointed
-from herdline.tasks import runs_in_tasks
+from herdline.runtime.tasks import runs_in_tasks
+from herdline.runtime.workspace import checkpointed, scratch_table
 
 # The margins that class estimates are fitted to, in order: the columns that form a group, and its target.
 _MARGINS = ((["district", "size_class"], "class_remainder"), (["geoid"], "county_remainder"))
 
 
+def reconcile_districts(figures: DataFrame) -> DataFrame:
+    """Compare each published district figure with the sum of its counties', on which the estimates rest.
+
+    ``status`` is ``balanced`` within half a head, ``excess`` if the counties have more than the district,
+    and otherwise ``withheld`` if withheld counties can account for the ``remainder``, or else ``shortfall``.
+    """
+    remainder = F.col("district_head") - F.col("county_head")
+    status = (
+        F.when(F.abs(remainder) <= 0.5, "balanced")
+        .when(remainder < 0, "excess")
+        .when(F.col("num_withheld") > 0, "withheld")
+        .otherwise("shortfall")
+    )
+    return (
+        figures.groupBy("district", "domain_desc", "domaincat_desc")
+        .agg(
+            F.max(F.when(~_is_county(), F.col("figure"))).alias("district_head"),
+            total(F.when(_is_county(), F.col("figure"))).alias("county_head"),
+            F.count_if(_is_county() & F.col("withheld")).alias("num_withheld"),
+        )
+        .where(F.isnotnull("district_head"))
+        .withColumns({"remainder": remainder, "status": status})
+    )
+
+
 def estimate_totals(figures: DataFrame, counties: DataFrame) -> DataFrame:
     """Share what a district's published counties leave of its total among its withheld ones, by area.
 
@@ -32,8 +58,8 @@ def estimate_totals(figures: DataFrame, counties: DataFrame) -> DataFrame:
     areas = with_centroid(counties).where(F.col("area") > 0).select("geoid", "area")
     sized = checkpointed(hidden.join(areas, "geoid"))
     districts = sized.groupBy("district").agg(F.sum("area").alias("hidden_area")).join(remainders, "district")
-    estimate = F.col("remainder") * (F.col("area") / F.col("hidden_area"))
-    return sized.join(districts, "district", "left").select("geoid", "district", estimate.alias("estimated_head"))
+    estimate = (F.col("area") / F.col("hidden_area") * F.col("remainder")).alias("estimated_head")
+    return salted_join(sized, districts, ["district"], "left").select("geoid", "district", estimate)
 
 
 def estimate_classes(figures: DataFrame, sweeps: int = 20, max_block_cells: int = 50_000) -> DataFrame:
@@ -48,10 +74,11 @@ def estimate_classes(figures: DataFrame, sweeps: int = 20, max_block_cells: int
     """
     cells = _with_blocks(checkpointed(_withheld_cells(checkpointed(figures))))
     sizes = cells.groupBy("block").count()
-    large_blocks = checkpointed(sizes.where(F.col("count") > max_block_cells).select("block"))
+    large_blocks = checkpointed(sizes.where(F.col("count") > max_block_cells))
     if large_blocks.isEmpty():
         return _fit_in_tasks(cells, sweeps)
-    small, large = (cells.join(large_blocks, "block", how) for how in ("left_anti", "left_semi"))
+    marked = salted_join(cells, large_blocks, ["block"], "left")
+    small, large = (marked.where(test("count")).drop("count") for test in (F.isnull, F.isnotnull))
     return _fit_in_tasks(small, sweeps).unionByName(_fit_with_joins(large, sweeps))
 
 
@@ -76,27 +103,26 @@ def _remainders(figures: DataFrame, keys: Sequence[str], whole: Column, part: Co
 
 
 def _withheld_cells(figures: DataFrame) -> DataFrame:
-    """The withheld county classes, each with the remainders of its two groups."""
+    """The withheld county classes, each with the remainders of its two groups and its county's ``home`` district."""
     is_class = F.col("domain_desc") == "HERD SIZE"
     figures = figures.withColumns({"geoid": F.col("area_code"), "size_class": F.col("domaincat_desc")})
     by_class = _remainders(figures.where(is_class), ["district", "size_class"], ~_is_county(), _is_county())
     by_county = _remainders(figures.where(_is_county()), ["geoid"], _is_total(), is_class)
+    hidden = figures.where(_is_county() & is_class & F.col("withheld")).select("geoid", "size_class", "district")
     return (
-        figures.where(_is_county() & is_class & F.col("withheld"))
-        .select("geoid", "size_class", "district")
-        .join(by_class.withColumnRenamed("remainder", "class_remainder"), ["district", "size_class"], "left")
+        salted_join(hidden, by_class, ["district", "size_class"], "left")
+        .withColumnRenamed("remainder", "class_remainder")
         .join(by_county.withColumnRenamed("remainder", "county_remainder"), "geoid", "left")
+        .join(hidden.groupBy("geoid").agg(F.min("district").alias("home")), "geoid")
     )
 
 
 def _with_blocks(cells: DataFrame) -> DataFrame:
     """Add ``block``, which is equal for all cells that are connected through counties and districts."""
-    homes = cells.groupBy("geoid").agg(F.min("district").alias("home"))
-    cells = checkpointed(cells.join(homes, "geoid"))
     ties = cells.where(F.col("district") != F.col("home")).select("home", "district").toDF("a", "b")
     if not ties.isEmpty():
-        tied = cells.join(connected_components(ties).toDF("home", "tied"), "home", "left")
-        cells = tied.withColumn("home", F.coalesce("tied", "home")).drop("tied")
+        tied = salted_join(cells, connected_components(ties.distinct()).toDF("home", "tied"), ["home"], "left")
+        cells = checkpointed(tied.withColumn("home", F.coalesce("tied", "home")).drop("tied"))
     return cells.withColumn("block", F.coalesce("home", "geoid")).drop("home")
 
 
@@ -127,7 +153,7 @@ def _fit_blocks(sweeps: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _fit_with_joins(cells: DataFrame, sweeps: int) -> DataFrame:
     cells = cells.withColumn("estimated_head", F.lit(1.0))
     for keys, target in _MARGINS * sweeps:
-        current = cells.groupBy(*keys).agg(F.sum("estimated_head").alias("current"))
+        summed = with_group_totals(cells, keys, F.sum("estimated_head").alias("current"))
         scaled = F.coalesce(F.try_divide("estimated_head", "current") * F.col(target), "estimated_head")
-        cells = checkpointed(cells.join(current, keys, "left").withColumn("estimated_head", scaled).drop("current"))
+        cells = scratch_table(summed.withColumn("estimated_head", scaled).drop("current"))
     return cells.select("geoid", "size_class", "estimated_head")

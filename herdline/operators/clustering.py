@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions.arrays import squared_distance
-from herdline.sources.workspace import checkpointed
+from herdline.runtime.workspace import checkpointed
 
 Centres = list[list[float]]
 

@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdline.sources.workspace import checkpointed
-from herdline.tasks import runs_in_tasks
+from herdline.runtime.tasks import runs_in_tasks
+from herdline.runtime.workspace import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for level in itertools.count():
         lots = {f"lot_{end}": F.xxhash64(end, F.lit(level)) for end in "ab"}
         drawn = links.select("a", "b").repartitionByRange("a", "b").sortWithinPartitions("a").withColumns(lots)
-        roots = checkpointed(drawn.mapInPandas(_contract, f"node {node_type}, root {node_type}"))
+        roots = scratch_table(drawn.mapInPandas(_contract, f"node {node_type}, root {node_type}"))
         chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(chosen)
         links = (
@@ -41,7 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = levels.pop()
     for chosen in reversed(levels):
         merged = chosen.join(components.toDF("component", "merged"), "component", "left")
-        components = checkpointed(merged.select("node", F.coalesce("merged", "component").alias("component")))
+        components = scratch_table(merged.select("node", F.coalesce("merged", "component").alias("component")))
     return components
 
 

@@ -2,52 +2,49 @@
 
 import math
 from collections.abc import Sequence
+from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdline.sources.workspace import scratch_table
-
-BROADCAST_BYTES = 8 * 2**20
 MAX_HOT_KEYS = 4096
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a table for broadcast if its statistics show it to be small.
-
-    A table of greater or unknown size is left to a shuffle join, which adaptive execution still turns into
-    a broadcast or splits at hot keys once it has seen the real sizes.
-    """
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(df) if size <= max_bytes else df
-
-
-def computed_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Store a summary of a large table before it is joined back, and broadcast it if it proves small.
-
-    Spark cannot foresee that an aggregate is small, and would shuffle the large table while finding out.
-    """
-    return broadcast_if_small(scratch_table(df), max_bytes)
-
-
 def salted_join(
-    crowded: DataFrame, sparse: DataFrame, keys: Sequence[str], rows_per_task: int = 100_000
+    crowded: DataFrame,
+    sparse: DataFrame,
+    keys: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    rows_per_task: int = 100_000,
 ) -> DataFrame:
-    """An inner join in which one key of ``crowded`` may hold any share of its distinct rows.
+    """A join in which one key of ``crowded`` may hold any share of its distinct rows.
 
-    A key with more than ``rows_per_task`` rows is dealt out over as many shards as it needs, and the matching
+    Adaptive execution cannot split a hot key when the other side is an aggregate on the same keys. So here a
+    key with more than ``rows_per_task`` rows is dealt out over as many shards as it needs, and the matching
     rows of ``sparse`` are copied to each. The list of such keys is broadcast, so it holds only the
     ``MAX_HOT_KEYS`` largest. Any other key has less than that fraction of the rows and joins unsplit.
     """
     sizes = crowded.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_shards"))
     hot_keys = sizes.where(F.col("_shards") > 1).orderBy(F.desc("_shards"), *keys).limit(MAX_HOT_KEYS)
+    # Packed into one struct, keys with nulls match too; in a left join those can be the hottest.
+    hot_keys = F.broadcast(hot_keys.select(F.struct(*keys).alias("_hot_key"), "_shards"))
 
     def with_shards(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(hot_keys), list(keys), "left").fillna(1, "_shards")
+        return df.join(hot_keys, F.struct(*keys) == F.col("_hot_key"), "left").fillna(1, "_shards")
+
+    dealt = with_shards(crowded).select(
+        *crowded.columns, (F.pmod(F.xxhash64(*crowded.columns), "_shards") + 1).alias("_shard")
+    )
+    copied = with_shards(sparse).select(*sparse.columns, F.explode(F.sequence(F.lit(1), "_shards")).alias("_shard"))
+    return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
-    dealt = with_shards(crowded).withColumn("_shard", F.pmod(F.xxhash64(*crowded.columns), "_shards") + 1)
-    copied = with_shards(sparse).withColumn("_shard", F.explode(F.sequence(F.lit(1), "_shards")))
-    return dealt.drop("_shards").join(copied.drop("_shards"), [*keys, "_shard"]).drop("_shard")
+
+def with_group_totals(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add its group's aggregates to every row, as a window would, but without putting a group into one task.
+
+    A row with a null key belongs to no group and gets nulls.
+    """
+    return salted_join(df, df.groupBy(*keys).agg(*aggregates), keys, "left")
 
 
 def attach_in_blocks(df: DataFrame, other: DataFrame, name: str, block_rows: int = 1000) -> DataFrame:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from herdline.operators.joins import computed_side
-from herdline.sources.workspace import checkpointed
+from herdline.runtime.hints import computed_side
+from herdline.runtime.workspace import checkpointed
 
 # Half the width, as a share of a group's rows, of the bracket in which its median is looked for.
 _BRACKET = 0.004

@@ -52,16 +52,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **t
     return grouped.select(*keys, "_newest.*", *totals)
 
 
-def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed exactly once per row.
-
-    Catalyst copies a column's expression into every filter on it, which repeats a parse or a pass over a
-    geometry. It does not do so through a generator, while filters on the other columns still reach the scan.
-    """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return df.select("*", F.inline(F.array(values)))
-
-
 def total(column: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(column), F.lit(0))

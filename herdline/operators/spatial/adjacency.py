@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions.sphere import haversine_km
+from herdline.operators.joins import salted_join
+from herdline.runtime.workspace import checkpointed
 
 _EDGE = ["x1", "y1", "x2", "y2"]
 
@@ -46,8 +48,45 @@ def border_links(shapes: DataFrame, key: str) -> DataFrame:
     """Links ``(a, b)`` that connect the same shapes as the shared borders do.
 
     Each shape is linked only to the first of those on an edge, so even many copies of one outline give no
-    more links than edges.
+    more links than edges. Edges with two sides, which on a clean map are all, need no join.
     """
     edges = edge_table(shapes, key).withColumnRenamed(key, "b")
-    firsts = edges.groupBy(*_EDGE).agg(F.min("b").alias("a"))
-    return edges.join(firsts, _EDGE).where(F.col("a") != F.col("b")).select("a", "b").distinct()
+    shared = checkpointed(
+        edges.groupBy(*_EDGE)
+        .agg(F.min("b").alias("a"), F.max("b").alias("last"), F.count("*").alias("sides"))
+        .where(F.col("a") != F.col("last"))
+    )
+    links = shared.select("a", F.col("last").alias("b"))
+    overlaid = shared.where(F.col("sides") > 2)
+    if not overlaid.isEmpty():
+        links = links.union(salted_join(edges, overlaid, _EDGE).select("a", "b"))
+    return links.distinct()
+
+
+def hot_spots(values: DataFrame, borders: DataFrame, key: str, value: str, threshold: float = 1.96) -> DataFrame:
+    """Add the Gi* statistic of Ord and Getis (1995) to a table with one ``value`` per shape.
+
+    ``z_score`` says by how many standard errors the mean over a shape and its ``num_neighbours`` neighbours
+    exceeds the mean over all shapes. Beyond ``threshold``, the ``kind`` is ``hot`` or ``cold``; else it is null.
+    Neighbours come from ``shared_borders``, and count only if they have a value.
+    """
+    values = checkpointed(values.select(key, value))
+    pairs = borders.select(f"{key}_a", f"{key}_b").toDF("a", "b")
+    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    around = (
+        pairs.select(both_ways)
+        .join(values.toDF("b", "other"), "b")
+        .groupBy(F.col("a").alias(key))
+        .agg(F.count("*").alias("num_neighbours"), F.sum("other").alias("others"))
+    )
+    moments = F.struct(F.count("*").alias("shapes"), F.avg(value).alias("mean"), F.stddev_pop(value).alias("spread"))
+    overall, size, z_score = F.col("overall"), F.col("num_neighbours") + 1, F.col("z_score")
+    excess = F.col(value) + F.col("others") - overall.mean * size
+    error = overall.spread * F.sqrt(F.try_divide(size * (overall.shapes - size), overall.shapes - 1))
+    return (
+        values.join(around, key, "left")
+        .fillna(0, ["num_neighbours", "others"])
+        .withColumn("overall", values.agg(moments).scalar())
+        .select(key, value, "num_neighbours", F.try_divide(excess, error).alias("z_score"))
+        .withColumn("kind", F.when(z_score >= threshold, "hot").when(z_score <= -threshold, "cold"))
+    )

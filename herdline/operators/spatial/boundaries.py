@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from herdline.functions import geometry
 from herdline.functions.projections import DEGREES, Crs, Step, conversion
 from herdline.functions.sphere import EARTH_RADIUS_KM
-from herdline.operators.rows import with_costly_columns
 from herdline.settings import PROVINCE
 
 

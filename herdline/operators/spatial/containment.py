@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from herdline.functions import geometry
 from herdline.operators.joins import salted_join
-from herdline.operators.rows import with_costly_columns
+from herdline.runtime.hints import with_costly_columns
 
 # A grid's cells are 4 ** level degrees wide: from about 2 m to most of the globe.
 _FINEST, _COARSEST = -8, 4

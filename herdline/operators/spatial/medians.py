@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions.sphere import EARTH_RADIUS_KM, bearing, haversine_km, unit_vector
-from herdline.operators.joins import broadcast_if_small
 from herdline.operators.rows import union_all
-from herdline.sources.workspace import checkpointed, scratch_table
-from herdline.tasks import runs_in_tasks
+from herdline.runtime.hints import broadcast_if_small
+from herdline.runtime.tasks import runs_in_tasks
+from herdline.runtime.workspace import checkpointed, scratch_table
 
 # Cells per radian of bearing and per factor e of distance. From 10 cm to 20,000 km that makes 200,000 at most.
 _FINENESS = 40

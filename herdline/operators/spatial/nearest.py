@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from herdline.functions.sphere import haversine_km, unit_vector
 from herdline.operators.joins import salted_join
-from herdline.sources.workspace import checkpointed
+from herdline.runtime.workspace import checkpointed
 
 _AXES = ("x", "y", "z")
 _SITE = ["lat", "lon"]
@@ -38,7 +38,7 @@ def nearest_neighbours(points: DataFrame, key: str, lat: str, lon: str, count: i
     )
     others = F.slice(F.filter("nearest", lambda candidate: candidate.id != F.col("id")), 1, count)
     return (
-        points.join(_smallest_per_site(candidates, "candidate", count + 1, "nearest"), _SITE)
+        salted_join(points, _smallest_per_site(candidates, "candidate", count + 1, "nearest"), _SITE)
         .select("id", F.posexplode(others).alias("position", "neighbour"))
         .select("id", F.col("position") + 1, "neighbour.id", "neighbour.km")
         .toDF(key, "neighbour_rank", f"neighbour_{key}", "distance_km")

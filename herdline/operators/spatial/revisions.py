@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdline.operators.joins import salted_join
 from herdline.operators.rows import latest_per_key, union_all
 from herdline.operators.spatial.boundaries import with_centroid
 from herdline.operators.spatial.containment import containing_shapes
-from herdline.sources.workspace import checkpointed
+from herdline.runtime.workspace import checkpointed
 
 
 def location_check(features: DataFrame, counties: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def location_check(features: DataFrame, counties: DataFrame) -> DataFrame:
     )
     found = containing_shapes(centres, counties, "geoid").withColumnRenamed("geoid", "found_geoid")
     agrees = F.col("found_geoid").eqNullSafe(F.col("claimed_geoid")).alias("agrees")
-    return centres.join(found, ["x", "y"], "left").select("feature_id", "claimed_geoid", "found_geoid", agrees)
+    return salted_join(centres, found, ["x", "y"], "left").select("feature_id", "claimed_geoid", "found_geoid", agrees)
 
 
 def merge_outlines(counties: DataFrame, features: DataFrame) -> DataFrame:

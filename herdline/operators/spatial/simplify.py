@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdline.operators.spatial.boundaries import ring_table, vertex_table
-from herdline.tasks import runs_in_tasks
+from herdline.runtime.tasks import runs_in_tasks
 
 _MIN_RING_VERTICES = 4
 

@@ -7,8 +7,8 @@ from herdline.functions.dates import year_month
 from herdline.operators.profiles import SOURCE_ROWS, null_counts, row_count
 from herdline.operators.rows import all_of, sums
 from herdline.settings import WINDOW, AnalysisWindow
+from herdline.sources.tables import TRADE_COLUMNS
 
-TRADE_COLUMNS = ("period", "state", "commodity", "value", "quantity", "animal_type", "flow_type")
 REQUIRED_COLUMNS = ("period", "state", "value", "animal_type", "flow_type")
 MEASURES = ("value", "quantity")
 

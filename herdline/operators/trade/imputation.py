@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdline.operators.joins import computed_side
-from herdline.sources.workspace import checkpointed
+from herdline.runtime.hints import computed_side
+from herdline.runtime.workspace import checkpointed
 
 # A cell counts for at most this many rows, so that a flood of copies cannot steer the fit.
 _MAX_CELL_WEIGHT = 10

@@ -7,9 +7,9 @@ A commodity is *labelled*, *excluded* (listed with a null label, so out of scope
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdline.operators.joins import broadcast_if_small
 from herdline.operators.profiles import distinct_values, row_count
 from herdline.operators.trade.cleaning import clean, is_complete, is_negative
+from herdline.runtime.hints import broadcast_if_small
 from herdline.settings import WINDOW, AnalysisWindow
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from herdline.functions.dates import month_start, trade_year
 from herdline.functions.keys import SERIES_DIMENSIONS, tariff_code
-from herdline.operators.joins import computed_side
 from herdline.operators.ranking import group_medians, value_ranks
 from herdline.operators.rows import sums, total
 from herdline.operators.trade.timeseries import fill_months
+from herdline.runtime.hints import computed_side
+from herdline.runtime.workspace import checkpointed
 from herdline.settings import WINDOW, AnalysisWindow
-from herdline.sources.workspace import checkpointed
 
 
 def balances(kept: DataFrame) -> DataFrame:
@@ -156,3 +156,42 @@ def late_revisions(kept: DataFrame, months_to_publish: int = 3) -> DataFrame:
         )
         .withColumn("revision_ratio", F.try_divide("final_value", "first_value"))
     )
+
+
+def growth_sources(kept: DataFrame, window: AnalysisWindow = WINDOW) -> DataFrame:
+    """Split each market's change in value over the previous trade year into parts that add up to it.
+
+    Series that only traded in one of the two years are ``from_entries`` or ``from_exits``. The change of the
+    others is ``from_volume`` and ``from_price``, each valued at the mean of the other's two levels, or else
+    ``unexplained`` if a year has no head count to give a price.
+    """
+    market = ["trade_year", "animal_type", "flow_type"]
+
+    def of_year(years_back: int, measure: str) -> Column:
+        return F.sum(F.when(F.col("years_back") == years_back, F.col(measure)))
+
+    # Each yearly total appears twice: in its own year, and as the base of the next.
+    series = (
+        kept.groupBy(*SERIES_DIMENSIONS, trade_year("period").alias("year"))
+        .agg(*sums("value", "quantity"))
+        .withColumn("years_back", F.explode(F.lit([0, 1])))
+        .withColumn("trade_year", F.col("year") + F.col("years_back"))
+        .where(F.col("trade_year").between(trade_year(F.lit(window.start)) + 1, trade_year(F.lit(window.end))))
+        .groupBy("trade_year", *SERIES_DIMENSIONS)
+        .agg(
+            *(of_year(0, measure).alias(measure) for measure in ("value", "quantity")),
+            *(of_year(1, measure).alias(f"base_{measure}") for measure in ("value", "quantity")),
+        )
+    )
+    change = F.zeroifnull("value") - F.zeroifnull("base_value")
+    price, base_price = F.try_divide("value", "quantity"), F.try_divide("base_value", "base_quantity")
+    head, base_head = F.col("quantity"), F.col("base_quantity")
+    continued = F.isnotnull("value") & F.isnotnull("base_value")
+    return series.groupBy(*market).agg(
+        F.sum(change).alias("value_change"),
+        total(F.when(F.isnull("base_value"), change)).alias("from_entries"),
+        total(F.when(F.isnull("value"), change)).alias("from_exits"),
+        total((head - base_head) * (price + base_price) / 2).alias("from_volume"),
+        total((price - base_price) * (head + base_head) / 2).alias("from_price"),
+        total(F.when(continued & F.isnull(price + base_price), change)).alias("unexplained"),
+    )

@@ -1,13 +1,19 @@
 """Checks on the raw trade feed for faults that the cleaning rules let through."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdline.functions.dates import month_start
 from herdline.functions.keys import flow_of_code, tariff_code
-from herdline.operators.joins import computed_side
-from herdline.operators.rows import sums, total, with_costly_columns
-from herdline.operators.trade.cleaning import TRADE_COLUMNS, is_complete, is_negative
+from herdline.operators.joins import with_group_totals
+from herdline.operators.rows import sums, total
+from herdline.operators.trade.cleaning import is_complete, is_negative
+from herdline.runtime.hints import computed_side, with_costly_columns
+from herdline.runtime.workspace import checkpointed
 from herdline.settings import WINDOW, AnalysisWindow
+from herdline.sources.tables import TRADE_COLUMNS
 
 
 def repeated_rows(trade: DataFrame) -> DataFrame:
@@ -71,3 +77,47 @@ def dominant_lanes(trade: DataFrame, min_share: float = 0.002) -> DataFrame:
         F.col("count").alias("num_rows"),
         lanes.agg(F.sum("count")).scalar().alias("total_rows"),
     ).where(F.col("num_rows") > F.col("total_rows") * min_share)
+
+
+def partner_variants(trade: DataFrame) -> DataFrame:
+    """Each spelling of a state that differs from a more frequent one only in case, accents or spacing.
+
+    Cleaning compares states exactly, so every such spelling splits its rows off into series of their own.
+    ``usual_spelling`` is the most frequent one, and the smallest on a tie.
+    """
+    single_spaced = F.trim(F.regexp_replace("state", r"[\s\p{Z}]+", " "))
+    spellings = checkpointed(
+        trade.where(F.isnotnull("state"))
+        .groupBy("state")
+        .agg(F.count("*").alias("num_rows"), total("value").alias("total_value"))
+        .withColumn("name", F.collate(single_spaced, "UNICODE_CI_AI"))
+    )
+    usual = F.min_by("state", F.struct(-F.col("num_rows"), "state")).alias("usual_spelling")
+    return (
+        with_group_totals(spellings, ["name"], usual)
+        .where(F.col("state") != F.col("usual_spelling"))
+        .select("state", "usual_spelling", "num_rows", "total_value")
+    )
+
+
+def arrival_delays(trade: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """For each trade month, how many days after its start each percentage of its rows had arrived.
+
+    Rows are first counted per day, so the exact percentiles need a window over days only.
+    """
+    month = month_start("period")
+    days = (
+        trade.where(F.isnotnull("period"))
+        .groupBy(month.alias("month"), F.datediff(F.to_date("received_at"), month).alias("delay"))
+        .count()
+    )
+    of_month = Window.partitionBy("month")
+    progress = days.withColumns(
+        {"so_far": F.sum("count").over(of_month.orderBy("delay")), "num_rows": F.sum("count").over(of_month)}
+    )
+
+    def days_to(percent: int) -> Column:
+        reached = F.col("so_far") * 100 >= F.col("num_rows") * percent
+        return F.min(F.when(reached, F.col("delay"))).alias(f"days_to_{percent}")
+
+    return progress.groupBy("month", "num_rows").agg(*map(days_to, percents), F.max("delay").alias("days_to_last"))

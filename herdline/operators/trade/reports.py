@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions.text import csv_fields, field_text, iso_date
+from herdline.operators.joins import with_group_totals
 from herdline.operators.rows import latest_per_key, total
+from herdline.runtime.workspace import checkpointed
 from herdline.sources.titled_csv import named_field, narrowest_type, split_documents
 from herdline.sources.trade_reports import REPORT_COLUMNS, parse_reports
 
@@ -18,17 +20,14 @@ def file_audit(archive: DataFrame) -> DataFrame:
     fields than the header. Contents are compared by their SHA-256 digest, so they are never shuffled.
     """
     sent = ["animal_type", "flow_type", "digest"]
-    reports = archive.withColumn("digest", F.sha2("content", 256))
-    originals = reports.groupBy(*sent).agg(F.min("report_id").alias("original"))
-
     status = (
         F.when(F.isnull("header"), "no_header")
         .when(F.size(F.array_except(F.lit(list(REPORT_COLUMNS)), "header")) > 0, "missing_columns")
         .when(F.size("lines") == 0, "no_rows")
         .otherwise("ok")
     )
-    counts = (
-        split_documents(reports)
+    counts = checkpointed(
+        split_documents(archive.withColumn("digest", F.sha2("content", 256)))
         .withColumn("status", status)
         .withColumn("line", F.explode_outer("lines"))
         .withColumn("fields", csv_fields("line"))
@@ -41,7 +40,7 @@ def file_audit(archive: DataFrame) -> DataFrame:
         )
     )
     duplicate_of = F.nullif("original", "report_id").alias("duplicate_of")
-    return counts.join(originals, sent, "left").select(
+    return with_group_totals(counts, sent, F.min("report_id").alias("original")).select(
         "report_id", "status", "data_lines", "ragged_lines", "bad_periods", duplicate_of
     )
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions.keys import commodity_description
-from herdline.operators.joins import attach_in_blocks, broadcast_if_small
-from herdline.sources.workspace import checkpointed, scratch_table
+from herdline.operators.joins import attach_in_blocks, salted_join
+from herdline.runtime.hints import broadcast_if_small
+from herdline.runtime.workspace import checkpointed, scratch_table
 
 EXCLUDED = "excluded"
 
@@ -83,7 +84,7 @@ def predict_labels(unmapped: DataFrame, model: DataFrame) -> DataFrame:
         .groupBy("text_id")
         .agg(F.max(F.struct("similarity", "confidence", "label")).alias("best"))
     )
-    return texts.join(predictions, "text_id", "left").select(
+    return salted_join(texts, predictions, ["text_id"], "left").select(
         *unmapped.columns,
         F.coalesce("best.label", fallback).alias("predicted_label"),
         F.coalesce("best.confidence", F.lit(0.0)).alias("confidence"),

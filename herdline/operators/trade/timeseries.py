@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from herdline.functions.keys import series_id
+from herdline.runtime.tasks import runs_in_tasks
 from herdline.settings import WINDOW, AnalysisWindow
-from herdline.tasks import runs_in_tasks
 
 SMOOTHING_WEIGHTS = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9)
 

@@ -11,23 +11,21 @@ disrupted are left out of the fit, so that a border closure does not pass for a
 import statistics
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions.arrays import array_sum
-from herdline.functions.keys import series_id
+from herdline.functions.keys import SERIES_DIMENSIONS, series_id
 from herdline.operators.rows import total
 from herdline.operators.trade.timeseries import by_month, month_numbers
+from herdline.runtime.workspace import checkpointed
 from herdline.settings import WINDOW, AnalysisWindow
-from herdline.sources.workspace import checkpointed
 
 # With this many trade rows behind it, a season or a trend is believed half.
 _SEASON_ROWS = 100
 _TREND_ROWS = 200
 # A month is disrupted if its total is off the median of the same month in all years by more than this factor.
 _DISRUPTION = 1.5
-# Turns a median absolute deviation into the standard deviation of a normal distribution.
-_MAD_TO_SIGMA = 1.4826
 
 
 def forecast(kept: DataFrame, window: AnalysisWindow = WINDOW, horizon: int = 12) -> DataFrame:
@@ -47,7 +45,7 @@ def forecast(kept: DataFrame, window: AnalysisWindow = WINDOW, horizon: int = 12
         _expected_volumes(_monthly(kept, window), first_month, window.months)
         .where(F.col("month_no") >= first_month)
         .select(
-            "series_id",
+            series_id().alias("series_id"),
             window.month_start("month_no").alias("month"),
             quantity(F.col("month_no")).alias("actual_quantity"),
             quantity(F.col("month_no") - 12).alias("naive_quantity"),
@@ -67,67 +65,22 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def anomalies(
-    kept: DataFrame, window: AnalysisWindow = WINDOW, threshold: float = 3.5, min_months: int = 12
-) -> DataFrame:
-    """The months in which a series' ``volume`` or unit ``price`` was far from normal.
+def normal_volumes(kept: DataFrame, window: AnalysisWindow = WINDOW) -> DataFrame:
+    """Every series in every month, with the head count ``expected`` by a model of the whole window.
 
-    Normal volume comes from the model, and the normal price from a line through the series' log prices. The
-    ``score`` is the deviation in units of the series' own usual deviation, and is negative for a drop. Only
-    series that traded in at least ``min_months`` months have a normal to deviate from.
+    Beside it stand the month's ``quantity`` and ``num_rows``, the ``value`` of its rows that have a quantity,
+    and the series' number of ``active_months``.
     """
-    series = Window.partitionBy("series_id")
-    quantity, expected, log_price = F.col("quantity"), F.col("expected"), F.col("log_price")
-
-    def usual(deviation: str, at_least: Column) -> Column:
-        return F.greatest(F.median(F.abs(deviation)).over(series) * _MAD_TO_SIGMA, at_least)
-
-    def finding(measure: str, observed: Column, normal: Column, score: Column) -> Column:
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            observed.cast("double").alias("observed"),
-            normal.alias("expected"),
-            score.alias("score"),
-        )
-
-    # On the scale of square roots, lots that arrive at random deviate by half the root of the lot size.
-    lot_noise = F.sqrt(F.sum(quantity).over(series) / F.sum("num_rows").over(series)) * 0.75
-    # Prices off by a power of ten are pulled in before the line is fitted, or they would tilt it.
-    middle = F.col("middle_price")
-    tamed = F.when(F.isnotnull(log_price), F.least(F.greatest(log_price, middle - 0.5), middle + 0.5))
-    line = F.regr_intercept(tamed, "month_no").over(series) + (
-        F.regr_slope(tamed, "month_no").over(series) * F.col("month_no")
-    )
-    findings = F.array(
-        finding("volume", quantity, expected, F.try_divide("volume_gap", usual("volume_gap", lot_noise))),
-        finding(
-            "price",
-            F.try_divide("value", quantity),
-            F.exp("line"),
-            F.col("price_gap") / usual("price_gap", F.lit(0.1)),
-        ),
-    )
     return (
         _expected_volumes(_monthly(kept, window), window.months, window.months)
-        .where(F.size("history") >= min_months)
-        .withColumn("totals", F.try_element_at("history", "month_no"))
-        .select("series_id", "month_no", "expected", "totals.*")
-        .fillna(0, "quantity")
-        .withColumn("log_price", F.ln(F.try_divide("value", quantity)))
-        .withColumn("middle_price", F.median(log_price).over(series))
-        .withColumn("line", line)
-        .withColumns({"volume_gap": F.sqrt(quantity) - F.sqrt(expected), "price_gap": log_price - F.col("line")})
-        .withColumn("findings", findings)
-        .select("series_id", window.month_start("month_no").alias("month"), F.inline("findings"))
-        .where(F.abs("score") >= threshold)
+        .withColumns({"totals": F.try_element_at("history", "month_no"), "active_months": F.size("history")})
+        .select(*SERIES_DIMENSIONS, "month_no", "expected", "totals.*", "active_months")
+        .fillna(0, ["quantity", "num_rows"])
     )
 
 
 def _monthly(kept: DataFrame, window: AnalysisWindow) -> DataFrame:
-    """Each series' months with trade. Its state and label only tell pools apart, so hashes stand in."""
-    totals = kept.groupBy(series_id().alias("series_id"), window.month_no("period").alias("month_no")).agg(
-        F.min(F.xxhash64("state")).alias("partner"),
-        F.min(F.xxhash64("commodity_label")).alias("label"),
+    totals = kept.groupBy(*SERIES_DIMENSIONS, window.month_no("period").alias("month_no")).agg(
         F.sum("quantity").alias("quantity"),
         F.sum(F.when(F.col("quantity") > 0, F.col("value"))).alias("value"),
         F.count("*").alias("num_rows"),
@@ -146,10 +99,8 @@ def _expected_volumes(monthly: DataFrame, training_months: int, months: int) ->
     training = monthly.where(is_normal)
 
     series = (
-        monthly.groupBy("series_id")
+        monthly.groupBy(*SERIES_DIMENSIONS)
         .agg(
-            F.min_by("partner", "month_no").alias("partner"),
-            F.min_by("label", "month_no").alias("label"),
             F.min("month_no").alias("first_month"),
             total(F.when(is_normal, F.col("quantity"))).alias("volume"),
             total(F.when(is_normal, F.col("num_rows"))).alias("num_rows"),
@@ -165,12 +116,12 @@ def _expected_volumes(monthly: DataFrame, training_months: int, months: int) ->
     exposure = array_sum(F.filter("shape", lambda _, month_no: month_no.isin(normal_months)))
     repeat_share = 1 - _chance_rows(training) / F.greatest("num_rows", F.lit(1))
     return (
-        series.join(_seasons(training, normal_months), "label", "left")
-        .join(_trends(training, normal_months), "partner", "left")
+        series.join(_seasons(training, normal_months), "commodity_label", "left")
+        .join(_trends(training, normal_months), "state", "left")
         .withColumn("shape", shape)
         .withColumn("level", F.col("volume") * repeat_share / exposure)
-        .select("series_id", "history", "level", F.posexplode_outer("shape").alias("month_no", "factor"))
-        .select("series_id", "history", "month_no", (F.col("level") * F.col("factor")).alias("expected"))
+        .select("*", F.posexplode_outer("shape").alias("month_no", "factor"))
+        .select(*SERIES_DIMENSIONS, "history", "month_no", (F.col("level") * F.col("factor")).alias("expected"))
     )
 
 
@@ -189,7 +140,7 @@ def _normal_months(monthly: DataFrame, months: int) -> list[int]:
 def _seasons(training: DataFrame, normal_months: Sequence[int]) -> DataFrame:
     """Each label's ``season``: twelve positive factors around 1, indexed by month number modulo 12."""
     years = [sum(month_no % 12 == slot for month_no in normal_months) for slot in range(12)]
-    slots = training.groupBy("label", (F.col("month_no") % 12).alias("month_no")).agg(
+    slots = training.groupBy("commodity_label", (F.col("month_no") % 12).alias("month_no")).agg(
         F.sum("quantity").alias("quantity"), F.sum("num_rows").alias("num_rows")
     )
     means = F.transform(
@@ -198,11 +149,11 @@ def _seasons(training: DataFrame, normal_months: Sequence[int]) -> DataFrame:
     overall = array_sum(F.array_compact("means")) / sum(count > 0 for count in years)
     season = F.transform("means", lambda mean: (F.try_divide(mean, "overall") - 1) * F.col("belief") + 1)
     return (
-        slots.groupBy("label")
+        slots.groupBy("commodity_label")
         .agg(by_month("quantity").alias("sums"), _belief(_SEASON_ROWS).alias("belief"))
         .withColumn("means", means)
         .withColumn("overall", overall)
-        .select("label", season.alias("season"))
+        .select("commodity_label", season.alias("season"))
     )
 
 
@@ -215,7 +166,7 @@ def _trends(training: DataFrame, normal_months: Sequence[int]) -> DataFrame:
     lateness = [number - statistics.fmean(others) for number, others in same_season.items()]
     of_month = F.element_at(F.map_from_arrays(F.lit(normal_months), F.lit(lateness)), F.col("month_no"))
     lean = F.try_divide(F.sum(of_month * F.col("quantity")), F.sum(F.pow(of_month, 2) * F.col("quantity")))
-    return training.groupBy("partner").agg((lean * _belief(_TREND_ROWS)).alias("growth"))
+    return training.groupBy("state").agg((lean * _belief(_TREND_ROWS)).alias("growth"))
 
 
 def _chance_rows(training: DataFrame) -> Column:
@@ -225,7 +176,7 @@ def _chance_rows(training: DataFrame) -> Column:
     absolute discount of Ney, Essen and Kneser (1994), from the numbers of series with one and two rows.
     """
     once, twice = F.count_if(F.col("num_rows") == 1), F.count_if(F.col("num_rows") == 2)
-    rows = training.groupBy("series_id").agg(F.sum("num_rows").alias("num_rows"))
+    rows = training.groupBy(*SERIES_DIMENSIONS).agg(F.sum("num_rows").alias("num_rows"))
     return rows.agg(once / (once + twice * 2 + 1)).scalar()
 
 

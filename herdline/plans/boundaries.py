@@ -12,11 +12,11 @@ from herdline.operators.spatial.adjacency import shared_borders
 from herdline.operators.spatial.revisions import location_check
 from herdline.operators.spatial.simplify import simplified_vertices
 from herdline.plans import inputs
+from herdline.runtime.workspace import fresh_folder
 from herdline.settings import NATIONAL_CRS, PROVINCIAL_CRS
 from herdline.sources.geojson import parse_features, usable_features
 from herdline.sources.sinks import write_csv
 from herdline.sources.tables import read_table, table_path
-from herdline.sources.workspace import fresh_folder
 
 MAP_TOLERANCE_M = 250.0
 

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from herdline.jobs.stores import CensusStore, deliveries_by_year
 from herdline.operators.census import counties, figures, withheld
 from herdline.plans import inputs
+from herdline.runtime.workspace import fresh_folder
 from herdline.settings import CATTLE_INVENTORY
-from herdline.sources.workspace import fresh_folder
 
 
 def census_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,11 @@ def inventory_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.herd_changes(inputs.census(spark, data_dir))
 
 
+def district_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each district's cattle figures add up from its counties', and by how much they miss."""
+    return withheld.reconcile_districts(_cattle_figures(spark, data_dir))
+
+
 def withheld_inventory_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of each withheld county herd from its district's total, so that it need not be dropped."""
     return withheld.estimate_totals(_cattle_figures(spark, data_dir), inputs.counties(spark, data_dir))

@@ -65,6 +65,18 @@ district_rests AS (
     GROUP BY district, domain_desc, domaincat_desc, whole.figure
 )"""
 
+DISTRICT_RECONCILIATION_SQL = f"""
+WITH {_CATTLE}
+SELECT district, domain_desc, domaincat_desc, whole.figure AS district_head,
+       coalesce(sum(county.figure), 0) AS county_head, count(*) FILTER (county.withheld) AS num_withheld,
+       district_head - county_head AS remainder,
+       CASE WHEN remainder < -0.5 THEN 'excess' WHEN remainder <= 0.5 THEN 'balanced'
+            WHEN num_withheld > 0 THEN 'withheld' ELSE 'shortfall' END AS status
+FROM cattle AS whole LEFT JOIN county USING (district, domain_desc, domaincat_desc)
+WHERE whole.agg_level_desc = 'DISTRICT' AND whole.figure IS NOT NULL
+GROUP BY district, domain_desc, domaincat_desc, whole.figure
+"""
+
 WITHHELD_INVENTORY_ESTIMATES_SQL = f"""
 WITH {_CATTLE}, {COUNTY_CENTROIDS}
 SELECT area_code AS geoid, district, rest * area / sum(area) OVER (PARTITION BY district) AS estimated_head

@@ -8,9 +8,9 @@ from herdline.operators.census import counties, figures
 from herdline.operators.profiles import null_counts
 from herdline.operators.spatial.boundaries import outline_summary
 from herdline.plans import inputs
+from herdline.runtime.workspace import fresh_folder
 from herdline.sources.census_responses import parse_responses
 from herdline.sources.tables import read_table
-from herdline.sources.workspace import fresh_folder
 
 
 def county_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herdline.jobs import region_centroids
 from herdline.operators.census import counties, herds
+from herdline.operators.census.figures import herd_changes
+from herdline.operators.spatial.adjacency import hot_spots, shared_borders
 from herdline.operators.spatial.boundaries import in_province
 from herdline.operators.spatial.medians import geometric_medians
 from herdline.operators.spatial.nearest import nearest_neighbours
@@ -30,6 +32,13 @@ def state_median_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     return geometric_medians(inputs.herds(spark, data_dir), "state_name", "centroid_lat", "centroid_lon", "head")
 
 
+def state_centre_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each state's cattle centre moved from the 2017 to the 2022 census: whether one centre serves all years."""
+    changes = herd_changes(inputs.census(spark, data_dir))
+    points = counties.county_points(inputs.counties(spark, data_dir))
+    return herds.centre_shifts(changes, points, "head_2017", "head_2022")
+
+
 def state_port_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each state's cattle are from the port of entry."""
     return herds.port_distances(inputs.herds(spark, data_dir))
@@ -56,6 +65,12 @@ def cattle_belts(spark: SparkSession, data_dir: str) -> DataFrame:
     return herds.belts(inputs.herds(spark, data_dir), inputs.counties(spark, data_dir))
 
 
+def cattle_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each county and its neighbours hold cattle more densely, or less, than chance would have it."""
+    densities = county_cattle_density(spark, data_dir).select("geoid", "head_per_km2")
+    return hot_spots(densities, shared_borders(inputs.counties(spark, data_dir), "geoid"), "geoid", "head_per_km2")
+
+
 def supply_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cattle counties in twelve supply areas with cattle-weighted centres, across state lines."""
     return herds.supply_areas(inputs.herds(spark, data_dir))

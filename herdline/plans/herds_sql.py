@@ -1,6 +1,8 @@
 """DuckDB statements of the exact results in ``herds``. Some compare all pairs, and so suit small tables only."""
 
-from herdline.plans.inputs_sql import HERDS, REGION_POINTS, centroids, kilometres
+from herdline.plans.boundaries_sql import COUNTY_NEIGHBOURS_SQL
+from herdline.plans.census_records_sql import INVENTORY_CHANGE_SQL
+from herdline.plans.inputs_sql import COUNTY_CENTROIDS, HERDS, IS_OUTLYING, REGION_POINTS, centroids, kilometres
 
 _PORT_KM = kilometres("centroid_lat", "centroid_lon")
 
@@ -73,3 +75,41 @@ SELECT reached.geoid, min(member) AS belt_id, count(*) AS belt_counties, sum(hea
 FROM reached JOIN rich ON rich.geoid = member
 GROUP BY reached.geoid
 """
+
+STATE_CENTRE_SHIFTS_SQL = f"""
+WITH {COUNTY_CENTROIDS},
+centres AS (
+    SELECT geoid[:2] AS state_code, count(*) AS num_counties,
+           weighted_avg(y, head_2017) AS lat1, weighted_avg(x, head_2017) AS lon1,
+           weighted_avg(y, head_2022) AS lat2, weighted_avg(x, head_2022) AS lon2
+    FROM ({INVENTORY_CHANGE_SQL}) JOIN county_boundaries USING (geoid) JOIN county_centroids ON id = geoid
+    WHERE head_2017 > 0 AND head_2022 > 0 AND (statefp {IS_OUTLYING}) IS NOT TRUE
+    GROUP BY state_code
+)
+SELECT state_code, num_counties, {kilometres("lat1", "lon1", "lat2", "lon2")} AS shift_km,
+       CASE WHEN shift_km >= 0.001 THEN (360 + degrees(atan2(
+           sin(radians(lon2 - lon1)),
+           cos(radians(lat1)) * tan(radians(lat2)) - sin(radians(lat1)) * cos(radians(lon2 - lon1))
+       ))) % 360 END AS bearing
+FROM centres
+"""
+
+CATTLE_HOT_SPOTS_SQL = f"""
+WITH densities AS MATERIALIZED ({COUNTY_CATTLE_DENSITY_SQL}),
+borders AS MATERIALIZED ({COUNTY_NEIGHBOURS_SQL}),
+neighbourhoods AS (
+    SELECT centre, count(*) AS size, avg(head_per_km2) AS local_mean
+    FROM (
+        SELECT geoid AS centre, geoid FROM densities
+        UNION ALL SELECT geoid_a, geoid_b FROM borders
+        UNION ALL SELECT geoid_b, geoid_a FROM borders
+    )
+    JOIN densities USING (geoid)
+    GROUP BY centre
+)
+SELECT geoid, head_per_km2, size - 1 AS num_neighbours,
+       (local_mean - mean) / nullif(sqrt(variance / size * (shapes - size) / nullif(shapes - 1, 0)), 0) AS z_score,
+       CASE WHEN z_score >= 1.96 THEN 'hot' WHEN z_score <= -1.96 THEN 'cold' END AS kind
+FROM densities JOIN neighbourhoods ON centre = geoid,
+     (SELECT count(*) AS shapes, avg(head_per_km2) AS mean, var_pop(head_per_km2) AS variance FROM densities)
+"""

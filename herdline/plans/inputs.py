@@ -6,10 +6,10 @@ from herdline.operators.census.counties import herd_points
 from herdline.operators.trade.cleaning import clean
 from herdline.operators.trade.labels import kept_rows
 from herdline.operators.trade.series import series_table
+from herdline.runtime.workspace import fresh_folder
 from herdline.sources.census_responses import parse_responses, response_records
 from herdline.sources.tables import read_table
 from herdline.sources.trade_reports import restore_reports
-from herdline.sources.workspace import fresh_folder
 
 
 def trade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,11 @@ def trade_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.chained_price_index(inputs.kept_trade(spark, data_dir))
 
 
+def trade_growth_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each market's yearly change came from new and lost series, from volume and from price."""
+    return markets.growth_sources(inputs.kept_trade(spark, data_dir))
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate 5th, 50th and 95th percentile of the price per head, by label and flow."""
     return sketches.price_quantiles(inputs.kept_trade(spark, data_dir))

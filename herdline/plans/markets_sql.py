@@ -92,6 +92,28 @@ SELECT animal_type, flow_type, month, coalesce(matched_items, 0) AS matched_item
 FROM months LEFT JOIN links USING (animal_type, flow_type, month)
 """
 
+TRADE_GROWTH_SOURCES_SQL = f"""
+WITH {TRADE},
+years AS (
+    SELECT trade_year, animal_type, flow_type, series_id, sum(value) AS worth, sum(quantity) AS head,
+           sum(value) / nullif(sum(quantity), 0) AS price
+    FROM kept
+    GROUP BY ALL
+)
+SELECT trade_year, animal_type, flow_type,
+       (coalesce(sum(this.worth), 0) - coalesce(sum(past.worth), 0))::BIGINT AS value_change,
+       coalesce(sum(this.worth) FILTER (past.worth IS NULL), 0)::BIGINT AS from_entries,
+       coalesce(-sum(past.worth) FILTER (this.worth IS NULL), 0)::BIGINT AS from_exits,
+       coalesce(sum((this.head - past.head) * (this.price + past.price) / 2), 0) AS from_volume,
+       coalesce(sum((this.price - past.price) * (this.head + past.head) / 2), 0) AS from_price,
+       coalesce(sum(this.worth - past.worth) FILTER (this.head = 0 OR past.head = 0), 0)::BIGINT AS unexplained
+FROM years AS this
+FULL JOIN (SELECT * REPLACE (trade_year + 1 AS trade_year) FROM years) AS past
+    USING (trade_year, animal_type, flow_type, series_id)
+WHERE trade_year BETWEEN 2021 AND 2024
+GROUP BY ALL
+"""
+
 TRADE_DISTANCE_PANEL_SQL = f"""
 WITH {TRADE}, {HERDS}
 SELECT state_name, flow_type, month, sum(value)::BIGINT AS total_value, sum(quantity)::BIGINT AS total_quantity,

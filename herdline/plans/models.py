@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.jobs.reporting import report
-from herdline.operators.trade import imputation, seasonality, suggestions, volume_model
+from herdline.operators.trade import anomalies, imputation, seasonality, suggestions, volume_model
 from herdline.operators.trade.labels import kept_rows, unmapped_counts
 from herdline.plans import inputs
-from herdline.sources.workspace import checkpointed
+from herdline.runtime.workspace import checkpointed
 
 # The window's last trade year is held out, so that predictions can be checked on rows they never saw.
 TRAINING_END = date(2023, 9, 30)
@@ -26,8 +26,8 @@ def series_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months in which a series' volume or price was far from its normal trend and season."""
-    return volume_model.anomalies(inputs.kept_trade(spark, data_dir))
+    """The months in which a market's volume, or a series' volume or price, was far from normal."""
+    return anomalies.unusual_months(inputs.kept_trade(spark, data_dir))
 
 
 def quantity_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from herdline.plans import inputs
+from herdline.runtime.workspace import fresh_folder
 from herdline.sources.tables import stream_table
 from herdline.sources.trade_reports import stream_report_folder
-from herdline.sources.workspace import fresh_folder
 from herdline.streaming.census import LiveStateHerds
 from herdline.streaming.trade import LiveSeries, QualityMonitor, TradeLanding, UnmappedWatch
 

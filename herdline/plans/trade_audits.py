@@ -68,3 +68,13 @@ def code_flow_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_trade_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of partner and commodity with over 0.2% of the raw feed. Their counts come out exact."""
     return quality.dominant_lanes(inputs.trade(spark, data_dir)).withColumnRenamed("num_rows", "approx_rows")
+
+
+def partner_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The odd spellings of partner states that split series, with the usual spelling and the trade at stake."""
+    return quality.partner_variants(inputs.trade(spark, data_dir))
+
+
+def trade_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's rows took to arrive, which tells how long to wait before publishing a month."""
+    return quality.arrival_delays(read_table(spark, data_dir, "trade_records"))

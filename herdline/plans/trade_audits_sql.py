@@ -66,3 +66,26 @@ WHERE state IS NOT NULL AND commodity IS NOT NULL
 GROUP BY state, commodity
 QUALIFY approx_rows * 500 > total_rows
 """
+
+PARTNER_NAME_VARIANTS_SQL = r"""
+SELECT state,
+       first(state) OVER (
+           PARTITION BY lower(strip_accents(trim(regexp_replace(state, '[\s\pZ]+', ' ', 'g'))))
+           ORDER BY count(*) DESC, state
+       ) AS usual_spelling,
+       count(*) AS num_rows, coalesce(sum(value), 0)::BIGINT AS total_value
+FROM trade_records
+GROUP BY state
+QUALIFY state <> usual_spelling
+"""
+
+TRADE_ARRIVAL_DELAYS_SQL = """
+SELECT month, len(delays) AS num_rows, delays[(num_rows * 50 + 99) // 100] AS days_to_50,
+       delays[(num_rows * 90 + 99) // 100] AS days_to_90, delays[(num_rows * 99 + 99) // 100] AS days_to_99,
+       delays[-1] AS days_to_last
+FROM (
+    SELECT month, list_sort(list((received_at::DATE - month)::INTEGER)) AS delays
+    FROM (SELECT date_trunc('month', period)::DATE AS month, received_at FROM trade_records WHERE period IS NOT NULL)
+    GROUP BY month
+)
+"""

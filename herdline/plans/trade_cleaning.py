@@ -7,8 +7,8 @@ from herdline.jobs.reporting import log_schema
 from herdline.operators.rows import first_rows
 from herdline.operators.trade import cleaning, labels
 from herdline.plans import inputs
+from herdline.runtime.workspace import fresh_folder
 from herdline.sources.tables import read_table
-from herdline.sources.workspace import fresh_folder
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from herdline.jobs import trade_series
 from herdline.jobs.stores import ReportStore, deliveries_by_year
 from herdline.operators.trade.reports import file_audit, inferred_columns
 from herdline.plans import inputs
+from herdline.runtime.workspace import fresh_folder
 from herdline.sources.tables import read_table
 from herdline.sources.titled_csv import read_titled_csv
 from herdline.sources.trade_reports import find_sources, parse_reports, read_report_folder, read_report_sources
-from herdline.sources.workspace import fresh_folder
 
 
 def trade_series_job(spark: SparkSession, data_dir: str) -> DataFrame:

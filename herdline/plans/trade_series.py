@@ -10,8 +10,8 @@ from herdline.operators.rows import first_rows
 from herdline.operators.trade import series
 from herdline.operators.trade.labels import kept_rows
 from herdline.plans import inputs
+from herdline.runtime.workspace import fresh_folder
 from herdline.sources.tables import read_table
-from herdline.sources.workspace import fresh_folder
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:

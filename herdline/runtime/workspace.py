@@ -33,7 +33,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def scratch_table(df: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as Parquet, so that Spark knows the real size and can skip columns."""
+    """Like ``checkpointed``, but as Parquet, so that Spark knows the real size and can skip columns.
+
+    Loops need this form. A checkpoint inherits the size estimate of its plan, which every join multiplies,
+    until computing the estimate takes longer than computing the table.
+    """
     path = fresh_folder(df.sparkSession, "scratch")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.functions.text import json_object
-from herdline.operators.rows import with_costly_columns
+from herdline.runtime.hints import with_costly_columns
 
 # A record's fields as the service spells them. All are text, and any may be null or absent.
 RECORD_FIELDS = (

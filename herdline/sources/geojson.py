@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from herdline.functions.geometry import map_rings, vertex, vertices
 from herdline.functions.text import json_object
-from herdline.operators.rows import with_costly_columns
+from herdline.runtime.hints import with_costly_columns
 
 # Column names and the properties they are read from. The first identifies the shape.
 COUNTY_PROPERTIES = {"geoid": "GEOID", "statefp": "STATEFP", "county_name": "NAME"}
@@ -27,7 +27,8 @@ def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
     features = json_object(F.col("content").cast("string"), "struct<features:array<variant>>").features
     refusal = F.raise_error(F.concat("path", F.lit(" is no FeatureCollection, or too large to be read whole")))
-    return files.select(F.explode(F.coalesce(features, refusal)).alias("item")).select(F.to_json("item").alias("feature"))
+    items = files.select(F.explode(F.coalesce(features, refusal)).alias("item"))
+    return items.select(F.to_json("item").alias("feature"))
 
 
 def parse_features(features: DataFrame, properties: Mapping[str, str] = COUNTY_PROPERTIES) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.functions.geometry import polygons_from_rings, vertex
-from herdline.tasks import open_file_system, runs_in_tasks
+from herdline.runtime.tasks import open_file_system, runs_in_tasks
 
 _PARTS = (".shp", ".shx", ".dbf", ".cpg")
 _HEADER_BYTES = 100

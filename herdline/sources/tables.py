@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from herdline.functions.geometry import GEOMETRY_TYPE
+from herdline.runtime.hints import spread_if_small
 
 SCHEMAS = {
     "trade_records": (
@@ -25,6 +26,12 @@ SCHEMAS = {
     "region_boundaries": f"caruid string, pruid string, carename string, geometry {GEOMETRY_TYPE}",
 }
 
+# What a trade row says, whichever source it came from.
+TRADE_COLUMNS = ("period", "state", "commodity", "value", "quantity", "animal_type", "flow_type")
+
+# These hold whole documents, which compress well and take far longer to parse than to read.
+_DOCUMENT_TABLES = ("trade_reports", "census_responses", "county_features")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies. It may be one Parquet file or a folder of them."""
@@ -33,7 +40,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, which spares Spark a job to infer one."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spread_if_small(table, table.columns[0]) if name in _DOCUMENT_TABLES else table
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 2000) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from herdline.functions.text import PARSERS, csv_fields, field_text
-from herdline.operators.joins import computed_side
-from herdline.operators.rows import with_costly_columns
+from herdline.runtime.hints import computed_side, with_costly_columns
 
 WHOLE_FILE_BYTES = 8 * 2**20
 MAX_COLUMNS = 2000

@@ -9,7 +9,7 @@ In a folder of reports, a file's tags come from its subfolders, as in
 
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -17,11 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdline.operators.rows import tag, union_all
-from herdline.operators.trade.cleaning import TRADE_COLUMNS
+from herdline.runtime.tasks import open_file_system, runs_in_tasks
 from herdline.sources.folders import Folder
+from herdline.sources.tables import TRADE_COLUMNS
 from herdline.sources.titled_csv import document_lines, parse_lines, read_lines, stream_lines
-from herdline.tasks import open_file_system, runs_in_tasks
 
 # The report columns in use: header name, then our name and type.
 REPORT_COLUMNS = {
@@ -59,10 +58,10 @@ def read_report_sources(spark: SparkSession, sources: Sequence[ReportSource]) ->
         raise ValueError("there are no report sources to read")
 
     def read(source: ReportSource) -> DataFrame:
-        lines = read_lines(spark, source.path, {"report_id": _report_id()})
-        return tag(lines, animal_type=source.animal_type, flow_type=source.flow_type)
+        tags = {"animal_type": F.lit(source.animal_type), "flow_type": F.lit(source.flow_type)}
+        return read_lines(spark, source.path, {"report_id": _report_id(), **tags})
 
-    return _typed_rows(union_all(map(read, sources))).select("report_id", *TRADE_COLUMNS)
+    return _typed_rows(reduce(DataFrame.unionByName, map(read, sources))).select("report_id", *TRADE_COLUMNS)
 
 
 def find_sources(spark: SparkSession, folder: str) -> list[ReportSource]:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from herdline.operators.census.figures import fetched_herds, only_statistic
 from herdline.operators.rows import exclude_codes, latest_per_key
+from herdline.runtime.workspace import checkpointed
 from herdline.settings import OUTLYING_STATES
 from herdline.sources import census_responses
 from herdline.sources.stored_table import StoredTable
 from herdline.sources.tables import SCHEMAS
-from herdline.sources.workspace import checkpointed
 from herdline.streaming.job import StreamingJob
 
 

@@ -9,10 +9,10 @@ from herdline.jobs.stores import SeriesStore
 from herdline.operators.rows import sums, total
 from herdline.operators.trade.labels import kept_rows, unmapped_rows
 from herdline.operators.trade.quality import daily_quality
+from herdline.runtime.workspace import checkpointed
 from herdline.settings import WINDOW, AnalysisWindow
 from herdline.sources.stored_table import StoredTable
 from herdline.sources.tables import SCHEMAS
-from herdline.sources.workspace import checkpointed
 from herdline.streaming.job import StreamingJob
 
 

@@ -12,14 +12,16 @@ from herdline.operators import joins, profiles, rows
 from herdline.operators.clustering import settle_centres, weighted_kmeans
 from herdline.operators.components import connected_components
 from herdline.operators.ranking import group_medians, value_ranks
+from herdline.runtime.hints import broadcast_if_small
 from tests.support import assert_same_rows, physical_plan, session_settings
 
 
-def test_salted_join_splits_a_hot_key_and_keeps_every_match(spark, many_partitions):
-    crowded = spark.range(3000).select(F.when(F.col("id") < 2000, 0).otherwise(F.col("id") % 50).alias("key"), "id")
+@pytest.mark.parametrize(("how", "hot"), [("inner", 0), ("left", 0), ("left", None)])
+def test_salted_join_splits_a_hot_key_and_keeps_every_match(spark, many_partitions, how, hot):
+    crowded = spark.range(3000).select(F.when(F.col("id") < 2000, hot).otherwise(F.col("id") % 50).alias("key"), "id")
     sparse = spark.createDataFrame([(0, "a"), (0, "b"), (7, "c"), (99, "d"), (None, "e")], "key long, name string")
-    joined = joins.salted_join(crowded, sparse, ["key"], rows_per_task=50)
-    assert_same_rows(joined, crowded.join(sparse, "key"))
+    joined = joins.salted_join(crowded, sparse, ["key"], how, rows_per_task=50)
+    assert_same_rows(joined, crowded.join(sparse, "key", how))
     task_sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(task_sizes) < sum(task_sizes) / 3
 
@@ -32,7 +34,7 @@ def test_every_row_sees_the_whole_other_table_once(spark, block_rows):
 
 def test_only_a_table_known_to_be_small_is_broadcast(spark, many_partitions):
     def is_broadcast(side):
-        return "BroadcastHashJoin" in physical_plan(spark.range(10).join(joins.broadcast_if_small(side), "id"))
+        return "BroadcastHashJoin" in physical_plan(spark.range(10).join(broadcast_if_small(side), "id"))
 
     assert is_broadcast(spark.range(1000))
     assert not is_broadcast(spark.range(10**9))
@@ -81,7 +83,8 @@ def test_kmeans_fills_every_cluster_despite_a_flood_of_copies(spark, distinct_po
 
 
 def test_bad_seeds_are_repaired(spark):
-    points = spark.createDataFrame([([x], 1.0) for x in (0.0, 1.0, 10.0, 11.0, 30.0)], "point array<double>, weight double")
+    places = [([x], 1.0) for x in (0.0, 1.0, 10.0, 11.0, 30.0)]
+    points = spark.createDataFrame(places, "point array<double>, weight double")
     _, means = settle_centres(points, [[500.0], [600.0], [700.0]], clusters=3, max_misplaced=0)
     assert sorted(means) == [[0.5], [10.5], [30.0]]
 

@@ -37,7 +37,8 @@ def shapes(spark, geometries: dict):
 
 
 def convert(spark, point, source, target):
-    return tuple(boundaries.reproject_points(spark.createDataFrame([point], "x double, y double"), source, target).first())
+    points = spark.createDataFrame([point], "x double, y double")
+    return tuple(boundaries.reproject_points(points, source, target).first())
 
 
 @pytest.mark.parametrize("direction", [1, -1])

@@ -207,7 +207,7 @@ def test_the_trade_command_uses_the_standard_lookup_unless_given_one(spark, repo
 
 def test_the_region_command_writes_a_plain_csv_from_a_shapefile(spark, tmp_path):
     square = [box(46e5, 20e5, 48e5, 22e5)[::-1]]
-    records = [("4810", "48", 'Lac "Écho", north', square), ("4820", "48", "Void", None), ("4710", "47", "East", square)]
+    records = [("4810", "48", 'Lac "Écho", north', square), ("4820", "48", "Void", None), ("4710", "47", "Far", square)]
     for suffix, content in shapefile_parts(["CARUID", "PRUID", "CARENAME"], records).items():
         (tmp_path / f"regions{suffix}").write_bytes(content)
     for province in ("47", "48"):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdline.commodities import lookup_table
-from herdline.operators.trade import imputation, suggestions, volume_model
+from herdline.operators.trade import anomalies, imputation, suggestions, volume_model
 from herdline.operators.trade.labels import kept_rows
 from herdline.plans import inputs, markets, models, trade_audits
 from herdline.plans.inputs_sql import TRADE
@@ -80,13 +80,28 @@ def test_anomalies_are_the_planted_months(spark):
                 for count in noise.poisson(head, lots)
             ]
     rows.append(trade(state="Rare", quantity=400))
-    found = volume_model.anomalies(kept(spark, rows)).select("series_id", "month", "measure", F.signum("score"))
+    found = anomalies.unusual_months(kept(spark, rows)).select("series_id", "month", "measure", F.signum("score"))
     assert_same_rows(
         found,
         [("A_Bovine_Export_beta", month(25), "volume", -1.0), ("B_Bovine_Export_beta", month(40), "price", 1.0)],
     )
 
 
+def test_a_disruption_too_mild_for_any_one_series_shows_in_their_market(spark):
+    noise = np.random.default_rng(9)
+    rows = [
+        trade(month(number), f"State {state}", value=1000, quantity=10)
+        for state in range(60)
+        for number in range(60)
+        for _ in range(noise.poisson(3 if number == 30 else 6))
+    ]
+    found = anomalies.unusual_months(kept(spark, rows)).toPandas()
+    markets, series = found[found.scope == "market"], found[found.scope == "series"]
+    assert list(zip(markets.series_id, markets.month, markets.score < 0)) == [("Bovine_Export", month(30), True)]
+    assert series.month.value_counts().idxmax() == month(30)
+    assert (series.market_wide == (series.month == month(30))).all()
+
+
 @SAMPLES
 def test_imputed_quantities_beat_the_average_price_of_the_label(spark, sample):
     data_dir = sample_dir(sample)
