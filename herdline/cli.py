@@ -10,20 +10,43 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herdline import settings
 from herdline.commodities import lookup_table
-from herdline.jobs import county_inventory, region_centroids, trade_series
+from herdline.jobs import boundary_updates, county_inventory, region_centroids, trade_quarantine, trade_series
 from herdline.jobs.reporting import log, report
-from herdline.operators.trade.labels import require_unique_keys
+from herdline.jobs.stores import CensusStore, ReportStore, SeriesStore
+from herdline.operators.trade.labels import kept_rows, require_unique_keys
 from herdline.plans.catalogue import named_queries
 from herdline.sources.boundary_files import read_boundaries
 from herdline.sources.census_responses import read_response_files
 from herdline.sources.geojson import COUNTY_PROPERTIES
 from herdline.sources.sinks import write_parquet
-from herdline.sources.tables import SCHEMAS
+from herdline.sources.tables import SCHEMAS, read_table, stream_table
 from herdline.sources.trade_reports import stream_report_folder
-from herdline.streaming.trade import LiveSeries
+from herdline.streaming.census import LiveStateHerds
+from herdline.streaming.job import StreamingJob
+from herdline.streaming.trade import LiveSeries, QualityMonitor, TradeLanding, UnmappedWatch
 
 Options = argparse.Namespace
 
+# Every argument that any command takes, as argparse wants it.
+_ARGUMENTS = {
+    "reports": {"help": "folder of CSV trade reports"},
+    "boundaries": {"help": "shapefile, GeoJSON or Parquet, as a file or a folder"},
+    "responses": {"help": "saved JSON response, or a folder of them"},
+    "tables": {"help": "folder of Parquet input tables"},
+    "output": {"help": "folder for the results"},
+    "delivery": {"help": "number of this delivery; a number that was applied before is skipped", "type": int},
+    "name": {"help": "one of those that the list command shows", "choices": named_queries(), "metavar": "name"},
+    "--output": {"help": "write the result below this folder instead of showing its first rows"},
+    "--lookup": {"help": "CSV or Parquet table of commodity and commodity_label, in place of the standard one"},
+    "--start": {"help": "first day to keep", "type": date.fromisoformat, "default": settings.WINDOW.start},
+    "--end": {"help": "last day to keep", "type": date.fromisoformat, "default": settings.WINDOW.end},
+    "--every": {"help": "keep running and poll at this interval, such as '5 minutes'"},
+    "--province": {"help": "code of the province", "default": settings.PROVINCE},
+    "--stored-in": {"help": "coordinate system of the boundaries", "default": settings.NATIONAL_CRS},
+    "--measured-in": {"help": "coordinate system to take centroids in", "default": settings.PROVINCIAL_CRS},
+    "--year": {"help": "year of the census", "default": settings.COUNTY_CATTLE_TOTAL["year"]},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the command."""
@@ -33,43 +56,113 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(options)
 
 
-def run_trade_series(options: Options) -> None:
-    """Build, audit and publish the monthly series from a folder of trade reports."""
-    spark = _session()
-    table = trade_series.run(spark, options.reports, _lookup(spark, options), options.output, _window(options))
-    report({"published": trade_series.publish(table, options.output).orderBy(*trade_series.PUBLISHED_BY)})
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("herdline", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
+    def command(name: str, run: Callable[[Options], None], *arguments: str) -> None:
+        subparser = commands.add_parser(
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.ArgumentDefaultsHelpFormatter
+        )
+        subparser.set_defaults(run=run)
+        for argument in arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+
+    cleaning = ("--lookup", "--start", "--end")
+    projections = ("--stored-in", "--measured-in")
+    command("trade-series", _trade_series, "reports", "output", *cleaning)
+    command("region-centroids", _region_centroids, "boundaries", "output", "--province", *projections)
+    command("county-inventory", _county_inventory, "boundaries", "responses", "output", "--year")
+    command("quarantine-trade", _quarantine_trade, "tables", "output", *cleaning)
+    command("merge-outlines", _merge_outlines, "tables", "output")
+    command("deliver-trade", _deliver_trade, "delivery", "tables", "output", *cleaning)
+    command("deliver-reports", _deliver_reports, "delivery", "tables", "output")
+    command("deliver-census", _deliver_census, "delivery", "tables", "output")
+    command("watch-reports", _watch_reports, "reports", "output", "--every", *cleaning)
+    command("watch-records", _watch_records, "tables", "output", "--every")
+    command("watch-quality", _watch_quality, "tables", "output", "--every", "--start", "--end")
+    command("watch-unmapped", _watch_unmapped, "tables", "output", "--every", "--lookup")
+    command("watch-responses", _watch_responses, "tables", "output", "--every")
+    command("query", _query, "name", "tables", "--output")
+    command("list", _list)
+    return parser
 
-def run_watch_reports(options: Options) -> None:
-    """Add the trade reports that are new in a folder to a stored series table."""
-    spark = _session()
-    lookup = _lookup(spark, options)
-    require_unique_keys(lookup)
-    job = LiveSeries(spark, options.output, lookup, _window(options))
-    stream = stream_report_folder(spark, options.reports)
-    if options.every:
-        job.start(stream, options.every).awaitTermination()
-    else:
-        log.info("the series table now has %d rows", job.catch_up(stream).count())
 
+def _trade_series(options: Options) -> None:
+    """Build, audit and publish the monthly series from a folder of trade reports."""
+    table = trade_series.run(_session(), options.reports, _lookup(options), options.output, _window(options))
+    report({"published": trade_series.publish(table, options.output).orderBy(*trade_series.PUBLISHED_BY)})
 
-def run_region_centroids(options: Options) -> None:
+
+def _region_centroids(options: Options) -> None:
     """Write the latitude and longitude of a province's farm regions as CSV."""
     region_centroids.run(
         _session(), options.boundaries, options.output, options.province, options.stored_in, options.measured_in
     )
 
 
-def run_county_inventory(options: Options) -> None:
+def _county_inventory(options: Options) -> None:
     """Join county outlines to the cattle counts in saved census responses."""
-    spark = _session()
-    counties = read_boundaries(spark, options.boundaries, COUNTY_PROPERTIES)
+    counties = read_boundaries(_session(), options.boundaries, COUNTY_PROPERTIES)
     statistic = {**settings.COUNTY_CATTLE_TOTAL, "year": options.year}
-    county_inventory.run(counties, read_response_files(spark, options.responses), options.output, statistic)
+    county_inventory.run(counties, read_response_files(_session(), options.responses), options.output, statistic)
+
+
+def _quarantine_trade(options: Options) -> None:
+    """Split trade_records into a table of kept rows and one of quarantined rows."""
+    stored = trade_quarantine.run(_table(options, "trade_records"), _lookup(options), options.output, _window(options))
+    report({"fates": trade_quarantine.fate_totals(stored)}, f"{options.output}/audits")
+
+
+def _merge_outlines(options: Options) -> None:
+    """Merge county_features into county_boundaries and refresh the centroids."""
+    boundary_updates.run(_table(options, "county_boundaries"), _table(options, "county_features"), options.output)
+
+
+def _deliver_trade(options: Options) -> None:
+    """Add one delivery of trade_records to a stored series table."""
+    kept = kept_rows(_table(options, "trade_records"), _lookup(options), _window(options))
+    SeriesStore(_session(), options.output).apply(options.delivery, kept)
+
+
+def _deliver_reports(options: Options) -> None:
+    """Upsert one delivery of trade_reports into a stored table of the latest figures."""
+    ReportStore(_session(), options.output).apply(options.delivery, _table(options, "trade_reports"))
+
+
+def _deliver_census(options: Options) -> None:
+    """Upsert one delivery of census_records into a stored table of the current figures."""
+    CensusStore(_session(), options.output).apply(options.delivery, _table(options, "census_records"))
 
 
-def run_query(options: Options) -> None:
-    """Run a named query on a folder of Parquet tables."""
+def _watch_reports(options: Options) -> None:
+    """Add the trade reports that are new in a folder to a stored series table."""
+    job = LiveSeries(_session(), options.output, _lookup(options), _window(options))
+    _watch(job, stream_report_folder(_session(), options.reports), options)
+
+
+def _watch_records(options: Options) -> None:
+    """Land new files of trade_records in a stored table, each record once."""
+    _watch(TradeLanding(_session(), options.output), _stream(options, "trade_records"), options)
+
+
+def _watch_quality(options: Options) -> None:
+    """Count the faults in new files of trade_records, by day of receipt."""
+    _watch(QualityMonitor(_session(), options.output, _window(options)), _stream(options, "trade_records"), options)
+
+
+def _watch_unmapped(options: Options) -> None:
+    """Raise an alert for each unknown commodity in new files of trade_records."""
+    _watch(UnmappedWatch(_session(), options.output, _lookup(options)), _stream(options, "trade_records"), options)
+
+
+def _watch_responses(options: Options) -> None:
+    """Update the states' cattle totals from new files of census_responses."""
+    _watch(LiveStateHerds(_session(), options.output), _stream(options, "census_responses"), options)
+
+
+def _query(options: Options) -> None:
+    """Run a named query."""
     result = named_queries()[options.name](_session(), options.tables)
     if options.output:
         write_parquet(result, f"{options.output}/{options.name}")
@@ -77,63 +170,42 @@ def run_query(options: Options) -> None:
         result.show(truncate=False)
 
 
-def run_list(options: Options) -> None:
+def _list(_: Options) -> None:
     """List the named queries."""
     for name, query in named_queries().items():
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("herdline", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _watch(job: StreamingJob, stream: DataFrame, options: Options) -> None:
+    if options.every:
+        job.start(stream, options.every).awaitTermination()
+    else:
+        report({"result": job.catch_up(stream)})
 
-    def command(name: str, run: Callable[[Options], None], **positional: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
-        for argument, meaning in positional.items():
-            subparser.add_argument(argument, help=meaning)
-        return subparser
-
-    reports, boundaries, output = "folder of CSV reports", "shapefile, GeoJSON or Parquet", "folder for the results"
-    batch = command("trade-series", run_trade_series, reports=reports, output=output)
-    watch = command("watch-reports", run_watch_reports, reports=reports, output=output)
-    watch.add_argument("--every", help="keep running and poll at this interval, such as '5 minutes'")
-    for trade in (batch, watch):
-        trade.add_argument("--lookup", help="CSV or Parquet with commodity and commodity_label; default: built in")
-        trade.add_argument("--start", type=date.fromisoformat, default=settings.WINDOW.start, help="first day to keep")
-        trade.add_argument("--end", type=date.fromisoformat, default=settings.WINDOW.end, help="last day to keep")
-
-    regions = command("region-centroids", run_region_centroids, boundaries=boundaries, output=output)
-    regions.add_argument("--province", default=settings.PROVINCE, help="code of the province")
-    regions.add_argument("--stored-in", default=settings.NATIONAL_CRS, help="coordinate system of the boundaries")
-    regions.add_argument("--measured-in", default=settings.PROVINCIAL_CRS, help="system to take centroids in")
-
-    responses = "saved JSON response, or a folder of them"
-    counties = command(
-        "county-inventory", run_county_inventory, boundaries=boundaries, responses=responses, output=output
-    )
-    counties.add_argument("--year", default=settings.COUNTY_CATTLE_TOTAL["year"], help="year of the census")
 
-    query = command("query", run_query)
-    query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
-    query.add_argument("tables", help="folder of the input tables")
-    query.add_argument("--output", help="write the result below this folder instead of showing its first rows")
-    command("list", run_list)
-    return parser
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or SparkSession.builder.appName("herdline").getOrCreate()
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("herdline").getOrCreate()
+def _table(options: Options, name: str) -> DataFrame:
+    return read_table(_session(), options.tables, name)
+
+
+def _stream(options: Options, name: str) -> DataFrame:
+    return stream_table(_session(), options.tables, name)
 
 
 def _window(options: Options) -> settings.AnalysisWindow:
     return settings.AnalysisWindow(options.start, options.end)
 
 
-def _lookup(spark: SparkSession, options: Options) -> DataFrame:
+def _lookup(options: Options) -> DataFrame:
     if not options.lookup:
-        return lookup_table(spark)
-    reader = spark.read.schema(SCHEMAS["commodity_lookup"])
+        return lookup_table(_session())
+    reader = _session().read.schema(SCHEMAS["commodity_lookup"])
     if options.lookup.endswith(".csv"):
-        return reader.csv(options.lookup, header=True, escape='"', enforceSchema=False)
-    return reader.parquet(options.lookup)
+        lookup = reader.csv(options.lookup, header=True, escape='"', enforceSchema=False)
+    else:
+        lookup = reader.parquet(options.lookup)
+    require_unique_keys(lookup)
+    return lookup

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.operators.census import figures
+from herdline.operators.profiles import SOURCE_ROWS, row_count
 from herdline.operators.rows import sums, tag
 from herdline.operators.trade import reports, series
+from herdline.runtime.workspace import checkpointed
 from herdline.sources.stored_table import StoredTable
 from herdline.sources.tables import SCHEMAS
 
@@ -19,12 +21,11 @@ from herdline.sources.tables import SCHEMAS
 def deliveries_by_year(rows: DataFrame, arrival: str, years: int = 1) -> Iterator[tuple[int, DataFrame]]:
     """Cut a backlog into deliveries of ``years`` calendar years of its ``arrival`` time, oldest first.
 
-    Each is named for its first year. The cuts are time ranges, so a scan skips the other deliveries' files.
+    Each is named for its first year and scans the backlog anew, so keep them few or the backlog small.
     """
     first_year = F.year(arrival) - F.year(arrival) % years
     for (year,) in sorted(rows.select(first_year).distinct().collect()):
-        start, end = (F.lit(f"{bound:04d}-01-01").cast("timestamp_ntz") for bound in (year, year + years))
-        yield year, rows.where((F.col(arrival) >= start) & (F.col(arrival) < end))
+        yield year, rows.where(first_year == year)
 
 
 class SeriesStore:
@@ -36,13 +37,20 @@ class SeriesStore:
             "total_value bigint, total_quantity bigint, num_transactions bigint, avg_unit_price double, "
             "first_batch int, last_batch int"
         )
-        self.table = StoredTable(spark, f"{folder}/series", schema, partition=F.year("period"))
+        self.table = StoredTable(spark, f"{folder}/series_totals", schema, partition=F.year("period"))
 
     def apply(self, delivery: int, kept: DataFrame) -> None:
         """Add a batch. Only the years of periods that it has rows for are rewritten."""
         changes = tag(series.roll_up(kept), first_batch=delivery, last_batch=delivery)
         self.table.merge(str(delivery), changes, self._add_up)
 
+    def backfill(self, kept: DataFrame) -> None:
+        """Apply a backlog as one batch per calendar year of ``received_at``, reading its rows only once."""
+        yearly = kept.groupBy(F.trunc(F.to_date("received_at"), "year").alias("received"), *series.SERIES_KEY)
+        condensed = checkpointed(yearly.agg(*sums("value", "quantity"), row_count(kept).alias(SOURCE_ROWS)))
+        for year, batch in deliveries_by_year(condensed, "received"):
+            self.apply(year, batch)
+
     def read(self) -> DataFrame:
         """One row per series and period, with the first and the last batch that contributed to it."""
         return self.table.read()
@@ -62,7 +70,9 @@ class ReportStore:
             "report_id bigint, received_at timestamp_ntz, total_value bigint, total_quantity bigint, "
             "num_reports bigint"
         )
-        self._figures = _Revisions(spark, folder, schema, F.year("period"), "report_id", reports.latest_figures)
+        self._figures = _Revisions(
+            spark, f"{folder}/reported_figures", schema, F.year("period"), "report_id", reports.latest_figures
+        )
 
     def apply(self, delivery: int | str, archive: DataFrame) -> None:
         """Take in archived reports, in any order. Reports that an earlier delivery brought are ignored."""
@@ -84,12 +94,12 @@ class CensusStore:
         )
         # Revisions mostly concern the latest census. The hash keeps the partitions few whatever the text is.
         census = F.pmod(F.hash("year"), F.lit(64))
-        self._figures = _Revisions(spark, folder, schema, census, "row_id", self._newest)
-        self.quarantine = StoredTable(spark, f"{folder}/quarantine", SCHEMAS["census_records"])
+        self._figures = _Revisions(spark, f"{folder}/census_figures", schema, census, "row_id", self._newest)
+        self.quarantine = StoredTable(spark, f"{folder}/census_quarantine", SCHEMAS["census_records"])
 
     def apply(self, delivery: int | str, records: DataFrame) -> None:
         """Take in census records, in any order. Redelivered rows are ignored, and keyless ones quarantined."""
-        records = records.where(F.col("agg_level_desc").isin("COUNTY", "DISTRICT"))
+        records = records.where(F.isnull("agg_level_desc") | F.col("agg_level_desc").isin("COUNTY", "DISTRICT"))
         self.quarantine.append_unseen(str(delivery), records.where(~figures.has_full_key()).distinct(), "row_id")
         versions = figures.figure_versions(records).distinct()
         self._figures.apply(str(delivery), versions.withColumn("num_versions", F.lit(1)))

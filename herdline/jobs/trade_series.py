@@ -70,6 +70,7 @@ def publish(table: DataFrame, output_dir: str) -> DataFrame:
     # Rebalancing gives each folder few files of even size, and splits a dominant one over several tasks.
     balanced = table.withColumn("year", F.year("period")).hint("rebalance", *PUBLISHED_BY)
     stored = write_parquet(balanced, f"{output_dir}/series", partition_by=PUBLISHED_BY)
-    return stored.groupBy(*PUBLISHED_BY).agg(
+    # A folder's name cannot hold an empty tag, which is therefore read back as null.
+    return stored.fillna("").groupBy(*PUBLISHED_BY).agg(
         F.count("*").alias("num_series_rows"), *sums("num_transactions", "total_value", "total_quantity")
     )

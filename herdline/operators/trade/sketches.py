@@ -1,4 +1,4 @@
-"""Summaries from mergeable sketches, which shuffle a few kilobytes per group in place of the rows."""
+"""Summaries from mergeable sketches, which are shuffled in place of the rows and have a bounded size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +26,17 @@ def price_quantiles(kept: DataFrame, rank_error: float = 0.002) -> DataFrame:
     )
 
 
-def active_series(kept: DataFrame, log2_registers: int = 14) -> DataFrame:
+def active_series(kept: DataFrame, log2_hashes: int = 14) -> DataFrame:
     """Estimated numbers of series and partners active in each month, and of series in its trailing year.
 
-    The HyperLogLog sketches have a standard error of about 0.8% at the default size. The trailing year is
-    the union of twelve monthly sketches, so the rows are read only once.
+    Theta sketches of the default size have a standard error of about 0.8%, and give the same estimate in
+    whatever order rows come. The trailing year is the union of twelve monthly sketches, so the rows are read
+    only once.
     """
 
     def sketch(value: Column | str) -> Column:
         # A sketch skips empty text, but not its hash.
-        return F.hll_sketch_agg(F.xxhash64(value), log2_registers)
+        return F.theta_sketch_agg(F.xxhash64(value), log2_hashes)
 
     own_counts = ("num_rows", "active_series", "active_states")
     return (
@@ -43,14 +44,14 @@ def active_series(kept: DataFrame, log2_registers: int = 14) -> DataFrame:
         .agg(
             F.count("*").alias("num_rows"),
             sketch(series_id()).alias("series"),
-            F.hll_sketch_estimate(sketch("state")).alias("active_states"),
+            F.theta_sketch_estimate(sketch("state")).alias("active_states"),
         )
-        .withColumn("active_series", F.hll_sketch_estimate("series"))
+        .withColumn("active_series", F.theta_sketch_estimate("series"))
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .groupBy(F.add_months("month", "age").alias("month"))
         .agg(
             *(F.max(F.when(F.col("age") == 0, F.col(name))).alias(name) for name in own_counts),
-            F.hll_sketch_estimate(F.hll_union_agg("series")).alias("active_series_12m"),
+            F.theta_sketch_estimate(F.theta_union_agg("series", log2_hashes)).alias("active_series_12m"),
         )
         .where(F.isnotnull("num_rows"))
     )

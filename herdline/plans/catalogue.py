@@ -1,7 +1,6 @@
-"""Finding the named queries, and their SQL, by name."""
+"""Finding the named queries by name."""
 
 import importlib
-import importlib.util
 import inspect
 from collections.abc import Callable
 
@@ -34,11 +33,3 @@ def named_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def sql_of(query: Query) -> str | None:
-    """The DuckDB statement of a query's result, if SQL can state it."""
-    module = f"{query.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), f"{query.__name__.upper()}_SQL", None)

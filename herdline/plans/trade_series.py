@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herdline.functions.keys import SERIES_DIMENSIONS
 from herdline.jobs import trade_series
-from herdline.jobs.stores import SeriesStore, deliveries_by_year
+from herdline.jobs.stores import SeriesStore
 from herdline.operators.profiles import distinct_values
 from herdline.operators.rows import first_rows
 from herdline.operators.trade import series
-from herdline.operators.trade.labels import kept_rows
 from herdline.plans import inputs
 from herdline.runtime.workspace import fresh_folder
-from herdline.sources.tables import read_table
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +74,6 @@ def series_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored series table after the trade rows were merged into it one year of receipt at a time."""
-    store, lookup = SeriesStore(spark, fresh_folder(spark, "series-store")), inputs.lookup(spark, data_dir)
-    for year, trade in deliveries_by_year(read_table(spark, data_dir, "trade_records"), "received_at"):
-        store.apply(year, kept_rows(trade, lookup))
+    store = SeriesStore(spark, fresh_folder(spark, "series-store"))
+    store.backfill(inputs.kept_trade(spark, data_dir))
     return store.read()

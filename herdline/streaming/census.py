@@ -20,15 +20,15 @@ class LiveStateHerds(StreamingJob):
     Failed, malformed and empty responses go to the table ``rejected``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(output_dir, "state_herds")
         figures = "geoid string, state_code string, fetched_at timestamp_ntz, response_id bigint, head double"
         # A response covers one state or a few, so most batches touch few of these partitions.
         group_of_states = F.pmod(F.hash(F.substring("geoid", 1, 2)), F.lit(8))
-        self.counties = StoredTable(spark, f"{folder}/counties", figures, partition=group_of_states)
-        self.rejected = StoredTable(spark, f"{folder}/rejected", SCHEMAS["census_responses"] + ", status string")
+        self.counties = StoredTable(spark, f"{self.folder}/counties", figures, partition=group_of_states)
+        self.rejected = StoredTable(spark, f"{self.folder}/rejected", SCHEMAS["census_responses"] + ", status string")
         self._states = StoredTable(
-            spark, f"{folder}/states", "state_code string, num_counties bigint, total_head double"
+            spark, f"{self.folder}/states", "state_code string, num_counties bigint, total_head double"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

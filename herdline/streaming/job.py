@@ -15,16 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamingJob(ABC):
-    """A job that keeps its tables, and the record of how far it has read, together in one folder."""
+    """A job that keeps its tables, and the record of how far it has read, together in a folder of its own."""
 
-    def __init__(self, folder: str):
-        self._folder = folder
+    def __init__(self, output_dir: str, name: str):
+        self.folder = f"{output_dir}/{name}"
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume reading. Polls at an interval such as ``"1 minute"``, or else ends once it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self.apply).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self._folder}/progress").start()
+        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that has arrived so far, and return the result."""

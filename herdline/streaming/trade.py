@@ -19,9 +19,9 @@ from herdline.streaming.job import StreamingJob
 class LiveSeries(StreamingJob):
     """Keeps the series table current while trade rows, such as those of new report files, arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame, window: AnalysisWindow = WINDOW):
-        super().__init__(folder)
-        self._store = SeriesStore(spark, folder)
+    def __init__(self, spark: SparkSession, output_dir: str, lookup: DataFrame, window: AnalysisWindow = WINDOW):
+        super().__init__(output_dir, "live_series")
+        self._store = SeriesStore(spark, self.folder)
         self._lookup = lookup
         self._window = window
 
@@ -38,11 +38,11 @@ class LiveSeries(StreamingJob):
 class TradeLanding(StreamingJob):
     """Lands every ``record_id`` in the table ``records`` once, however late its copies come."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, output_dir: str):
+        super().__init__(output_dir, "landed_trade")
         # A copy repeats its original's time of receipt, so only that month has to be searched for it.
         month = F.year("received_at") * 100 + F.month("received_at")
-        self.records = StoredTable(spark, f"{folder}/records", SCHEMAS["trade_records"], month, rebalance=True)
+        self.records = StoredTable(spark, f"{self.folder}/records", SCHEMAS["trade_records"], month, rebalance=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
         self.records.append_unseen(str(number), batch.distinct(), "record_id")
@@ -63,10 +63,10 @@ class QualityMonitor(StreamingJob):
 
     _COUNTS = ("num_rows", "missing_required", "outside_window", "negative_rows", "late_rows")
 
-    def __init__(self, spark: SparkSession, folder: str, window: AnalysisWindow = WINDOW):
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, output_dir: str, window: AnalysisWindow = WINDOW):
+        super().__init__(output_dir, "daily_quality")
         schema = "received_day date, " + ", ".join(f"{name} bigint" for name in self._COUNTS)
-        self._days = StoredTable(spark, f"{folder}/days", schema)
+        self._days = StoredTable(spark, f"{self.folder}/days", schema)
         self._window = window
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -87,11 +87,11 @@ class UnmappedWatch(StreamingJob):
 
     _FIRST_ROW = "commodity string, first_row struct<received_at:timestamp_ntz,record_id:bigint>"
 
-    def __init__(self, spark: SparkSession, folder: str, lookup: DataFrame):
-        super().__init__(folder)
+    def __init__(self, spark: SparkSession, output_dir: str, lookup: DataFrame):
+        super().__init__(output_dir, "unmapped_commodities")
         tallies = f"{self._FIRST_ROW}, last_received timestamp_ntz, num_rows bigint, total_value bigint"
-        self.alerts = StoredTable(spark, f"{folder}/alerts", self._FIRST_ROW)
-        self._tallies = StoredTable(spark, f"{folder}/tallies", tallies)
+        self.alerts = StoredTable(spark, f"{self.folder}/alerts", self._FIRST_ROW)
+        self._tallies = StoredTable(spark, f"{self.folder}/tallies", tallies)
         self._lookup = lookup
 
     def prepare(self, stream: DataFrame) -> DataFrame:

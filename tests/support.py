@@ -1,5 +1,6 @@
 """What the tests share: a session, the sample tables, and comparison of tables."""
 
+import importlib.util
 import io
 import math
 import os
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from herdline.plans.catalogue import Query
 from herdline.sources.tables import SCHEMAS, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -22,6 +24,7 @@ def local_session() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Denver")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.codegen.cache.maxEntries", "10000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -55,6 +58,14 @@ def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
+def sql_of(query: Query) -> str | None:
+    """The DuckDB statement that stands beside a named query, if any."""
+    module = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{query.__name__.upper()}_SQL", None)
+
+
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """A DuckDB statement over the tables in a folder."""
     connection = duckdb.connect()

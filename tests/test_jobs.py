@@ -15,6 +15,7 @@ from herdline.jobs import boundary_updates, county_inventory, trade_quarantine,
 from herdline.operators.trade import labels, series
 from herdline.settings import AnalysisWindow
 from herdline.sources.sinks import write_csv
+from tests.awkward_tables import write_awkward_tables
 from tests.builders import HEADER, LABELS, box, county, feature, figure, response, table, trade, write_table
 from tests.shapefiles import shapefile_parts
 from tests.support import assert_same_rows
@@ -235,3 +236,22 @@ def test_queries_can_be_listed_and_run_by_name(spark, tmp_path, capsys):
     write_table(tmp_path / "trade_records.parquet", "trade_records", [trade()])
     cli.main(["query", "count_by_year", str(tmp_path), "--output", str(tmp_path)])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/count_by_year"), [(2020, 1)])
+
+
+def test_all_table_commands_can_share_one_output_folder(spark, tmp_path):
+    tables, output = write_awkward_tables(tmp_path / "tables"), tmp_path / "output"
+    lookup = f"--lookup={tables}/commodity_lookup.parquet"
+    written = {
+        ("quarantine-trade", lookup): "trade_rows/table=kept",
+        ("merge-outlines",): "county_boundaries",
+        ("deliver-trade", lookup, "1"): "series_totals",
+        ("deliver-reports", "1"): "reported_figures/current",
+        ("deliver-census", "1"): "census_figures/current",
+        ("watch-records",): "landed_trade/records",
+        ("watch-quality",): "daily_quality/days",
+        ("watch-unmapped", lookup): "unmapped_commodities/alerts",
+        ("watch-responses",): "state_herds/states",
+    }
+    for command, folder in written.items():
+        cli.main([*command, tables, str(output)])
+        assert spark.read.parquet(str(next((output / folder).rglob("*.parquet")))).columns

@@ -1,54 +1,57 @@
 """Every named query against its SQL statement: on sample tables, on corner cases and on empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
-from herdline.plans.catalogue import named_queries, sql_of
+from herdline.plans.catalogue import named_queries
 from herdline.sources.tables import SCHEMAS, table_path
 from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_table
-from tests.support import assert_matches_sql, sample_dir
+from tests.support import assert_matches_sql, sample_dir, sql_of
 
 QUERIES = named_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+# Queries without SQL have tests of their own on the sample tables.
+CASES = [
+    (name, tables)
+    for name, query in QUERIES.items()
+    for tables in ("sample", "awkward", "empty")
+    if sql_of(query) or tables != "sample"
+]
 NEED_INPUT = {"county_inventory_job", "census_inventory_load", "csv_scan_preamble", "union_sources"}
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def check(spark: SparkSession, name: str, tables: str, data_dir: str) -> None:
+    query = QUERIES[name]
+    if tables == "empty" and name in NEED_INPUT:
+        with pytest.raises(ValueError, match="no "):
+            query(spark, data_dir)
+    elif sql_of(query):
+        assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+    else:
+        assert bool(query(spark, data_dir).collect()) == (tables != "empty")
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("empty"))
+def folders(spark, tmp_path_factory):
+    empty = str(tmp_path_factory.mktemp("empty"))
     for name in SCHEMAS:
-        write_table(Path(table_path(folder, name)), name, [])
-    return folder
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+        write_table(Path(table_path(empty, name)), name, [])
+    awkward = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    return {"sample": sample_dir("sf0.01"), "awkward": awkward, "empty": empty}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_corner_cases(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir)
-    if name in WITH_SQL:
-        assert_matches_sql(result, sql_of(QUERIES[name]), awkward_dir)
-    else:
-        assert result.collect()
+@pytest.fixture(scope="module")
+def checks(request, spark, folders):
+    """The selected cases, started ahead and side by side, since one small query leaves most cores idle."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(check, spark, name, tables, folders[tables]) for name, tables in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in NEED_INPUT:
-        with pytest.raises(ValueError, match="no "):
-            QUERIES[name](spark, empty_dir)
-    elif name in WITH_SQL:
-        assert_matches_sql(QUERIES[name](spark, empty_dir), sql_of(QUERIES[name]), empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_named_query(checks, case):
+    checks[case].result()
