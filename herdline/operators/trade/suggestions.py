@@ -30,7 +30,7 @@ def nearest_keys(unmapped: DataFrame, lookup: DataFrame, block_rows: int = 1000)
     text = F.lower("commodity").alias("text")
     entries = lookup.select("commodity", F.col("commodity_label").alias("label"), text)
     # The texts are small but costly, so they are spread over all cores rather than packed by size.
-    texts = unmapped.repartition(unmapped.sparkSession.sparkContext.defaultParallelism, "commodity")
+    texts = unmapped.repartition(unmapped.sparkSession.sparkContext.defaultParallelism, F.xxhash64("commodity"))
     return (
         attach_in_blocks(texts.select("*", text), entries, "entries", block_rows)
         .withColumn("found", F.coalesce(closest(_FEW_EDITS), closest(None)))

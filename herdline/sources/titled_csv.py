@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from herdline.functions.text import PARSERS, csv_fields, field_text
-from herdline.runtime.hints import computed_side, with_costly_columns
+from herdline.runtime.hints import broadcast_if_small, with_costly_columns
+from herdline.runtime.workspace import scratch_table
 
 WHOLE_FILE_BYTES = 8 * 2**20
 MAX_COLUMNS = 2000
@@ -24,9 +25,8 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 def split_documents(documents: DataFrame) -> DataFrame:
     """Replace each row's ``content``, a whole file, by its ``header`` (null if none) and data ``lines``."""
     lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
-    body = F.filter(lines, lambda line, number: (number > 0) & _is_filled(line))
     return (
-        with_costly_columns(documents, body=body)
+        with_costly_columns(documents, body=_after_title(lines))
         .withColumns({"header": _names(F.get("body", 0)), "lines": F.slice("body", 2, F.array_size("body"))})
         .drop("content", "body")
     )
@@ -136,33 +136,43 @@ def _whole_file_lines(files: DataFrame, content: Column, file_columns: dict[str,
 
 
 def _split_file_lines(text: DataFrame, file_columns: dict[str, Column]) -> DataFrame:
-    """The line table of files read in splits. Only each file's first split is shuffled, to number it."""
-    lines = text.select(
-        "_metadata.file_path",
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
-    # The ids differ from run to run, but they always rise along a split, and only their order is used.
-    line_no = F.row_number().over(Window.partitionBy("file_path").orderBy("line_id"))
-    opening = (
-        lines.where("in_first_split")
-        .withColumn("line_id", F.monotonically_increasing_id())
-        .withColumn("line_no", line_no)
-        .where((F.col("line_no") > 1) & _is_filled("line"))
-        .withColumn("is_header", line_no == 1)
-    )
-    headers = opening.where("is_header").select("file_path", _names("line").alias("header"))
-    later = lines.where(~F.col("in_first_split") & _is_filled("line"))
+    """The line table of files read in splits.
+
+    Lines in splits have no numbers, so a file's title and header are taken out by their text: once each, since
+    data lines may repeat them. Only lines with that text are shuffled.
+    """
+    line = F.rtrim("value", F.lit("\r")).alias("line")
+    lines = text.select("_metadata.file_path", "_metadata.file_block_start", line)
+    openings = scratch_table(_openings(lines.where(F.col("file_block_start") == 0)).withColumns(file_columns))
+    filled = lines.where(_is_filled("line")).join(broadcast_if_small(openings), "file_path")
+    filled = filled.select(*openings.columns, "line")
+    is_lookalike = F.coalesce(F.array_contains("opening", F.col("line")), F.lit(False))
+    repeats = filled.where(is_lookalike).exceptAll(openings.withColumn("line", F.explode("opening")))
     no_header = F.raise_error(F.concat(F.lit("no header near the start of "), "file_path"))
+    data = filled.where(~is_lookalike).union(repeats)
+    return data.withColumn("header", F.coalesce("header", no_header)).drop("opening")
+
+
+def _openings(first_splits: DataFrame) -> DataFrame:
+    """Each file's ``opening``, which is its title and its header line, and the names in its ``header``."""
+    # The ids differ from run to run, but they always rise along a split, and only their order is used.
+    place = F.row_number().over(Window.partitionBy("file_path", _is_filled("line")).orderBy("line_id"))
+    header_line = F.get(_after_title("lines"), 0)
     return (
-        opening.where(~F.col("is_header"))
-        .select("file_path", "line")
-        .union(later.select("file_path", "line"))
-        .join(computed_side(headers.withColumns(file_columns)), "file_path", "left")
-        .withColumn("header", F.coalesce("header", no_header))
+        first_splits.withColumn("line_id", F.monotonically_increasing_id())
+        .withColumn("place", place)
+        .where(F.col("place") <= 2)
+        .groupBy("file_path")
+        .agg(F.sort_array(F.collect_list(F.struct("line_id", "line"))).line.alias("lines"))
+        .withColumns({"opening": F.array(F.get("lines", 0), header_line), "header": _names(header_line)})
+        .drop("lines")
     )
 
 
+def _after_title(lines: Column | str) -> Column:
+    return F.filter(lines, lambda line, number: (number > 0) & _is_filled(line))
+
+
 def _is_filled(line: Column | str) -> Column:
     return F.ltrim(line) != ""
 
