@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for level in itertools.count():
         lots = {f"lot_{end}": F.xxhash64(end, F.lit(level)) for end in "ab"}
         drawn = links.select("a", "b").repartitionByRange("a", "b").sortWithinPartitions("a").withColumns(lots)
-        roots = scratch_table(drawn.mapInPandas(_contract, f"node {node_type}, root {node_type}"))
+        roots = scratch_table(drawn.mapInPandas(_batch_roots, f"node {node_type}, root {node_type}"))
         chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(chosen)
         links = (
@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 @runs_in_tasks
-def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _batch_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Give each node of a batch the node with the lowest lot that it is connected to within the batch."""
     for links in batches:
         by_lot = np.argsort(np.concatenate([links.lot_a, links.lot_b]))

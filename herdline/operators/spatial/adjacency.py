@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions.sphere import haversine_km
-from herdline.operators.joins import salted_join
+from herdline.operators.joins import salted_join, with_group_totals
+from herdline.runtime.hints import computed_side
 from herdline.runtime.workspace import checkpointed
 
 _EDGE = ["x1", "y1", "x2", "y2"]
@@ -31,16 +32,15 @@ def edge_table(shapes: DataFrame, key: str) -> DataFrame:
 def shared_borders(shapes: DataFrame, key: str) -> DataFrame:
     """Each pair of neighbours, the smaller key first, with its ``shared_edges`` and their ``border_km``.
 
-    On a map an edge has two sides, so the join gives one row per shared edge.
+    On a map an edge has two sides, which one aggregation pairs up. Only where outlines lie on top of each
+    other does an edge have more shapes, and those are joined, since each two of them are neighbours.
     """
-    first, second = f"{key}_a", f"{key}_b"
-    edges = edge_table(shapes, key).distinct()
-    return (
-        edges.withColumnRenamed(key, first)
-        .join(edges.withColumnRenamed(key, second).hint("merge"), _EDGE)
-        .where(F.col(first) < F.col(second))
-        .groupBy(first, second)
-        .agg(F.count("*").alias("shared_edges"), F.sum(haversine_km("y1", "x1", "y2", "x2")).alias("border_km"))
+    pairs, stacked = _shapes_on_edges(shapes, key)
+    if stacked is not None:
+        joined = salted_join(stacked.toDF("a", *_EDGE), stacked.toDF("b", *_EDGE), _EDGE, rows_per_task=1000)
+        pairs = pairs.unionByName(joined.where(F.col("a") < F.col("b")))
+    return pairs.groupBy(F.col("a").alias(f"{key}_a"), F.col("b").alias(f"{key}_b")).agg(
+        F.count("*").alias("shared_edges"), F.sum(haversine_km("y1", "x1", "y2", "x2")).alias("border_km")
     )
 
 
@@ -48,19 +48,12 @@ def border_links(shapes: DataFrame, key: str) -> DataFrame:
     """Links ``(a, b)`` that connect the same shapes as the shared borders do.
 
     Each shape is linked only to the first of those on an edge, so even many copies of one outline give no
-    more links than edges. Edges with two sides, which on a clean map are all, need no join.
+    more links than edges.
     """
-    edges = edge_table(shapes, key).withColumnRenamed(key, "b")
-    shared = checkpointed(
-        edges.groupBy(*_EDGE)
-        .agg(F.min("b").alias("a"), F.max("b").alias("last"), F.count("*").alias("sides"))
-        .where(F.col("a") != F.col("last"))
-    )
-    links = shared.select("a", F.col("last").alias("b"))
-    overlaid = shared.where(F.col("sides") > 2)
-    if not overlaid.isEmpty():
-        links = links.union(salted_join(edges, overlaid, _EDGE).select("a", "b"))
-    return links.distinct()
+    links, stacked = _shapes_on_edges(shapes, key)
+    if stacked is not None:
+        links = links.unionByName(with_group_totals(stacked.toDF("b", *_EDGE), _EDGE, F.min("b").alias("a")))
+    return links.select("a", "b").distinct()
 
 
 def hot_spots(values: DataFrame, borders: DataFrame, key: str, value: str, threshold: float = 1.96) -> DataFrame:
@@ -90,3 +83,18 @@ def hot_spots(values: DataFrame, borders: DataFrame, key: str, value: str, thres
         .select(key, value, "num_neighbours", F.try_divide(excess, error).alias("z_score"))
         .withColumn("kind", F.when(z_score >= threshold, "hot").when(z_score <= -threshold, "cold"))
     )
+
+
+def _shapes_on_edges(shapes: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """The edges that occur twice, with their shapes ``a`` and ``b``; and the edge table of any that occur more."""
+    edges = edge_table(shapes, key)
+    shared = checkpointed(
+        edges.groupBy(*_EDGE)
+        .agg(F.min(key).alias("a"), F.max(key).alias("b"), F.count("*").alias("sides"))
+        .where(F.col("a") != F.col("b"))
+    )
+    two_sided = shared.where(F.col("sides") == 2).drop("sides")
+    crowded = shared.where(F.col("sides") > 2).select(*_EDGE)
+    if crowded.isEmpty():
+        return two_sided, None
+    return two_sided, checkpointed(edges.join(computed_side(crowded), _EDGE).select(edges.columns).distinct())

@@ -7,6 +7,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdline.functions.geometry import GEOMETRY_TYPE
 from herdline.sources.folders import Folder
 from herdline.sources.geojson import parse_features, read_feature_collections, read_feature_lines
 from herdline.sources.shapefile import read_shapefiles
@@ -24,7 +25,7 @@ def read_boundaries(spark: SparkSession, path: str, properties: Mapping[str, str
         return _base_map(read_feature_lines(spark, path), properties)
     if suffixes & {".geojson", ".json"}:
         return _base_map(read_feature_collections(spark, path), properties)
-    return spark.read.parquet(path).select(*properties, "geometry")
+    return spark.read.parquet(path).select(*properties, F.col("geometry").cast(GEOMETRY_TYPE))
 
 
 def _base_map(features: DataFrame, properties: Mapping[str, str]) -> DataFrame:

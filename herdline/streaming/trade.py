@@ -105,9 +105,10 @@ class UnmappedWatch(StreamingJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         delivery, arrived = str(number), checkpointed(self._add_up(batch))
-        self.alerts.append_unseen(delivery, arrived, "commodity")
-        new = {"new_unmapped_commodities": self.alerts.read_delivery(delivery)}
-        report(new, warn_of=new)
+        if delivery not in self.alerts.deliveries():
+            self.alerts.append_unseen(delivery, arrived, "commodity")
+            new = {"new_unmapped_commodities": self.alerts.read_delivery(delivery)}
+            report(new, warn_of=new)
         self._tallies.merge(delivery, arrived, self._add_up)
 
     def read(self) -> DataFrame:
