@@ -1,5 +1,7 @@
 """Strict parsing of text. Whatever does not fit a format becomes null rather than an error or a guess."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +27,9 @@ def decimal_number(text: Column) -> Column:
 
 
 def published_number(text: Column | str) -> Column:
-    """A number as statistical tables print it, with thousands commas and padding."""
-    return decimal_number(F.trim(F.replace(text, F.lit(","))))
+    """A finite number as statistical tables print it, with thousands commas and padding."""
+    number = decimal_number(F.trim(F.replace(text, F.lit(","))))
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def iso_date(text: Column) -> Column:

@@ -27,13 +27,14 @@ def run(
     """
     boundaries = read_boundaries(spark, boundaries_path, REGION_PROPERTIES)
     log_schema("the boundary table", boundaries)
-    regions = in_province(boundaries, province)
+    located = centroids(in_province(boundaries, province), stored_in, measured_in)
+    stored = write_csv(located, f"{output_dir}/region_centroids")
     audits = {
-        "regions_found": regions.agg(F.count("*").alias("num_regions")),
-        "regions": regions.select("caruid", "carename"),
+        "regions_found": stored.agg(F.count("*").alias("num_regions")),
+        "regions": stored.select("caruid", "carename"),
     }
     report(audits, f"{output_dir}/audits")
-    return write_csv(centroids(regions, stored_in, measured_in), f"{output_dir}/region_centroids")
+    return stored
 
 
 def centroids(regions: DataFrame, stored_in: Crs = NATIONAL_CRS, measured_in: Crs = PROVINCIAL_CRS) -> DataFrame:

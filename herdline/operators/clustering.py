@@ -25,7 +25,9 @@ def weighted_kmeans(
     MLlib finds the centres but promises none of this, so further passes follow until it holds.
     """
     df = checkpointed(df)
-    points = checkpointed(df.groupBy(F.col(features).alias("point")).agg(F.sum(weight).alias("weight")))
+    weighted = df.groupBy(F.col(features).alias("point")).agg(F.sum(weight).alias("weight"))
+    # MLlib draws its first centres by position, so a fixed order makes reruns agree.
+    points = checkpointed(weighted.sortWithinPartitions("point"))
     few = points.take(clusters + 1)
     if len(few) <= clusters:
         seeds = means = sorted(row.point for row in few)

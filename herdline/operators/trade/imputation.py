@@ -22,7 +22,7 @@ def predict_quantities(labelled: DataFrame, train_until: date) -> DataFrame:
 
     The log price is the sum of a level for the label, a straight line in time, an effect of the label's month
     of the year and one of the partner state. They are fitted in that order, on the rows up to ``train_until``
-    that have a positive quantity. A row's own quantity is no input to its prediction.
+    that have a positive quantity. Quantities enter only that fit; they are no input to a prediction.
     """
     valued = labelled.where(F.col("value") > 0).withColumns(
         {"_month": F.month("period"), "_age": (F.year("period") - train_until.year) * 12 + F.month("period")}

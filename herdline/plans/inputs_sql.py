@@ -18,7 +18,8 @@ DECIMAL_PATTERN = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
 def number(text: str) -> str:
     """A printed number as a double, or null."""
     bare = f"trim(replace({text}, ',', ''), ' ')"
-    return f"CASE WHEN regexp_full_match({bare}, {DECIMAL_PATTERN}) THEN TRY_CAST({bare} AS DOUBLE) END"
+    value = f"TRY_CAST({bare} AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({bare}, {DECIMAL_PATTERN}) AND isfinite({value}) THEN {value} END"
 
 
 def whole_number(text: str) -> str:

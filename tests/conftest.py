@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import local_session, session_settings
+from tests.awkward_tables import write_awkward_tables
+from tests.support import local_session, sample_dir, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -15,3 +16,16 @@ def many_partitions(spark):
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """A folder of tiny tables that are mostly corner cases."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def data_dir(request, awkward_dir) -> str:
+    """The folder of tables that a test names indirectly: a sample or ``awkward``; by default the middle sample."""
+    name = getattr(request, "param", "sf0.01")
+    return awkward_dir if name == "awkward" else sample_dir(name)

@@ -4,7 +4,6 @@ from herdline.operators.census import figures, herds, withheld
 from herdline.operators.census.counties import herd_points
 from herdline.plans import inputs
 from herdline.settings import CATTLE_INVENTORY
-from tests.awkward_tables import write_awkward_tables
 from tests.builders import box, county, figure, table
 from tests.support import assert_same_rows
 
@@ -31,8 +30,8 @@ def test_fitting_recovers_a_table_whose_rows_are_proportional(spark):
     )
 
 
-def test_blocks_too_large_for_a_task_get_the_same_estimates(spark, tmp_path):
-    current = cattle_figures(inputs.census(spark, write_awkward_tables(tmp_path)))
+def test_blocks_too_large_for_a_task_get_the_same_estimates(spark, awkward_dir):
+    current = cattle_figures(inputs.census(spark, awkward_dir))
     assert_same_rows(withheld.estimate_classes(current, max_block_cells=2), withheld.estimate_classes(current))
 
 

@@ -15,7 +15,6 @@ from herdline.jobs import boundary_updates, county_inventory, trade_quarantine,
 from herdline.operators.trade import labels, series
 from herdline.settings import AnalysisWindow
 from herdline.sources.sinks import write_csv
-from tests.awkward_tables import write_awkward_tables
 from tests.builders import HEADER, LABELS, box, county, feature, figure, response, table, trade, write_table
 from tests.shapefiles import shapefile_parts
 from tests.support import assert_same_rows
@@ -238,9 +237,8 @@ def test_queries_can_be_listed_and_run_by_name(spark, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/count_by_year"), [(2020, 1)])
 
 
-def test_all_table_commands_can_share_one_output_folder(spark, tmp_path):
-    tables, output = write_awkward_tables(tmp_path / "tables"), tmp_path / "output"
-    lookup = f"--lookup={tables}/commodity_lookup.parquet"
+def test_all_table_commands_can_share_one_output_folder(spark, awkward_dir, tmp_path):
+    lookup = f"--lookup={awkward_dir}/commodity_lookup.parquet"
     written = {
         ("quarantine-trade", lookup): "trade_rows/table=kept",
         ("merge-outlines",): "county_boundaries",
@@ -253,5 +251,5 @@ def test_all_table_commands_can_share_one_output_folder(spark, tmp_path):
         ("watch-responses",): "state_herds/states",
     }
     for command, folder in written.items():
-        cli.main([*command, tables, str(output)])
-        assert spark.read.parquet(str(next((output / folder).rglob("*.parquet")))).columns
+        cli.main([*command, awkward_dir, str(tmp_path)])
+        assert spark.read.parquet(*map(str, (tmp_path / folder).rglob("*.parquet"))).count()

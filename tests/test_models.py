@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdline.commodities import lookup_table
-from herdline.operators.trade import anomalies, imputation, suggestions, volume_model
+from herdline.operators.trade import anomalies, imputation, seasonality, suggestions, volume_model
 from herdline.operators.trade.labels import kept_rows
 from herdline.plans import inputs, markets, models, trade_audits
 from herdline.plans.inputs_sql import TRADE
 from tests.builders import LABELS, month, table, trade
 from tests.support import assert_same_rows, run_sql, sample_dir
 
-SAMPLES = pytest.mark.parametrize("sample", ["sf0.001", "sf0.01", "sf0.1"])
+SAMPLES = pytest.mark.parametrize("data_dir", ["sf0.001", "sf0.01", "sf0.1"], indirect=True)
+ALL_TABLES = pytest.mark.parametrize("data_dir", ["awkward", "sf0.001", "sf0.01", "sf0.1"], indirect=True)
 
 
 def kept(spark, rows):
@@ -33,8 +34,7 @@ def edit_distance(a: str, b: str) -> int:
 
 
 @SAMPLES
-def test_forecast_beats_repeating_the_previous_year(spark, sample):
-    data_dir = sample_dir(sample)
+def test_forecast_beats_repeating_the_previous_year(spark, data_dir):
     forecasts = models.series_forecast(spark, data_dir)
     errors = volume_model.forecast_errors(forecasts).first()
     assert errors.model_squared_error <= 0.8 * errors.naive_squared_error
@@ -103,8 +103,7 @@ def test_a_disruption_too_mild_for_any_one_series_shows_in_their_market(spark):
 
 
 @SAMPLES
-def test_imputed_quantities_beat_the_average_price_of_the_label(spark, sample):
-    data_dir = sample_dir(sample)
+def test_imputed_quantities_beat_the_average_price_of_the_label(spark, data_dir):
     result = models.quantity_imputation(spark, data_dir)
     records = f"""
         WITH {TRADE}
@@ -138,8 +137,7 @@ def test_imputation_does_not_look_at_later_quantities(spark):
 
 
 @SAMPLES
-def test_seasonal_clusters_are_a_stable_partition_of_the_profiles(spark, sample):
-    data_dir = sample_dir(sample)
+def test_seasonal_clusters_are_a_stable_partition_of_the_profiles(spark, data_dir):
     active = f"""
         WITH {TRADE}
         SELECT series_id, month(period) AS season, quantity::DOUBLE AS quantity FROM kept WHERE quantity > 0
@@ -158,9 +156,21 @@ def test_seasonal_clusters_are_a_stable_partition_of_the_profiles(spark, sample)
     assert (distances.argmin(axis=1) == result.cluster).mean() >= 0.99
 
 
+def test_fewer_shapes_of_year_than_clusters_get_one_cluster_each(spark):
+    def in_months(state: str, months: list[int], head: int | None) -> list[dict]:
+        return [trade(date(year, number, 15), state, quantity=head) for year in (2020, 2021, 2022) for number in months]
+
+    rows = in_months("Spring", [3, 4], 1) + in_months("Big spring", [3, 4], 10**12) + in_months("Autumn", [9, 10], 5)
+    rows += in_months("Too short", [1], 5) * 3 + in_months("Uncounted", [1, 2], None) + in_months(None, [1, 2], 5)
+    clusters = seasonality.cluster_profiles(seasonality.year_profiles(kept(spark, rows)))
+    found = {row.series_id.split("_")[0]: row for row in clusters.collect()}
+    assert {state: row.peak_month for state, row in found.items()} == {"Spring": 3, "Big spring": 3, "Autumn": 9}
+    assert found["Spring"].cluster == found["Big spring"].cluster == 1 - found["Autumn"].cluster
+    assert all(row.distance == 0 for row in found.values())
+
+
 @SAMPLES
-def test_label_model_recovers_the_labels_that_the_codes_give_away(spark, sample):
-    data_dir = sample_dir(sample)
+def test_label_model_recovers_the_labels_that_the_codes_give_away(spark, data_dir):
     classes = {
         entry.commodity.split(" - ")[0]: entry.commodity_label or "excluded"
         for entry in inputs.lookup(spark, data_dir).collect()
@@ -187,8 +197,8 @@ def test_label_model_sees_neither_codes_nor_case(spark):
     assert found[""] == found["zzz"] and found[""][0] in ("steer", "heifer") and found[""][1] == 0
 
 
-def test_nearest_lookup_keys_match_a_full_comparison(spark):
-    data_dir = sample_dir("sf0.001")
+@pytest.mark.parametrize("data_dir", ["awkward", "sf0.001"], indirect=True)
+def test_nearest_lookup_keys_match_a_full_comparison(spark, data_dir):
     entries = inputs.lookup(spark, data_dir).collect()
     rows = trade_audits.nearest_lookup_keys(spark, data_dir).collect()
     assert rows
@@ -208,9 +218,8 @@ def test_nearest_keys_of_odd_texts_for_a_lookup_of_any_length(spark, block_rows)
     assert_same_rows(found.select("commodity", "edit_distance", "nearest_commodity"), expected)
 
 
-@SAMPLES
-def test_price_quantiles_are_within_one_percent_in_rank(spark, sample):
-    data_dir = sample_dir(sample)
+@ALL_TABLES
+def test_price_quantiles_are_within_one_percent_in_rank(spark, data_dir):
     sorted_prices = f"""
         WITH {TRADE}
         SELECT commodity_label, flow_type, list_sort(list(value / quantity)) FROM kept WHERE quantity > 0
@@ -226,9 +235,8 @@ def test_price_quantiles_are_within_one_percent_in_rank(spark, sample):
             assert prices[max(low, 1) - 1] <= found <= prices[high - 1]
 
 
-@SAMPLES
-def test_active_series_estimates_are_close_to_the_exact_counts(spark, sample):
-    data_dir = sample_dir(sample)
+@ALL_TABLES
+def test_active_series_estimates_are_close_to_the_exact_counts(spark, data_dir):
     counts = f"""
         WITH {TRADE}, active AS (SELECT DISTINCT month, series_id FROM kept)
         SELECT month, count(*), count(DISTINCT series_id), count(DISTINCT state),

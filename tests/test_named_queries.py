@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 
 from herdline.plans.catalogue import named_queries
 from herdline.sources.tables import SCHEMAS, table_path
-from tests.awkward_tables import write_awkward_tables
 from tests.builders import write_table
 from tests.support import assert_matches_sql, sample_dir, sql_of
 
@@ -35,12 +34,11 @@ def check(spark: SparkSession, name: str, tables: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def folders(spark, tmp_path_factory):
+def folders(awkward_dir, tmp_path_factory):
     empty = str(tmp_path_factory.mktemp("empty"))
     for name in SCHEMAS:
         write_table(Path(table_path(empty, name)), name, [])
-    awkward = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-    return {"sample": sample_dir("sf0.01"), "awkward": awkward, "empty": empty}
+    return {"sample": sample_dir("sf0.01"), "awkward": awkward_dir, "empty": empty}
 
 
 @pytest.fixture(scope="module")

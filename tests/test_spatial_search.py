@@ -12,7 +12,9 @@ from herdline.operators.spatial.nearest import nearest_neighbours
 from herdline.operators.spatial.simplify import simplified_vertices
 from herdline.plans import boundaries, herds, inputs
 from tests.builders import box, ring
-from tests.support import assert_same_rows, sample_dir
+from tests.support import assert_same_rows
+
+TABLES = pytest.mark.parametrize("data_dir", ["awkward", "sf0.001", "sf0.01"], indirect=True)
 
 
 def kilometres(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -120,19 +122,20 @@ def test_medians_of_hard_groups(spark):
     assert_medians(geometric_medians(points, "name", "y", "x", "w"), groups)
 
 
-def test_medians_of_the_sample_states(spark):
-    data_dir, groups = sample_dir("sf0.01"), defaultdict(list)
+@TABLES
+def test_medians_of_states(spark, data_dir):
+    groups = defaultdict(list)
     for herd in inputs.herds(spark, data_dir).dropna().collect():
         groups[herd.state_name].append((herd.centroid_lat, herd.centroid_lon, herd.head))
     assert_medians(herds.state_median_centres(spark, data_dir), groups)
 
 
-@pytest.mark.parametrize("sample", ["sf0.001", "sf0.01"])
-def test_supply_hubs_are_the_weighted_means_of_their_nearest_counties(spark, sample):
-    points = inputs.herds(spark, sample_dir(sample)).toPandas()
-    found = herds.supply_hubs(spark, sample_dir(sample)).toPandas().merge(points, on=["geoid", "head"])
+@TABLES
+def test_supply_hubs_are_the_weighted_means_of_their_nearest_counties(spark, data_dir):
+    points = inputs.herds(spark, data_dir).toPandas()
+    found = herds.supply_hubs(spark, data_dir).toPandas().merge(points, on=["geoid", "head"])
     hubs = found.groupby("hub")[["hub_lat", "hub_lon"]].first()
-    assert len(found) == len(points) and list(hubs.index) == list(range(12))
+    assert len(found) == len(points) and list(hubs.index) == list(range(min(12, len(points))))
     for _, members in found.groupby("hub"):
         mean = np.average(members[["centroid_lat", "centroid_lon"]], axis=0, weights=members["head"])
         assert np.allclose(members[["hub_lat", "hub_lon"]], mean, rtol=1e-10)
@@ -161,9 +164,10 @@ def assert_simplified(result, shapes, tolerance: float) -> None:
     assert sum(map(len, kept.values())) <= classical * 1.02
 
 
-def test_simplified_sample_regions(spark):
-    regions = inputs.regions(spark, sample_dir("sf0.01")).select("caruid", "geometry")
-    assert_simplified(boundaries.simplified_boundaries(spark, sample_dir("sf0.01")), regions, 250)
+@TABLES
+def test_simplified_regions(spark, data_dir):
+    regions = inputs.regions(spark, data_dir).select("caruid", "geometry")
+    assert_simplified(boundaries.simplified_boundaries(spark, data_dir), regions, 250)
 
 
 def test_simplified_odd_rings(spark):

@@ -23,12 +23,7 @@ from herdline.sources.trade_reports import restore_reports, stream_report_folder
 from herdline.streaming.census import LiveStateHerds
 from herdline.streaming.trade import LiveSeries, QualityMonitor, TradeLanding, UnmappedWatch
 from tests.builders import LABELS, table, trade
-from tests.support import assert_matches_sql, assert_same_rows, sample_dir
-
-
-@pytest.fixture
-def data_dir():
-    return sample_dir("sf0.01")
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 @contextmanager

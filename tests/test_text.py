@@ -18,7 +18,7 @@ def check(spark, function, expected: dict) -> None:
 
 def test_published_numbers(spark):
     numbers = {"1,234,567": 1234567.0, "  12 ": 12.0, "-3.5": -3.5, ".5": 0.5, "+7.": 7.0, "1.2e+04": 12000.0}
-    others = ["(D)", "12d", "1f", "0x1F", "inf", "NaN", "", " ", ".", "1 000", "12\n", "١٢", "1e", None]
+    others = ["(D)", "12d", "1f", "0x1F", "inf", "NaN", "", " ", ".", "1 000", "12\n", "١٢", "1e", "1e999", None]
     check(spark, text.published_number, numbers | dict.fromkeys(others))
 
 
