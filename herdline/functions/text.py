@@ -55,8 +55,8 @@ def json_object(text: Column | str, schema: str) -> Column:
     """Parse text that is exactly one well-formed JSON object; fields of another type are null.
 
     ``from_json`` salvages parts of a damaged document and ignores what follows the first value, so it
-    cannot tell a cut-off download from a whole one. The variant parser is strict, and a marker placed
-    after the text only comes out second if nothing else trails the object.
+    cannot tell a cut-off download from a whole one. The variant parser is strict, even refusing a repeated
+    key, and a marker placed after the text only comes out second if nothing else trails the object.
     """
     document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_JSON}"]')))
     return let(

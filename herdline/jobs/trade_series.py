@@ -7,6 +7,7 @@ from herdline.jobs.reporting import log_schema, report, reported_failure
 from herdline.operators.profiles import SOURCE_ROWS, count_by, distinct_values
 from herdline.operators.rows import sums
 from herdline.operators.trade import cleaning, labels, series
+from herdline.runtime.hints import many_small_files
 from herdline.runtime.workspace import checkpointed
 from herdline.settings import WINDOW, AnalysisWindow
 from herdline.sources.sinks import write_parquet
@@ -26,8 +27,9 @@ def run(
     The files are read once; the audits and the series then work on the much smaller condensed table.
     """
     labels.require_unique_keys(lookup)
-    trade = read_report_folder(spark, reports_dir)
-    condensed = checkpointed(cleaning.condense(trade, keep_apart=~window.contains("period")))
+    with many_small_files(spark):
+        trade = read_report_folder(spark, reports_dir)
+        condensed = checkpointed(cleaning.condense(trade, keep_apart=~window.contains("period")))
     clean = cleaning.clean(condensed, window)
     kept = labels.kept_rows(condensed, lookup, window)
     table = checkpointed(series.series_table(kept))

@@ -23,7 +23,11 @@ def county_outlines(counties: DataFrame) -> DataFrame:
 
 
 def join_inventory(counties: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Each inventory record with its county's outline. Unmatched records and counties drop out."""
+    """Each inventory record with its county's outline. Unmatched records and counties drop out.
+
+    Both sides grow with the data, so neither is marked for broadcast. Adaptive execution splits a county that
+    has a large share of the records.
+    """
     figures = inventory.select("geoid", "state_name", "state_ansi", "county_ansi", "value")
     return county_outlines(counties).join(figures, "geoid")
 

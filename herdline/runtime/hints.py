@@ -1,6 +1,9 @@
 """Steering Spark where it cannot see the cost or the size of a step. None of this changes a result."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.runtime.workspace import scratch_table
@@ -43,5 +46,25 @@ def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(values)))
 
 
+@contextmanager
+def many_small_files(spark: SparkSession) -> Iterator[None]:
+    """Use fewer tasks for tiny files during a block, unless the user has chosen these settings.
+
+    By default Spark starts a task for every 32 files that it reads, and for every single file that it looks up.
+    """
+    wanted = {
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _size_in_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

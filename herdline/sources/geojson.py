@@ -34,15 +34,18 @@ def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
 def parse_features(features: DataFrame, properties: Mapping[str, str] = COUNTY_PROPERTIES) -> DataFrame:
     """Parse the ``feature`` text into the named properties, as text, and a ``geometry``.
 
-    A Polygon becomes a geometry of one polygon. A table without ``feature_id`` gets the features' own
-    numeric ``id`` under that name. ``problem`` is null for a usable feature, and otherwise ``malformed``,
-    ``no_key``, ``no_polygon`` or ``bad_coordinates``.
+    A Polygon becomes a geometry of one polygon. A table without ``feature_id`` gets it from the features'
+    own numeric ``feature_id`` or ``id`` member. ``problem`` is null for a usable feature, and otherwise
+    ``malformed``, ``no_key``, ``no_polygon`` or ``bad_coordinates``.
     """
     wanted = ",".join(f"`{name}`:string" for name in properties.values())
-    schema = f"struct<id:bigint,properties:struct<{wanted}>,geometry:struct<type:string,coordinates:variant>>"
+    schema = (
+        f"struct<feature_id:bigint,id:bigint,properties:struct<{wanted}>,"
+        "geometry:struct<type:string,coordinates:variant>>"
+    )
     columns = {column: F.col("parsed.properties")[name] for column, name in properties.items()}
     if "feature_id" not in features.columns:
-        columns["feature_id"] = F.col("parsed.id")
+        columns["feature_id"] = F.coalesce("parsed.feature_id", "parsed.id")
 
     is_sound = F.forall(vertices("geometry"), lambda point: F.isnotnull(point.x + point.y))
     problem = (

@@ -7,12 +7,12 @@ takes each number once, so every row counts exactly once.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from herdline.runtime.hints import many_small_files
+
 
 class StreamingJob(ABC):
     """A job that keeps its tables, and the record of how far it has read, together in a folder of its own."""
@@ -28,7 +28,7 @@ class StreamingJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that has arrived so far, and return the result."""
-        with _listing_per_core(stream.sparkSession):
+        with many_small_files(stream.sparkSession):
             self.start(stream).awaitTermination()
         return self.read()
 
@@ -43,15 +43,3 @@ class StreamingJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
-
-
-@contextmanager
-def _listing_per_core(spark: SparkSession) -> Iterator[None]:
-    """Look up a batch's files with one task per core. By default a backlog takes one task per file."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

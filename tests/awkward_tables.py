@@ -181,7 +181,7 @@ def _features() -> list[dict]:
     moved = feature("30001", [box(-111.5, 45, -110.5, 45.25)], feature_id=9000)
     point = '{"properties": {"GEOID": "30001"}, "geometry": {"type": "Point", "coordinates": [1, 2]}}'
     no_shape = '{"properties": {"GEOID": "30001"}, "geometry": null}'
-    indented = json.dumps(json.loads(feature("30011", [box(-107, 45, -106, 46)])["feature"]), indent=1)
+    indented = json.dumps({"id": 1, **json.loads(feature("30011", [box(-107, 45, -106, 46)])["feature"])}, indent=1)
     return [
         feature("30001", [box(-112, 45, -111, 46)], statefp="99"),
         moved,

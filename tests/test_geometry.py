@@ -51,7 +51,7 @@ def test_areas_and_centroids(spark, direction):
     assert_same_rows(measured, [(name, *expected) for name, (_, expected) in SHAPES.items()], tolerance=1e-12)
 
 
-@settings(max_examples=10, deadline=None)
+@settings(max_examples=10, deadline=None, derandomize=True)
 @given(st.lists(st.floats(1, 100), min_size=3, max_size=12), st.integers(0, 11), st.floats(-1e6, 1e6))
 def test_centroids_ignore_how_a_ring_is_written_and_move_with_it(spark, radii, start, shift):
     angle = 2 * math.pi / len(radii)

@@ -10,8 +10,10 @@ from pyspark import cloudpickle
 from herdline.operators.components import _batch_roots
 from herdline.operators.spatial.medians import _improver
 from herdline.runtime import workspace
+from herdline.runtime.hints import many_small_files
 from herdline.sources.shapefile import _read_ranges
 from herdline.sources.trade_reports import _write_files
+from tests.support import session_settings
 
 
 def session_without_checkpoints(master: str, settings: dict):
@@ -42,3 +44,12 @@ def test_task_code_loads_where_the_package_is_missing(tmp_path):
     shipped = cloudpickle.dumps([_batch_roots, _improver(0.1, 1.0), _read_ranges, _write_files])
     script = "import pickle, sys; sys.modules['herdline'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True, timeout=120)
+
+
+def test_settings_for_small_files_are_temporary_and_yield_to_the_users_own(spark):
+    setting = "spark.sql.files.openCostInBytes"
+    with many_small_files(spark):
+        assert spark.conf.get(setting) == "1m"
+    assert spark.conf.get(setting, None) is None
+    with session_settings(spark, {setting: "9m"}), many_small_files(spark):
+        assert spark.conf.get(setting) == "9m"

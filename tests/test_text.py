@@ -61,7 +61,7 @@ def test_badly_quoted_csv_fields_are_taken_as_they_are(spark):
     check(spark, split_line, {'a"b,"c': ['a"b', '"c'], '"a"b,c"': ['"a"b', 'c"'], '"': ['"'], ' "a"': [' "a"']})
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text('ab ,"\\é', max_size=6), min_size=1, max_size=5), min_size=30, max_size=60))
 def test_csv_lines_survive_a_round_trip(spark, records):
     expected = {}
