@@ -11,10 +11,11 @@ EARTH_RADIUS_KM = 6371.0
 def haversine_km(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
     """The great-circle distance between two points."""
     phi1, phi2 = F.radians(lat1), F.radians(lat2)
-    north = F.sin((phi2 - phi1) / 2)
-    east = F.sin((F.radians(lon2) - F.radians(lon1)) / 2)
-    half_chord = F.sqrt(north * north + F.cos(phi1) * F.cos(phi2) * east * east)
-    return F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord)) * (2 * EARTH_RADIUS_KM)
+    north = F.pow(F.sin((phi2 - phi1) / 2), 2)
+    east = F.pow(F.sin((F.radians(lon2) - F.radians(lon1)) / 2), 2)
+    half_angle = F.asin(F.sqrt(north + F.cos(phi1) * F.cos(phi2) * east))
+    # For opposite points the sine can come out a hair above 1, which has no angle.
+    return F.nanvl(half_angle, F.pi() / 2) * (2 * EARTH_RADIUS_KM)
 
 
 def km_to(place: Location, lat: Column | str, lon: Column | str) -> Column:

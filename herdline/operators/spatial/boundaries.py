@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from herdline.functions import geometry
 from herdline.functions.projections import DEGREES, Crs, Step, conversion
 from herdline.functions.sphere import EARTH_RADIUS_KM
+from herdline.runtime.hints import with_costly_columns
 from herdline.settings import PROVINCE
 
 
@@ -47,7 +48,9 @@ def reproject_points(points: DataFrame, source: Crs, target: Crs, x: str = "x",
     """Convert a pair of coordinate columns to another coordinate system, in place."""
     for step in conversion(source, target):
         points = points.withColumns(dict(zip((x, y), step(F.col(x), F.col(y)))))
-    return points
+    # A filter on the result would otherwise be handed the whole chain of steps as one huge expression.
+    converted = with_costly_columns(points, _x=F.col(x), _y=F.col(y))
+    return converted.withColumns({x: F.col("_x"), y: F.col("_y")}).drop("_x", "_y")
 
 
 def with_centroid(shapes: DataFrame) -> DataFrame:

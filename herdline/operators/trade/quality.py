@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from herdline.functions.dates import month_start
 from herdline.functions.keys import flow_of_code, tariff_code
-from herdline.operators.joins import with_group_totals
 from herdline.operators.rows import sums, total
 from herdline.operators.trade.cleaning import is_complete, is_negative
 from herdline.runtime.hints import computed_side, with_costly_columns
@@ -93,8 +92,9 @@ def partner_variants(trade: DataFrame) -> DataFrame:
         .withColumn("name", F.collate(single_spaced, "UNICODE_CI_AI"))
     )
     usual = F.min_by("state", F.struct(-F.col("num_rows"), "state")).alias("usual_spelling")
+    split_names = spellings.groupBy("name").agg(usual, F.count("*").alias("spellings")).where("spellings > 1")
     return (
-        with_group_totals(spellings, ["name"], usual)
+        spellings.join(computed_side(split_names), "name")
         .where(F.col("state") != F.col("usual_spelling"))
         .select("state", "usual_spelling", "num_rows", "total_value")
     )

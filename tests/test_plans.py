@@ -56,6 +56,11 @@ def test_documents_are_parsed_once_however_they_are_filtered(plan_of):
     assert plan_of("drop_non_numeric").count("parseJson") == 1
 
 
+def test_a_filter_does_not_repeat_a_projection(spark):
+    points = named_queries()["points_to_latlon"](spark, sample_dir("sf0.001"))
+    assert physical_plan(points.where("lat > 50")).count("ATAN2") == physical_plan(points).count("ATAN2") > 0
+
+
 def test_outlines_are_reduced_to_points_before_any_shuffle(plan_of):
     shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan_of("county_herd_points"), re.MULTILINE)
     assert shuffled and not any("geometry" in columns for columns in shuffled)
