@@ -16,6 +16,7 @@ def salted_join(
     keys: Sequence[str],
     how: Literal["inner", "left"] = "inner",
     rows_per_task: int = 100_000,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A join in which one key of ``crowded`` may hold any share of its distinct rows.
 
@@ -23,6 +24,8 @@ def salted_join(
     key with more than ``rows_per_task`` rows is dealt out over as many shards as it needs, and the matching
     rows of ``sparse`` are copied to each. The list of such keys is broadcast, so it holds only the
     ``MAX_HOT_KEYS`` largest. Any other key has less than that fraction of the rows and joins unsplit.
+
+    Give a number of ``tasks`` if the join multiplies its rows, since Spark sizes tasks by their input.
     """
     sizes = crowded.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_shards"))
     hot_keys = sizes.where(F.col("_shards") > 1).orderBy(F.desc("_shards"), *keys).limit(MAX_HOT_KEYS)
@@ -36,6 +39,8 @@ def salted_join(
         *crowded.columns, (F.pmod(F.xxhash64(*crowded.columns), "_shards") + 1).alias("_shard")
     )
     copied = with_shards(sparse).select(*sparse.columns, F.explode(F.sequence(F.lit(1), "_shards")).alias("_shard"))
+    if tasks:
+        dealt, copied = (side.repartition(tasks, *keys, "_shard") for side in (dealt, copied))
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 

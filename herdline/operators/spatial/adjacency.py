@@ -37,7 +37,9 @@ def shared_borders(shapes: DataFrame, key: str) -> DataFrame:
     """
     pairs, stacked = _shapes_on_edges(shapes, key)
     if stacked is not None:
-        joined = salted_join(stacked.toDF("a", *_EDGE), stacked.toDF("b", *_EDGE), _EDGE, rows_per_task=1000)
+        sides = stacked.toDF("a", *_EDGE), stacked.toDF("b", *_EDGE)
+        cores = shapes.sparkSession.sparkContext.defaultParallelism
+        joined = salted_join(*sides, _EDGE, rows_per_task=500, tasks=cores)
         pairs = pairs.unionByName(joined.where(F.col("a") < F.col("b")))
     return pairs.groupBy(F.col("a").alias(f"{key}_a"), F.col("b").alias(f"{key}_b")).agg(
         F.count("*").alias("shared_edges"), F.sum(haversine_km("y1", "x1", "y2", "x2")).alias("border_km")
