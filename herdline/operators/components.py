@@ -52,9 +52,14 @@ def _batch_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_lot = np.argsort(np.concatenate([links.lot_a, links.lot_b]))
         nodes = pd.Index(np.concatenate([links.a, links.b])[by_lot]).unique()
         ends = np.stack([nodes.get_indexer(links.a), nodes.get_indexer(links.b)])
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pd.DataFrame({"node": nodes, "root": nodes[root]})
+        yield pd.DataFrame({"node": nodes, "root": nodes[lowest_connected(len(nodes), ends)]})
+
+
+def lowest_connected(nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the lowest one that each is connected to by the links in the columns of ``ends``."""
+    root = np.arange(nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
