@@ -12,7 +12,6 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from herdline.plans.catalogue import Query
-from herdline.sources.tables import SCHEMAS, table_path
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -55,6 +54,8 @@ def physical_plan(df: DataFrame) -> str:
 
 def sample_dir(name: str) -> str:
     """One of the folders of sample tables."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"], name))
 
 
@@ -69,11 +70,10 @@ def sql_of(query: Query) -> str | None:
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """A DuckDB statement over the tables in a folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        if path.exists():
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in sql:
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection.sql(sql)
 
 
