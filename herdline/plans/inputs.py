@@ -40,7 +40,7 @@ def series(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder of report files, restored from their archive table."""
     folder = fresh_folder(spark, "reports")
-    restore_reports(read_table(spark, data_dir, "trade_reports"), folder)
+    restore_reports(read_table(spark, data_dir, "trade_reports"), folder, watched=False)
     return folder
 
 

@@ -151,7 +151,7 @@ all_lines AS (
             FOR field IN regexp_extract_all(unnest(lines) || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
     FROM (
         SELECT report_id,
-               [line FOR line IN regexp_split_to_array(content, '\r?\n')[2:] IF trim(line, ' ') <> ''] AS lines
+               [line FOR line IN regexp_split_to_array(content, '\r?\n|\r$')[2:] IF trim(line, ' ') <> ''] AS lines
         FROM trade_reports
     )
 ),

@@ -29,6 +29,9 @@ SCHEMAS = {
 # What a trade row says, whichever source it came from.
 TRADE_COLUMNS = ("period", "state", "commodity", "value", "quantity", "animal_type", "flow_type")
 
+# By default a stream silently skips a file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = "36500d"
+
 # These hold whole documents, which compress well and take far longer to parse than to read.
 _DOCUMENT_TABLES = ("trade_reports", "census_responses", "county_features")
 
@@ -45,8 +48,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 2000) -> DataFrame:
-    """Read a table's files as a stream, in place: those that are there and those that come later."""
+    """Read a table's files as a stream, in place: those that are there and those that come later, however old."""
     # A stream takes a folder or a pattern, and this pattern also matches a table that is a single file.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)

@@ -2,6 +2,7 @@
 
 Line 1 is dropped whatever it holds, and so are blank lines. The next line is the header. Every file has its
 own, so files may order their columns differently or lack some. Fields may be quoted but hold no line breaks.
+A line ends at a line feed or at the end of the file, and one carriage return before that is not part of it.
 
 Readers here return a *line table*: one row per data ``line``, with the column names in ``header``.
 """
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from herdline.functions.text import PARSERS, csv_fields, field_text
 from herdline.runtime.hints import broadcast_if_small, with_costly_columns
 from herdline.runtime.workspace import scratch_table
+from herdline.sources.tables import ANY_FILE_AGE
 
 WHOLE_FILE_BYTES = 8 * 2**20
 MAX_COLUMNS = 2000
@@ -24,7 +26,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 def split_documents(documents: DataFrame) -> DataFrame:
     """Replace each row's ``content``, a whole file, by its ``header`` (null if none) and data ``lines``."""
-    lines = F.split(F.replace("content", F.lit("\r\n"), F.lit("\n")), "\n")
+    lines = F.split(F.replace(F.concat("content", F.lit("\n")), F.lit("\r\n"), F.lit("\n")), "\n")
     return (
         with_costly_columns(documents, body=_after_title(lines))
         .withColumns({"header": _names(F.get("body", 0)), "lines": F.slice("body", 2, F.array_size("body"))})
@@ -64,9 +66,8 @@ def stream_lines(
     spark: SparkSession, folder: str, file_columns: Mapping[str, Column], files_per_batch: int
 ) -> DataFrame:
     """``read_lines`` as a stream of new files. Each must appear whole and uncompressed, and fit into memory."""
-    files = spark.readStream.load(
-        folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch
-    )
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
+    files = reader.load(folder, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     refusal = F.raise_error(F.concat(F.lit("cannot stream the compressed file "), "path"))
     content = F.when(F.col("path").rlike(_COMPRESSED), refusal).otherwise(F.col("content"))
     return _whole_file_lines(files, content, dict(file_columns))
@@ -78,7 +79,7 @@ def named_field(name: str) -> Column:
 
 
 def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Turn a line table into typed columns, given as header name to bigint, double, date or string.
+    """Turn a line table into typed columns, given as header name to ``string`` or a key of ``PARSERS``.
 
     Fields that are missing, empty or unparsable are null, and fields without a wanted name are ignored.
     """
@@ -95,8 +96,11 @@ def parse_lines(lines: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return with_costly_columns(texts, **typed).drop(*slots).toDF(*carried, *types)
 
 
-def column_types(lines: DataFrame) -> dict[str, str]:
-    """Every header name in a line table, with the narrowest type that fits all its values in all files."""
+def column_types(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> dict[str, str]:
+    """Every header name in a line table, with the narrowest type that fits all its values in all files.
+
+    More than ``max_columns`` names are an error, as they mostly mean that data lines were taken for headers.
+    """
     columns = (
         lines.withColumn("fields", csv_fields("line"))
         .select("fields", F.posexplode("header").alias("position", "name"))
@@ -105,26 +109,28 @@ def column_types(lines: DataFrame) -> dict[str, str]:
         .groupBy("name")
         .agg(F.min("position").alias("position"), narrowest_type(F.col("text")).alias("type"))
         .orderBy("position", "name")
-        .take(MAX_COLUMNS + 1)
+        .take(max_columns + 1)
     )
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the headers name over {MAX_COLUMNS} columns; do the files lack a title line?")
+    if len(columns) > max_columns:
+        raise ValueError(f"the headers name over {max_columns} columns; do the files lack a title line?")
     return {column.name: column.type for column in columns}
 
 
 def narrowest_type(text: Column) -> Column:
     """An aggregate: the first of bigint, double, date and string that fits all non-null texts, if any."""
     fits = (
-        F.when(F.every(F.when(F.isnotnull(text), F.isnotnull(parse(text)))), name)
-        for name, parse in PARSERS.items()
+        F.when(F.every(F.when(F.isnotnull(text), F.isnotnull(PARSERS[name](text)))), name)
+        for name in ("bigint", "double", "date")
     )
     return F.coalesce(*fits, F.lit("string"))
 
 
-def read_titled_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_titled_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Read titled CSV files into one table. Without ``types``, a first pass finds all columns and types."""
     lines = read_lines(spark, path).drop("file_path")
-    types = types or column_types(lines)
+    types = types or column_types(lines, max_columns)
     if not types:
         raise ValueError(f"no file in {path} has data lines to infer the columns from")
     return parse_lines(lines, types)
@@ -141,7 +147,8 @@ def _split_file_lines(text: DataFrame, file_columns: dict[str, Column]) -> DataF
     Lines in splits have no numbers, so a file's title and header are taken out by their text: once each, since
     data lines may repeat them. Only lines with that text are shuffled.
     """
-    line = F.rtrim("value", F.lit("\r")).alias("line")
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line")
     lines = text.select("_metadata.file_path", "_metadata.file_block_start", line)
     openings = scratch_table(_openings(lines.where(F.col("file_block_start") == 0)).withColumns(file_columns))
     filled = lines.where(_is_filled("line")).join(broadcast_if_small(openings), "file_path")

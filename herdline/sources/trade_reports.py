@@ -30,6 +30,7 @@ REPORT_COLUMNS = {
     "Value ($)": ("value", "bigint"),
     "Quantity": ("quantity", "bigint"),
 }
+_WIDER_TYPES = {"Period": "month", "Value ($)": "money"}
 ANIMAL_TYPES = ("Bovine", "Equine")
 FLOW_TYPES = ("Import", "Export")
 
@@ -47,9 +48,12 @@ def parse_reports(archive: DataFrame) -> DataFrame:
     return _typed_rows(document_lines(archive))
 
 
-def read_report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed, tagged row for each data line of all reports below a folder, repeats included."""
-    return _typed_rows(read_lines(spark, folder, _file_columns())).select("report_id", *TRADE_COLUMNS)
+def read_report_folder(spark: SparkSession, folder: str, widen: bool = False) -> DataFrame:
+    """One typed, tagged row for each data line of all reports below a folder, repeats included.
+
+    With ``widen``, any file may also give a period as ``yyyy-MM`` and a value with cents, and ``value`` is a decimal.
+    """
+    return _typed_rows(read_lines(spark, folder, _file_columns()), widen).select("report_id", *TRADE_COLUMNS)
 
 
 def read_report_sources(spark: SparkSession, sources: Sequence[ReportSource]) -> DataFrame:
@@ -84,15 +88,16 @@ def stream_report_folder(spark: SparkSession, folder: str, files_per_batch: int
     return _typed_rows(lines).select("report_id", *TRADE_COLUMNS)
 
 
-def restore_reports(archive: DataFrame, folder: str) -> int:
+def restore_reports(archive: DataFrame, folder: str, watched: bool = True) -> int:
     """Write archived reports back to a folder of reports, byte for byte, and return how many there were.
 
     This is how a landing folder is rebuilt or backfilled. A file's place follows from its row alone, so a
-    retried task or a second restore only writes the same files again.
+    retried task or a second restore only writes the same files again. In a ``watched`` folder a file gets its name
+    only once it is whole, which on an object store costs a second copy.
     """
     Folder(archive.sparkSession, folder).create()
     files = archive.where(F.isnotnull("content")).select("report_id", "animal_type", "flow_type", "content")
-    return files.mapInArrow(partial(_write_files, folder), "report_id bigint").count()
+    return files.mapInArrow(partial(_write_files, folder, watched), "report_id bigint").count()
 
 
 def tag_folder(folder: str, animal_type: str, flow_type: str) -> str:
@@ -100,8 +105,9 @@ def tag_folder(folder: str, animal_type: str, flow_type: str) -> str:
     return f"{folder}/animal_type={quote(animal_type, safe='')}/flow_type={quote(flow_type, safe='')}"
 
 
-def _typed_rows(lines: DataFrame) -> DataFrame:
-    rows = parse_lines(lines, {header: kind for header, (_, kind) in REPORT_COLUMNS.items()})
+def _typed_rows(lines: DataFrame, widen: bool = False) -> DataFrame:
+    types = {header: kind for header, (_, kind) in REPORT_COLUMNS.items()}
+    rows = parse_lines(lines, types | _WIDER_TYPES if widen else types)
     return rows.withColumnsRenamed({header: name for header, (name, _) in REPORT_COLUMNS.items()})
 
 
@@ -128,7 +134,7 @@ def _tag_from_path(name: str, known: Sequence[str]) -> Column:
 
 
 @runs_in_tasks
-def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(folder: str, watched: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spark's writers cannot name a file after a row, so the tasks write through Arrow's file systems."""
     files, root = open_file_system(folder)
     made = set()
@@ -138,8 +144,10 @@ def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             if place not in made:
                 files.create_dir(place)
                 made.add(place)
-            draft = f"{place}/_{uuid.uuid4().hex}.draft"
+            target = f"{place}/{report['report_id']}.csv"
+            draft = f"{place}/_{uuid.uuid4().hex}.draft" if watched else target
             with files.open_output_stream(draft) as stream:
                 stream.write(report["content"].encode())
-            files.move(draft, f"{place}/{report['report_id']}.csv")
+            if watched:
+                files.move(draft, target)
         yield batch.select(["report_id"])

@@ -4,6 +4,7 @@ import csv
 import gzip
 import re
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
@@ -28,8 +29,9 @@ def test_files_give_the_same_rows_whole_and_in_splits(spark, tmp_path, whole_fil
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"Title\nn,text\n8,y\n"))
     (tmp_path / "title.csv").write_text("Title only\n")
     (tmp_path / "empty.csv").touch()
+    (tmp_path / "stray.csv").write_bytes(b"Title\r\ntext,n\r\na,1\r\r\nb\r,2\r\nc,3\r")
     expected = [(number, f'é, "{number}"') for number in range(6000) if number % 50]
-    expected += [(None, "text"), *[(1, "x")] * 4000, (7, None), (8, "y")]
+    expected += [(None, "text"), *[(1, "x")] * 4000, (7, None), (8, "y"), (None, "a"), (2, "b\r"), (3, "c")]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
         lines = read_lines(spark, str(tmp_path), whole_file_bytes=whole_file_bytes).drop("file_path")
         assert_same_rows(parse_lines(lines, {"n": "bigint", "text": "string"}), expected)
@@ -47,6 +49,16 @@ def test_columns_and_types_are_inferred_across_files(spark, tmp_path):
     types = {"day": "date", "count": "bigint", "Price (1.5 $)": "double", "note": "string", "code": "string"}
     assert found.dtypes == list(types.items())
     assert_same_rows(found, [(date(2020, 1, 1), 1, 2.0, None, None), (None, -2, 0.5, None, "2020-13-01")])
+    with pytest.raises(ValueError, match="over 4 columns"):
+        read_titled_csv(spark, str(tmp_path), max_columns=4)
+
+
+def test_months_and_cents_are_read_only_on_request(spark, tmp_path):
+    (tmp_path / "bovine_imports.csv").write_text(f"Title\n{HEADER}\n{LINE}\n2020-02,B,Idaho,-0.05,1\n2020-13,B,Idaho,.005,1")
+    strict, wide = (trade_reports.read_report_folder(spark, str(tmp_path), widen) for widen in (False, True))
+    assert_same_rows(strict.select("period", "value"), [(date(2020, 1, 1), 100), (None, None), (None, None)])
+    expected = [(date(2020, 1, 1), Decimal("100.00")), (date(2020, 2, 1), Decimal("-0.05")), (None, None)]
+    assert_same_rows(wide.select("period", "value"), expected)
 
 
 def test_the_sample_reports_read_like_python_reads_them(spark):
