@@ -5,15 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from herdline.functions.arrays import let
-
 _WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 _DECIMAL_NUMBER = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-# A field and its comma. The group is what stands between its quotes, or all of it if it is not well quoted.
-# Possessive quantifiers keep the match off the call stack, however long a field is.
-_CSV_FIELD = r'"?((?<=")(?:[^"]++|"")*+(?=",)|(?<!")[^,]*+)"?,'
-_END_OF_JSON = "end of document"
+_MONEY = r"^[+-]?[0-9]++(\.[0-9]{1,2})?\z"
+# A field and its comma. Possessive quantifiers keep the match off the call stack, however long a field is.
+_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def whole_number(text: Column) -> Column:
@@ -37,32 +34,31 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-# The types that a CSV column can be found to have, narrowest first. Anything else is a string.
-PARSERS = {"bigint": whole_number, "double": decimal_number, "date": iso_date}
+def date_or_month(text: Column) -> Column:
+    """A valid ``yyyy-MM-dd`` date, or the first day of a ``yyyy-MM`` month."""
+    return iso_date(F.when(F.length(text) == 7, F.concat(text, F.lit("-01"))).otherwise(text))
+
+
+def money(text: Column) -> Column:
+    """Optionally signed digits with up to two decimals, as an exact decimal."""
+    return F.when(text.rlike(_MONEY), text.try_cast("decimal(21,2)"))
+
+
+# The forms in which a CSV column can be read, other than as a string.
+PARSERS = {"bigint": whole_number, "double": decimal_number, "date": iso_date, "month": date_or_month, "money": money}
 
 
 def csv_fields(line: Column | str) -> Column:
-    """Split a CSV line into any number of fields. Read those that are needed with ``field_text``."""
+    """Split a CSV line into any number of raw fields. Read those that are needed with ``field_text``."""
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD), 1)
 
 
 def field_text(field: Column) -> Column:
-    """The untrimmed text of a CSV field, with doubled quotes made single; null if it is empty."""
-    return F.replace(F.when(field != "", field), F.lit('""'), F.lit('"'))
-
-
-def json_object(text: Column | str, schema: str) -> Column:
-    """Parse text that is exactly one well-formed JSON object; fields of another type are null.
-
-    ``from_json`` salvages parts of a damaged document and ignores what follows the first value, so it
-    cannot tell a cut-off download from a whole one. The variant parser is strict, even refusing a repeated
-    key, and a marker placed after the text only comes out second if nothing else trails the object.
-    """
-    document = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_OF_JSON}"]')))
-    return let(
-        document,
-        lambda parsed: F.when(
-            F.try_variant_get(parsed, "$[1]", "string") == _END_OF_JSON,
-            F.try_variant_get(parsed, "$[0]", schema),
-        ),
+    """The untrimmed text of a CSV field; null if it is empty. Only in a well-quoted one are doubled quotes single."""
+    quote, doubled, inner = F.lit('"'), F.lit('""'), F.substr(field, F.lit(2), F.length(field) - 2)
+    is_enclosed = field.startswith(quote) & field.endswith(quote) & (field != quote)
+    return (
+        F.when(field.isin("", '""'), None)
+        .when(is_enclosed & ~F.replace(inner, doubled).contains(quote), F.replace(inner, doubled, quote))
+        .otherwise(field)
     )

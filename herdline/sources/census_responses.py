@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdline.functions.text import json_object
-from herdline.runtime.hints import with_costly_columns
+from herdline.sources.json_text import with_json_object
 
 # A record's fields as the service spells them. All are text, and any may be null or absent.
 RECORD_FIELDS = (
@@ -41,7 +40,6 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     response that is ``ok`` has records, even if a failed one came with a full body.
     """
     succeeded = F.col("http_status") < 400
-    document = F.when(succeeded, json_object("body", f"struct<data:{_RECORDS}>"))
     status = (
         F.when(~succeeded, "http_error")
         .when(F.isnull("document"), "malformed")
@@ -49,7 +47,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .otherwise("no_data")
     )
     return (
-        with_costly_columns(responses, document=document)
+        with_json_object(responses, "document", F.when(succeeded, F.col("body")), f"struct<data:{_RECORDS}>")
         .withColumns({"status": status, "records": F.col("document.data")})
         .drop("document")
     )

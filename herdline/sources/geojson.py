@@ -6,28 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.functions.geometry import map_rings, vertex, vertices
-from herdline.functions.text import json_object
 from herdline.runtime.hints import with_costly_columns
+from herdline.sources.json_text import with_json_object
 
 # Column names and the properties they are read from. The first identifies the shape.
 COUNTY_PROPERTIES = {"geoid": "GEOID", "statefp": "STATEFP", "county_name": "NAME"}
 REGION_PROPERTIES = {"caruid": "CARUID", "pruid": "PRUID", "carename": "CARENAME"}
 
 
-def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The non-blank lines of a file or a folder of files, as the text column ``feature``."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+def read_feature_lines(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
+    """The non-blank lines of a file, or of those below a folder that match ``names``, as the column ``feature``."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
     # RFC 8142 sequences put a record separator before every feature.
     features = lines.select(F.btrim("value", F.lit("\x1e\r ")).alias("feature"))
     return features.where(F.col("feature") != "")
 
 
-def read_feature_collections(spark: SparkSession, path: str) -> DataFrame:
+def read_feature_collections(spark: SparkSession, path: str, names: str = "*") -> DataFrame:
     """Like ``read_feature_lines``, for FeatureCollections. A task reads each whole, so they must be small."""
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-    features = json_object(F.col("content").cast("string"), "struct<features:array<variant>>").features
-    refusal = F.raise_error(F.concat("path", F.lit(" is no FeatureCollection, or too large to be read whole")))
-    items = files.select(F.explode(F.coalesce(features, refusal)).alias("item"))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+    parsed = with_json_object(files, "parsed", F.col("content").cast("string"), "struct<features:array<variant>>")
+    refusal = F.raise_error(F.concat("path", F.lit(" is no FeatureCollection")))
+    items = parsed.select(F.explode(F.coalesce("parsed.features", refusal)).alias("item"))
     return items.select(F.to_json("item").alias("feature"))
 
 
@@ -54,7 +54,7 @@ def parse_features(features: DataFrame, properties: Mapping[str, str] = COUNTY_P
         .when(F.isnull("geometry"), "no_polygon")
         .when(~F.coalesce(is_sound, F.lit(False)), "bad_coordinates")
     )
-    parsed = with_costly_columns(features, parsed=json_object("feature", schema)).withColumns(columns)
+    parsed = with_json_object(features, "parsed", "feature", schema).withColumns(columns)
     shapes = with_costly_columns(parsed, geometry=_geometry(F.col("parsed.geometry")))
     return shapes.withColumn("problem", problem).drop("parsed")
 

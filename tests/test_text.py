@@ -4,11 +4,14 @@ import csv
 import io
 from datetime import date
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from herdline.functions import keys, text
+from herdline.sources.json_text import with_json_object
 
 
 def check(spark, function, expected: dict) -> None:
@@ -49,8 +52,16 @@ def test_commodity_descriptions(spark):
 def test_json_must_be_one_whole_object(spark):
     # The damaged documents are made up for the test.
     damaged = ['{"a": "x"', '{"a": "x"} {}', '{"a": "x"},{}', "{'a': 'x'}", '{"a": NaN}', '[{"a": "x"}]', "5", "", None]
-    whole = {' {"b": 1,\n"a": "x"} ': ("x",), '{"A": "x"}': (None,)}
-    check(spark, lambda body: text.json_object(body, "struct<a:string>"), whole | dict.fromkeys(damaged))
+    damaged += ['{"a": "x"},"end of document"] junk', '{"a": "x"}]', '{"a": "\\q"}', '{"a": "\n"}', '{"a": 01}']
+    whole = {' {"b": 1,\n"a": "x"} ': ("x",), '{"A": "x"}': (None,), '{"a": "x", "b": {"c": 1, "c": 2}, "a": "y"}': ("y",)}
+    texts = spark.createDataFrame([(each,) for each in [*whole, *damaged]], "text string")
+    assert dict(with_json_object(texts, "parsed", "text", "struct<a:string>").collect()) == whole | dict.fromkeys(damaged)
+
+
+def test_json_that_is_too_large_fails_instead_of_passing_for_damaged(spark):
+    body = F.concat(F.lit('{"a": "'), F.repeat(F.col("id").cast("string"), 130 * 2**20), F.lit('"}'))
+    with pytest.raises(PySparkException, match="too large"):
+        with_json_object(spark.range(1), "parsed", body, "struct<b:string>").collect()
 
 
 def split_line(line):
@@ -59,6 +70,7 @@ def split_line(line):
 
 def test_badly_quoted_csv_fields_are_taken_as_they_are(spark):
     check(spark, split_line, {'a"b,"c': ['a"b', '"c'], '"a"b,c"': ['"a"b', 'c"'], '"': ['"'], ' "a"': [' "a"']})
+    check(spark, split_line, {'x""y,"x""y"': ['x""y', 'x"y'], '"a"b"': ['"a"b"'], '"""': ['"""']})
 
 
 @settings(max_examples=15, deadline=None, derandomize=True)
