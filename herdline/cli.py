@@ -30,7 +30,7 @@ Options = argparse.Namespace
 # Every argument that any command takes, as argparse wants it.
 _ARGUMENTS = {
     "reports": {"help": "folder of CSV trade reports"},
-    "boundaries": {"help": "shapefile, GeoJSON or Parquet, as a file or a folder"},
+    "boundaries": {"help": "GeoJSON or Parquet, as a file or a folder"},
     "responses": {"help": "saved JSON response, or a folder of them"},
     "tables": {"help": "folder of Parquet input tables"},
     "output": {"help": "folder for the results"},

@@ -224,6 +224,11 @@ def conversion(source: Crs, target: Crs) -> list[Step]:
     return [] if source == target else source.to_isometric() + target.from_isometric()
 
 
+def is_in_degrees(crs: Crs) -> bool:
+    """Whether a system's coordinates are longitude and latitude rather than metres on a map."""
+    return isinstance(_system(crs), Geographic)
+
+
 def _system(crs: Crs) -> CoordinateSystem:
     if not isinstance(crs, str):
         return crs

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from herdline.functions.projections import Crs
 from herdline.jobs.reporting import log_schema, report, reported_failure
-from herdline.operators.spatial.boundaries import in_province, locate
+from herdline.operators.spatial.boundaries import in_province, locate, require_units
 from herdline.settings import NATIONAL_CRS, PROVINCE, PROVINCIAL_CRS
 from herdline.sources.boundary_files import read_boundaries
 from herdline.sources.geojson import REGION_PROPERTIES
@@ -23,11 +23,14 @@ def run(
 ) -> DataFrame:
     """Write the centroids of a province's regions to ``<output_dir>/region_centroids`` and return them.
 
-    The regions' number, codes and names are reported in ``<output_dir>/audits``.
+    The regions' number, codes and names are reported in ``<output_dir>/audits``. The job fails if the coordinates
+    are not in the units of ``stored_in``; GeoJSON is usually in ``EPSG:4326``.
     """
     boundaries = read_boundaries(spark, boundaries_path, REGION_PROPERTIES)
     log_schema("the boundary table", boundaries)
-    located = centroids(in_province(boundaries, province), stored_in, measured_in)
+    regions = in_province(boundaries, province)
+    require_units(regions, stored_in)
+    located = centroids(regions, stored_in, measured_in)
     stored = write_csv(located, f"{output_dir}/region_centroids")
     audits = {
         "regions_found": stored.agg(F.count("*").alias("num_regions")),

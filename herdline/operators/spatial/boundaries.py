@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions import geometry
-from herdline.functions.projections import DEGREES, Crs, Step, conversion
+from herdline.functions.projections import DEGREES, Crs, Step, conversion, is_in_degrees
 from herdline.functions.sphere import EARTH_RADIUS_KM
 from herdline.runtime.hints import with_costly_columns
 from herdline.settings import PROVINCE
@@ -30,6 +30,18 @@ def vertex_table(shapes: DataFrame) -> DataFrame:
     return points.select("*", "vertex.*").drop("ring", "vertex")
 
 
+def require_units(shapes: DataFrame, crs: Crs) -> None:
+    """Fail if the coordinates are degrees where ``crs`` has metres, or the other way round.
+
+    A table counts as in degrees if all its vertices could be. No real map lies wholly within 360 m of its origin.
+    """
+    points = shapes.select(F.inline(geometry.vertices("geometry")))
+    in_degrees = points.where((F.abs("x") > 360) | (F.abs("y") > 90)).isEmpty()
+    if in_degrees != is_in_degrees(crs) and not points.isEmpty():
+        found = f"degrees, as in {DEGREES}" if in_degrees else "map metres"
+        raise ValueError(f"the boundaries are in {found}, so they cannot be in {crs}; state their coordinate system")
+
+
 def reproject(shapes: DataFrame, source: Crs, target: Crs) -> DataFrame:
     """Convert every vertex of the geometries to another coordinate system."""
 

@@ -1,31 +1,56 @@
-"""Reading a boundary table from whichever format it is kept in."""
+"""Reading a boundary table from whichever formats it is kept in."""
 
 import textwrap
-from collections.abc import Mapping
-from pathlib import PurePosixPath
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.functions.geometry import GEOMETRY_TYPE
-from herdline.sources.folders import Folder
 from herdline.sources.geojson import parse_features, read_feature_collections, read_feature_lines
-from herdline.sources.shapefile import read_shapefiles
+
+_FEATURE_READERS = {
+    **dict.fromkeys(["geojsonl", "geojsons", "jsonl", "ndjson"], read_feature_lines),
+    **dict.fromkeys(["geojson", "json"], read_feature_collections),
+}
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_boundaries(spark: SparkSession, path: str, properties: Mapping[str, str]) -> DataFrame:
-    """The columns named in ``properties`` and the ``geometry``, from a file or a folder of files.
+    """The columns named in ``properties`` and the ``geometry``, from a file or from all files below a folder.
 
-    The file names tell the format: shapefile, line-delimited GeoJSON, GeoJSON, or else Parquet.
+    Each file's suffix tells its format: Parquet, GeoJSON or line-delimited GeoJSON. They may be mixed. Any other
+    file is an error, so that no part of a map is left out unnoticed.
     """
-    suffixes = {PurePosixPath(name).suffix for name in (path, *Folder(spark, path).names(limit=20))}
-    if suffixes & {".shp", ".shx", ".dbf", ".zip"}:
-        return read_shapefiles(spark, path, properties)
-    if suffixes & {".geojsonl", ".geojsons", ".jsonl", ".ndjson"}:
-        return _base_map(read_feature_lines(spark, path), properties)
-    if suffixes & {".geojson", ".json"}:
-        return _base_map(read_feature_collections(spark, path), properties)
-    return spark.read.parquet(path).select(*properties, F.col("geometry").cast(GEOMETRY_TYPE))
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = files.select("path", F.regexp_extract("path", r"\.([^./]*)$", 1).alias("suffix"))
+    known = F.when(F.lower("suffix").isin("parquet", *_FEATURE_READERS), F.col("suffix"))
+    examples = dict(files.groupBy(known).agg(F.min("path")).collect())
+    if None in examples or not examples:
+        raise ValueError(f"{examples.get(None, path)} is neither Parquet nor GeoJSON; convert it or keep it elsewhere")
+
+    def read(suffix: str) -> DataFrame:
+        if suffix.lower() == "parquet":
+            return _parquet(spark, path, f"*.{suffix}", properties)
+        return _base_map(_FEATURE_READERS[suffix.lower()](spark, path, f"*.{suffix}"), properties)
+
+    columns = [*(F.col(name).cast("string") for name in properties), F.col("geometry").cast(GEOMETRY_TYPE)]
+    return reduce(DataFrame.union, (read(suffix).select(*columns) for suffix in sorted(examples)))
+
+
+def _parquet(spark: SparkSession, path: str, names: str, columns: Iterable[str]) -> DataFrame:
+    """A column that the files lack is taken from folder names like ``statefp=01``, with its leading zeros."""
+
+    def from_folder(name: str) -> Column:
+        place = F.col("_metadata.file_path")
+        value = F.url_decode(F.url_decode(F.regexp_extract(place, f"/{name}=([^/]*)/", 1)))
+        missing = F.raise_error(F.concat(place, F.lit(f" has no column {name}")))
+        return F.when(place.contains(f"/{name}="), F.nullif(value, F.lit(_NULL_FOLDER))).otherwise(missing)
+
+    table = spark.read.parquet(path, recursiveFileLookup=True, pathGlobFilter=names)
+    present = {name.lower() for name in table.columns}
+    return table.withColumns({name: from_folder(name) for name in columns if name not in present})
 
 
 def _base_map(features: DataFrame, properties: Mapping[str, str]) -> DataFrame:
@@ -34,4 +59,4 @@ def _base_map(features: DataFrame, properties: Mapping[str, str]) -> DataFrame:
     damaged = parsed.where(F.col("problem").isin("malformed", "bad_coordinates")).select("feature").first()
     if damaged:
         raise ValueError(f"damaged feature: {textwrap.shorten(damaged.feature, 200)}")
-    return parsed.select(*properties, "geometry")
+    return parsed

@@ -1,61 +1,31 @@
-"""Reading boundaries from shapefiles and GeoJSON."""
+"""Reading boundaries from GeoJSON and Parquet."""
 
 import json
-import zipfile
 
 import pytest
-from pyspark.errors import PySparkException
 
 from herdline.jobs.boundary_updates import load_feature_files
 from herdline.sources.boundary_files import read_boundaries
 from herdline.sources.geojson import COUNTY_PROPERTIES
-from herdline.sources.shapefile import read_shapefiles
-from tests.builders import box, feature
-from tests.shapefiles import shapefile_parts
+from tests.builders import box, county, feature, table
 from tests.support import assert_same_rows
 
-FIELDS = ["NAME", "EXTRA", "GEOID", "STATEFP"]
-LAND, ISLAND, EXCLAVE = box(0, 0, 10, 10)[::-1], box(3, 3, 7, 7)[::-1], box(20, 0, 21, 1)[::-1]
-LAKE, POND = box(2, 2, 8, 8), box(4, 4, 5, 5)
-RECORDS = [
-    ("Doña Ana", "x", "01001", "01", [POND, LAND, EXCLAVE, ISLAND, LAKE]),
-    ("Deleted", "x", "01002", "01", [LAND]),
-    ("", "x", "01003", "", None),
-    ("Backwards", "x", "01005", "01", [LAKE]),
-    ("Empty", "x", "01007", "01", []),
-]
-EXPECTED = [
-    ("01001", "01", "Doña Ana", [[LAND, LAKE], [EXCLAVE], [ISLAND, POND]]),
-    ("01003", None, None, None),
-    ("01005", "01", "Backwards", [[LAKE]]),
-    ("01007", "01", "Empty", []),
-]
+LAND, LAKE, EXCLAVE = box(0, 0, 10, 10)[::-1], box(2, 2, 8, 8), box(20, 0, 21, 1)[::-1]
 
 
-@pytest.fixture
-def shapefile(tmp_path):
-    for suffix, content in shapefile_parts(FIELDS, RECORDS, deleted=[1]).items():
-        (tmp_path / f"all counties{suffix}").write_bytes(content)
-    return tmp_path / "all counties.shp"
+def test_a_mixed_and_nested_folder_is_read_whole_or_refused(spark, tmp_path):
+    stored = table(spark, "county_boundaries", [county("01001", [LAND]), county("02001", [LAND], statefp=None)])
+    stored.write.partitionBy("statefp").parquet(f"{tmp_path}/base")
+    (tmp_path / "a/b").mkdir(parents=True)
+    (tmp_path / "a/b/deep.GeoJSON").write_text(f'{{"features": [{feature("03001", [LAND])["feature"]}]}}')
+    for number in range(25):
+        (tmp_path / f"{number}.geojsonl").write_text(feature(str(number), [LAND])["feature"])
+    expected = [("01001", "01"), *((geoid, None) for geoid in ["02001", "03001", *map(str, range(25))])]
+    assert_same_rows(read_boundaries(spark, str(tmp_path), COUNTY_PROPERTIES).select("geoid", "statefp"), expected)
 
-
-def test_a_shapefile_is_read_in_ranges_and_its_holes_find_their_shells(spark, shapefile):
-    assert_same_rows(read_shapefiles(spark, str(shapefile), COUNTY_PROPERTIES, records_per_range=2), EXPECTED)
-    assert_same_rows(read_boundaries(spark, str(shapefile.parent), COUNTY_PROPERTIES), EXPECTED)
-
-
-def test_a_zipped_shapefile(spark, tmp_path):
-    path = tmp_path / "counties.zip"
-    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
-        archive.writestr("counties.shp.xml", "<notes/>")
-        for suffix, content in shapefile_parts(FIELDS, RECORDS, deleted=[1]).items():
-            archive.writestr(f"counties{suffix}", content)
-    assert_same_rows(read_shapefiles(spark, str(path), COUNTY_PROPERTIES, records_per_range=3), EXPECTED)
-
-
-def test_a_missing_field_is_named(spark, shapefile):
-    with pytest.raises(PySparkException, match="no field CARUID"):
-        read_shapefiles(spark, str(shapefile), {"caruid": "CARUID"}).collect()
+    (tmp_path / "a/more.shp").write_bytes(b"any")
+    with pytest.raises(ValueError, match="more.shp is neither"):
+        read_boundaries(spark, str(tmp_path), COUNTY_PROPERTIES)
 
 
 def test_feature_lines_and_collections_give_the_same_table(spark, tmp_path):

@@ -11,7 +11,6 @@ from herdline.operators.components import _batch_roots
 from herdline.operators.spatial.medians import _improver
 from herdline.runtime import workspace
 from herdline.runtime.hints import many_small_files
-from herdline.sources.shapefile import _read_ranges
 from herdline.sources.trade_reports import _write_files
 from tests.support import session_settings
 
@@ -41,7 +40,7 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
 
 
 def test_task_code_loads_where_the_package_is_missing(tmp_path):
-    shipped = cloudpickle.dumps([_batch_roots, _improver(0.1, 1.0), _read_ranges, _write_files])
+    shipped = cloudpickle.dumps([_batch_roots, _improver(0.1, 1.0), _write_files])
     script = "import pickle, sys; sys.modules['herdline'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True, timeout=120)
 
