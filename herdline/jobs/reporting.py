@@ -35,19 +35,22 @@ def report(audits: Mapping[str, DataFrame], folder: str | None = None, warn_of:
     """Log the first rows of each audit, and write it whole to ``<folder>/<name>`` if a folder is given.
 
     The audits are computed side by side. Those named in ``warn_of`` are warnings if they have any rows.
+    Where not all rows are logged, a last line says how many there are and where they are stored.
     """
 
     def first_lines(name: str) -> list[str]:
         lines = audits[name].select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
         if folder:
             lines = write_lines(lines, f"{folder}/{name}")
-        return [line.value for line in lines.take(LOGGED_ROWS + 1)]
+        shown = [line.value for line in lines.take(LOGGED_ROWS + 1)]
+        if len(shown) > LOGGED_ROWS:
+            shown[-1] = f"... {lines.count()} in all" + (f", listed in {folder}/{name}" if folder else "")
+        return shown
 
     spark = next(iter(audits.values())).sparkSession
     with ThreadPoolExecutor(len(audits)) as pool:
         pending = {name: pool.submit(inheritable_thread_target(spark)(first_lines), name) for name in audits}
     for name, outcome in pending.items():
         lines = outcome.result()
-        shown = lines[:LOGGED_ROWS] + ["..."] * (len(lines) > LOGGED_ROWS)
         level = logging.WARNING if lines and name in warn_of else logging.INFO
-        log.log(level, "%s:\n  %s", name.replace("_", " "), "\n  ".join(shown or ["none"]))
+        log.log(level, "%s:\n  %s", name.replace("_", " "), "\n  ".join(lines or ["none"]))

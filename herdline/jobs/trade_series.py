@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.jobs.reporting import log_schema, report, reported_failure
-from herdline.operators.profiles import SOURCE_ROWS, count_by, distinct_values
+from herdline.operators.profiles import count_by, distinct_values
 from herdline.operators.rows import sums
 from herdline.operators.trade import cleaning, labels, series
 from herdline.runtime.hints import many_small_files
-from herdline.runtime.workspace import checkpointed
+from herdline.runtime.workspace import checkpointed, scratch_table
 from herdline.settings import WINDOW, AnalysisWindow
 from herdline.sources.sinks import write_parquet
 from herdline.sources.trade_reports import read_report_folder
@@ -24,18 +24,19 @@ def run(
 ) -> DataFrame:
     """Turn a folder of trade reports into the series table, storing all audits in ``<output_dir>/audits``.
 
-    The files are read once; the audits and the series then work on the much smaller condensed table.
+    One pass over the files condenses them, to a table that grows with the series and not with the rows. The series
+    and the counts come from that. A second pass copies out the rows outside the window, without a shuffle.
     """
     labels.require_unique_keys(lookup)
     with many_small_files(spark):
         trade = read_report_folder(spark, reports_dir)
-        condensed = checkpointed(cleaning.condense(trade, keep_apart=~window.contains("period")))
+        condensed = scratch_table(labels.condense(trade, lookup, window))
     clean = cleaning.clean(condensed, window)
     kept = labels.kept_rows(condensed, lookup, window)
     table = checkpointed(series.series_table(kept))
     audits = {
         **loss_audits(condensed, lookup, window),
-        "rows_outside_window": cleaning.outside_window(condensed, window).select("original.*", SOURCE_ROWS),
+        "rows_outside_window": cleaning.outside_window(trade, window),
         "rows_per_year": count_by(cleaning.with_calendar(clean), "year"),
         "excluded_commodities": labels.excluded_commodities(clean, lookup),
         "rows_per_label": count_by(kept, "commodity_label"),
@@ -44,15 +45,16 @@ def run(
         "coverage": series.coverage_overview(table, window),
         "labels_present": distinct_values(table, "commodity_label"),
     }
-    report(audits, f"{output_dir}/audits", warn_of=_WARNINGS)
+    with many_small_files(spark):
+        report(audits, f"{output_dir}/audits", warn_of=_WARNINGS)
     log_schema("the series table", table)
     return table
 
 
-def build_series(trade: DataFrame, lookup: DataFrame, window: AnalysisWindow = WINDOW) -> DataFrame:
-    """Turn loaded trade rows into the series table in one pass over them, logging what is lost on the way."""
-    condensed = checkpointed(cleaning.condense(trade))
-    report(loss_audits(condensed, lookup, window), warn_of=_WARNINGS)
+def build_series(trade: DataFrame, lookup: DataFrame, output_dir: str, window: AnalysisWindow = WINDOW) -> DataFrame:
+    """Turn loaded trade rows into the series table in one pass, storing what is lost in ``<output_dir>/audits``."""
+    condensed = scratch_table(labels.condense(trade, lookup, window))
+    report(loss_audits(condensed, lookup, window), f"{output_dir}/audits", warn_of=_WARNINGS)
     return series.series_table(labels.kept_rows(condensed, lookup, window))
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions.dates import year_month
-from herdline.operators.profiles import SOURCE_ROWS, null_counts, row_count
-from herdline.operators.rows import all_of, sums
+from herdline.operators.profiles import null_counts, row_count
+from herdline.operators.rows import all_of
 from herdline.settings import WINDOW, AnalysisWindow
-from herdline.sources.tables import TRADE_COLUMNS
 
 REQUIRED_COLUMNS = ("period", "state", "value", "animal_type", "flow_type")
 MEASURES = ("value", "quantity")
@@ -60,23 +59,6 @@ def with_calendar(trade: DataFrame) -> DataFrame:
     )
 
 
-def condense(trade: DataFrame, keep_apart: Column | None = None) -> DataFrame:
-    """Add up the rows that every cleaning rule treats alike, counting them in ``source_rows``.
-
-    Rows are merged only if each measure is null in all of them, negative in all or neither, and a sum keeps
-    that property. So the cleaning steps, the audits and the series give the same results on the condensed
-    table, and a job needs just one pass over the raw rows for all of them.
-
-    Rows that meet ``keep_apart`` are merged only with their exact copies, and stay whole in ``original``.
-    """
-    alike = [F.col(name) < 0 if name in MEASURES else F.col(name) for name in TRADE_COLUMNS]
-    columns = [*TRADE_COLUMNS, SOURCE_ROWS]
-    if keep_apart is not None:
-        alike.append(F.when(keep_apart, F.struct(*trade.columns)).alias("original"))
-        columns.append("original")
-    return trade.groupBy(*alike).agg(*sums(*MEASURES), row_count(trade).alias(SOURCE_ROWS)).select(*columns)
-
-
 def window_audit(trade: DataFrame, window: AnalysisWindow = WINDOW) -> DataFrame:
     """One row: how many rows the window keeps and removes, and the first and last date kept."""
     inside = window.contains("period")

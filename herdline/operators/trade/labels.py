@@ -7,10 +7,11 @@ A commodity is *labelled*, *excluded* (listed with a null label, so out of scope
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdline.operators.profiles import distinct_values, row_count
-from herdline.operators.trade.cleaning import clean, is_complete, is_negative
+from herdline.operators.profiles import SOURCE_ROWS, distinct_values, row_count
+from herdline.operators.trade.cleaning import MEASURES, clean, is_complete, is_negative
 from herdline.runtime.hints import broadcast_if_small
 from herdline.settings import WINDOW, AnalysisWindow
+from herdline.sources.tables import TRADE_COLUMNS
 
 
 def require_unique_keys(lookup: DataFrame) -> None:
@@ -36,6 +37,25 @@ def kept_rows(trade: DataFrame, lookup: DataFrame, window: AnalysisWindow = WIND
     return drop_unlabelled(with_labels(clean(trade, window), lookup))
 
 
+def condense(trade: DataFrame, lookup: DataFrame, window: AnalysisWindow = WINDOW) -> DataFrame:
+    """Merge the rows that every cleaning rule treats alike, counting them in ``source_rows``.
+
+    The measures of kept rows are added up. Of any other row the rules need only know if a measure is null or
+    negative, so it becomes null, -1 or 0 and cannot overflow a sum. The audits and the series are thus the same on
+    the condensed table, and a job needs just one pass over the raw rows for all of them.
+    """
+    is_sound = window.contains("period") & is_complete() & ~is_negative().eqNullSafe(True)
+    is_kept = is_sound & F.isnotnull("commodity_label")
+    measures = {name: F.when(is_kept, F.col(name)).otherwise(-(F.col(name) < 0).cast("int")) for name in MEASURES}
+    alike = [F.col(name) < 0 if name in MEASURES else F.col(name) for name in TRADE_COLUMNS]
+    return (
+        with_labels(trade, lookup)
+        .groupBy(*alike)
+        .agg(*(F.sum(measure).alias(name) for name, measure in measures.items()), row_count(trade).alias(SOURCE_ROWS))
+        .select(*TRADE_COLUMNS, SOURCE_ROWS)
+    )
+
+
 def unmapped_rows(trade: DataFrame, lookup: DataFrame) -> DataFrame:
     """The rows whose commodity is null or not in the lookup."""
     return trade.join(broadcast_if_small(lookup.select("commodity")), "commodity", "left_anti")

@@ -13,8 +13,9 @@ from herdline.runtime.workspace import fresh_folder
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' totals and unit price by period. The rows lost to cleaning and labelling are logged."""
-    return trade_series.build_series(inputs.trade(spark, data_dir), inputs.lookup(spark, data_dir))
+    """Each series' totals and unit price by period. Audits of the rows lost on the way are stored."""
+    trade, lookup = inputs.trade(spark, data_dir), inputs.lookup(spark, data_dir)
+    return trade_series.build_series(trade, lookup, fresh_folder(spark, "monthly-series"))
 
 
 def series_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

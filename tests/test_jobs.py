@@ -11,12 +11,11 @@ from pyspark.errors import AnalysisException
 
 from herdline import cli
 from herdline.commodities import STANDARD_LABELS, lookup_table
-from herdline.jobs import boundary_updates, county_inventory, trade_quarantine, trade_series
+from herdline.jobs import boundary_updates, county_inventory, region_centroids, trade_quarantine, trade_series
 from herdline.operators.trade import labels, series
 from herdline.settings import AnalysisWindow
 from herdline.sources.sinks import write_csv
 from tests.builders import HEADER, LABELS, box, county, feature, figure, response, table, trade, write_table
-from tests.shapefiles import shapefile_parts
 from tests.support import assert_same_rows
 
 REPORT = f"""Any title
@@ -76,8 +75,8 @@ def test_the_trade_job_builds_the_series_and_audits_every_stage(spark, lookup, r
         ],
     )
     audits = stored_audits(tmp_path)
-    outside = [(row[1], row[4], row[-1]) for row in audits.pop("rows_outside_window")]
-    assert sorted(outside) == [("2019-09-30", 1, 1), ("2024-10-01", 1, 2), ("2024-10-01", 2, 1)]
+    outside = [(row[1], row[4]) for row in audits.pop("rows_outside_window")]
+    assert sorted(outside) == [("2019-09-30", 1), ("2024-10-01", 1), ("2024-10-01", 1), ("2024-10-01", 2)]
     assert audits == {
         "date_window": [(16, 1, 11, 5, "2019-10-01", "2024-09-30")],
         "null_counts": [("state", 1), ("value", 1), ("quantity", 1)],
@@ -95,6 +94,24 @@ def test_the_trade_job_builds_the_series_and_audits_every_stage(spark, lookup, r
     assert warnings == ['unmapped commodities:\n  {"commodity":"b"}']
 
 
+def test_every_unmapped_commodity_is_stored_and_counted_in_the_warning(spark, lookup, tmp_path, caplog):
+    unknown = [f"Unknown {number:02d}" for number in range(35)]
+    trade_series.build_series(table(spark, "trade_records", [trade(commodity=each) for each in unknown]), lookup, str(tmp_path))
+    audits = stored_audits(tmp_path)
+    assert audits.keys() == {"date_window", "null_counts", "unmapped_commodities", "labelling"}
+    assert audits["unmapped_commodities"] == [(each,) for each in unknown]
+    assert f"35 in all, listed in {tmp_path}/audits/unmapped_commodities" in caplog.text
+
+
+def test_dropped_rows_neither_overflow_a_sum_nor_swell_the_condensed_table(spark, lookup, tmp_path):
+    faults = [{"period": date(2001, 1, 1)}, {"state": None}, {"quantity": -(2**63)}, {"commodity": "X"}]
+    dropped = [trade(value=2**62 + number, **fault) for fault in faults for number in range(50)]
+    rows = table(spark, "trade_records", [trade(), trade(quantity=None), *dropped])
+    built = trade_series.build_series(rows, lookup, str(tmp_path))
+    assert_same_rows(built.select(*series.SERIES_TOTALS), [(200, 1, 2)])
+    assert labels.condense(rows, lookup).count() == 6
+
+
 def test_the_trade_job_reports_errors_and_fails(spark, lookup, reports_dir, tmp_path, caplog):
     with pytest.raises(AnalysisException):
         trade_series.run(spark, str(tmp_path / "missing"), lookup, str(tmp_path))
@@ -205,13 +222,32 @@ def test_the_trade_command_uses_the_standard_lookup_unless_given_one(spark, repo
     assert_same_rows(spark.read.parquet(f"{tmp_path}/series").select("series_id", "total_value"), [(MONTANA, 2000)])
 
 
-def test_the_region_command_writes_a_plain_csv_from_a_shapefile(spark, tmp_path):
+def write_regions(path: Path, records: list[tuple]) -> str:
+    features = (
+        {"properties": dict(zip(["CARUID", "PRUID", "CARENAME"], names)), "geometry": rings and {"type": "Polygon", "coordinates": rings}}
+        for *names, rings in records
+    )
+    path.write_text("\n".join(map(json.dumps, features)))
+    return str(path)
+
+
+def test_regions_in_degrees_are_not_taken_for_map_metres(spark, tmp_path):
+    degrees = write_regions(tmp_path / "degrees.geojsonl", [("4810", "48", "A", [box(-113.01, 51.99, -112.99, 52.01)])])
+    metres = write_regions(tmp_path / "metres.geojsonl", [("4810", "48", "A", [box(46e5, 20e5, 48e5, 22e5)])])
+    with pytest.raises(ValueError, match="in degrees"):
+        region_centroids.run(spark, degrees, str(tmp_path))
+    with pytest.raises(ValueError, match="in map metres"):
+        region_centroids.run(spark, metres, str(tmp_path), stored_in="EPSG:4326")
+    located = region_centroids.run(spark, degrees, str(tmp_path), stored_in="EPSG:4326")
+    assert_same_rows(located, [("4810", "A", 52.0, -113.0)], tolerance=1e-6)
+
+
+def test_the_region_command_writes_a_plain_csv(spark, tmp_path):
     square = [box(46e5, 20e5, 48e5, 22e5)[::-1]]
     records = [("4810", "48", 'Lac "Écho", north', square), ("4820", "48", "Void", None), ("4710", "47", "Far", square)]
-    for suffix, content in shapefile_parts(["CARUID", "PRUID", "CARENAME"], records).items():
-        (tmp_path / f"regions{suffix}").write_bytes(content)
+    path = write_regions(tmp_path / "regions.geojsonl", records)
     for province in ("47", "48"):
-        cli.main(["region-centroids", f"{tmp_path}/regions.shp", str(tmp_path), "--province", province])
+        cli.main(["region-centroids", path, str(tmp_path), "--province", province])
 
     parts = [list(csv.reader(part.read_text().splitlines())) for part in tmp_path.glob("region_centroids/*.csv")]
     assert all(part[0] == ["caruid", "carename", "centroid_lat", "centroid_lon"] for part in parts)
