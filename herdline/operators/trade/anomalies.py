@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from herdline.functions.keys import SERIES_DIMENSIONS, series_id
 from herdline.operators.rows import sums
 from herdline.operators.trade.volume_model import normal_volumes
+from herdline.runtime.hints import computed_side
 from herdline.runtime.workspace import checkpointed
 from herdline.settings import WINDOW, AnalysisWindow
 
 _MARKET = ["animal_type", "flow_type"]
+_PRICE_POOL = ["commodity_label", "flow_type"]
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 # However steady a series has been, its log price is allowed this much noise.
@@ -32,21 +34,22 @@ def unusual_months(
     window: AnalysisWindow = WINDOW,
     threshold: float = 3.5,
     threshold_with_market: float = 2.0,
-    min_months: int = 12,
+    own_price_months: int = 12,
 ) -> DataFrame:
     """One row for each unusual month and ``measure`` (volume or price) of a ``scope`` (market or series).
 
     Normal volume follows the model of trend and season, and the normal price a line through the series' log
     prices. ``score`` is the distance from ``expected`` to ``observed`` in usual deviations, negative for a
-    drop. ``market_wide`` says that the market moved the same way. A series is only judged if it traded in at
-    least ``min_months`` months.
+    drop. ``market_wide`` says that the market moved the same way. Every series is judged. One that traded in
+    fewer than ``own_price_months`` months is too thin for a line, and is held to the prices of its label and flow.
     """
     panel = checkpointed(normal_volumes(kept, window))
     markets = _with_volume_score(
         panel.groupBy(*_MARKET, "month_no").agg(*sums("quantity", "expected", "num_rows")), _MARKET
     ).where(F.abs("volume_score") >= threshold)
-    active = panel.where(F.col("active_months") >= min_months)
-    series = _with_price_score(_with_volume_score(active, SERIES_DIMENSIONS)).join(
+    priced = panel.withColumn("price", F.try_divide("value", "quantity"))
+    priced = priced.join(computed_side(_pooled_prices(priced)), _PRICE_POOL, "left")
+    series = _with_price_score(_with_volume_score(priced, SERIES_DIMENSIONS), own_price_months).join(
         markets.select(*_MARKET, "month_no", F.signum("volume_score").alias("market_move")),
         [*_MARKET, "month_no"],
         "left",
@@ -77,17 +80,25 @@ def _with_volume_score(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     return panel.withColumn("volume_score", _score(gap, history, F.sqrt(lot_size) * _LOT_NOISE))
 
 
-def _with_price_score(panel: DataFrame) -> DataFrame:
+def _pooled_prices(panel: DataFrame) -> DataFrame:
+    """Each pool's median log price and the noise around it. Rounding keeps the exact quartiles' state small."""
+    quartiles = F.percentile(F.round(F.ln("price"), 2), [0.25, 0.5, 0.75])
+    noise = F.greatest((quartiles[2] - quartiles[0]) / 2 * _MAD_TO_SIGMA, F.lit(_PRICE_NOISE))
+    return panel.groupBy(*_PRICE_POOL).agg(quartiles[1].alias("pool_middle"), noise.alias("pool_noise"))
+
+
+def _with_price_score(panel: DataFrame, own_price_months: int) -> DataFrame:
     history = Window.partitionBy(*SERIES_DIMENSIONS)
     log_price, middle = F.ln("price"), F.col("middle")
     clamped = F.least(F.greatest(log_price, middle - _PRICE_CLAMP), middle + _PRICE_CLAMP)
     points = F.when(F.isnotnull(log_price), clamped), F.col("month_no")
     line = F.regr_intercept(*points).over(history) + F.regr_slope(*points).over(history) * F.col("month_no")
+    is_thin, gap = F.col("active_months") < own_price_months, log_price - F.ln("normal_price")
+    score = F.when(is_thin, gap / F.col("pool_noise")).otherwise(_score(gap, history, F.lit(_PRICE_NOISE)))
     return (
-        panel.withColumn("price", F.try_divide("value", "quantity"))
-        .withColumn("middle", F.median(log_price).over(history))
-        .withColumn("normal_price", F.exp(line))
-        .withColumn("price_score", _score(log_price - F.ln("normal_price"), history, F.lit(_PRICE_NOISE)))
+        panel.withColumn("middle", F.median(log_price).over(history))
+        .withColumn("normal_price", F.exp(F.when(is_thin, F.col("pool_middle")).otherwise(line)))
+        .withColumn("price_score", score)
     )
 
 

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from herdline.runtime.hints import computed_side
 from herdline.runtime.workspace import checkpointed
 
-# A cell counts for at most this many rows, so that a flood of copies cannot steer the fit.
-_MAX_CELL_WEIGHT = 10
-# An effect that rests on this many rows is believed half.
+_CELL = ("commodity_label", "state", "_month", "_age")
+# An effect that rests on this many records is believed half.
 _EFFECT_ROWS = 8
 # Prices beyond this factor from their label's usual one are likely slips of the decimal point.
 _MAX_LOG_GAP = math.log(2)
@@ -23,17 +22,17 @@ def predict_quantities(labelled: DataFrame, train_until: date) -> DataFrame:
     The log price is the sum of a level for the label, a straight line in time, an effect of the label's month
     of the year and one of the partner state. They are fitted in that order, on the rows up to ``train_until``
     that have a positive quantity. Quantities enter only that fit; they are no input to a prediction.
+    A ``record_id`` counts once in the fit, so that a flood of redelivered copies cannot steer it.
     """
     valued = labelled.where(F.col("value") > 0).withColumns(
         {"_month": F.month("period"), "_age": (F.year("period") - train_until.year) * 12 + F.month("period")}
     )
     cells = checkpointed(
         valued.where((F.col("quantity") > 0) & (F.col("period") <= train_until))
-        .groupBy("commodity_label", "state", "_month", "_age")
-        .agg(
-            F.avg(F.ln(F.try_divide("value", "quantity"))).alias("log_price"),
-            F.least(F.count("*"), F.lit(_MAX_CELL_WEIGHT)).alias("weight"),
-        )
+        .select(*_CELL, "record_id", "value", "quantity")
+        .distinct()
+        .groupBy(*_CELL)
+        .agg(F.avg(F.ln(F.try_divide("value", "quantity"))).alias("log_price"), F.count("*").alias("weight"))
     )
     levels = cells.groupBy("commodity_label").agg(F.percentile_approx("log_price", 0.5).alias("_level"))
     gap = F.greatest(F.least(F.col("log_price") - F.col("_level"), F.lit(_MAX_LOG_GAP)), F.lit(-_MAX_LOG_GAP))

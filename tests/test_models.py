@@ -81,10 +81,16 @@ def test_anomalies_are_the_planted_months(spark):
             ]
     rows.append(trade(state="Rare", quantity=400))
     found = anomalies.unusual_months(kept(spark, rows)).select("series_id", "month", "measure", F.signum("score"))
-    assert_same_rows(
-        found,
-        [("A_Bovine_Export_beta", month(25), "volume", -1.0), ("B_Bovine_Export_beta", month(40), "price", 1.0)],
-    )
+    # The one lot of the rare series is no unusual volume, but 25 cents a head is an unusual price.
+    planted = [("A", 25, "volume", -1.0), ("B", 40, "price", 1.0), ("Rare", 3, "price", -1.0)]
+    assert_same_rows(found, [(f"{state}_Bovine_Export_beta", month(number), *rest) for state, number, *rest in planted])
+
+
+def test_a_series_with_a_single_month_is_held_to_the_prices_of_its_label(spark):
+    rows = [trade(month(number), value=1000 + number) for number in range(60)]
+    rows += [trade(month(9), "Fair", value=1100), trade(month(9), "Slip", value=11000)]
+    found = anomalies.unusual_months(kept(spark, rows)).select("series_id", "month", "measure")
+    assert_same_rows(found, [("Slip_Bovine_Export_beta", month(9), "price")])
 
 
 def test_a_disruption_too_mild_for_any_one_series_shows_in_their_market(spark):
@@ -124,6 +130,17 @@ def test_imputed_quantities_beat_the_average_price_of_the_label(spark, data_dir)
     assert error(later.predicted_quantity) < 0.8 * error(baseline)
 
 
+def test_imputation_believes_many_records_but_not_many_copies(spark):
+    def predicted(record_ids):
+        rows = [trade(month(number), value=1000, quantity=10) for number in range(25) for _ in range(400 if number % 12 == 0 else 1)]
+        rows += [trade(month(12), "Dear", value=2000, quantity=10, record_id=-number) for number in record_ids]
+        rows.append(trade(month(49), "Dear", value=200_000, quantity=None))
+        found = imputation.predict_quantities(kept(spark, rows), date(2023, 9, 30))
+        return found.where(F.col("period") == month(49)).first().predicted_quantity
+
+    assert predicted(range(100)) < 1200 and predicted([1] * 100) > 1700
+
+
 def test_imputation_does_not_look_at_later_quantities(spark):
     def predictions(late_quantity):
         rows = [trade(month(number), value=1000, quantity=10) for number in range(30)]
