@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from herdline.functions.geometry import num_vertices
 from herdline.jobs.reporting import log, report, reported_failure
-from herdline.operators.census.counties import contiguous, join_inventory
+from herdline.operators.census.counties import contiguous, county_outlines, join_inventory
 from herdline.operators.census.figures import Statistic, county_inventory, only_statistic
 from herdline.operators.profiles import null_counts
 from herdline.runtime.workspace import checkpointed
@@ -23,7 +23,8 @@ def run(
     Returns the stored table, and logs its first rows, null counts and shape.
     """
     inventory = load_inventory(responses, output_dir, statistic)
-    joined = write_parquet(join_inventory(contiguous(counties), inventory), f"{output_dir}/county_inventory")
+    outlines = county_outlines(contiguous(counties))
+    joined = write_parquet(join_inventory(outlines, inventory), f"{output_dir}/county_inventory")
     first_rows = joined.limit(5).withColumn("num_vertices", num_vertices("geometry")).drop("geometry")
     report({"first_rows": first_rows, "null_counts_and_shape": null_counts(joined)})
     return joined

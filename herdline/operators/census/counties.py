@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from herdline.functions.text import published_number
 from herdline.operators.census.figures import REVISION_ORDER, Statistic, select_statistic, with_geoid
+from herdline.operators.joins import widening_join
 from herdline.operators.rows import exclude_codes, latest_per_key
 from herdline.operators.spatial.boundaries import with_centroid, with_surface_area
+from herdline.runtime.workspace import numbered
 from herdline.settings import COUNTY_CATTLE_TOTAL, OUTLYING_STATES
 
+_FIGURE_COLUMNS = ("state_name", "state_ansi", "county_ansi", "value")
+
 
 def contiguous(counties: DataFrame, outlying: Sequence[str] = OUTLYING_STATES) -> DataFrame:
     """The counties that are not in an outlying state. Those of unknown state stay."""
@@ -22,14 +26,14 @@ def county_outlines(counties: DataFrame) -> DataFrame:
     return counties.select("geoid", "statefp", "geometry")
 
 
-def join_inventory(counties: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Each inventory record with its county's outline. Unmatched records and counties drop out.
+def join_inventory(outlines: DataFrame, inventory: DataFrame, records_per_task: int = 20_000) -> DataFrame:
+    """Each inventory record with its county's columns in ``outlines``. Unmatched records and counties drop out.
 
-    Both sides grow with the data, so neither is marked for broadcast. Adaptive execution splits a county that
-    has a large share of the records.
+    Both sides grow with the data, so neither is marked for broadcast. A narrow record may gain a whole outline, so
+    tasks are sized by their records and not by their input, and a county with more is split, even if they are equal.
     """
-    figures = inventory.select("geoid", "state_name", "state_ansi", "county_ansi", "value")
-    return county_outlines(counties).join(figures, "geoid")
+    figures = numbered(inventory.select("geoid", *_FIGURE_COLUMNS))
+    return widening_join(figures, outlines, ["geoid"], records_per_task).select(*outlines.columns, *_FIGURE_COLUMNS)
 
 
 def join_audit(

@@ -26,6 +26,7 @@ def salted_join(
     ``MAX_HOT_KEYS`` largest. Any other key has less than that fraction of the rows and joins unsplit.
 
     Give a number of ``tasks`` if the join multiplies its rows, since Spark sizes tasks by their input.
+    Equal rows stay together; where there may be many, pass ``crowded`` through ``numbered`` first.
     """
     sizes = crowded.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_shards"))
     hot_keys = sizes.where(F.col("_shards") > 1).orderBy(F.desc("_shards"), *keys).limit(MAX_HOT_KEYS)
@@ -44,6 +45,16 @@ def salted_join(
     return dealt.join(copied, [*keys, "_shard"], how).drop("_shard")
 
 
+def widening_join(narrow: DataFrame, wide: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
+    """A salted inner join in which small rows each gain something large or costly, such as an outline.
+
+    Spark would size the tasks by the few bytes that go in. Here they are sized by the rows of ``narrow``, which is
+    read several times and should be a stored table.
+    """
+    tasks = math.ceil(narrow.count() / rows_per_task)
+    return salted_join(narrow, wide, keys, rows_per_task=rows_per_task, tasks=tasks if tasks > 1 else None)
+
+
 def with_group_totals(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add its group's aggregates to every row, as a window would, but without putting a group into one task.
 

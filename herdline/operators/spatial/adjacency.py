@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from herdline.functions.sphere import haversine_km
 from herdline.operators.joins import salted_join, with_group_totals
-from herdline.runtime.hints import computed_side
-from herdline.runtime.workspace import checkpointed
+from herdline.runtime.hints import broadcast_if_small, computed_side
+from herdline.runtime.workspace import checkpointed, scratch_table
 
 _EDGE = ["x1", "y1", "x2", "y2"]
 
@@ -58,29 +58,39 @@ def border_links(shapes: DataFrame, key: str) -> DataFrame:
     return links.select("a", "b").distinct()
 
 
-def hot_spots(values: DataFrame, borders: DataFrame, key: str, value: str, threshold: float = 1.96) -> DataFrame:
+def hot_spots(values: DataFrame, shapes: DataFrame, key: str, value: str, threshold: float = 1.96) -> DataFrame:
     """Add the Gi* statistic of Ord and Getis (1995) to a table with one ``value`` per shape.
 
     ``z_score`` says by how many standard errors the mean over a shape and its ``num_neighbours`` neighbours
     exceeds the mean over all shapes. Beyond ``threshold``, the ``kind`` is ``hot`` or ``cold``; else it is null.
-    Neighbours come from ``shared_borders``, and count only if they have a value.
+    Neighbours are the ``shapes`` that share an edge, and count only if they have a value; each must have an outline.
+
+    Shapes with the same outline are all neighbours. They are taken as one stack with their number and total,
+    so their pairs are never formed.
     """
-    values = checkpointed(values.select(key, value))
+    outline = F.struct(F.xxhash64("geometry").alias("high"), F.hash("geometry").alias("low")).alias("outline")
+    values = scratch_table(values.select(key, value).join(shapes.select(key, outline), key))
+    stacks = scratch_table(
+        values.groupBy("outline").agg(F.min(key).alias(key), F.count("*").alias("height"), F.sum(value).alias("total"))
+    )
+    borders = shared_borders(shapes.join(broadcast_if_small(stacks), key, "left_semi"), key)
     pairs = borders.select(f"{key}_a", f"{key}_b").toDF("a", "b")
     both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
     around = (
         pairs.select(both_ways)
-        .join(values.toDF("b", "other"), "b")
+        .union(stacks.select(key, key))
+        .join(stacks.select(F.col(key).alias("b"), "height", "total"), "b")
         .groupBy(F.col("a").alias(key))
-        .agg(F.count("*").alias("num_neighbours"), F.sum("other").alias("others"))
+        .agg((F.sum("height") - 1).alias("num_neighbours"), F.sum("total").alias("local_total"))
+        .join(stacks.select(key, "outline"), key)
+        .drop(key)
     )
     moments = F.struct(F.count("*").alias("shapes"), F.avg(value).alias("mean"), F.stddev_pop(value).alias("spread"))
     overall, size, z_score = F.col("overall"), F.col("num_neighbours") + 1, F.col("z_score")
-    excess = F.col(value) + F.col("others") - overall.mean * size
+    excess = F.col("local_total") - overall.mean * size
     error = overall.spread * F.sqrt(F.try_divide(size * (overall.shapes - size), overall.shapes - 1))
     return (
-        values.join(around, key, "left")
-        .fillna(0, ["num_neighbours", "others"])
+        values.join(computed_side(around), "outline")
         .withColumn("overall", values.agg(moments).scalar())
         .select(key, value, "num_neighbours", F.try_divide(excess, error).alias("z_score"))
         .withColumn("kind", F.when(z_score >= threshold, "hot").when(z_score <= -threshold, "cold"))

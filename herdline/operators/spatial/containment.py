@@ -4,19 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.functions import geometry
-from herdline.operators.joins import salted_join
+from herdline.operators.joins import salted_join, widening_join
 from herdline.runtime.hints import with_costly_columns
+from herdline.runtime.workspace import scratch_table
 
 # A grid's cells are 4 ** level degrees wide: from about 2 m to most of the globe.
 _FINEST, _COARSEST = -8, 4
 
 
-def containing_shapes(points: DataFrame, shapes: DataFrame, key: str) -> DataFrame:
+def containing_shapes(points: DataFrame, shapes: DataFrame, key: str, points_per_task: int = 20_000) -> DataFrame:
     """Each distinct point ``(x, y)`` in degrees that lies in a shape, with the smallest ``key`` of any such.
 
     A polygon's bounding box is filed in the finest grid whose cells are as wide as it is, so under at most four
     cells, and a cell holds only the few boxes of about its own size. A point looks into its cell of every
-    grid. Only the polygons whose box holds a point are then fetched and tested.
+    grid. Only the polygons whose box holds a point are then fetched and tested, and one whose box holds more than
+    ``points_per_task`` is tested in several tasks.
     """
     polygons = shapes.select(key, F.posexplode("geometry").alias("polygon_no", "polygon"))
     probes = (
@@ -26,13 +28,13 @@ def containing_shapes(points: DataFrame, shapes: DataFrame, key: str) -> DataFra
         .withColumns({"column": _cell("x"), "row": _cell("y")})
     )
     x, y, box = F.col("x"), F.col("y"), F.col("box")
-    candidates = (
+    candidates = scratch_table(
         salted_join(probes, _filed_boxes(polygons, key), ["level", "column", "row"])
         .where(x.between(box.min_x, box.max_x) & y.between(box.min_y, box.max_y))
         .select("x", "y", key, "polygon_no")
-        .join(polygons, [key, "polygon_no"])
     )
-    tested = with_costly_columns(candidates, inside=geometry.polygon_contains("polygon", x, y))
+    fetched = widening_join(candidates, polygons, [key, "polygon_no"], points_per_task)
+    tested = with_costly_columns(fetched, inside=geometry.polygon_contains("polygon", x, y))
     return tested.where("inside").groupBy("x", "y").agg(F.min(key).alias(key))
 
 

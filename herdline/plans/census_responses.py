@@ -1,6 +1,7 @@
 """Queries on the saved census responses, step by step up to the joined county inventory."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from herdline.functions.geometry import num_vertices
 from herdline.jobs import county_inventory
@@ -60,10 +61,14 @@ def padded_geo_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_attribute_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cattle totals of all states, outlying ones too, each with the size and bounds of its county."""
     inventory = figures.county_inventory(inputs.fetched_records(spark, data_dir))
-    return outline_summary(counties.join_inventory(inputs.counties(spark, data_dir), inventory))
+    summaries = outline_summary(counties.county_outlines(inputs.counties(spark, data_dir)))
+    joined, measures = counties.join_inventory(summaries, inventory), summaries.drop("geoid", "statefp").columns
+    return joined.select(*joined.drop(*measures).columns, *measures)
 
 
 def county_inventory_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null count of every column of the joined county table, beside the table's shape."""
     inventory = figures.county_inventory(inputs.fetched_records(spark, data_dir))
-    return null_counts(counties.join_inventory(counties.contiguous(inputs.counties(spark, data_dir)), inventory))
+    outlines = counties.county_outlines(counties.contiguous(inputs.counties(spark, data_dir)))
+    flagged = outlines.withColumn("has_outline", F.when(F.isnotnull("geometry"), True)).drop("geometry")
+    return null_counts(counties.join_inventory(flagged, inventory).withColumnRenamed("has_outline", "geometry"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from herdline.jobs import region_centroids
 from herdline.operators.census import counties, herds
 from herdline.operators.census.figures import herd_changes
-from herdline.operators.spatial.adjacency import hot_spots, shared_borders
+from herdline.operators.spatial.adjacency import hot_spots
 from herdline.operators.spatial.boundaries import in_province
 from herdline.operators.spatial.medians import geometric_medians
 from herdline.operators.spatial.nearest import nearest_neighbours
@@ -68,7 +68,7 @@ def cattle_belts(spark: SparkSession, data_dir: str) -> DataFrame:
 def cattle_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each county and its neighbours hold cattle more densely, or less, than chance would have it."""
     densities = county_cattle_density(spark, data_dir).select("geoid", "head_per_km2")
-    return hot_spots(densities, shared_borders(inputs.counties(spark, data_dir), "geoid"), "geoid", "head_per_km2")
+    return hot_spots(densities, inputs.counties(spark, data_dir), "geoid", "head_per_km2")
 
 
 def supply_hubs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from herdline.operators.census.counties import county_outlines, join_inventory
+from herdline.operators.spatial import adjacency
 from herdline.plans.catalogue import named_queries
+from tests.builders import box, county, table
 from tests.support import physical_plan, sample_dir
 
 
@@ -61,8 +65,9 @@ def test_a_filter_does_not_repeat_a_projection(spark):
     assert physical_plan(points.where("lat > 50")).count("ATAN2") == physical_plan(points).count("ATAN2") > 0
 
 
-def test_outlines_are_reduced_to_points_before_any_shuffle(plan_of):
-    shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan_of("county_herd_points"), re.MULTILINE)
+@pytest.mark.parametrize("name", ["county_herd_points", "boundary_attribute_join", "county_inventory_profile"])
+def test_outlines_are_reduced_before_any_shuffle(plan_of, name):
+    shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan_of(name), re.MULTILINE)
     assert shuffled and not any("geometry" in columns for columns in shuffled)
 
 
@@ -72,3 +77,25 @@ def test_outlines_are_reduced_to_points_before_any_shuffle(plan_of):
 )
 def test_searches_and_matrices_use_no_cross_join(plan_of, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps(plan_of(name)))
+
+
+def test_equal_records_of_one_county_are_joined_in_several_tasks(spark, many_partitions):
+    outlines = county_outlines(table(spark, "county_boundaries", [county("30001", [box(0, 0, 1, 1)])]))
+    record = {"geoid": "30001", "state_name": "MONTANA", "state_ansi": "30", "county_ansi": "001", "value": 1.0}
+    records = spark.range(3000).select(*(F.lit(value).alias(name) for name, value in record.items()))
+    tasks = join_inventory(outlines, records, records_per_task=100).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(rows for _, rows in tasks) == 3000 and max(rows for _, rows in tasks) < 700
+
+
+def test_hot_spots_form_no_pairs_of_stacked_outlines(spark, monkeypatch):
+    rows = [county(f"30{number:04d}", [box(number % 2, 0, number % 2 + 1, 1)]) for number in range(600)]
+    shapes, shared_borders, pairs = table(spark, "county_boundaries", rows), adjacency.shared_borders, []
+
+    def counting(*arguments):
+        borders = shared_borders(*arguments)
+        pairs.append(borders.count())
+        return borders
+
+    monkeypatch.setattr(adjacency, "shared_borders", counting)
+    found = adjacency.hot_spots(shapes.withColumn("value", F.lit(1.0)), shapes, "geoid", "value")
+    assert found.where("num_neighbours = 599").count() == 600 and pairs == [1]
