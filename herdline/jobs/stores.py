@@ -17,15 +17,22 @@ from herdline.runtime.workspace import checkpointed
 from herdline.sources.stored_table import StoredTable
 from herdline.sources.tables import SCHEMAS
 
+# A year's figures are stored in this many parts, of which a revision rewrites only its own. Stored tables rely on it.
+_BUCKETS = 8
+
 
 def deliveries_by_year(rows: DataFrame, arrival: str, years: int = 1) -> Iterator[tuple[int, DataFrame]]:
     """Cut a backlog into deliveries of ``years`` calendar years of its ``arrival`` time, oldest first.
 
-    Each is named for its first year and scans the backlog anew, so keep them few or the backlog small.
+    Each is named for its first year. It is picked by a range of times, so its scan skips the other years' files.
     """
+
+    def start_of(year: int) -> Column:
+        return F.make_date(F.lit(year), F.lit(1), F.lit(1)).cast(rows.schema[arrival].dataType)
+
     first_year = F.year(arrival) - F.year(arrival) % years
     for (year,) in sorted(rows.select(first_year).distinct().collect()):
-        yield year, rows.where(first_year == year)
+        yield year, rows.where((F.col(arrival) >= start_of(year)) & (F.col(arrival) < start_of(year + years)))
 
 
 class SeriesStore:
@@ -70,13 +77,12 @@ class ReportStore:
             "report_id bigint, received_at timestamp_ntz, total_value bigint, total_quantity bigint, "
             "num_reports bigint"
         )
-        self._figures = _Revisions(
-            spark, f"{folder}/reported_figures", schema, F.year("period"), "report_id", reports.latest_figures
-        )
+        part = _bucket(F.year("period"), "state")
+        self._figures = _Revisions(spark, f"{folder}/reported_figures", schema, part, "report_id", reports.latest_figures)
 
     def apply(self, delivery: int | str, archive: DataFrame) -> None:
         """Take in archived reports, in any order. Reports that an earlier delivery brought are ignored."""
-        self._figures.apply(str(delivery), reports.reported_figures(archive))
+        self._figures.apply(str(delivery), checkpointed(reports.reported_figures(archive)))
 
     def read(self) -> DataFrame:
         """One row per figure, from the latest report that stated it."""
@@ -93,16 +99,15 @@ class CensusStore:
             + ", num_versions bigint"
         )
         # Revisions mostly concern the latest census. The hash keeps the partitions few whatever the text is.
-        census = F.pmod(F.hash("year"), F.lit(64))
-        self._figures = _Revisions(spark, f"{folder}/census_figures", schema, census, "row_id", self._newest)
+        part = _bucket(F.pmod(F.hash("year"), F.lit(64)), "area_code")
+        self._figures = _Revisions(spark, f"{folder}/census_figures", schema, part, "row_id", self._newest)
         self.quarantine = StoredTable(spark, f"{folder}/census_quarantine", SCHEMAS["census_records"])
 
     def apply(self, delivery: int | str, records: DataFrame) -> None:
         """Take in census records, in any order. Redelivered rows are ignored, and keyless ones quarantined."""
         records = records.where(F.isnull("agg_level_desc") | F.col("agg_level_desc").isin("COUNTY", "DISTRICT"))
-        self.quarantine.append_unseen(str(delivery), records.where(~figures.has_full_key()).distinct(), "row_id")
-        versions = figures.figure_versions(records).distinct()
-        self._figures.apply(str(delivery), versions.withColumn("num_versions", F.lit(1)))
+        self.quarantine.append_unseen(str(delivery), records.where(~figures.has_full_key()), "row_id")
+        self._figures.apply(str(delivery), figures.figure_versions(records).withColumn("num_versions", F.lit(1)))
 
     def read(self) -> DataFrame:
         """One row per figure: its newest version, and how many versions it has had."""
@@ -113,6 +118,10 @@ class CensusStore:
         return figures.current_figures(versions, num_versions=F.sum("num_versions"))
 
 
+def _bucket(year: Column, place: str) -> Column:
+    return year * _BUCKETS + F.pmod(F.hash(place), F.lit(_BUCKETS))
+
+
 class _Revisions:
     """A history of all versions ever delivered, and a current table that is folded from it.
 
@@ -128,8 +137,8 @@ class _Revisions:
         version_id: str,
         fold: Callable[[DataFrame], DataFrame],
     ):
-        self.history = StoredTable(spark, f"{folder}/history", schema, partition)
-        self.current = StoredTable(spark, f"{folder}/current", schema, partition)
+        self.history = StoredTable(spark, f"{folder}/history", schema, partition, rebalance=True)
+        self.current = StoredTable(spark, f"{folder}/current", schema, partition, rebalance=True)
         self._version_id = version_id
         self._fold = fold
 

@@ -1,6 +1,5 @@
 """Listing folders and keeping small text files on any file system that Spark can write to."""
 
-import itertools
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,12 +17,15 @@ class Folder:
         """Make the folder and its parents if they are missing."""
         self._files.mkdirs(self._path)
 
-    def names(self, limit: int | None = None) -> list[str]:
-        """The sorted names of the files and folders directly inside, or of any ``limit`` of them."""
+    def names(self) -> list[str]:
+        """The sorted names of the files and folders directly inside."""
         if not self._files.isDirectory(self._path):
             return []
-        entries = itertools.islice(self._files.listStatus(self._path), limit)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder of this name lies directly inside."""
+        return self._files.exists(self._hadoop_path(self._path, name))
 
     def is_file(self) -> bool:
         """Whether the path is taken by a plain file."""

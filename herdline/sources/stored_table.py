@@ -1,15 +1,15 @@
 """A Parquet table that takes named deliveries exactly once.
 
 Plain Parquet cannot be updated in place, so a delivery writes the partitions it changes to new folders under
-``data/``. It then adds one small file under ``log/``, which lists the applied deliveries and the folders that
-now make up each partition. Until that file exists, readers and a restarted job see the table as it was.
+``data/``. It then adds one small file under ``log/``, which names the delivery, its folders and the partitions
+that they replace. Until that file exists, readers and a restarted job see the table as it was.
 A table is meant for one writer at a time, and nothing is ever deleted from it.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +24,22 @@ Combine = Callable[[DataFrame], DataFrame]
 
 @dataclass
 class _Version:
-    """One log file: what each delivery so far wrote, and the folders of each partition."""
+    """The log replayed: what each delivery so far wrote, and the folders of each partition."""
 
     deliveries: dict[str, Folders] = field(default_factory=dict)
     partitions: dict[str, list[str]] = field(default_factory=dict)
 
+    def advance(self, delivery: str, written: Folders, replaced: list[str]) -> None:
+        """Take in one log file."""
+        for name in replaced:
+            self.partitions.pop(name, None)
+        for name, folder in written.items():
+            self.partitions.setdefault(name, []).append(folder)
+        self.deliveries[delivery] = written
+
+    def next_file(self) -> str:
+        return f"{len(self.deliveries) + 1:08d}.json"
+
     def folders(self, partitions: Iterable[str]) -> list[str]:
         return [folder for name in partitions for folder in self.partitions.get(name, ())]
 
@@ -56,6 +67,7 @@ class StoredTable:
         self._rebalance = rebalance
         self._data = f"{path}/data"
         self._log = Folder(spark, f"{path}/log")
+        self._version = _Version()
 
     def deliveries(self) -> list[str]:
         """The names of the applied deliveries, oldest first."""
@@ -83,13 +95,16 @@ class StoredTable:
             self._commit(version, delivery, self._write(rows))
 
     def append_unseen(self, delivery: str, rows: DataFrame, key: str) -> None:
-        """Add the rows whose ``key`` is not in the table yet, searching only the partitions they fall in."""
+        """Add the distinct rows whose ``key`` is not in the table yet, in one write.
+
+        Only the partitions that the rows fall in are searched. Finding those takes a pass over their columns.
+        """
         if version := self._before(delivery):
-            new, touched = version.split(self._write(rows))
-            offered, known = self._read(touched.values()), self._read(version.folders(touched)).select(key)
-            if touched and not offered.join(known, key, "left_semi").isEmpty():
-                touched = self._write(offered.join(known, key, "left_anti"))
-            self._commit(version, delivery, new | touched)
+            touched = version.partitions
+            if len(touched) > 1:
+                touched = [f"part={part}" for (part,) in rows.select(self._partition).distinct().collect()]
+            unseen = rows.join(self._read(version.folders(touched)).select(key), key, "left_anti")
+            self._commit(version, delivery, self._write(unseen.distinct()))
 
     def merge(self, delivery: str, changes: DataFrame, combine: Combine) -> None:
         """Insert and update, rewriting only the partitions that the changes fall in.
@@ -118,8 +133,10 @@ class StoredTable:
             self._commit(version, delivery, self._write(rows), version.partitions)
 
     def _latest(self) -> _Version:
-        entries = [name for name in self._log.names() if name.endswith(".json")]
-        return _Version(**json.loads(self._log.read_text(entries[-1]))) if entries else _Version()
+        """The table's state, after reading the log files that this object has not seen yet."""
+        while self._log.has(self._version.next_file()):
+            self._version.advance(**json.loads(self._log.read_text(self._version.next_file())))
+        return self._version
 
     def _before(self, delivery: str) -> _Version | None:
         """The version that a delivery builds on, or None if it has been applied."""
@@ -127,13 +144,10 @@ class StoredTable:
         return None if delivery in version.deliveries else version
 
     def _commit(self, version: _Version, delivery: str, written: Folders, replaced: Iterable[str] = ()) -> None:
-        """Advance the version and log it, which fails if another writer has advanced it meanwhile."""
-        for name in list(replaced):
-            version.partitions.pop(name, None)
-        for name, folder in written.items():
-            version.partitions.setdefault(name, []).append(folder)
-        version.deliveries[delivery] = written
-        self._log.create_text(f"{len(version.deliveries):08d}.json", json.dumps(asdict(version)))
+        """Log a delivery and advance the version, which fails if another writer has advanced it meanwhile."""
+        entry = {"delivery": delivery, "written": written, "replaced": list(replaced)}
+        self._log.create_text(version.next_file(), json.dumps(entry))
+        version.advance(**entry)
 
     def _combined(self, version: _Version, source: "StoredTable", changes: Folders, combine: Combine) -> Folders:
         """Write the partitions anew that ``source`` holds changes for."""

@@ -45,7 +45,7 @@ class TradeLanding(StreamingJob):
         self.records = StoredTable(spark, f"{self.folder}/records", SCHEMAS["trade_records"], month, rebalance=True)
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        self.records.append_unseen(str(number), batch.distinct(), "record_id")
+        self.records.append_unseen(str(number), batch, "record_id")
 
     def read(self) -> DataFrame:
         """The stored records, value and head of each ``year_month``; undated ones count as ``unknown``."""

@@ -1,9 +1,11 @@
 """Stored tables and streams: the result must not depend on batching, order, repeats or crashes."""
 
 import itertools
+import os
 import random
+import time
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from unittest import mock
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from herdline import cli
 from herdline.commodities import lookup_table
-from herdline.jobs.stores import CensusStore, ReportStore, SeriesStore
+from herdline.jobs.stores import CensusStore, ReportStore, SeriesStore, deliveries_by_year
 from herdline.operators.trade.labels import kept_rows
 from herdline.plans import census_records_sql, inputs, streams_sql, trade_reports_sql
 from herdline.sources.folders import Folder
@@ -22,8 +24,8 @@ from herdline.sources.tables import read_table, stream_table, table_path
 from herdline.sources.trade_reports import restore_reports, stream_report_folder
 from herdline.streaming.census import LiveStateHerds
 from herdline.streaming.trade import LiveSeries, QualityMonitor, TradeLanding, UnmappedWatch
-from tests.builders import LABELS, table, trade
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.builders import LABELS, figure, report, table, trade
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 
 @contextmanager
@@ -112,8 +114,45 @@ def test_census_rows_without_a_full_key_are_quarantined_once(spark, tmp_path, da
     assert_same_rows(store.quarantine.read(), keyless.distinct())
 
 
+def test_a_delivery_of_one_year_skips_the_others_in_the_scan(spark, data_dir):
+    year, rows = next(deliveries_by_year(inputs.census(spark, data_dir), "load_time"))
+    assert f"GreaterThanOrEqual(load_time,{year}-01-01T00:00), LessThan(load_time,{year + 1}-" in physical_plan(rows)
+
+
+def test_one_revised_figure_leaves_most_files_of_its_year_untouched(spark, tmp_path):
+    def census(places, row_id):
+        rows = [figure(county_ansi=str(place), row_id=row_id + place) for place in places]
+        return table(spark, "census_records", rows)
+
+    def reports(places, report_id):
+        lines = [f"2020-01-01,B,State {place},1,1" for place in places]
+        return table(spark, "trade_reports", [report(*lines, report_id=report_id)])
+
+    for store, rows in [(CensusStore(spark, str(tmp_path)), census), (ReportStore(spark, str(tmp_path)), reports)]:
+        store.apply("all", rows(range(100), 0))
+        before = set(store.read().inputFiles())
+        store.apply("one", rows([7], 1000))
+        assert 0 < len(before - set(store.read().inputFiles())) <= len(before) / 8
+
+
+def test_a_batch_with_copies_is_written_once_and_its_log_file_does_not_repeat_the_past(spark, tmp_path):
+    job = TradeLanding(spark, str(tmp_path))
+    for number in range(3):
+        rows = [trade(record_id=each, received_at=datetime(2020, each + 1, 1)) for each in (number, number + 1)]
+        job.apply(table(spark, "trade_records", rows * 2), number)
+    assert_same_rows(job.records.read().select("record_id"), [(0,), (1,), (2,), (3,)])
+    assert len(list(Path(job.folder, "records/data").iterdir())) == 3
+    _, second, third = (path.stat().st_size for path in sorted(Path(job.folder, "records/log").glob("*.json")))
+    assert second == third
+
+
+def backdate(path: Path, years: int) -> None:
+    """Make a file look as if it was moved in from an old archive."""
+    os.utime(path, (time.time() - years * 366 * 86400,) * 2)
+
+
 def feed(spark, tmp_path, data_dir, name, new_job, commits_per_batch):
-    """Stream a table in three shuffled files, restarting for each and crashing on the later two."""
+    """Stream a table in three shuffled files, each a year older, restarting for each and crashing on the later two."""
     rows = pq.read_table(table_path(data_dir, name))
     order = random.Random(8).sample(range(len(rows)), len(rows))
     inbox = Path(table_path(str(tmp_path), name))
@@ -124,6 +163,7 @@ def feed(spark, tmp_path, data_dir, name, new_job, commits_per_batch):
 
     for number in range(3):
         pq.write_table(rows.take(order[number::3]), inbox / f"{number}.parquet")
+        backdate(inbox / f"{number}.parquet", years=number)
         if number:
             with crash(commit=commits_per_batch, once_logged=number == 2):
                 catch_up()
@@ -164,12 +204,14 @@ def test_state_totals_follow_revisions(spark, tmp_path, data_dir):
     assert len(rejected) == len({row.response_id for row in rejected})
 
 
-def test_report_files_count_once_across_restarts(spark, tmp_path, data_dir):
+def test_report_files_count_once_across_restarts_however_old(spark, tmp_path, data_dir):
     archive, inbox, store = read_table(spark, data_dir, "trade_reports"), f"{tmp_path}/inbox", f"{tmp_path}/store"
     job = LiveSeries(spark, store, inputs.lookup(spark, data_dir))
     restore_reports(archive.where("flow_type = 'Export'"), inbox)
     with crash(commit=2, once_logged=True):
         job.catch_up(stream_report_folder(spark, inbox, files_per_batch=60))
     restore_reports(archive, inbox)
+    for path in Path(inbox).glob("*/flow_type=Import/*.csv"):
+        backdate(path, years=1)
     cli.main(["watch-reports", inbox, store, "--lookup", table_path(data_dir, "commodity_lookup")])
     assert_matches_sql(job.read(), streams_sql.STREAM_REPORT_SERIES_SQL, data_dir)
