@@ -6,8 +6,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdline.runtime.workspace import scratch_table
-
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
@@ -25,11 +23,6 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], *names: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
 
 
-def numbered(df: DataFrame, name: str = "row") -> DataFrame:
-    """Store a table with a unique number on each row. Being stored, the numbers survive the retry of any task."""
-    return scratch_table(df.withColumn(name, F.monotonically_increasing_id()))
-
-
 class Carried:
     """The caller's columns on their way through an operator, under names that cannot clash with its own.
 

@@ -22,12 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdline.llm.columns import Carried, column, numbered
+from herdline.llm.columns import Carried, column
 from herdline.llm.shingles import shingle_sets
 from herdline.operators.components import connected_components, lowest_connected
 from herdline.runtime.hints import computed_side
 from herdline.runtime.tasks import runs_in_tasks
-from herdline.runtime.workspace import scratch_table
+from herdline.runtime.workspace import numbered, scratch_table
 
 # A set weighs this much beyond its tokens, which bounds the number of short sets in a group.
 _SET_WEIGHT = 128

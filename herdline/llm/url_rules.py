@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdline.llm.columns import Carried, column, lower_ascii, numbered
+from herdline.llm.columns import Carried, column, lower_ascii
 from herdline.runtime.hints import computed_side
+from herdline.runtime.workspace import numbered
 
 # Pages that hold no prose worth training on, in the syntax of ``pattern_rules``.
 NON_CONTENT_PATTERNS = (
