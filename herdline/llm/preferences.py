@@ -1,11 +1,14 @@
 """Turning chosen and rejected conversations into examples for preference training. All of it is native Spark SQL."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.llm.columns import column
+from herdline.operators.ranking import value_ranks
+from herdline.runtime.hints import computed_side
 
 _SIDES = ("chosen", "rejected")
 
@@ -44,7 +47,11 @@ class ChatTemplate:
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), id_column: str = "conv_id"
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    id_column: str = "conv_id",
+    part_turns: int = 2048,
 ) -> DataFrame:
     """One example for each id in two tables of turns, which also have the columns ``turn``, ``role`` and ``text``.
 
@@ -59,8 +66,9 @@ def format_preferences(
     empty, and a null role is the template's ``unknown_role``. Rows with a null id belong to no conversation and are
     left out. Texts are never cut, other columns are ignored, and empty tables give an empty result.
 
-    There is one shuffle, before which repeated rows are folded. Only the turns of one example are ever gathered,
-    and pairs are not keyed by their content, so a prompt that many of them share crowds no task.
+    An example is one row with ``part`` 0. Only if a side has more than ``part_turns`` turns is it spread over
+    several rows and tasks; joined in the order of ``part``, their texts and masks are the whole example. Pairs are
+    not keyed by their content, so a prompt that many of them share crowds no task.
     """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
@@ -69,31 +77,62 @@ def format_preferences(
         F.coalesce("text", F.lit("")).alias("text"),
     )
     left, right = (
-        table.select(column(id_column).alias("id"), turn.alias(side)) for side, table in zip(_SIDES, (chosen, rejected))
-    )
-    pairs = (
-        left.unionByName(right, allowMissingColumns=True)
-        .where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(*(F.sort_array(F.collect_set(side)).alias(side) for side in _SIDES))
+        table.select(column(id_column).alias("id"), F.lit(side).alias("side"), turn.alias("turn"))
+        for side, table in zip(_SIDES, (chosen, rejected))
     )
+    turns = left.union(right).where(F.col("id").isNotNull())
+    long_ids = computed_side(turns.groupBy("id").count().where(F.col("count") > part_turns))
+    examples = _examples(turns.join(long_ids, "id", "left_anti").withColumn("part", F.lit(0)), template, _of_only_part)
+    if not long_ids.isEmpty():
+        long_turns = _in_parts(turns.join(long_ids, "id", "left_semi"), part_turns)
+        examples = examples.union(_examples(long_turns, template, _least_of_all_parts))
+    return examples.withColumnRenamed("id", id_column)
+
+
+def _in_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The distinct turns with the ``part`` that their place in their side gives, ranked across many tasks."""
+    from_end = value_ranks(turns.distinct(), ["id", "side"], "turn")
+    lengths = computed_side(from_end.groupBy("id", "side").agg(F.max("rank").alias("turns")))
+    part = F.floor((F.col("turns") - F.col("rank")) / part_turns).cast("int")
+    return from_end.join(lengths, ["id", "side"]).withColumn("part", part)
+
+
+def _of_only_part(parts: DataFrame, **facts: Column) -> DataFrame:
+    return parts.withColumns(facts)
 
+
+def _least_of_all_parts(parts: DataFrame, **facts: Column) -> DataFrame:
+    least = parts.groupBy("id").agg(*(F.min(fact).alias(name) for name, fact in facts.items()))
+    return parts.join(computed_side(least), "id")
+
+
+def _examples(turns: DataFrame, template: ChatTemplate, with_facts: Callable[..., DataFrame]) -> DataFrame:
+    """Gather and render each part. ``with_facts`` adds to a part the least of some values over its example."""
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side) for side in _SIDES)
     agree = F.zip_with(*_SIDES, lambda one, other: one.role.eqNullSafe(other.role) & one.text.eqNullSafe(other.text))
-    shared = F.col("n_prompt_turns")
-    rest = {side: F.slice(side, shared + 1, F.size(side)) for side in _SIDES}
-    replies = {side: F.exists(turns, lambda each: each.role == template.trained_role) for side, turns in rest.items()}
+    parts = turns.groupBy("id", "part").agg(*sides).withColumn("differs_at", F.array_position(agree, False))
+    differs, part = F.col("differs_at") > 0, F.col("part")
+    parts = with_facts(parts, parting=F.when(differs, part))
+
+    shared = F.when(part > F.col("parting"), 0).when(differs, F.col("differs_at") - 1).otherwise(F.size("chosen"))
+    rest = {side: F.slice(side, F.col("n_prompt_turns") + 1, F.size(side)) for side in _SIDES}
+    parts = with_facts(
+        parts.withColumn("n_prompt_turns", shared.cast("int")),
+        **{f"no_{side}": F.size(side) == 0 for side in _SIDES},
+        **{f"mute_{side}": ~F.array_contains(rest[side].role, template.trained_role) for side in _SIDES},
+    )
     status = (
-        F.when(F.least(*map(F.size, _SIDES)) == 0, "unpaired")
-        .when(F.greatest(*map(F.size, _SIDES)) == shared, "identical")
-        .when(replies["chosen"] & replies["rejected"], "ok")
-        .otherwise("no_reply")
+        F.when(F.col("no_chosen") | F.col("no_rejected"), "unpaired")
+        .when(F.col("parting").isNull(), "identical")
+        .when(F.col("mute_chosen") | F.col("mute_rejected"), "no_reply")
+        .otherwise("ok")
     )
-    first_difference = F.array_position(F.array_append(agree, False), False)
-    return pairs.withColumn("n_prompt_turns", (first_difference - 1).cast("int")).select(
-        F.col("id").alias(id_column),
+    return parts.select(
+        "id",
+        "part",
         status.alias("status"),
-        shared,
-        template.render(F.slice("chosen", 1, shared)).alias("prompt"),
-        *(template.render(turns).alias(side) for side, turns in rest.items()),
-        *(template.mask(turns).alias(f"{side}_mask") for side, turns in rest.items()),
+        "n_prompt_turns",
+        template.render(F.slice("chosen", 1, F.col("n_prompt_turns"))).alias("prompt"),
+        *(template.render(rest[side]).alias(side) for side in _SIDES),
+        *(template.mask(rest[side]).alias(f"{side}_mask") for side in _SIDES),
     )

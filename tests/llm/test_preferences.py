@@ -2,6 +2,9 @@
 
 import random
 import re
+from itertools import groupby
+
+import pytest
 
 from herdline.llm.preferences import ChatTemplate, format_preferences
 from herdline.llm.tables import SCHEMAS, read_table
@@ -26,7 +29,7 @@ def brute_force(conv_id, chosen, rejected):
         status = "unpaired"
     else:
         status = "identical" if chosen == rejected else "ok" if all("1" in mask for mask in masks) else "no_reply"
-    return conv_id, status, shared, *texts, *masks
+    return conv_id, 0, status, shared, *texts, *masks
 
 
 def test_an_example_by_hand(spark):
@@ -38,7 +41,15 @@ def test_an_example_by_hand(spark):
     assert (row.chosen_mask, row.rejected_mask) == ("0" * 22 + "1" * 11 + "0", "0" * 22 + "1" * 12 + "0")
 
 
-def test_against_a_loop_over_the_turns(spark):
+def rejoined(parts):
+    for conv_id, rows in groupby(sorted(parts), key=lambda row: row.conv_id):
+        _, numbers, statuses, shared, *texts = zip(*rows)
+        assert numbers == tuple(range(len(numbers))) and len(set(statuses)) == 1
+        yield conv_id, 0, statuses[0], sum(shared), *map("".join, texts)
+
+
+@pytest.mark.parametrize("part_turns", [2048, 2])
+def test_against_a_loop_over_the_turns(spark, many_partitions, part_turns):
     rng = random.Random(1)
 
     def some_turns():
@@ -52,8 +63,10 @@ def test_against_a_loop_over_the_turns(spark):
         rows = [(number, step * at, *turn) for number, pair in pairs.items() for at, turn in enumerate(pair[side])]
         sides.append(with_clashes(turns(spark, rng.sample(rows + rows[:50], len(rows) + 50))))
     expected = [brute_force(number, *pair) for number, pair in pairs.items() if any(pair)]
-    assert {row[1] for row in expected} == {"ok", "identical", "no_reply", "unpaired"}
-    assert_same_rows(format_preferences(*sides, SHORT), expected)
+    assert {row[2] for row in expected} == {"ok", "identical", "no_reply", "unpaired"}
+    parts = format_preferences(*sides, SHORT, part_turns=part_turns).collect()
+    assert max(row.n_prompt_turns for row in parts) == part_turns
+    assert_same_rows(rejoined(parts), expected)
 
 
 def test_nulls_and_ties(spark):
