@@ -40,18 +40,19 @@ class PartKind:
     weak: bool = False
 
 
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 
 # Spans with the same start are listed in this order. Bare hex has no role, as it is mostly a checksum.
 KINDS = (
-    PartKind("assign", SECRET, rf"(?i)(?:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", 12),
+    PartKind("assign", SECRET, rf"(?i)(?:{_SECRET_NAMES}){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", 12),
     PartKind("access", IDENTIFIER, r"(AKIA[A-Z0-9]{14,})"),
     PartKind("hex", None, r"([0-9a-f]{16,})"),
-    PartKind("password", SECRET, rf"""(?i)(?:passw(?:or)?d|pwd|secret|token|api_?key){_ASSIGNED}([^\s"',;]+)""", 4, True),
+    PartKind("password", SECRET, rf"""(?i)(?:{_SECRET_NAMES}|pwd){_ASSIGNED}([^\s"',;]+)""", 4, weak=True),
     PartKind("key", SECRET, r"([A-Za-z0-9+/]{40,}={0,2})", weak=True),
     PartKind("url_password", SECRET, r"://[^\s:/@]*:([^\s/@]+)@", weak=True),
     PartKind("url_login", IDENTIFIER, r"://([^\s:/@]+):[^\s/@]+@", weak=True),
-    PartKind("login", IDENTIFIER, rf"(?i)(?:user(?:_?name|_?id)?|login|client_?id){_ASSIGNED}([\w@.+-]+)", 2, True),
+    PartKind("login", IDENTIFIER, rf"(?i)(?:user(?:_?name|_?id)?|login|client_?id){_ASSIGNED}([\w@.+-]+)", weak=True),
     PartKind("url", ENDPOINT, r"://(?:[^\s/@]+@)?([\w-]+(?:\.[\w-]+)*(?::\d+)?)", weak=True),
     PartKind("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){_ASSIGNED}([\w-]+(?:\.[\w-]+)+)", weak=True),
     PartKind("address", ENDPOINT, r"\b(\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?)\b", weak=True),

@@ -117,7 +117,8 @@ class Page:
             or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
         )
         in_link = self._current.in_link or (tag == "a" and "href" in attributes)
-        self._current = Element(tag, self._current, frozenset(map(str.lower, _NAME_WORD.findall(names))), hidden, in_link)
+        words = frozenset(map(str.lower, _NAME_WORD.findall(names)))
+        self._current = Element(tag, self._current, words, hidden, in_link)
         self.elements.append(self._current)
         self._open_tags[tag] += 1
 

@@ -219,11 +219,12 @@ def _groups(sets: DataFrame, group_tokens: int) -> DataFrame:
     """The stored matrix: one row per group with its ``members`` and the sorted ``union`` of their tokens."""
     sets = sets.withColumn("family", F.xxhash64("anchor", "camp"))
     shards = sets.groupBy("family").agg(F.least(F.ceil(F.sum("weight") / group_tokens), F.count("*")).alias("shards"))
+    member = F.struct("set", "size", "copies", "tokens")
     return scratch_table(
         sets.join(computed_side(shards.where(F.col("shards") > 1)), "family", "left")
         .fillna(1, "shards")
         .groupBy(F.xxhash64("family", F.pmod(F.xxhash64("set"), "shards")).alias("group"), "anchor", "camp", "shards")
-        .agg(F.collect_list(F.struct("set", "size", "copies", "tokens")).alias("members"), F.sum("weight").alias("weight"))
+        .agg(F.collect_list(member).alias("members"), F.sum("weight").alias("weight"))
         .withColumn("union", F.sort_array(F.array_distinct(F.flatten("members.tokens"))))
     )
 

@@ -8,6 +8,9 @@ from collections.abc import Iterable, Iterator, Sequence
 
 from herdline.runtime.tasks import runs_in_tasks
 
+# For each node, how much can still flow to each of its neighbours.
+Capacities = list[dict[int, int]]
+
 
 @runs_in_tasks
 def source_side(gains: Sequence[int], edges: Iterable[tuple[int, int, int]]) -> list[bool]:
@@ -17,7 +20,7 @@ def source_side(gains: Sequence[int], edges: Iterable[tuple[int, int, int]]) ->
     Flow is pushed along shortest paths until none is left. Of equally good choices the smallest is returned.
     """
     excess = list(gains)
-    residual: list[dict[int, int]] = [{} for _ in excess]
+    residual: Capacities = [{} for _ in excess]
     for a, b, weight in edges:
         residual[a][b] = residual[b][a] = residual[a].get(b, 0) + weight
 
@@ -35,7 +38,7 @@ def source_side(gains: Sequence[int], edges: Iterable[tuple[int, int, int]]) ->
     return chosen
 
 
-def _reachable(came_from: dict[int, int], residual: list[dict[int, int]], closed: list[bool]) -> Iterator[int]:
+def _reachable(came_from: dict[int, int], residual: Capacities, closed: list[bool]) -> Iterator[int]:
     """Search breadth first from the nodes in ``came_from``, and record the way to each new node there."""
     queue = deque(came_from)
     while queue:
@@ -47,7 +50,7 @@ def _reachable(came_from: dict[int, int], residual: list[dict[int, int]], closed
                 yield neighbour
 
 
-def _augment(start: int, end: int, came_from: dict[int, int], residual: list[dict[int, int]], excess: list[int]) -> None:
+def _augment(start: int, end: int, came_from: dict[int, int], residual: Capacities, excess: list[int]) -> None:
     path, node = [], end
     while node != start:
         path.append((came_from[node], node))

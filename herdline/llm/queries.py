@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdline.llm import credentials, decontamination, jaccard, language, main_text, packing, token_counts, top_k, url_rules
+from herdline.llm import credentials, decontamination, jaccard, language, main_text, packing, top_k, url_rules
 from herdline.llm.columns import literal_table
 from herdline.llm.tables import read_documents, read_table
+from herdline.llm.token_counts import chars_within, prefix_token_counts, token_count
 from herdline.llm.tokenizing import read_tokenizer
 
 PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT = "word_bpe_49k.json", 4096, 2
@@ -91,12 +92,12 @@ def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long").alias("n_bytes")
     docs = read_documents(spark, data_dir).select("doc_id", n_bytes, "text")
     counts = F.col("prefix_tokens")
-    return token_counts.prefix_token_counts(docs, read_tokenizer(COUNTING_TOKENIZER), keep=["doc_id", "n_bytes"]).select(
+    return prefix_token_counts(docs, read_tokenizer(COUNTING_TOKENIZER), keep=["doc_id", "n_bytes"]).select(
         "doc_id",
         "n_bytes",
-        token_counts.token_count(counts).alias("n_tokens"),
-        (token_counts.token_count(counts) > TOKEN_LIMIT).alias("over_limit"),
-        token_counts.chars_within(counts, TOKEN_LIMIT).alias("chars_within_limit"),
+        token_count(counts).alias("n_tokens"),
+        (token_count(counts) > TOKEN_LIMIT).alias("over_limit"),
+        chars_within(counts, TOKEN_LIMIT).alias("chars_within_limit"),
     )
 
 

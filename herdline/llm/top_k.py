@@ -10,7 +10,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from herdline.llm.columns import column
@@ -21,6 +21,7 @@ from herdline.runtime.workspace import scratch_table
 _TILE_QUERIES, _TILE_CANDIDATES = 64, 1024
 # Below this share of live pairs, a list of them is cheaper to carry on than the whole tile.
 _COMPACT_BELOW = 0.02
+_NO_PAIRS = np.empty((3, 0), np.int64)
 
 
 def quantised(vector: Column, scale: int) -> Column:
@@ -55,11 +56,12 @@ def top_inner_products(
     )
     width = max(width, query_width)
     candidate_blocks = math.ceil(n_candidates * width / cell_values) or 1
-    idle_cores = queries.sparkSession.sparkContext.defaultParallelism / candidate_blocks
-    query_blocks = math.ceil(max(n_queries * max(width, k) / cell_values, min(idle_cores, n_queries / _TILE_QUERIES), 1))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(cores / candidate_blocks, n_queries / _TILE_QUERIES)
+    query_blocks = math.ceil(max(n_queries * max(width, k) / cell_values, to_fill_cores)) or 1
     blocks = {"query_block": query_blocks, "candidate_block": candidate_blocks}
 
-    def cells(table: DataFrame, own: str, other: str):
+    def cells(table: DataFrame, own: str, other: str) -> GroupedData:
         return (
             table.withColumn(own, F.pmod(F.hash("id", "vector"), F.lit(blocks[own])))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
@@ -118,16 +120,16 @@ def _search_cell(query_rows: pa.Table, candidate_rows: pa.Table, k: int, width:
         queries.values, candidates.values = queries.values.astype(float), candidates.values.astype(float)
 
     tiles = (slice(start, start + _TILE_QUERIES) for start in range(0, len(query_rows), _TILE_QUERIES))
-    best = np.hstack([np.empty((3, 0), np.int64), *(_best(queries, tile, candidates, k) for tile in tiles)])
-    return pa.table({"query_id": query_rows["id"].take(best[0]), "id": candidate_rows["id"].take(best[1]), "score": best[2]})
+    query, candidate, score = np.hstack([_NO_PAIRS, *(_best(queries, tile, candidates, k) for tile in tiles)])
+    ids = {"query_id": query_rows["id"].take(query), "id": candidate_rows["id"].take(candidate)}
+    return pa.table({**ids, "score": score})
 
 
 def _best(queries: _Columns, tile: slice, candidates: _Columns, k: int) -> np.ndarray:
     """The rows query, candidate and score of the best pairs of some queries."""
-    best = np.empty((3, 0), np.int64)
     rounding = 1e-9 * queries.norms[tile] * candidates.norms.max(initial=0)
     to_beat = np.full(len(rounding), -np.inf)
-    done = 0
+    best, done = _NO_PAIRS, 0
     while done < len(candidates.ids):
         # The first runs are short, as nothing can be pruned until they have set a score to beat.
         run = slice(done, done + min(max(done, 2 * k), _TILE_CANDIDATES))
@@ -144,7 +146,9 @@ def _best(queries: _Columns, tile: slice, candidates: _Columns, k: int) -> np.nd
 
 def _survivors(queries: _Columns, tile: slice, candidates: _Columns, run: slice, to_beat: np.ndarray) -> np.ndarray:
     """The rows query, candidate and score of the pairs whose bound stays above ``to_beat`` through all blocks."""
-    blocks = zip(queries.values[..., tile], candidates.values[..., run], queries.remains[:, tile], candidates.remains[:, run])
+    blocks = zip(
+        queries.values[..., tile], candidates.values[..., run], queries.remains[:, tile], candidates.remains[:, run]
+    )
     scores = 0
     for left, right, left_rest, right_rest in blocks:
         scores += left.T @ right

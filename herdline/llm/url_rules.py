@@ -88,14 +88,15 @@ def judge_urls(
     own_tokens = F.regexp_extract_all(lower_ascii(F.col("subject")), F.lit("[a-z0-9]+"), 0)
     subjects = urls.select("row", F.concat("host", "path", "query").alias("subject"))
     tokens = subjects.withColumn("token", F.explode(F.array_union(own_tokens, F.array(F.lit(_ANY_URL)))))
+    precedence = F.struct(F.col("rule_kind") == "site", F.length("rule"), "verdict", "rule", "rule_kind")
     winners = (
         tokens.join(computed_side(index_by_rarest_token(rules, tokens)), "token")
         .where(F.regexp_like("subject", "regex"))
         .groupBy("row")
-        .agg(F.max(F.struct(F.col("rule_kind") == "site", F.length("rule"), "verdict", "rule", "rule_kind")).alias("best"))
+        .agg(F.max(precedence).alias("best"))
     )
-    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
-    return urls.join(winners, "row", "left").select(*carried.restored, "host", "path", "best.rule", verdict, "best.rule_kind")
+    decision = "best.rule", F.coalesce("best.verdict", F.lit(default)).alias("verdict"), "best.rule_kind"
+    return urls.join(winners, "row", "left").select(*carried.restored, "host", "path", *decision)
 
 
 def index_by_rarest_token(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
@@ -111,10 +112,10 @@ def index_by_rarest_token(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
 
 
 def _compiled(rules: DataFrame, kind: str, name: Column, regex: Column, outline: Column) -> DataFrame:
-    """``outline`` is the rule's text with ``*`` wherever a URL may go on. A token next to one may be part of a longer."""
+    """``outline`` is the rule's text with ``*`` wherever a URL may go on. A token next to one is not whole."""
     tokens = F.regexp_extract_all(lower_ascii(outline), F.lit(r"(?<![a-z0-9*])[a-z0-9]++(?!\*)"), 0)
-    columns = [name.alias("rule"), F.lit(kind).alias("rule_kind"), "verdict", regex.alias("regex"), tokens.alias("tokens")]
-    return rules.select(*columns).dropna(subset=["rule", "verdict"])
+    columns = {"rule": name, "rule_kind": F.lit(kind), "verdict": F.col("verdict"), "regex": regex, "tokens": tokens}
+    return rules.select(*(value.alias(key) for key, value in columns.items())).dropna(subset=["rule", "verdict"])
 
 
 def _quoted(text: Column) -> Column:

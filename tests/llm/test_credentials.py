@@ -64,7 +64,8 @@ def test_the_query_on_the_sample(spark, data_dir):
 @pytest.mark.parametrize("reach", [0, 7, 30])
 def test_linking_against_all_pairs(spark, many_partitions, reach):
     rng = random.Random(reach)
-    pieces = [ACCESS, KEY, "user=ann", "pwd: hunter2", "10.0.0.1", "token=" + "0f" * 10, "x://ann:pw@db.test", "ſecret=é"]
+    pieces = [ACCESS, KEY, "user=ann", "pwd: hunter2", "10.0.0.1"]
+    pieces += ["token=" + "0f" * 10, "x://ann:pw@db.test", "ſecret=é"]
     fillers = [" ", ";", "\n", "\n\n", " 😀 ", " " * 7, " " * 8, " and so on " * 3, ""]
     texts = ["".join(rng.choice(pieces) + rng.choice(fillers) for _ in range(rng.randint(0, 9))) for _ in range(400)]
     rows = find_credentials(documents(spark, [(1, text) for text in texts]), reach=reach).collect()

@@ -65,7 +65,8 @@ def test_the_index_locates_every_occurrence(texts, phrase, sample_every):
 
 
 def test_the_query_on_the_sample(spark, data_dir):
-    docs, items = sample_rows(data_dir, "documents", "doc_id", "text"), sample_rows(data_dir, "benchmark", "item_id", "text")
+    docs = sample_rows(data_dir, "documents", "doc_id", "text")
+    items = sample_rows(data_dir, "benchmark", "item_id", "text")
     expected = [
         (doc_id, words, hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), 0 < words <= 20 * hit)
         for doc_id, words, hit, ids, _, _ in brute_force(docs, items)
@@ -79,7 +80,8 @@ def test_dense_overlaps_whatever_the_shards_and_benchmark_parts(spark, sizes):
     rng = random.Random(1)
 
     def text(words):
-        return "".join(rng.choice(["a", "B", "é", "É", "😀1"]) + rng.choice([" ", ", ", "\n", "_"]) for _ in range(words))
+        chosen = rng.choices(["a", "B", "é", "É", "😀1"], k=words)
+        return "".join(word + rng.choice([" ", ", ", "\n", "_"]) for word in chosen)
 
     items = [(number, text(rng.randint(2, 7))) for number in range(12)]
     items += [(3, text(5)), (20, items[0][1]), (None, "a a"), (21, None), (22, " ,"), items[1]]

@@ -32,7 +32,9 @@ def textbook_probability(counts, gram):
     ones, twos = (list(counts.values()).count(number) for number in (1, 2))
     discount = ones / (ones + 2 * twos) if ones and twos else 0.75
     followers = [count for each, count in counts.items() if each[:-1] == gram[:-1]]
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    if not followers:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 @pytest.fixture(scope="module")
@@ -74,7 +76,8 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
 
 def test_held_out_labels_are_not_learnt(spark, data_dir, tmp_path):
     relabelled = F.when(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, "xx").otherwise(F.col("lang"))
-    read_table(spark, data_dir, "documents").withColumn("lang", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = read_table(spark, data_dir, "documents").withColumn("lang", relabelled)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(queries.document_languages(spark, str(tmp_path)), queries.document_languages(spark, data_dir))
 
 

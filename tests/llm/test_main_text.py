@@ -30,7 +30,8 @@ PARTS = {
     "second": SECOND,
 }
 LAYOUTS = [
-    "<header><h1>Site</h1>{links}</header><article>{title}{body}</article><aside>{comment}</aside><footer>© Site</footer>",
+    "<header><h1>Site</h1>{links}</header><article>{title}{body}</article>"
+    "<aside>{comment}</aside><footer>© Site</footer>",
     "<main><article><header>{title}<p>By Ann</p></header>{body}<footer>Share it.</footer></article>"
     "<section id=comments><article>{comment}{comment}</article><article>{comment}</article></section></main>",
     "<body class=has-sidebar><div class='page with-sidebar'><div id=topNav>{links}</div><div class=post>{title}{body}"
@@ -45,6 +46,7 @@ LAYOUTS = [
     "{links}{title}{body}<p hidden>Not shown.</p><script>let p = '<p>no</p>'</script><style>p {{}}</style>",
     "<div class=x>{title}<section><p>{first}</p></section><section><p>Short.</p><p>{second}</p></section></div>{links}",
 ]
+FRAGMENTS = [*re.findall("<[^>]*>|[^<]+", "".join(LAYOUTS).format(**PARTS)), *"<>&'"]
 
 
 def vector(weights):
@@ -95,7 +97,7 @@ def test_blocks_of_broken_markup(markup, blocks):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>|[^<]+", "".join(LAYOUTS).format(**PARTS)) + list("<>&'")), max_size=30))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
 def test_any_markup_gives_some_of_its_blocks(pieces):
     page = "".join(pieces)
     assert set(main_text(page, vector(PRIOR_WEIGHTS)).splitlines()) <= {block.text for block in Page(page).blocks}

@@ -107,7 +107,8 @@ def test_round_trip_through_sequences_with_odd_rows(spark, definition, ids_of):
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(placed, 100, 0).collect()}
     found = [(row.doc_id, row.start, sequences[row.sequence_id][row.offset :][: row.length].tolist()) for row in pieces]
     whole = [(doc_id, [*ids_of(text), 2]) for doc_id, text in rows]
-    assert_same_rows(found, [(doc_id, at, ids[at : at + 100]) for doc_id, ids in whole for at in range(0, len(ids), 100)])
+    expected = [(doc_id, at, ids[at : at + 100]) for doc_id, ids in whole for at in range(0, len(ids), 100)]
+    assert_same_rows(found, expected)
 
 
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):

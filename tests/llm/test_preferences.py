@@ -37,7 +37,8 @@ def test_an_example_by_hand(spark):
     sides = [turns(spark, [*prompt, (1, 2, "assistant", answer)]) for answer in ("4", "22")]
     (row,) = format_preferences(*sides).collect()
     assert row.prompt == "<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user\n2+2?<|im_end|>\n"
-    assert (row.chosen, row.rejected) == ("<|im_start|>assistant\n4<|im_end|>\n", "<|im_start|>assistant\n22<|im_end|>\n")
+    assert row.chosen == "<|im_start|>assistant\n4<|im_end|>\n"
+    assert row.rejected == "<|im_start|>assistant\n22<|im_end|>\n"
     assert (row.chosen_mask, row.rejected_mask) == ("0" * 22 + "1" * 11 + "0", "0" * 22 + "1" * 12 + "0")
 
 

@@ -38,7 +38,8 @@ def test_whole_texts_against_encoding_every_prefix(spark, definition, count):
     texts = ["".join(rng.choices(AWKWARD_PIECES, k=rng.randint(0, 14))) for _ in range(1500)]
     rows = [*enumerate([*texts, None, "", "-" * 300, " " * 70, "ab" * 90]), (None, "no id"), (0, texts[0])]
     found = prefix_token_counts(with_clashes(documents(spark, rows)), definition).select("doc_id", "prefix_tokens")
-    assert_same_rows(found, [(number, [count(text[: end + 1]) for end in range(len(text or ""))]) for number, text in rows])
+    expected = [(number, [count(text[: end + 1]) for end in range(len(text or ""))]) for number, text in rows]
+    assert_same_rows(found, expected)
 
 
 def test_budgets_find_the_longest_prefix_though_counts_fall(spark, definition, count):
@@ -54,7 +55,8 @@ def test_budgets_find_the_longest_prefix_though_counts_fall(spark, definition, c
 
 def test_very_long_texts_and_words_and_an_empty_table(spark, definition, count):
     rows = [(1, prose(random.Random(2), 400_000, "cc")), (2, "x" * 200_000)]
-    found = prefix_token_counts(documents(spark, rows), definition).select("doc_id", token_count(F.col("prefix_tokens")))
+    counted = prefix_token_counts(documents(spark, rows), definition)
+    found = counted.select("doc_id", token_count(F.col("prefix_tokens")))
     assert_same_rows(found, [(number, count(text)) for number, text in rows])
     assert prefix_token_counts(documents(spark, []), definition).count() == 0
 
@@ -65,7 +67,8 @@ def test_the_query_on_the_sample(spark, data_dir, count):
     expected = [(doc_id, len(text.encode()), tokens := count(text), tokens > 512) for doc_id, text in texts.items()]
     assert_same_rows([row[:4] for row in rows], expected)
     for row in [row for row in rows if row.over_limit][:50]:
-        assert count(texts[row.doc_id][: row.chars_within_limit]) <= 512 < count(texts[row.doc_id][: row.chars_within_limit + 1])
+        text, cut = texts[row.doc_id], row.chars_within_limit
+        assert count(text[:cut]) <= 512 < count(text[: cut + 1])
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):

@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ def vectors(spark, rows):
 
 def brute_force(queries, candidates, k):
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, other)), number) for number, other in candidates if number != query_id]
+        scores = [(-sum(map(mul, query, other)), number) for number, other in candidates if number != query_id]
         for rank, (score, number) in enumerate(sorted(scores)[:k], start=1):
             yield query_id, rank, number, -score
 
@@ -29,7 +30,8 @@ def test_against_brute_force_with_ties_many_cells_and_huge_scores(spark, spread,
     matrix = rng.integers(-spread, spread, (1500, 21)) // np.repeat([1, 2, 4], 7)
     matrix[::3] = matrix[0]
     rows = list(zip(rng.permutation(1500).tolist(), matrix.tolist()))
-    found = top_inner_products(vectors(spark, rows[:150]), vectors(spark, rows), 5, block_dimensions=4, cell_values=cell_values)
+    queries, candidates = vectors(spark, rows[:150]), vectors(spark, rows)
+    found = top_inner_products(queries, candidates, 5, block_dimensions=4, cell_values=cell_values)
     assert_same_rows(found, brute_force(rows[:150], rows, 5))
     assert "Broadcast" not in physical_plan(found)
 

@@ -42,7 +42,8 @@ def test_site_rules_against_trying_every_rule(spark, many_partitions, monkeypatc
     rules += [("com", "/fr/", "block"), ("org", "/?q", "block")]
     hosts = ["org", "EXAMPLE.org", "a.example.org", "myexample.org", "example.org.com", "example.org:80", "a.net"]
     hosts += ["a.network", "b.a.net", "x.é", "x.É", "", "com", "a\n.org"]
-    paths = ["", "/", "/es/", "/ES/", "/es", "/en/1", "/en/123", "/en/21", "/fr/a", "/de/", "/x.org/es/", "/(x*y", "/(xy"]
+    paths = ["", "/", "/es/", "/ES/", "/es", "/en/1", "/en/123", "/en/21", "/fr/a", "/de/"]
+    paths += ["/x.org/es/", "/(x*y", "/(xy"]
     urls = ["https://" + "".join(parts) for parts in itertools.product(hosts, paths, ["", "?q=.org/", "#.org/es/"])]
     urls += [None, "", "example.org/es/", "a?b://example.org/es/", "https://example.org/es/" + "long/" * 50_000]
     found = judge_urls(pages(spark, urls), sites(spark, rules)).drop("rule_kind")
@@ -69,10 +70,11 @@ def test_pattern_syntax_and_precedence(spark):
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    seen = literal_table(spark, [[token] for token in "org org org example example en news news news news".split()], "token")
+    seen = literal_table(spark, zip("org org org example example en news news news news".split()), "token")
     rules = sites(spark, [("example.org", "/en/1", "block"), ("example.org", "/news/", "block")])
     index = index_by_rarest_token(rules.union(patterns(spark, "track*")), seen)
-    assert_same_rows(index.select("rule", "token"), [("example.org/en/1", "en"), ("example.org/news/", "example"), ("track*", "")])
+    expected = {"example.org/en/1": "en", "example.org/news/": "example", "track*": ""}
+    assert_same_rows(index.select("rule", "token"), expected.items())
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
@@ -80,9 +82,11 @@ def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
     rules = sites(spark, queries.SITE_RULES)
     found = judge_urls(table, rules, keep=table.columns).select("page_id", "host", "rule", "token")
     assert_same_rows(found, [(None, "b.org", "org/", "token")] * 2)
-    assert_same_rows(judge_urls(table, rules.limit(0), default="block").select("rule", "verdict"), [(None, "block")] * 2)
+    unruled = judge_urls(table, rules.limit(0), default="block")
+    assert_same_rows(unruled.select("rule", "verdict"), [(None, "block")] * 2)
     assert judge_urls(pages(spark, []), rules).count() == 0
 
 
 def test_the_query_runs_no_python_and_no_product(spark, data_dir):
-    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", physical_plan(queries.url_verdicts(spark, data_dir)))
+    plan = physical_plan(queries.url_verdicts(spark, data_dir))
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD|Cartesian|NestedLoop", plan)
