@@ -77,8 +77,8 @@ class ReportStore:
             "report_id bigint, received_at timestamp_ntz, total_value bigint, total_quantity bigint, "
             "num_reports bigint"
         )
-        part = _bucket(F.year("period"), "state")
-        self._figures = _Revisions(spark, f"{folder}/reported_figures", schema, part, "report_id", reports.latest_figures)
+        path, part = f"{folder}/reported_figures", _bucket(F.year("period"), "state")
+        self._figures = _Revisions(spark, path, schema, part, "report_id", reports.latest_figures)
 
     def apply(self, delivery: int | str, archive: DataFrame) -> None:
         """Take in archived reports, in any order. Reports that an earlier delivery brought are ignored."""

@@ -31,10 +31,11 @@ def with_json_object(df: DataFrame, name: str, text: Column | str, schema: str)
     marker = uuid.uuid4().hex
     marked = F.concat(F.lit("["), text, F.lit(f',"{marker}"]'))
     is_well_formed = F.get(F.from_json(marked, "array<string>", _STRICT_JSON), 1) == marker
-    too_large = F.raise_error(F.concat(F.lit("well-formed JSON is too large or deep to parse: "), F.left(text, F.lit(80))))
+    refusal = F.raise_error(F.concat(F.lit("this JSON is too large or deep to parse: "), F.left(text, F.lit(80))))
 
     def typed(parsed: Column) -> Column:
         is_whole = F.try_variant_get(parsed, "$[1]", "string") == marker
-        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", schema)).when(parsed.isNull() & is_well_formed, too_large)
+        fields = F.try_variant_get(parsed, "$[0]", schema)
+        return F.when(is_whole, fields).when(parsed.isNull() & is_well_formed, refusal)
 
     return with_costly_columns(df, **{name: let(F.try_parse_json(marked), typed)})

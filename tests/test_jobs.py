@@ -96,7 +96,8 @@ def test_the_trade_job_builds_the_series_and_audits_every_stage(spark, lookup, r
 
 def test_every_unmapped_commodity_is_stored_and_counted_in_the_warning(spark, lookup, tmp_path, caplog):
     unknown = [f"Unknown {number:02d}" for number in range(35)]
-    trade_series.build_series(table(spark, "trade_records", [trade(commodity=each) for each in unknown]), lookup, str(tmp_path))
+    rows = table(spark, "trade_records", [trade(commodity=each) for each in unknown])
+    trade_series.build_series(rows, lookup, str(tmp_path))
     audits = stored_audits(tmp_path)
     assert audits.keys() == {"date_window", "null_counts", "unmapped_commodities", "labelling"}
     assert audits["unmapped_commodities"] == [(each,) for each in unknown]
@@ -224,7 +225,10 @@ def test_the_trade_command_uses_the_standard_lookup_unless_given_one(spark, repo
 
 def write_regions(path: Path, records: list[tuple]) -> str:
     features = (
-        {"properties": dict(zip(["CARUID", "PRUID", "CARENAME"], names)), "geometry": rings and {"type": "Polygon", "coordinates": rings}}
+        {
+            "properties": dict(zip(["CARUID", "PRUID", "CARENAME"], names)),
+            "geometry": rings and {"type": "Polygon", "coordinates": rings},
+        }
         for *names, rings in records
     )
     path.write_text("\n".join(map(json.dumps, features)))

@@ -132,7 +132,7 @@ def test_imputed_quantities_beat_the_average_price_of_the_label(spark, data_dir)
 
 def test_imputation_believes_many_records_but_not_many_copies(spark):
     def predicted(record_ids):
-        rows = [trade(month(number), value=1000, quantity=10) for number in range(25) for _ in range(400 if number % 12 == 0 else 1)]
+        rows = [trade(month(number), value=1000, quantity=10) for number in [*range(25), *[0, 12, 24] * 400]]
         rows += [trade(month(12), "Dear", value=2000, quantity=10, record_id=-number) for number in record_ids]
         rows.append(trade(month(49), "Dear", value=200_000, quantity=None))
         found = imputation.predict_quantities(kept(spark, rows), date(2023, 9, 30))

@@ -54,7 +54,8 @@ def test_columns_and_types_are_inferred_across_files(spark, tmp_path):
 
 
 def test_months_and_cents_are_read_only_on_request(spark, tmp_path):
-    (tmp_path / "bovine_imports.csv").write_text(f"Title\n{HEADER}\n{LINE}\n2020-02,B,Idaho,-0.05,1\n2020-13,B,Idaho,.005,1")
+    lines = ["Title", HEADER, LINE, "2020-02,B,Idaho,-0.05,1", "2020-13,B,Idaho,.005,1"]
+    (tmp_path / "bovine_imports.csv").write_text("\n".join(lines))
     strict, wide = (trade_reports.read_report_folder(spark, str(tmp_path), widen) for widen in (False, True))
     assert_same_rows(strict.select("period", "value"), [(date(2020, 1, 1), 100), (None, None), (None, None)])
     expected = [(date(2020, 1, 1), Decimal("100.00")), (date(2020, 2, 1), Decimal("-0.05")), (None, None)]

@@ -53,9 +53,11 @@ def test_json_must_be_one_whole_object(spark):
     # The damaged documents are made up for the test.
     damaged = ['{"a": "x"', '{"a": "x"} {}', '{"a": "x"},{}', "{'a': 'x'}", '{"a": NaN}', '[{"a": "x"}]', "5", "", None]
     damaged += ['{"a": "x"},"end of document"] junk', '{"a": "x"}]', '{"a": "\\q"}', '{"a": "\n"}', '{"a": 01}']
-    whole = {' {"b": 1,\n"a": "x"} ': ("x",), '{"A": "x"}': (None,), '{"a": "x", "b": {"c": 1, "c": 2}, "a": "y"}': ("y",)}
+    whole = {' {"b": 1,\n"a": "x"} ': ("x",), '{"A": "x"}': (None,)}
+    whole['{"a": "x", "b": {"c": 1, "c": 2}, "a": "y"}'] = ("y",)
     texts = spark.createDataFrame([(each,) for each in [*whole, *damaged]], "text string")
-    assert dict(with_json_object(texts, "parsed", "text", "struct<a:string>").collect()) == whole | dict.fromkeys(damaged)
+    parsed = with_json_object(texts, "parsed", "text", "struct<a:string>")
+    assert dict(parsed.collect()) == whole | dict.fromkeys(damaged)
 
 
 def test_json_that_is_too_large_fails_instead_of_passing_for_damaged(spark):

@@ -32,7 +32,7 @@ def test_the_gravity_model_finds_the_law_behind_its_observations(spark):
     # Exports are 8 * herd / distance ** 2, once doubled and once halved. In powers of two they are 3, 5, 1 and 3,
     # each off by 1, so the law explains a variance of 2 out of 3. One state alone determines nothing.
     states = {"A": (1.0, 1.0, 8), "B": (4.0, 1.0, 32), "C": (1.0, 2.0, 2), "D": (4.0, 2.0, 8)}
-    rows = [("Export", name, herd, km, head) for name, (herd, km, law) in states.items() for head in (law * 2, law // 2)]
+    rows = [("Export", name, *place, head) for name, (*place, law) in states.items() for head in (law * 2, law // 2)]
     rows += [("Export", "E", 9.0, 9.0, 0), ("Import", "A", 1.0, 1.0, 5), ("Import", "A", 1.0, 1.0, 6)]
     panel = spark.createDataFrame(rows, ["flow_type", "state_name", "total_head", "distance_km", "total_quantity"])
     expected = [("Export", 8, 4, math.log(8), 1.0, -2.0, 2 / 3), ("Import", 2, 1, None, None, None, None)]
@@ -44,13 +44,14 @@ def test_a_pure_season_is_removed_entirely(spark):
     rows = [trade(month(number), quantity=count) for number, count in enumerate(head)]
     rows += [trade(month(number), "Thin") for number in range(11)]
     # Any twelve months hold 240 head, so the trend is 20.
-    expected = [(month(number), count, 20.0 if 6 <= number < 54 else None, count / 20, 20.0) for number, count in enumerate(head)]
+    trend = [None] * 6 + [20.0] * 48 + [None] * 6
+    expected = [(month(number), count, trend[number], count / 20, 20.0) for number, count in enumerate(head)]
     assert_same_rows(timeseries.seasonal_adjustment(kept(spark, rows)).drop("series_id"), expected)
 
 
 def test_level_shifts_keep_six_months_on_each_side_and_take_the_earlier_of_two(spark):
     series = {"Step": [10] * 25 + [40] * 35, "Early": [70] * 2 + [10] * 58, "Bump": [0] * 20 + [8] * 20 + [0] * 20}
-    rows = [trade(month(number), state, quantity=head) for state in series for number, head in enumerate(series[state]) if head]
+    rows = [trade(month(at), name, quantity=head) for name in series for at, head in enumerate(series[name]) if head]
     expected = [("Step", 25, 10.0, 40.0), ("Early", 6, 30.0, 10.0), ("Bump", 20, 0.0, 4.0)]
     assert_same_rows(
         timeseries.level_shifts(kept(spark, rows)),
@@ -75,7 +76,8 @@ def test_arrival_delays_count_from_the_start_of_the_month(spark):
 def test_the_sources_of_growth_add_up(spark):
     before = {"Both": (100, 10), "Lost": (30, 1), "Uncounted": (5, 0)}
     after = {"Both": (400, 20), "New": (50, 1), "Uncounted": (12, 3)}
-    rows = [trade(month(number), state, "B", *sums) for number, year in [(11, before), (12, after)] for state, sums in year.items()]
+    rows = [trade(date(2020, 9, 1), state, "B", *sums) for state, sums in before.items()]
+    rows += [trade(date(2020, 10, 1), state, "B", *sums) for state, sums in after.items()]
     # Ten more head at a mean price of 15, and ten more dollars a head on a mean of 15 head.
     found = markets.growth_sources(kept(spark, rows)).where("trade_year = 2021")
     assert_same_rows(found, [(2021, "Bovine", "Export", 327, 50, -30, 150.0, 150.0, 7)])
@@ -90,7 +92,8 @@ def test_districts_are_reconciled_with_their_counties(spark):
         for number, value in enumerate(values)
     ]
     found = withheld.reconcile_districts(figures.figure_versions(table(spark, "census_records", rows)))
-    expected = [("3010", 0.0, "balanced"), ("3020", 400.0, "withheld"), ("3030", 400.0, "shortfall"), ("3040", -1.0, "excess")]
+    outcomes = [(0.0, "balanced"), (400.0, "withheld"), (400.0, "shortfall"), (-1.0, "excess")]
+    expected = [(f"30{code}", *outcome) for code, outcome in zip(counties, outcomes)]
     assert_same_rows(found.select("district", "remainder", "status"), expected)
 
 
@@ -107,5 +110,5 @@ def test_hot_spot_scores_of_a_row_of_counties(spark):
     shapes = table(spark, "county_boundaries", [county(name, [box(x, 0, x + 1, 1)]) for x, name in enumerate("abcdef")])
     values = spark.createDataFrame(list(zip("abcde", [5.0, 5.0, 0.0, 0.0, 0.0])), ["geoid", "value"])
     # The mean is 2 and the variance 6, so a sum over two or three of the five has the standard error 3.
-    expected = [("a", 1, 2.0, "hot"), ("b", 2, 4 / 3, None), ("c", 2, -1 / 3, None), ("d", 2, -2.0, "cold"), ("e", 1, -4 / 3, None)]
+    expected = zip("abcde", [1, 2, 2, 2, 1], [2.0, 4 / 3, -1 / 3, -2.0, -4 / 3], ["hot", None, None, "cold", None])
     assert_same_rows(hot_spots(values, shapes, "geoid", "value").drop("value"), expected)
