@@ -27,16 +27,19 @@ UNDETERMINED = "und"
 _VERDICT = "lang_pred string, score double, rejected boolean, bits_per_char double, runner_up_bits double"
 # One labelled text in so many is held out to calibrate the limits.
 _CALIBRATION_FOLDS = 8
+# Bits that a text may spend beyond its limit, so that one name or typo does not get a short text rejected.
+_ALLOWANCE_BITS = 40
+_UNCALIBRATED = (0, ALPHABET_BITS)
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """For each of the sorted ``languages`` its Kneser-Ney model and its limit in bits per character."""
+    """For each of the sorted ``languages`` its Kneser-Ney model, its usual bits per character and their limit."""
 
     order: int
     languages: list[str]
     models: list[list]
-    limits: list[float]
+    limits: list[tuple[float, float]]
 
 
 def train_language_models(
@@ -66,7 +69,7 @@ def train_language_models(
     kept = _most_common(counts, max_ngrams).toArrow().sort_by([("lang", "ascending"), ("gram", "ascending")])
     limits = _limits(rows.where("held_out"), _smoothed(kept, "seen", order), false_rejections)
     models = _smoothed(kept, "all", order)
-    fallback = max(limits.values(), default=ALPHABET_BITS)
+    fallback = max(limits.values(), key=max, default=_UNCALIBRATED)
     return replace(models, limits=[limits.get(language, fallback) for language in models.languages])
 
 
@@ -77,7 +80,7 @@ def identify_languages(
 
     - ``lang_pred``: the language with the fewest ``bits_per_char``; of equals, the first by name;
     - ``runner_up_bits``: the bits per character under the second-best model;
-    - ``rejected``: whether even the best model needs more bits than its limit;
+    - ``rejected``: whether even the best model needs more bits than its limit and one odd word allow;
     - ``score``: the confidence from 0 to 1, lower if another language comes close and below a half if rejected.
 
     These replace columns of the same name. A text that is null or has no letter is ``und`` with score 0, and is
@@ -115,16 +118,17 @@ def _smoothed(counts: pa.Table, counted: str, order: int) -> LanguageModels:
         own = counts.filter(pc.field("lang") == language)
         grams = np.array(as_list(own["gram"]), f"<U{order}").view("<u4").reshape(-1, order)
         models.append(smooth(grams, own[counted].to_numpy()))
-    return LanguageModels(order, languages, models, [np.inf] * len(languages))
+    return LanguageModels(order, languages, models, [_UNCALIBRATED] * len(languages))
 
 
-def _limits(held_out: DataFrame, models: LanguageModels, false_rejections: float) -> dict[str, float]:
-    """The limit of each language that was recognised in a held-out text. Rounding keeps the percentiles small."""
+def _limits(held_out: DataFrame, models: LanguageModels, false_rejections: float) -> dict[str, tuple[float, float]]:
+    """The usual bits and the limit of each language that was recognised. Rounding keeps the percentiles small."""
     own, foreign = F.round("bits_per_char", 2), F.round(F.coalesce("runner_up_bits", F.lit(ALPHABET_BITS)), 2)
     halfway = (F.median(own) + F.median(foreign)) / 2
     recognised = identify_languages(held_out, models, keep=["lang"]).where(F.col("lang") == F.col("lang_pred"))
-    limit = F.greatest(F.percentile(own, 1 - false_rejections) + 0.01, halfway)
-    return dict(recognised.groupBy("lang").agg(limit.alias("limit")).dropna().collect())
+    limit = F.greatest(F.percentile(own, max(1 - false_rejections, 0.5)) + 0.01, halfway)
+    found = recognised.groupBy("lang").agg(F.median(own).alias("usual"), limit.alias("limit")).dropna()
+    return {row.lang: (row.usual, row.limit) for row in found.collect()}
 
 
 @runs_in_tasks
@@ -147,13 +151,15 @@ def _verdicts(shared: PerWorker, texts: pa.Array) -> list:
         return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), no_letter, missing, missing]
 
     best, ranked = bits.argmin(axis=1), np.sort(bits, axis=1)
-    spare_bits = np.array(models.limits)[best] - ranked[:, 0]
+    usual, limit = np.array(models.limits)[best].T
+    # This is 0 at the limit and 1 for a usual text, which then gets a confidence of over 99%.
+    margin = (limit + _ALLOWANCE_BITS / np.maximum(lengths, 1) - ranked[:, 0]) / (limit - usual)
     # Characters are far from independent, so the evidence is taken to grow only with the root of the length.
     posterior = 1 / np.exp2(np.sqrt(lengths)[:, None] * (ranked[:, :1] - ranked)).sum(axis=1)
     return [
         np.where(no_letter, UNDETERMINED, np.array(models.languages, object)[best]),
-        np.where(no_letter, 0, posterior * (1 + np.tanh(spare_bits)) / 2),
-        no_letter | (spare_bits < 0),
+        np.where(no_letter, 0, posterior * (1 + np.tanh(3 * margin)) / 2),
+        no_letter | (margin < 0),
         pa.array(ranked[:, 0], mask=no_letter),
         pa.array(ranked[:, 1], mask=no_letter) if len(models.languages) > 1 else missing,
     ]

@@ -103,7 +103,7 @@ def test_odd_rows_and_a_long_text_that_starts_in_another_language(spark, models)
 def test_a_tie_goes_to_the_first_language(spark):
     twins = train_language_models(labelled(spark, [("y", "same text"), ("x", "same text")]))
     (row,) = identify_languages(documents(spark, [(1, "same")]), twins).collect()
-    assert row.lang_pred == "x" and row.score == pytest.approx(0.5)
+    assert row.lang_pred == "x" and 0.495 < row.score <= 0.5
 
 
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
