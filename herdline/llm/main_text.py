@@ -5,6 +5,7 @@ source and the sink. Edges between neighbouring blocks and between siblings make
 that a short line inside an article stays and a stray sentence among menus goes.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from itertools import compress
@@ -64,7 +65,7 @@ def fit_block_weights(pages: DataFrame, html: str = "html", sample_pages: int =
     fit is drawn towards ``PRIOR_WEIGHTS``, which it returns if there is no such page. Blocks are counted by their
     rounded features in Spark, so the driver gets a table of bounded size.
     """
-    every = max(pages.count() // sample_pages, 1)
+    every = math.ceil(pages.count() / sample_pages) or 1
     sample = pages.select(column(html).alias("html")).where(F.pmod(F.xxhash64("html"), F.lit(every)) == 0).distinct()
     blocks = map_texts(sample, "html", _examples, "blocks array<struct<features:array<double>,content:boolean>>", [])
     examples = sorted(blocks.select(F.inline("blocks")).groupBy("features", "content").count().collect())

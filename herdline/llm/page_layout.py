@@ -42,8 +42,8 @@ class Layout:
     def __init__(self, html: str) -> None:
         self._page = Page(html)
         self.blocks = self._page.blocks
-        self.furniture = self._furniture()
-        headline = self._headline()
+        marked = self._marked()
+        self.furniture, headline = self._furniture(marked), self._headline(marked)
         if headline is not None:
             self.furniture[headline] = False
         roots = self._body_roots(headline)
@@ -87,11 +87,11 @@ class Layout:
             totals[element.parent] += totals[element]
         return totals
 
-    def _furniture(self) -> np.ndarray:
-        """Blocks inside a marked element, or after a heading that announces comments or further reading.
+    def _marked(self) -> set[Element]:
+        """The elements that their tag or names mark as furniture.
 
         A mark is void on a wrapper, like ``<div class="has-sidebar">`` or a form around the whole page. That is an
-        element which holds ``<main>``, or most of the prose together with a first-level heading.
+        element which holds ``<main>``, or a first-level heading with a good share of the prose.
         """
         prose, titles = Counter(), Counter()
         for block in self.blocks:
@@ -101,12 +101,16 @@ class Layout:
         prose, titles, mains = map(self._totals, (prose, titles, mains))
 
         def is_marked(element: Element) -> bool:
-            holds_article = titles[element] and 2 * prose[element] > prose[None] and element.tag != "header"
+            enough = 0 if element.tag == "article" else 0.5 if _is_header(element) else _ENOUGH_PROSE
+            holds_article = titles[element] and prose[element] > enough * prose[None] and element.tag != "header"
             is_wrapper = element.tag in _WHOLE_PAGE or mains[element] or holds_article
             return not is_wrapper and (element.tag in _FURNITURE_TAGS or not element.words.isdisjoint(_FURNITURE_WORDS))
 
-        self._marked = set(filter(is_marked, self._page.elements))
-        inside = self._inside(self._marked.__contains__)
+        return set(filter(is_marked, self._page.elements))
+
+    def _furniture(self, marked: set[Element]) -> np.ndarray:
+        """Blocks inside a marked element, or after a heading that announces comments or further reading."""
+        inside = self._inside(marked.__contains__)
         furniture = np.array([block.element in inside for block in self.blocks], bool)
 
         section_ends = {block.element: number + 1 for number, block in enumerate(self.blocks)}
@@ -117,36 +121,44 @@ class Layout:
                 furniture[number : section_ends[block.element.box.parent]] = True
         return furniture
 
-    def _headline(self) -> int | None:
-        """The first-level heading that best fits the title. In the article's own header it is not furniture."""
+    def _headline(self, marked: set[Element]) -> int | None:
+        """The heading that the page's title starts with, or a first-level one. It may be in the article's header."""
         landmarks = self._inside(lambda element: element.tag in ("article", "main"))
-        own_headers = {each for each in self._marked & landmarks if each.tag == "header" or "header" in each.words}
-        barred = self._inside((self._marked - own_headers).__contains__)
-        fits = {
-            number: (block.element in landmarks, block.text[:40] in self._page.title, len(block.text))
-            for number, block in enumerate(self.blocks)
-            if block.element.box.tag == "h1" and block.element not in barred
-            if block.link_share < 1 or block.element in landmarks
-        }
+        inner_headers = {each for each in marked if _is_header(each) and each.parent.tag not in _WHOLE_PAGE}
+        in_header = self._inside(inner_headers.__contains__)
+        barred = self._inside((marked - inner_headers).__contains__)
+        fits = {}
+        for number, block in enumerate(self.blocks):
+            tag, in_landmark = block.element.box.tag, block.element in landmarks
+            if tag in _HEADINGS and block.element not in barred:
+                is_title = self._page.title.startswith(block.text[:40])
+                is_logo = not in_landmark and (block.link_share == 1 or block.element in in_header and not is_title)
+                if (is_title or tag == "h1") and not is_logo:
+                    fits[number] = in_landmark, is_title, tag == "h1", len(block.text)
         return max(fits, key=fits.get, default=None)
 
     def _body_roots(self, headline: int | None) -> set[Element]:
         """The elements that hold the running text: the nearest around the headline with prose, or else the richest."""
-        direct = Counter()
+        direct, bare = Counter(), set()
         for block, is_furniture in zip(self.blocks, self.furniture):
             if not is_furniture:
                 near = (element for element, _ in zip(_ancestors(block.element.box), range(8)))
                 holder = next((each for each in near if each.tag not in _ARRANGING and each.box is each), None)
                 direct[holder or block.element.box] += _prose(block)
+                bare.add(block.element.box)
         if not direct:
             return set()
 
-        # Like siblings count together: they are the sections of one text, or its paragraphs written as divisions.
+        def likeness(element: Element) -> object:
+            """Like siblings count together if they are sections of one text, or paragraphs written as divisions."""
+            has_kin = element.words or element.tag == "section" or element in bare
+            return (element.parent, element.tag, element.words) if has_kin else element
+
         kin, totals = Counter(), self._totals(direct)
         for element, prose in direct.items():
-            kin[_likeness(element)] += prose
+            kin[likeness(element)] += prose
         richest = max(kin, key=kin.get)
-        roots = {element for element in direct if _likeness(element) == richest}
+        roots = {element for element in direct if likeness(element) == richest}
         articles = [element for element in self._page.elements if element.tag == "article" and totals[element]]
         if headline is not None:
             around = list(_ancestors(self.blocks[headline].element))
@@ -163,8 +175,8 @@ def _ancestors(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-def _likeness(element: Element) -> tuple:
-    return element.parent, element.tag, element.words
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or not element.words.isdisjoint(["header", "masthead", "banner"])
 
 
 def _prose(block: Block) -> float:

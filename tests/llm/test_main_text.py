@@ -45,6 +45,10 @@ LAYOUTS = [
     "<form><p>Type your address to hear from us.</p><input><button>Go</button></form>",
     "{links}{title}{body}<p hidden>Not shown.</p><script>let p = '<p>no</p>'</script><style>p {{}}</style>",
     "<div class=x>{title}<section><p>{first}</p></section><section><p>Short.</p><p>{second}</p></section></div>{links}",
+    "<div>{links}</div><div><h2>Crossing</h2>{body}</div><div>{comment}</div>",
+    "<title>Crossing | Site</title><div id=page><div id=header><h1>Site</h1></div><div class=post>"
+    "<div class=post-header><h2>Crossing</h2></div><div class=text>{body}</div></div><div>{comment}</div></div>",
+    "<article class='post tag-social'>{title}{body}</article><div id=comments>" + "{comment}" * 20,
 ]
 FRAGMENTS = [*re.findall("<[^>]*>|[^<]+", "".join(LAYOUTS).format(**PARTS)), *"<>&'"]
 
