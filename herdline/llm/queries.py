@@ -67,9 +67,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and links among those that share nine tenths of their three-word shingles."""
+    """Each document's class, where documents link if they share nine tenths of their three-word shingles."""
     similarity = jaccard.Similarity(width=3, threshold=0.9)
-    return jaccard.similarity_classes(read_documents(spark, data_dir), similarity, count_links=True)
+    return jaccard.similarity_classes(read_documents(spark, data_dir), similarity)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

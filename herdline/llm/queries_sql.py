@@ -40,8 +40,7 @@ WITH RECURSIVE worded AS (
     SELECT r.doc_id, l.other FROM reachable r JOIN links l ON r.other = l.doc_id
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(other) FROM reachable r WHERE r.doc_id = s.doc_id) AS component_id,
-       (SELECT count(*) FROM links l WHERE l.doc_id = s.doc_id) AS n_links
+       (SELECT min(other) FROM reachable r WHERE r.doc_id = s.doc_id) AS component_id
 FROM sets s
 """
 
