@@ -20,14 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdline.llm.batches import PerWorker, map_texts
-from herdline.llm.tokenizing import WordCache, load_tokenizer
+from herdline.llm.tokenizing import PLAIN_WORD, WordCache, load_tokenizer
 from herdline.runtime.tasks import runs_in_tasks
 
 # Bytes that a byte-level vocabulary writes as themselves. The others, in order, are written from U+0100 on.
 _PRINTABLE = (*range(33, 127), *range(161, 173), *range(174, 256))
 # Contractions that the split pattern takes as one piece, though not their first two characters.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
-_ONE_PIECE = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 def prefix_token_counts(
@@ -135,7 +134,7 @@ class PrefixCounter:
 
     def counts(self, word: str) -> list[int]:
         """The tokens of ``word[:n]`` for every n from 0 to its length."""
-        if _ONE_PIECE.fullmatch(word) and not self._special.search(word):
+        if PLAIN_WORD.fullmatch(word) and not self._special.search(word):
             return self._piece_counts(word)
         counts = [0]
         for special in self._special.finditer(word):

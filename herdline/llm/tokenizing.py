@@ -1,7 +1,9 @@
 """Tokenizing a corpus word by word, so that the work for a word is done once however often it occurs."""
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import batched
 from pathlib import Path
 from struct import pack
@@ -13,12 +15,16 @@ from tokenizers import Tokenizer
 from herdline.llm.words import as_list, slices_of, text_bytes
 from herdline.runtime.tasks import runs_in_tasks
 
+# A plain word is a run of Latin-1 letters, maybe after a space.
+_LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
 # The last byte but one of each white-space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 # What Python needs for a cached word besides the bytes of the word and its value.
 _ENTRY_BYTES = 130
-# Has the places at which tokenizers are known to join what ``spaced_words`` cuts.
-_PROBE = "One two.\n\nIt's  3,141 (or\t9).Next,and 'more'!\r\n    é 語 \n"
+# Has the places at which tokenizers are known to join what ``spaced_words`` cuts, or to split a plain word.
+_PROBE = f"One two.\n\nIt's  3,141 (or\t9).Next,and 'more'!\r\n    é 語 \n YouTube iPhone Pokémon {_LETTERS}"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -82,17 +88,17 @@ class WordCache:
 class Encoder:
     """Gives the ids that a tokenizer gives, without added special tokens.
 
-    A tokenizer whose tokens can span the cuts of ``spaced_words`` gets whole texts instead, which is slower.
+    A probe text shows which shortcuts the tokenizer allows. If its tokens can span the cuts of ``spaced_words``,
+    it gets whole texts. If it respells a plain word letter by letter, such words go straight to its model.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = load_tokenizer(definition)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([*added, _PROBE])
-        words, _ = spaced_words(pa.array([probe], pa.large_string()))
-        by_word = b"".join(_id_bytes(self._tokenizer, as_list(words))) == next(_id_bytes(self._tokenizer, [probe]))
-        tokenizer = self._tokenizer
-        self._cache = WordCache(lambda words: _id_bytes(tokenizer, words)) if by_word else None
+        self._tokenizer = tokenizer = load_tokenizer(definition)
+        probe = " ".join([*(token.content for token in tokenizer.get_added_tokens_decoder().values()), _PROBE])
+        words = as_list(spaced_words(pa.array([probe], pa.large_string()))[0])
+        (expected,) = _id_bytes(tokenizer, [probe])
+        ways = partial(_word_id_bytes, tokenizer, _respelling(tokenizer)), partial(_id_bytes, tokenizer)
+        self._cache = next((WordCache(way) for way in ways if b"".join(way(words)) == expected), None)
 
     def encode(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text in them."""
@@ -103,8 +109,31 @@ class Encoder:
         return data.view("<u4"), bounds // 4
 
 
-def _id_bytes(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
+def _id_bytes(tokenizer: Tokenizer, texts: Iterable[str]) -> Iterator[bytes]:
     for batch in batched(texts, 64):
         for encoding in tokenizer.encode_batch_fast(batch, add_special_tokens=False):
             ids = encoding.ids
             yield pack(f"<{len(ids)}I", *ids)
+
+
+def _word_id_bytes(tokenizer: Tokenizer, respelling: list[str], words: list[str]) -> Iterator[bytes]:
+    """Like ``_id_bytes``, but plain words skip normalising and splitting, which take most of the time."""
+    is_plain, tokenize = [bool(PLAIN_WORD.fullmatch(word)) for word in words], tokenizer.model.tokenize
+    others = _id_bytes(tokenizer, (word for word, plain in zip(words, is_plain) if not plain))
+    for word, plain in zip(words, is_plain):
+        if plain:
+            ids = [token.id for token in tokenize(word.translate(respelling))]
+            yield pack(f"<{len(ids)}I", *ids)
+        else:
+            yield next(others)
+
+
+def _respelling(tokenizer: Tokenizer) -> list[str]:
+    """By code point, what each character of a plain word has become when it reaches the tokenizer's model."""
+
+    def prepared(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else [(text, None)]
+        return "".join(piece for piece, _ in pieces)
+
+    return [prepared(chr(code) + "a")[:-1] for code in range(256)]
