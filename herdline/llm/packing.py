@@ -63,7 +63,7 @@ def cut_pieces(
     )
 
 
-def place_pieces(pieces: DataFrame, capacity: int, lane_rows: int = 500) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, lane_rows: int = 200) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` in it to each row with a ``length`` from 1 to ``capacity``.
 
     Sequences are numbered from 0, and their pieces follow each other from offset 0 without gaps. Pieces of equal
