@@ -4,10 +4,13 @@ import random
 from collections.abc import Iterable
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from herdline.sources.tables import table_path
 
@@ -46,9 +49,16 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small table in a few partitions."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    data = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns)
+    return spark.createDataFrame(data, schema).coalesce(3)
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """A table of ``(doc_id, text)`` in a few partitions."""
-    return spark.createDataFrame(list(rows), "doc_id bigint, text string").coalesce(3)
+    """A table of ``(doc_id, text)``."""
+    return table(spark, rows, "doc_id bigint, text string")
 
 
 def with_clashes(df: DataFrame) -> DataFrame:
@@ -56,6 +66,6 @@ def with_clashes(df: DataFrame) -> DataFrame:
     return df.select("*", *(F.lit(name).alias(name) for name in CLASHING))
 
 
-def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
+def sample_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table, read without Spark."""
-    return list(zip(*pq.read_table(Path(table_path(data_dir, table)), columns=list(columns)).to_pydict().values()))
+    return list(zip(*pq.read_table(Path(table_path(data_dir, name)), columns=list(columns)).to_pydict().values()))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from herdline.llm import queries
 from herdline.llm.decontamination import OverlapRule, decontaminate, find_contamination
 from herdline.llm.fm_index import FMIndex
-from tests.llm.corpus import CLASHING, documents, prose, sample_rows, with_clashes
+from tests.llm.corpus import CLASHING, documents, prose, sample_rows, table, with_clashes
 from tests.support import assert_same_rows, physical_plan
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -44,7 +44,7 @@ def brute_force(docs, items, window=13):
 
 
 def benchmark(spark, items):
-    return spark.createDataFrame(items, "item_id bigint, text string").coalesce(1)
+    return table(spark, items, "item_id bigint, text string")
 
 
 def summary(found):

@@ -11,12 +11,12 @@ from herdline.llm import queries
 from herdline.llm.kneser_ney import ALPHABET_BITS, character_grams, cross_entropies, probabilities, smooth
 from herdline.llm.language import drop_rejected, identify_languages, train_language_models
 from herdline.llm.tables import read_table
-from tests.llm.corpus import CLASHING, documents, prose, sample_rows, with_clashes
+from tests.llm.corpus import CLASHING, documents, prose, sample_rows, table, with_clashes
 from tests.support import assert_same_rows
 
 
 def labelled(spark, rows):
-    return spark.createDataFrame(rows, "lang string, text string").coalesce(3)
+    return table(spark, rows, "lang string, text string")
 
 
 def model_of(text, order):

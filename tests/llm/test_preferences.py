@@ -8,14 +8,14 @@ import pytest
 
 from herdline.llm.preferences import ChatTemplate, format_preferences
 from herdline.llm.tables import SCHEMAS, read_table
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import table, with_clashes
 from tests.support import assert_same_rows, physical_plan
 
 SHORT = ChatTemplate(start="<", after_role=":", end=">", separator=" ", trained_role="a", unknown_role="?")
 
 
 def turns(spark, rows):
-    return spark.createDataFrame(rows, SCHEMAS["conversations"]).coalesce(3)
+    return table(spark, rows, SCHEMAS["conversations"])
 
 
 def brute_force(conv_id, chosen, rejected):
@@ -83,6 +83,6 @@ def test_empty_tables(spark):
 
 
 def test_one_shuffle_and_no_python(spark, data_dir):
-    table = read_table(spark, data_dir, "conversations")
-    plan = physical_plan(format_preferences(table, table))
+    given = read_table(spark, data_dir, "conversations")
+    plan = physical_plan(format_preferences(given, given))
     assert len(re.findall(r"\) Exchange", plan)) == 1 and not re.search("Python|Pandas|Arrow", plan)

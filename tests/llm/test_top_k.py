@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from herdline.llm import top_k
 from herdline.llm.top_k import quantised, top_inner_products
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import table, with_clashes
 from tests.support import assert_same_rows, physical_plan
 
 
 def vectors(spark, rows):
-    return spark.createDataFrame(rows, "vec_id bigint, vector array<bigint>").coalesce(2)
+    return table(spark, rows, "vec_id bigint, vector array<bigint>")
 
 
 def brute_force(queries, candidates, k):
@@ -47,8 +47,8 @@ def test_the_bound_keeps_a_candidate_that_only_wins_in_the_last_block():
 
 def test_odd_rows(spark):
     usable = [(1, [1, 2]), (2, [3]), (3, []), (4, [-1, 5, 7])]
-    table = with_clashes(vectors(spark, [*usable, (1, [1, 2]), (None, [9, 9]), (5, None), (6, [1, None])]))
-    assert_same_rows(top_inner_products(table, table, 20), brute_force(usable, usable, 20))
+    given = with_clashes(vectors(spark, [*usable, (1, [1, 2]), (None, [9, 9]), (5, None), (6, [1, None])]))
+    assert_same_rows(top_inner_products(given, given, 20), brute_force(usable, usable, 20))
 
 
 def test_empty_tables(spark):
@@ -57,14 +57,14 @@ def test_empty_tables(spark):
 
 
 def test_scores_that_cannot_be_exact_are_refused(spark):
-    table = vectors(spark, [(1, [2**40]), (2, [2**40])])
+    given = vectors(spark, [(1, [2**40]), (2, [2**40])])
     with pytest.raises(PythonException, match="64 bits"):
-        top_inner_products(table, table, 1).collect()
+        top_inner_products(given, given, 1).collect()
     with pytest.raises(TypeError, match="integers"):
-        top_inner_products(table.withColumn("vector", F.array(F.lit(0.5))), table, 1)
+        top_inner_products(given.withColumn("vector", F.array(F.lit(0.5))), given, 1)
 
 
 def test_quantising(spark):
     rows = [[0.5, -0.001, 0.0], [], None, [1.0, None], [math.nan], [1.0, -math.inf]]
-    table = spark.createDataFrame([(row,) for row in rows], "x array<float>")
-    assert [row[0] for row in table.select(quantised(F.col("x"), 64)).collect()] == [[32, -1, 0], [], *[None] * 4]
+    given = spark.createDataFrame([(row,) for row in rows], "x array<float>")
+    assert [row[0] for row in given.select(quantised(F.col("x"), 64)).collect()] == [[32, -1, 0], [], *[None] * 4]

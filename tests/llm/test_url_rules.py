@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from herdline.llm import queries
 from herdline.llm.columns import literal_table
 from herdline.llm.url_rules import index_by_rarest_token, judge_urls, pattern_rules, site_rules
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import table, with_clashes
 from tests.support import assert_same_rows, physical_plan
 
 
 def pages(spark, urls):
-    return spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").coalesce(2)
+    return table(spark, enumerate(urls), "page_id bigint, url string")
 
 
 def sites(spark, rows):
@@ -78,11 +78,11 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 
 
 def test_repeated_rows_null_ids_clashing_columns_and_empty_tables(spark):
-    table = with_clashes(pages(spark, ["a://b.org/"] * 2).withColumn("page_id", F.lit(None).cast("long")))
+    given = with_clashes(pages(spark, ["a://b.org/"] * 2).withColumn("page_id", F.lit(None).cast("long")))
     rules = sites(spark, queries.SITE_RULES)
-    found = judge_urls(table, rules, keep=table.columns).select("page_id", "host", "rule", "token")
+    found = judge_urls(given, rules, keep=given.columns).select("page_id", "host", "rule", "token")
     assert_same_rows(found, [(None, "b.org", "org/", "token")] * 2)
-    unruled = judge_urls(table, rules.limit(0), default="block")
+    unruled = judge_urls(given, rules.limit(0), default="block")
     assert_same_rows(unruled.select("rule", "verdict"), [(None, "block")] * 2)
     assert judge_urls(pages(spark, []), rules).count() == 0
 
