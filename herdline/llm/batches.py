@@ -16,6 +16,8 @@ from herdline.runtime.tasks import runs_in_tasks
 
 CHUNK_BYTES = 2 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_texts(
     df: DataFrame,
@@ -45,7 +47,31 @@ def map_texts(
                 computed = compute(texts, *columns[len(sent) :])
                 yield pa.record_batch([*columns[: len(kept)], *map(pa.array, computed, types)], names)
 
-    return inputs.mapInArrow(run, result).toDF(*kept, *added.names)
+    return map_small_batches(inputs, run, result).toDF(*kept, *added.names)
+
+
+def map_small_batches(df: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for long rows, with little memory outside the JVM's heap.
+
+    Spark would send up to 64 MB at once, and both sides hold several copies of a batch. Unless the user has chosen
+    a size, this sets a smaller one. Spark reads it when the plan runs, so it stays set; it changes no result.
+    """
+    settings = df.sparkSession.conf
+    if settings.get(_BATCH_BYTES, None) is None:
+        settings.set(_BATCH_BYTES, 2 * CHUNK_BYTES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The worker outlives the task. Arrow's own allocator would keep much of what it took at its peak.
+        usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+        pa.set_memory_pool(system)
+        try:
+            yield from function(batches)
+        finally:
+            pa.set_memory_pool(usual)
+            usual.release_unused()
+            system.release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
 @runs_in_tasks

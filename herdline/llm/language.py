@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdline.llm.batches import PerWorker, map_texts, text_chunks
+from herdline.llm.batches import PerWorker, map_small_batches, map_texts, text_chunks
 from herdline.llm.columns import Carried, column
 from herdline.llm.kneser_ney import ALPHABET_BITS, character_grams, cross_entropies, smooth
 from herdline.llm.words import as_list
@@ -24,6 +24,7 @@ from herdline.runtime.workspace import scratch_table
 
 UNDETERMINED = "und"
 
+_COUNTS = "lang string, held_out boolean, gram string, count bigint"
 _VERDICT = "lang_pred string, score double, rejected boolean, bits_per_char double, runner_up_bits double"
 # One labelled text in so many is held out to calibrate the limits.
 _CALIBRATION_FOLDS = 8
@@ -62,7 +63,7 @@ def train_language_models(
     rows = labelled.select(column(lang).cast("string").alias("lang"), column(text).alias("text")).dropna()
     rows = rows.withColumn("held_out", F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0)
     counts = scratch_table(
-        rows.mapInArrow(partial(_count_grams, order), "lang string, held_out boolean, gram string, count bigint")
+        map_small_batches(rows, partial(_count_grams, order), _COUNTS)
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("all"), F.sum(F.when(F.col("held_out"), 0).otherwise(F.col("count"))).alias("seen"))
     )

@@ -10,6 +10,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from herdline.llm.words import as_list, slices_of, text_bytes
@@ -21,8 +22,6 @@ PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
 
 # The last byte but one of each white-space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
-# What Python needs for a cached word besides the bytes of the word and its value.
-_ENTRY_BYTES = 130
 # Has the places at which tokenizers are known to join what ``spaced_words`` cuts, or to split a plain word.
 _PROBE = f"One two.\n\nIt's  3,141 (or\t9).Next,and 'more'!\r\n    é 語 \n YouTube iPhone Pokémon {_LETTERS}"
 
@@ -61,29 +60,46 @@ def spaced_words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.nd
 
 
 class WordCache:
-    """Replaces each word of a text by bytes computed from it. It starts afresh when it outgrows ``max_bytes``."""
+    """Replaces each word of a text by bytes computed from it. It starts afresh when it outgrows ``max_bytes``.
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 192 * 2**20) -> None:
+    Words and their bytes lie in flat arrays and are found through their sorted hashes. That takes far less memory
+    than a dictionary, and the process gets all of it back afterwards.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 64 * 2**20) -> None:
         self._compute, self._max_bytes = compute, max_bytes
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+        self._clear()
 
     def translate(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes for all texts, end to end, and the bounds of each text in them."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
+        if sum(part.nbytes for part in (self._words, self._values, self._hashes, self._slots)) > self._max_bytes:
+            self._clear()
         words, bounds = spaced_words(texts)
         encoded = words.dictionary_encode()
-        distinct = as_list(encoded.dictionary)
-        values = list(map(self._known.get, distinct))
-        missing = [position for position, value in enumerate(values) if value is None]
-        new_words = [distinct[position] for position in missing]
-        for position, word, value in zip(missing, new_words, self._compute(new_words)):
-            self._known[word] = values[position] = value
-            self._bytes += _ENTRY_BYTES + len(word) + len(value)
-        data, offsets = text_bytes(pa.array(values, pa.large_binary()).take(encoded.indices))
+        slots = self._find_or_add(encoded.dictionary.cast(pa.string()))
+        data, offsets = text_bytes(self._values.take(slots).cast(pa.large_binary()).take(encoded.indices))
         return data, offsets[bounds]
 
+    def _clear(self) -> None:
+        self._words, self._values = pa.array([""]), pa.array([b""])
+        self._hashes, self._slots = np.zeros(1, np.int64), np.zeros(1, np.int32)
+
+    def _find_or_add(self, distinct: pa.StringArray) -> np.ndarray:
+        hashes = np.fromiter(map(hash, as_list(distinct)), np.int64)
+        places = np.searchsorted(self._hashes, hashes)
+        slots = self._slots.take(places, mode="clip")
+        missing = np.flatnonzero(pc.not_equal(self._words.take(slots), distinct))
+        missing = missing[np.argsort(hashes[missing])]
+        new_words = distinct.take(missing)
+        new_values = pa.array(list(self._compute(as_list(new_words))), pa.binary())
+
+        slots[missing] = np.arange(len(missing)) + len(self._words)
+        self._hashes = np.insert(self._hashes, places[missing], hashes[missing])
+        self._slots = np.insert(self._slots, places[missing], slots[missing])
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._values = pa.concat_arrays([self._values, new_values])
+        return slots
+
 
 class Encoder:
     """Gives the ids that a tokenizer gives, without added special tokens.

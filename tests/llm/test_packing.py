@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from herdline.llm import queries
 from herdline.llm.bin_slack import fill_bins, fullest_multiset
 from herdline.llm.packing import assemble_sequences, pack_documents, place_pieces
-from herdline.llm.tokenizing import Encoder, load_tokenizer, read_tokenizer
+from herdline.llm.tokenizing import Encoder, WordCache, load_tokenizer, read_tokenizer
 from tests.llm.corpus import awkward_texts, documents, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows
 
@@ -75,6 +75,20 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(encoder, ids_of, text
     assert [ids[start:stop].tolist() for start, stop in itertools.pairwise(bounds)] == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("max_bytes, computed", [(2**20, 4), (0, 6)])
+def test_a_word_is_computed_once_until_the_cache_is_full(max_bytes, computed):
+    seen = []
+
+    def shout(words):
+        seen.extend(words)
+        return [word.upper().encode() for word in words]
+
+    cache = WordCache(shout, max_bytes)
+    for text in ("a b b c", "", "a c d"):
+        assert cache.translate(pa.array([text], pa.large_string()))[0].tobytes() == text.upper().encode()
+    assert len(seen) == computed
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     spec = json.loads(read_tokenizer(queries.COUNTING_TOKENIZER))
     spec["pre_tokenizer"]["add_prefix_space"] = True
