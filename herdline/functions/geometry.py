@@ -102,32 +102,19 @@ def polygon_contains(polygon: Column | str, x: Column, y: Column) -> Column:
     return F.coalesce(F.array_min(sides) >= 0, F.lit(False))
 
 
-def polygons_from_rings(rings: Column) -> Column:
-    """Build a geometry from rings in any order, of which shells run clockwise and holes the other way.
+def ring_area(ring: Column) -> Column:
+    """The area inside a ring: positive if it runs anticlockwise, and negative if it runs clockwise."""
+    trapezoids = F.transform(_all_but_first(ring), lambda b, i: (ring[i].x - b.x) * (ring[i].y + b.y - 2 * ring[0].y))
+    return array_sum(trapezoids) / 2
 
-    A hole goes to the smallest shell around it. One that lies in no shell is taken for a shell drawn backwards.
-    """
-
-    def measured(ring: Column, number: Column) -> Column:
-        trapezoids = F.transform(_all_but_first(ring), lambda b, i: (b.x - ring[i].x) * (b.y + ring[i].y))
-        return _struct(clockwise_area=array_sum(trapezoids) / 2, number=number, ring=ring)
 
-    def with_owner(parts: Column, part: Column) -> Column:
-        def surrounds(shell: Column) -> Column:
-            start = F.get(part.ring, 0)
-            return (shell.clockwise_area > -part.clockwise_area) & (_side_of_ring(shell.ring, start.x, start.y) >= 0)
+def oriented(geometry: Column | str) -> Column:
+    """The geometry with its shells running anticlockwise and its holes clockwise."""
 
-        shell = F.when(part.clockwise_area < 0, F.array_min(F.filter(parts, surrounds)).number)
-        return _struct(shell=shell, number=part.number, ring=part.ring)
-
-    def polygons(parts: Column) -> Column:
-        return F.transform(
-            F.filter(parts, lambda part: F.isnull(part.shell)),
-            lambda shell: F.array_prepend(F.filter(parts, lambda part: part.shell == shell.number).ring, shell.ring),
-        )
+    def turned(ring: Column, position: Column) -> Column:
+        return F.when(ring_area(ring) * _ring_sign(position) < 0, F.reverse(ring)).otherwise(ring)
 
-    owned = let(F.transform(rings, measured), lambda parts: F.transform(parts, lambda part: with_owner(parts, part)))
-    return let(owned, polygons)
+    return F.transform(geometry, lambda polygon: F.transform(polygon, turned))
 
 
 def _ring_moments(ring: Column, sign: Column) -> Column:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdline.functions.geometry import num_vertices
+from herdline.functions.arrays import array_sum
+from herdline.functions.geometry import num_vertices, ring_area
 from herdline.functions.projections import DEGREES
-from herdline.jobs import boundary_updates, region_centroids
+from herdline.jobs import boundary_export, boundary_updates, region_centroids
 from herdline.operators.census.counties import contiguous, county_outlines
 from herdline.operators.spatial import boundaries
 from herdline.operators.spatial.adjacency import shared_borders
@@ -96,3 +97,12 @@ def boundary_revision_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = boundary_updates.run(inputs.counties(spark, data_dir), features, fresh_folder(spark, "outlines"))
     vertices = num_vertices("geometry").alias("num_vertices")
     return merged.select("geoid", "statefp", "action", "feature_id", vertices, "centroid_lat", "centroid_lon")
+
+
+def boundary_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish regions and counties as GeoJSON in degrees, and give the size, bounds and area of each feature."""
+    layers = boundary_export.standard_layers(inputs.regions(spark, data_dir), inputs.counties(spark, data_dir))
+    written = boundary_export.run(layers, fresh_folder(spark, "map"))
+    signed_area = F.zeroifnull(array_sum(F.transform(F.flatten("geometry"), ring_area)))
+    summary = boundaries.outline_summary(written.withColumn("signed_area", signed_area))
+    return summary.select(*summary.drop("signed_area", "num_polygons", "num_rings").columns, "signed_area")

@@ -121,3 +121,24 @@ SELECT geoid, statefp, action, feature_id, coalesce(len(flatten(flatten(geometry
        y AS centroid_lat, x AS centroid_lon
 FROM merged LEFT JOIN centres ON id = geoid
 """
+
+BOUNDARY_EXPORT_JOB_SQL = f"""
+WITH {ELLIPSOID},
+shapes AS (
+    SELECT 'region' AS layer, caruid AS code, carename AS name, geometry, layer || code AS id FROM region_boundaries
+    UNION ALL SELECT 'county', geoid, county_name, geometry, 'county' || geoid FROM county_boundaries
+),
+{vertices("stored_points", "shapes", "id")},
+{centroids("with_area", "stored_points")},
+{national_to_degrees("converted", "stored_points")},
+written AS (
+    SELECT id, polygon_no, ring_no, vertex_no, if(id LIKE 'region%', lon, x) AS x, if(id LIKE 'region%', lat, y) AS y
+    FROM converted SEMI JOIN with_area USING (id)
+),
+{centroids("measured", "written")}
+SELECT layer, code, name, count(written.x)::INTEGER AS num_vertices, min(written.x) AS min_lon,
+       min(written.y) AS min_lat, max(written.x) AS max_lon, max(written.y) AS max_lat,
+       coalesce(any_value(area), 0) AS signed_area
+FROM shapes LEFT JOIN written USING (id) LEFT JOIN measured USING (id)
+GROUP BY layer, code, name
+"""

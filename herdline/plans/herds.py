@@ -7,6 +7,7 @@ from herdline.operators.census import counties, herds
 from herdline.operators.census.figures import herd_changes
 from herdline.operators.spatial.adjacency import hot_spots
 from herdline.operators.spatial.boundaries import in_province
+from herdline.operators.spatial.grid import spread_over_grid
 from herdline.operators.spatial.medians import geometric_medians
 from herdline.operators.spatial.nearest import nearest_neighbours
 from herdline.plans import inputs
@@ -22,6 +23,13 @@ def county_cattle_density(spark: SparkSession, data_dir: str) -> DataFrame:
     return counties.herd_densities(inputs.census(spark, data_dir), inputs.counties(spark, data_dir))
 
 
+def cattle_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cattle map without county lines: the herds spread by area over cells of a quarter of a degree."""
+    shapes = counties.contiguous(inputs.counties(spark, data_dir))
+    cells = spread_over_grid(counties.current_herds(inputs.census(spark, data_dir)), shapes, "geoid", "head", 0.25)
+    return cells.where("head >= 0.001")
+
+
 def state_weighted_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contiguous state's herd and its cattle-weighted centre."""
     return herds.state_centres(inputs.herds(spark, data_dir))
