@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from herdline import settings
 from herdline.commodities import lookup_table
-from herdline.jobs import boundary_updates, county_inventory, region_centroids, trade_quarantine, trade_series
+from herdline.jobs import (
+    boundary_export,
+    boundary_updates,
+    county_inventory,
+    region_centroids,
+    trade_quarantine,
+    trade_repair,
+    trade_series,
+)
 from herdline.jobs.reporting import log, report
 from herdline.jobs.stores import CensusStore, ReportStore, SeriesStore
 from herdline.operators.trade.labels import kept_rows, require_unique_keys
@@ -74,6 +82,8 @@ def _parser() -> argparse.ArgumentParser:
     command("region-centroids", _region_centroids, "boundaries", "output", "--province", *projections)
     command("county-inventory", _county_inventory, "boundaries", "responses", "output", "--year")
     command("quarantine-trade", _quarantine_trade, "tables", "output", *cleaning)
+    command("repair-trade", _repair_trade, "tables", "output", "--lookup")
+    command("export-boundaries", _export_boundaries, "tables", "output", "--stored-in")
     command("merge-outlines", _merge_outlines, "tables", "output")
     command("deliver-trade", _deliver_trade, "delivery", "tables", "output", *cleaning)
     command("deliver-reports", _deliver_reports, "delivery", "tables", "output")
@@ -114,6 +124,17 @@ def _quarantine_trade(options: Options) -> None:
     report({"fates": trade_quarantine.fate_totals(stored)}, f"{options.output}/audits")
 
 
+def _repair_trade(options: Options) -> None:
+    """Write trade_records without redeliveries, split spellings of partners and plain typos in commodities."""
+    trade_repair.run(_table(options, "trade_records"), _lookup(options), options.output)
+
+
+def _export_boundaries(options: Options) -> None:
+    """Publish region_boundaries and county_boundaries as line-delimited GeoJSON in degrees."""
+    regions, counties = _table(options, "region_boundaries"), _table(options, "county_boundaries")
+    boundary_export.run(boundary_export.standard_layers(regions, counties, options.stored_in), options.output)
+
+
 def _merge_outlines(options: Options) -> None:
     """Merge county_features into county_boundaries and refresh the centroids."""
     boundary_updates.run(_table(options, "county_boundaries"), _table(options, "county_features"), options.output)

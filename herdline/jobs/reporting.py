@@ -35,7 +35,7 @@ def report(audits: Mapping[str, DataFrame], folder: str | None = None, warn_of:
     """Log the first rows of each audit, and write it whole to ``<folder>/<name>`` if a folder is given.
 
     The audits are computed side by side. Those named in ``warn_of`` are warnings if they have any rows.
-    Where not all rows are logged, a last line says how many there are and where they are stored.
+    A warning, and any audit that is not logged whole, ends with its number of rows and where they are stored.
     """
 
     def first_lines(name: str) -> list[str]:
@@ -43,8 +43,8 @@ def report(audits: Mapping[str, DataFrame], folder: str | None = None, warn_of:
         if folder:
             lines = write_lines(lines, f"{folder}/{name}")
         shown = [line.value for line in lines.take(LOGGED_ROWS + 1)]
-        if len(shown) > LOGGED_ROWS:
-            shown[-1] = f"... {lines.count()} in all" + (f", listed in {folder}/{name}" if folder else "")
+        if len(shown) > (0 if name in warn_of else LOGGED_ROWS):
+            shown[LOGGED_ROWS:] = [f"{lines.count()} in all" + (f", listed in {folder}/{name}" if folder else "")]
         return shown
 
     spark = next(iter(audits.values())).sparkSession

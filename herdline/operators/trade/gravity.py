@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdline.functions.dates import month_start
+from herdline.functions.dates import month_start, trade_year
 from herdline.functions.sphere import km_to
 from herdline.operators.rows import sums
+from herdline.runtime.hints import computed_side
 from herdline.settings import PORT_OF_ENTRY, Location
 
 # Two regressors count as collinear if their squared correlation is this close to 1.
@@ -30,6 +31,22 @@ def distance_panel(kept: DataFrame, state_centres: DataFrame, port: Location = P
     return panel.withColumn("head_km", F.col("total_quantity") * F.col("distance_km"))
 
 
+def county_allocation(panel: DataFrame, herds: DataFrame, port: Location = PORT_OF_ENTRY) -> DataFrame:
+    """Each state's cattle trade of a trade year, shared among its counties by herd size, with its way to the port."""
+    yearly = panel.groupBy("state_name", "flow_type", trade_year("month").alias("trade_year"), "total_head")
+    share = F.col("head") / F.col("total_head")
+    quantity = F.col("total_quantity") * share
+    return herds.join(computed_side(yearly.agg(*sums("total_value", "total_quantity"))), "state_name").select(
+        "geoid",
+        "flow_type",
+        "trade_year",
+        "state_name",
+        (F.col("total_value") * share).alias("allocated_value"),
+        quantity.alias("allocated_quantity"),
+        (quantity * km_to(port, "centroid_lat", "centroid_lon")).alias("head_km"),
+    )
+
+
 def fit_gravity(panel: DataFrame) -> DataFrame:
     """For each flow, the least-squares fit of log head traded on log herd size and log distance.
 

@@ -1,4 +1,4 @@
-"""Two ways to propose a label for commodity texts that the lookup does not list."""
+"""Ways to propose a label for commodity texts that the lookup does not list."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,22 @@ def nearest_keys(unmapped: DataFrame, lookup: DataFrame, block_rows: int = 1000)
     )
 
 
+def sure_corrections(unmapped: DataFrame, lookup: DataFrame, max_edits: int) -> DataFrame:
+    """Each distinct ``commodity`` that has one ``nearest_commodity`` within ``max_edits``, ignoring case; no ties."""
+    entries = lookup.select(F.col("commodity").alias("entry"), F.lower("commodity").alias("entry_text"))
+    return (
+        attach_in_blocks(unmapped.select("commodity", F.lower("commodity").alias("text")), entries, "entries")
+        .select("commodity", "text", F.inline("entries"))
+        .withColumn("edits", F.levenshtein("text", "entry_text", max_edits))
+        .where(F.col("edits") >= 0)
+        .groupBy("commodity", "edits")
+        .agg(F.when(F.count("*") == 1, F.min("entry")).alias("only_entry"))
+        .groupBy("commodity")
+        .agg(F.min_by("only_entry", "edits").alias("nearest_commodity"))
+        .dropna()
+    )
+
+
 def train_label_model(lookup: DataFrame) -> DataFrame:
     """A nearest-neighbour model of the lookup's descriptions: their TF-IDF weighted character trigrams.
 

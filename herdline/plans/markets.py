@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from herdline.operators.census.herds import state_centres
 from herdline.operators.trade import gravity, markets, sketches
 from herdline.plans import inputs
+from herdline.runtime.workspace import scratch_table
 
 
 def trade_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,13 @@ def trade_distance_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return gravity.distance_panel(inputs.kept_trade(spark, data_dir), centres)
 
 
+def county_trade_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where traded cattle likely go or come from: each state's yearly trade, shared among its counties by herd."""
+    herds = scratch_table(inputs.herds(spark, data_dir))
+    panel = gravity.distance_panel(inputs.kept_trade(spark, data_dir), state_centres(herds))
+    return gravity.county_allocation(panel, herds)
+
+
 def gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly cattle trade rises with a partner's herd and falls with its distance, by flow."""
     return gravity.fit_gravity(trade_distance_panel(spark, data_dir))

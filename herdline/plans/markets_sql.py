@@ -146,3 +146,14 @@ SELECT flow_type, count(*) AS num_observations, count(DISTINCT state_name) AS nu
 FROM logs JOIN slopes USING (flow_type)
 GROUP BY flow_type, by_herd, by_far
 """
+
+COUNTY_TRADE_ALLOCATION_SQL = f"""
+WITH {TRADE}, {HERDS}
+SELECT geoid, flow_type, (year(period) + if(month(period) >= 10, 1, 0))::INTEGER AS trade_year, state_name,
+       sum(value) * share AS allocated_value, sum(quantity) * share AS allocated_quantity,
+       allocated_quantity * {kilometres("centroid_lat", "centroid_lon")} AS head_km
+FROM kept JOIN (SELECT *, head / sum(head) OVER (PARTITION BY state_name) AS share FROM herds)
+     ON upper(state) = state_name
+WHERE animal_type = 'Bovine'
+GROUP BY 1, 2, 3, 4, share, centroid_lat, centroid_lon
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from herdline.operators.trade import timeseries
+from herdline.operators.trade import features, timeseries
 from herdline.plans import inputs
 
 
@@ -39,3 +39,8 @@ def series_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month in which each active series' head count changes level most, to date market breaks."""
     return timeseries.level_shifts(inputs.kept_trade(spark, data_dir))
+
+
+def series_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What models train on: each series' history as known when a month began, and that month's final head count."""
+    return features.training_table(inputs.kept_trade(spark, data_dir))

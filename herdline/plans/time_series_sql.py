@@ -111,3 +111,27 @@ FROM splits
 QUALIFY deviation <= min(deviation) OVER (PARTITION BY series_id) * (1 + 1e-9)
 ORDER BY series_id, shift_month
 """
+
+SERIES_TRAINING_TABLE_SQL = f"""
+WITH {TRADE},
+seen AS (
+    SELECT series_id, animal_type, flow_type, commodity_label, today::DATE AS start,
+           date_diff('month', month, today::DATE) AS age, sum(quantity) AS final,
+           sum(quantity) FILTER (period < today AND received_at < today) AS head,
+           sum(value) FILTER (period < today AND received_at < today) AS dollars
+    FROM kept JOIN generate_series(DATE '2020-10-01', DATE '2024-09-01', INTERVAL 1 MONTH) AS months(today)
+         ON month <= today
+    GROUP BY ALL
+)
+SELECT series_id, start AS month, coalesce(sum(head) FILTER (age = 2), 0)::BIGINT AS quantity_lag2,
+       coalesce(sum(head) FILTER (age = 3), 0)::BIGINT AS quantity_lag3,
+       coalesce(sum(head) FILTER (age = 12), 0)::BIGINT AS quantity_lag12,
+       coalesce(sum(head) FILTER (age <= 12), 0)::BIGINT AS quantity_12m,
+       (sum(quantity_12m) OVER (PARTITION BY animal_type, flow_type, commodity_label, start))::BIGINT
+           AS market_quantity_12m,
+       first(dollars / head ORDER BY age) FILTER (head > 0) AS last_unit_price,
+       coalesce(sum(final) FILTER (age = 0), 0)::BIGINT AS target_quantity
+FROM seen
+GROUP BY series_id, animal_type, flow_type, commodity_label, start
+HAVING count(head) > 0
+"""

@@ -1,8 +1,9 @@
 """The trade rows after each cleaning step, in the order in which the steps apply."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from herdline.jobs import trade_quarantine
+from herdline.jobs import trade_quarantine, trade_repair
 from herdline.jobs.reporting import log_schema
 from herdline.operators.rows import first_rows
 from herdline.operators.trade import cleaning, labels
@@ -66,3 +67,12 @@ def trade_row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all rows into a kept and a quarantine table, and total them by year of receipt and fate."""
     trade, lookup = read_table(spark, data_dir, "trade_records"), inputs.lookup(spark, data_dir)
     return trade_quarantine.fate_totals(trade_quarantine.run(trade, lookup, fresh_folder(spark, "fates")))
+
+
+def trade_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trade record once, with split spellings of its partner and plain typos in its commodity put right."""
+    trade, lookup = read_table(spark, data_dir, "trade_records"), inputs.lookup(spark, data_dir)
+    return trade_repair.run(trade, lookup, fresh_folder(spark, "repaired")).select(
+        *"record_id period state commodity commodity_label value quantity animal_type flow_type".split(),
+        *(F.isnotnull(f"{name}_before").alias(f"{name}_repaired") for name in ("state", "commodity")),
+    )

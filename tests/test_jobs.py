@@ -11,7 +11,14 @@ from pyspark.errors import AnalysisException
 
 from herdline import cli
 from herdline.commodities import STANDARD_LABELS, lookup_table
-from herdline.jobs import boundary_updates, county_inventory, region_centroids, trade_quarantine, trade_series
+from herdline.jobs import (
+    boundary_updates,
+    county_inventory,
+    region_centroids,
+    trade_quarantine,
+    trade_repair,
+    trade_series,
+)
 from herdline.operators.trade import labels, series
 from herdline.settings import AnalysisWindow
 from herdline.sources.sinks import write_csv
@@ -91,7 +98,8 @@ def test_the_trade_job_builds_the_series_and_audits_every_stage(spark, lookup, r
         "labels_present": [("alpha",), ("beta",)],
     }
     warnings = [record.getMessage() for record in caplog.records if record.levelno == logging.WARNING]
-    assert warnings == ['unmapped commodities:\n  {"commodity":"b"}']
+    listed = f"1 in all, listed in {tmp_path}/audits/unmapped_commodities"
+    assert warnings == ['unmapped commodities:\n  {"commodity":"b"}\n  ' + listed]
 
 
 def test_every_unmapped_commodity_is_stored_and_counted_in_the_warning(spark, lookup, tmp_path, caplog):
@@ -113,6 +121,31 @@ def test_dropped_rows_neither_overflow_a_sum_nor_swell_the_condensed_table(spark
     assert labels.condense(rows, lookup).count() == 6
 
 
+def test_repairs_are_made_only_where_they_are_certain(spark, tmp_path, caplog):
+    lookup = lookup_table(spark, {"Steers": "steer", "Heifers": "heifer", "Bison": None, "Bisen": "other"})
+    cases = [
+        ("Idaho", "Steers", "Idaho", "Steers", "steer"),
+        ("Idaho", "STEERS", "Idaho", "Steers", "steer"),
+        ("IDAHO ", "Héifer", "Idaho", "Heifers", "heifer"),
+        ("Idaho", "Bisons", "Idaho", "Bison", None),
+        ("Idaho", "Bisan", "Idaho", "Bisan", None),
+        ("Idahoe", "Ste", "Idahoe", "Ste", None),
+        (None, None, None, None, None),
+    ]
+    rows = [trade(state=case[0], commodity=case[1], record_id=number) for number, case in enumerate(cases)]
+    given = table(spark, "trade_records", rows + rows[:2])
+    stored = trade_repair.run(given, lookup, str(tmp_path))
+    assert_same_rows(stored.select("state", "commodity", "commodity_label"), [case[2:] for case in cases])
+    assert {name: sorted(lines) for name, lines in stored_audits(tmp_path).items()} == {
+        "replaced_states": [("IDAHO ", "Idaho", 1)],
+        "replaced_commodities": [("Bisons", "Bison", 1), ("Héifer", "Heifers", 1), ("STEERS", "Steers", 1)],
+        "unmapped_commodities": [("Bisan", 1), ("Ste", 1)],
+    }
+    assert "2 in all" in caplog.text
+    again = trade_repair.run(stored.select(given.columns), lookup, f"{tmp_path}/again")
+    assert again.dropna(how="all", subset=["state_before", "commodity_before"]).isEmpty()
+
+
 def test_the_trade_job_reports_errors_and_fails(spark, lookup, reports_dir, tmp_path, caplog):
     with pytest.raises(AnalysisException):
         trade_series.run(spark, str(tmp_path / "missing"), lookup, str(tmp_path))
@@ -281,6 +314,7 @@ def test_all_table_commands_can_share_one_output_folder(spark, awkward_dir, tmp_
     lookup = f"--lookup={awkward_dir}/commodity_lookup.parquet"
     written = {
         ("quarantine-trade", lookup): "trade_rows/table=kept",
+        ("repair-trade", lookup): "repaired_trade",
         ("merge-outlines",): "county_boundaries",
         ("deliver-trade", lookup, "1"): "series_totals",
         ("deliver-reports", "1"): "reported_figures/current",

@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 from herdline.commodities import lookup_table
 from herdline.operators.census import figures, herds, withheld
 from herdline.operators.spatial.adjacency import hot_spots
-from herdline.operators.trade import gravity, markets, quality, timeseries
+from herdline.operators.trade import features, gravity, markets, quality, timeseries
 from herdline.operators.trade.labels import kept_rows
 from tests.builders import LABELS, box, county, figure, month, table, trade
 from tests.support import assert_same_rows
@@ -112,3 +112,15 @@ def test_hot_spot_scores_of_a_row_of_counties(spark):
     # The mean is 2 and the variance 6, so a sum over two or three of the five has the standard error 3.
     expected = zip("abcde", [1, 2, 2, 2, 1], [2.0, 4 / 3, -1 / 3, -2.0, -4 / 3], ["hot", None, None, "cold", None])
     assert_same_rows(hot_spots(values, shapes, "geoid", "value").drop("value"), expected)
+
+
+def test_a_late_row_is_a_target_at_once_but_a_feature_only_after_it_arrives(spark):
+    def lot(number, head, price, received, state="A"):
+        received_at = datetime.combine(month(received), datetime.min.time())
+        return trade(month(number), state, value=head * price, quantity=head, received_at=received_at)
+
+    rows = [lot(0, 1, 10, received=1), lot(10, 2, 20, 12), lot(12, 4, 30, 14), lot(11, 8, 40, 11, "B")]
+    found = features.training_table(kept(spark, rows)).where("series_id LIKE 'A%' AND month < '2021-02-01'")
+    expected = [(0, 0, 1, 1, 9, 10.0, 4), (0, 2, 0, 2, 10, 20.0, 0)]
+    expected += [(0, 0, 0, 2, 10, 20.0, 0), (0, 4, 0, 6, 14, 30.0, 0)]
+    assert_same_rows(found.drop("series_id"), [(month(number), *row) for number, row in enumerate(expected, start=12)])
