@@ -83,7 +83,25 @@ def find_credentials(
     carried = Carried(docs, keep, ["secrets"])
     source = carried.alias_of(text, default="text")
     texts = docs.select(*carried.hidden, column(text).alias("text"))
-    rows = numbered(map_texts(texts, source, partial(_scan, tuple(kinds)), _PARTS, carried.aliases))
+    scanned = map_texts(texts, source, partial(_scan, tuple(kinds)), _PARTS, carried.aliases)
+    return _with_secrets(scanned, reach, kinds).select(*carried.restored, "secrets")
+
+
+def redact_credentials(docs: DataFrame, text: str = "text", mask: str = "[REDACTED]", reach: int = 256) -> DataFrame:
+    """Replace everything that ``find_credentials`` reports by ``mask``. All rows and columns stay; null stays null.
+
+    The texts are scanned twice, so that only the few with any part in them have to be stored for linking.
+    """
+    carried = Carried(docs, None, ())
+    alias, has_parts = carried.alias_of(text), F.size("parts") > 0
+    scanned = map_texts(docs.select(*carried.hidden), alias, partial(_scan, KINDS), _PARTS)
+    masked = replace_spans(_with_secrets(scanned.where(has_parts), reach, KINDS), F.col("secrets"), mask, alias)
+    return scanned.where(~has_parts).select(*carried.restored).union(masked.select(*carried.restored))
+
+
+def _with_secrets(scanned: DataFrame, reach: int, kinds: Sequence[PartKind]) -> DataFrame:
+    """Store scanned rows, and replace all their ``parts`` by the ``secrets`` among them."""
+    rows, others = numbered(scanned), scanned.drop("parts").columns
 
     def described(parts: Column) -> Column:
         def describe(part: Column) -> Column:
@@ -97,16 +115,8 @@ def find_credentials(
     undecided = (F.size("parts") > 1) & (F.size(strong) < F.size("parts"))
     linked = _linked_weak_parts(rows.where(undecided).select("row", F.inline("parts")), reach, kinds)
     confirmed = F.coalesce(F.concat(strong, "linked"), strong)
-    decided = rows.where(undecided).join(linked, "row", "left").select(*carried.restored, described(confirmed))
-    return rows.where(~undecided).select(*carried.restored, described(strong)).union(decided)
-
-
-def redact_credentials(docs: DataFrame, text: str = "text", mask: str = "[REDACTED]", reach: int = 256) -> DataFrame:
-    """Replace everything that ``find_credentials`` reports by ``mask``. All rows and columns stay; null stays null."""
-    carried = Carried(docs, None, ())
-    alias = carried.alias_of(text)
-    found = find_credentials(docs.select(*carried.hidden), alias, reach=reach)
-    return replace_spans(found, F.col("secrets"), mask, alias).select(*carried.restored)
+    decided = rows.where(undecided).join(linked, "row", "left").select(*others, described(confirmed))
+    return rows.where(~undecided).select(*others, described(strong)).union(decided)
 
 
 def _linked_weak_parts(parts: DataFrame, reach: int, kinds: Sequence[PartKind]) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from herdline.llm.batches import PerWorker, map_texts
 from herdline.llm.columns import Carried, column
 from herdline.llm.fm_index import END_OF_TEXT, FMIndex
-from herdline.llm.spans import replace_spans
+from herdline.llm.spans import rewrite_marked
 from herdline.llm.words import Words, bounds_of, ranges, split_words, text_bytes, word_folding
 from herdline.runtime.tasks import runs_in_tasks
 from herdline.runtime.workspace import scratch_table
@@ -29,8 +29,8 @@ from herdline.runtime.workspace import scratch_table
 _FOLDING = word_folding(set(range(128)) - set((string.ascii_letters + string.digits).encode()))
 
 _SPANS = "array<struct<start:bigint,end:bigint,first_word:bigint,n_words:bigint>>"
-_FOUND = f"n_words bigint, spans {_SPANS}, new_items array<string>"
-_RESULTS = ("n_words", "n_hit", "item_ids", "spans", "contaminated")
+_FOUND = f"n_words bigint, spans {_SPANS}, new_items array<string>, cut_text string"
+_RESULTS = ("n_words", "n_hit", "item_ids", "spans", "cut_text", "contaminated")
 
 
 @dataclass(frozen=True)
@@ -58,6 +58,7 @@ def find_contamination(
     - ``n_words``, and ``n_hit`` of them inside an occurrence of a window;
     - ``item_ids``: the items that occur, as distinct sorted strings;
     - ``spans``: the runs of hit words, with ``start`` and exclusive ``end`` in code points;
+    - ``cut_text``: the text without those spans, or null if there are none;
     - ``contaminated``: whether the hits reach the rule's share.
 
     These replace columns of the same name. A null or empty text has no words and is clean, and so is every
@@ -98,8 +99,8 @@ def decontaminate(
     carried = Carried(docs, None, ())
     alias = carried.alias_of(text)
     found = find_contamination(docs.select(*carried.hidden), benchmark, rule, alias)
-    staying = scratch_table(found.where(~F.col("contaminated")).select(*carried.aliases, "spans"))
-    return replace_spans(staying, F.col("spans"), "", alias).select(*carried.restored)
+    staying = found.where(~F.col("contaminated"))
+    return staying.withColumn(alias, F.coalesce("cut_text", alias)).select(*carried.restored)
 
 
 def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[tuple[pa.Table, bool]]:
@@ -140,7 +141,7 @@ class _Windows:
 
 @runs_in_tasks
 def _search_shard(benchmark: PerWorker, texts: pa.Array, earlier: pa.ListArray) -> list:
-    """Each text's number of words, its spans merged with the ``earlier`` ones, and the items that occur in it."""
+    """Each text's number of words, its spans merged with the ``earlier`` ones, its items, and what is left of it."""
     windows, words = benchmark.get(), split_words(texts, _FOLDING)
     index = FMIndex(np.insert(words.ids + 1, words.bounds[1:], END_OF_TEXT))
     text_starts = words.bounds + np.arange(len(words.bounds))
@@ -163,7 +164,8 @@ def _search_shard(benchmark: PerWorker, texts: pa.Array, earlier: pa.ListArray)
     pairs = _distinct(text=pairs["text"], item=pairs["item"]).sort_by("text")
     pairs = pa.table({"text": pairs["text"], "id": windows.item_ids.take(pairs["item"])}).drop_null()
     item_ids = _by_text(pairs["id"].combine_chunks(), pairs["text"].to_numpy(), len(texts))
-    return [np.diff(words.bounds), _spans(texts, words, text_starts, *runs), item_ids]
+    spans = _spans(texts, words, text_starts, *runs)
+    return [np.diff(words.bounds), spans, item_ids, rewrite_marked(texts, spans, "")]
 
 
 def _merged(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -21,14 +21,20 @@ def replace_spans(df: DataFrame, spans: Column, replacement: str, text: str = "t
     marked = F.coalesce(F.size("spans") > 0, F.lit(False))
     alias = carried.alias_of(text)
 
-    def rewrite(texts: pa.Array, marks: pa.Array) -> list[list[str]]:
-        return [[_rewritten(*row, replacement) for row in zip(texts.to_pylist(), marks.to_pylist())]]
+    def rewrite(texts: pa.Array, marks: pa.ListArray) -> list[list]:
+        return [rewrite_marked(texts, marks, replacement)]
 
     changed = map_texts(rows.where(marked), alias, rewrite, f"{alias} string", carried.aliases, also=[F.col("spans")])
     return rows.where(~marked).drop("spans").unionByName(changed).select(*carried.restored)
 
 
 @runs_in_tasks
+def rewrite_marked(texts: pa.Array, spans: pa.ListArray, replacement: str) -> list[str | None]:
+    """``replace_spans`` inside a task: the new form of each text that has spans, and ``None`` for the others."""
+    rows = zip(texts, spans.to_pylist())
+    return [_rewritten(text.as_py(), marks, replacement) if marks else None for text, marks in rows]
+
+
 def _rewritten(text: str, spans: list[dict], replacement: str) -> str:
     kept, done = [], 0
     for start, end in sorted((span["start"], span["end"]) for span in spans):
