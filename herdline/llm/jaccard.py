@@ -33,6 +33,8 @@ from herdline.runtime.workspace import numbered, scratch_table
 _SET_WEIGHT = 128
 # The first step looks at this share of all tokens, beyond the share that a match may lack.
 _SCREEN_MARGIN = 0.17
+# Up to this many groups of one anchor, opening all for each other costs less than a second pass.
+_FEW_GROUPS = 16
 # Tokens that are compared in one matrix product.
 _SLAB = 2048
 
@@ -190,13 +192,13 @@ def _anchored(sets: DataFrame, ratio: Fraction) -> DataFrame:
 def _forest(sets: DataFrame, ratio: Fraction, group_tokens: int, every_link: bool) -> DataFrame:
     """Rows ``(set, root, partners)`` that connect all linked sets. The partners add up only for ``every_link``.
 
-    Otherwise, if an anchor has several groups, a first pass lets one of them lead. The others meet only their
+    Otherwise, if an anchor has many groups, a first pass lets one of them lead. The others meet only their
     leader, and the leaders each other. The large components found in that way become camps, and in the second
     pass no group is opened for its own camp.
     """
     unsettled = sets.withColumn("camp", F.lit(None).cast("long"))
     groups = _groups(unsettled, group_tokens)
-    if every_link or groups.where(F.col("shards") > 1).isEmpty():
+    if every_link or groups.where(F.col("shards") > _FEW_GROUPS).isEmpty():
         return _open(groups, _routes(groups, ratio), ratio, group_tokens)
 
     led = groups.join(computed_side(groups.groupBy("anchor").agg(F.min("group").alias("host"))), "anchor")

@@ -60,6 +60,7 @@ def test_classes_and_links_against_all_pairs(spark, similarity, group_tokens):
 
 def test_leaving_connected_groups_closed_loses_no_class(spark, many_partitions, monkeypatch):
     monkeypatch.setattr("herdline.runtime.hints.BROADCAST_BYTES", -1)
+    monkeypatch.setattr(jaccard, "_FEW_GROUPS", 1)
     rows = hard_rows()
     found = similarity_classes(documents(spark, rows), group_tokens=2000)
     assert_same_rows(found, [row[:3] for row in brute_force(rows, Similarity())])
