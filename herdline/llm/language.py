@@ -54,7 +54,7 @@ def train_language_models(
     """Learn from the whole text of every row that has a language and a letter. Repeated rows all count.
 
     The models together keep at most ``max_ngrams`` n-grams, those that make up the greatest shares of their
-    languages. This bounds what the driver holds and what is broadcast.
+    languages. This bounds what is collected and broadcast.
 
     The limits are calibrated with models that have not seen an eighth of the texts. A language's limit lets all
     but the share ``false_rejections`` of its held-out texts pass. Few texts cannot show such a rare event, so it

@@ -63,7 +63,7 @@ def fit_block_weights(pages: DataFrame, html: str = "html", sample_pages: int =
 
     The labels come from pages that mark their ``<article>``: blocks in it are content, and the others are not. The
     fit is drawn towards ``PRIOR_WEIGHTS``, which it returns if there is no such page. Blocks are counted by their
-    rounded features in Spark, so the driver gets a table of bounded size.
+    rounded features in Spark, so only a table of bounded size is collected.
     """
     every = math.ceil(pages.count() / sample_pages) or 1
     sample = pages.select(column(html).alias("html")).where(F.pmod(F.xxhash64("html"), F.lit(every)) == 0).distinct()

@@ -24,10 +24,8 @@ from herdline.runtime.workspace import scratch_table
 
 ID_BYTES = 4
 
-_PLAN = (
-    "length bigint, lanes bigint, "
-    "slots array<struct<first_rank:bigint,first_sequence:bigint,first_offset:bigint,per_sequence:bigint>>"
-)
+_SLOT = pa.struct(dict.fromkeys(["first_rank", "first_sequence", "first_offset", "per_sequence"], pa.int64()))
+_PLAN = pa.schema({"length": pa.int64(), "lanes": pa.int64(), "slots": pa.list_(_SLOT)})
 
 
 def pack_documents(
@@ -51,7 +49,7 @@ def cut_pieces(
     cut = partial(_cut, PerWorker(docs.sparkSession, Encoder, tokenizer), capacity, end_id)
     texts = docs.select(*carried.hidden, column(text).alias("text"))
     return (
-        map_texts(texts, "text", cut, "doc_tokens bigint, pieces array<binary>", carried.aliases, chunk_bytes=4 * 2**20)
+        map_texts(texts, "text", cut, "doc_tokens bigint, pieces array<binary>", carried.aliases)
         .select(*carried.aliases, "doc_tokens", F.posexplode("pieces").alias("piece", "ids"))
         .select(
             *carried.restored,
@@ -70,13 +68,13 @@ def place_pieces(pieces: DataFrame, capacity: int, lane_rows: int = 200) -> Data
     length are placed in the order of a hash of their columns, so the result does not depend on partitioning.
     Equal rows get different places. The new columns replace any of the same name. No pieces give no rows.
 
-    The driver sees one count per length, and the broadcast plan has one row per length. Pieces of one length are
+    One count per length is collected, and the broadcast plan has one row per length. Pieces of one length are
     ranked in lanes of about ``lane_rows``, so a common length is spread over as many tasks as it needs.
     """
     carried = Carried(pieces, None, ["sequence_id", "offset"])
     rows = scratch_table(pieces.select(*carried.hidden, "length").withColumn("lot", F.xxhash64(*carried.aliases)))
     histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
-    plan = pieces.sparkSession.createDataFrame(_plan(histogram, capacity, lane_rows), _PLAN)
+    plan = pieces.sparkSession.createDataFrame(_plan(histogram, capacity, lane_rows))
 
     dealt = rows.join(F.broadcast(plan.drop("slots")), "length").withColumn("lane", F.pmod("lot", "lanes"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
@@ -114,7 +112,7 @@ def _padded_length(capacity: int) -> Column:
     return F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
 
 
-def _plan(histogram: Mapping[int, int], capacity: int, lane_rows: int) -> list[tuple]:
+def _plan(histogram: Mapping[int, int], capacity: int, lane_rows: int) -> pa.Table:
     """For each length its lanes and slots. A slot takes a run of ranks into a run of sequences that are alike."""
     slots, placed, sequences = defaultdict(list), defaultdict(int), 0
     for filling, repeats in fill_bins(histogram, capacity):
@@ -124,7 +122,8 @@ def _plan(histogram: Mapping[int, int], capacity: int, lane_rows: int) -> list[t
             placed[length] += count * repeats
             offset += count * length
         sequences += repeats
-    return [(length, math.ceil(count / lane_rows), slots[length]) for length, count in histogram.items()]
+    lanes = [math.ceil(histogram[length] / lane_rows) for length in slots]
+    return pa.table([list(slots), lanes, list(slots.values())], schema=_PLAN)
 
 
 @runs_in_tasks

@@ -66,7 +66,7 @@ class WordCache:
     than a dictionary, and the process gets all of it back afterwards.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 64 * 2**20) -> None:
+    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], max_bytes: int = 32 * 2**20) -> None:
         self._compute, self._max_bytes = compute, max_bytes
         self._clear()
 
