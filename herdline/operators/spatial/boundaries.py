@@ -31,7 +31,7 @@ def vertex_table(shapes: DataFrame) -> DataFrame:
 
 
 def require_units(shapes: DataFrame, crs: Crs) -> None:
-    """Fail if the coordinates are degrees where ``crs`` has metres, or the other way round.
+    """Fail if the coordinates are degrees where ``crs`` has metres, or the reverse.
 
     A table counts as in degrees if all its vertices could be. No real map lies wholly within 360 m of its origin.
     """
