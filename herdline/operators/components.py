@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from herdline.runtime.tasks import runs_in_tasks
 from herdline.runtime.workspace import scratch_table
 
+# So few links fit into one Arrow batch, where they are done in one level instead of several.
+_BATCH_LINKS = 10_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the undirected links ``(a, b)`` with its ``component``, named for one of its nodes.
@@ -22,10 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     levels logarithmic even where ids say nothing. No task ever holds more than a batch.
     """
     node_type = links.schema["a"].dataType.simpleString()
-    levels = []
+    levels, are_few = [], False
     for level in itertools.count():
         lots = {f"lot_{end}": F.xxhash64(end, F.lit(level)) for end in "ab"}
-        drawn = links.select("a", "b").repartitionByRange("a", "b").sortWithinPartitions("a").withColumns(lots)
+        links = links.select("a", "b")
+        dealt = links.repartition(1) if are_few else links.repartitionByRange("a", "b")
+        drawn = dealt.sortWithinPartitions("a").withColumns(lots)
         roots = scratch_table(drawn.mapInPandas(_batch_roots, f"node {node_type}, root {node_type}"))
         chosen = roots.groupBy("node").agg(F.min("root").alias("component"))
         levels.append(chosen)
@@ -35,8 +40,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.col("component").alias("a"), F.col("root").alias("b"))
             .distinct()
         )
-        if links.isEmpty():
+        remaining = links.count()
+        if not remaining:
             break
+        are_few = remaining <= _BATCH_LINKS
 
     components = levels.pop()
     for chosen in reversed(levels):
