@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from herdline import settings
 from herdline.commodities import lookup_table
@@ -23,6 +23,7 @@ from herdline.jobs.reporting import log, report
 from herdline.jobs.stores import CensusStore, ReportStore, SeriesStore
 from herdline.operators.trade.labels import kept_rows, require_unique_keys
 from herdline.plans.catalogue import named_queries
+from herdline.runtime.session import session
 from herdline.sources.boundary_files import read_boundaries
 from herdline.sources.census_responses import read_response_files
 from herdline.sources.geojson import COUNTY_PROPERTIES
@@ -100,22 +101,22 @@ def _parser() -> argparse.ArgumentParser:
 
 def _trade_series(options: Options) -> None:
     """Build, audit and publish the monthly series from a folder of trade reports."""
-    table = trade_series.run(_session(), options.reports, _lookup(options), options.output, _window(options))
+    table = trade_series.run(session(), options.reports, _lookup(options), options.output, _window(options))
     report({"published": trade_series.publish(table, options.output).orderBy(*trade_series.PUBLISHED_BY)})
 
 
 def _region_centroids(options: Options) -> None:
     """Write the latitude and longitude of a province's farm regions as CSV."""
     region_centroids.run(
-        _session(), options.boundaries, options.output, options.province, options.stored_in, options.measured_in
+        session(), options.boundaries, options.output, options.province, options.stored_in, options.measured_in
     )
 
 
 def _county_inventory(options: Options) -> None:
     """Join county outlines to the cattle counts in saved census responses."""
-    counties = read_boundaries(_session(), options.boundaries, COUNTY_PROPERTIES)
+    counties = read_boundaries(session(), options.boundaries, COUNTY_PROPERTIES)
     statistic = {**settings.COUNTY_CATTLE_TOTAL, "year": options.year}
-    county_inventory.run(counties, read_response_files(_session(), options.responses), options.output, statistic)
+    county_inventory.run(counties, read_response_files(session(), options.responses), options.output, statistic)
 
 
 def _quarantine_trade(options: Options) -> None:
@@ -143,48 +144,48 @@ def _merge_outlines(options: Options) -> None:
 def _deliver_trade(options: Options) -> None:
     """Add one delivery of trade_records to a stored series table."""
     kept = kept_rows(_table(options, "trade_records"), _lookup(options), _window(options))
-    SeriesStore(_session(), options.output).apply(options.delivery, kept)
+    SeriesStore(session(), options.output).apply(options.delivery, kept)
 
 
 def _deliver_reports(options: Options) -> None:
     """Upsert one delivery of trade_reports into a stored table of the latest figures."""
-    ReportStore(_session(), options.output).apply(options.delivery, _table(options, "trade_reports"))
+    ReportStore(session(), options.output).apply(options.delivery, _table(options, "trade_reports"))
 
 
 def _deliver_census(options: Options) -> None:
     """Upsert one delivery of census_records into a stored table of the current figures."""
-    CensusStore(_session(), options.output).apply(options.delivery, _table(options, "census_records"))
+    CensusStore(session(), options.output).apply(options.delivery, _table(options, "census_records"))
 
 
 def _watch_reports(options: Options) -> None:
     """Add the trade reports that are new in a folder to a stored series table."""
-    job = LiveSeries(_session(), options.output, _lookup(options), _window(options))
-    _watch(job, stream_report_folder(_session(), options.reports), options)
+    job = LiveSeries(session(), options.output, _lookup(options), _window(options))
+    _watch(job, stream_report_folder(session(), options.reports), options)
 
 
 def _watch_records(options: Options) -> None:
     """Land new files of trade_records in a stored table, each record once."""
-    _watch(TradeLanding(_session(), options.output), _stream(options, "trade_records"), options)
+    _watch(TradeLanding(session(), options.output), _stream(options, "trade_records"), options)
 
 
 def _watch_quality(options: Options) -> None:
     """Count the faults in new files of trade_records, by day of receipt."""
-    _watch(QualityMonitor(_session(), options.output, _window(options)), _stream(options, "trade_records"), options)
+    _watch(QualityMonitor(session(), options.output, _window(options)), _stream(options, "trade_records"), options)
 
 
 def _watch_unmapped(options: Options) -> None:
     """Raise an alert for each unknown commodity in new files of trade_records."""
-    _watch(UnmappedWatch(_session(), options.output, _lookup(options)), _stream(options, "trade_records"), options)
+    _watch(UnmappedWatch(session(), options.output, _lookup(options)), _stream(options, "trade_records"), options)
 
 
 def _watch_responses(options: Options) -> None:
     """Update the states' cattle totals from new files of census_responses."""
-    _watch(LiveStateHerds(_session(), options.output), _stream(options, "census_responses"), options)
+    _watch(LiveStateHerds(session(), options.output), _stream(options, "census_responses"), options)
 
 
 def _query(options: Options) -> None:
     """Run a named query."""
-    result = named_queries()[options.name](_session(), options.tables)
+    result = named_queries()[options.name](session(), options.tables)
     if options.output:
         write_parquet(result, f"{options.output}/{options.name}")
     else:
@@ -204,16 +205,12 @@ def _watch(job: StreamingJob, stream: DataFrame, options: Options) -> None:
         report({"result": job.catch_up(stream)})
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or SparkSession.builder.appName("herdline").getOrCreate()
-
-
 def _table(options: Options, name: str) -> DataFrame:
-    return read_table(_session(), options.tables, name)
+    return read_table(session(), options.tables, name)
 
 
 def _stream(options: Options, name: str) -> DataFrame:
-    return stream_table(_session(), options.tables, name)
+    return stream_table(session(), options.tables, name)
 
 
 def _window(options: Options) -> settings.AnalysisWindow:
@@ -222,8 +219,8 @@ def _window(options: Options) -> settings.AnalysisWindow:
 
 def _lookup(options: Options) -> DataFrame:
     if not options.lookup:
-        return lookup_table(_session())
-    reader = _session().read.schema(SCHEMAS["commodity_lookup"])
+        return lookup_table(session())
+    reader = session().read.schema(SCHEMAS["commodity_lookup"])
     if options.lookup.endswith(".csv"):
         lookup = reader.csv(options.lookup, header=True, escape='"', enforceSchema=False)
     else:

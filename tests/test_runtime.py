@@ -10,16 +10,15 @@ from pyspark import cloudpickle
 from herdline.operators.components import _batch_roots
 from herdline.operators.spatial.medians import _improver
 from herdline.runtime import workspace
-from herdline.runtime.hints import many_small_files
+from herdline.runtime.session import session, tune_for_small_files
 from herdline.sources.trade_reports import _write_files
-from tests.support import session_settings
 
 
 def session_without_checkpoints(master: str, settings: dict):
-    session = mock.Mock(conf=settings)
-    session.sparkContext.master = master
-    session.sparkContext.getCheckpointDir.return_value = None
-    return session
+    spark = mock.Mock(conf=settings)
+    spark.sparkContext.master = master
+    spark.sparkContext.getCheckpointDir.return_value = None
+    return spark
 
 
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
@@ -29,9 +28,9 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
 
 
 def test_the_configured_folder_is_used():
-    session = session_without_checkpoints("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"})
-    workspace.shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+    spark = session_without_checkpoints("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"})
+    workspace.shared_folder(spark)
+    spark.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -45,10 +44,13 @@ def test_task_code_loads_where_the_package_is_missing(tmp_path):
     subprocess.run([sys.executable, "-c", script], input=shipped, cwd=tmp_path, check=True, timeout=120)
 
 
-def test_settings_for_small_files_are_temporary_and_yield_to_the_users_own(spark):
+def test_settings_for_small_files_yield_to_the_users_own(spark):
     setting = "spark.sql.files.openCostInBytes"
-    with many_small_files(spark):
-        assert spark.conf.get(setting) == "1m"
-    assert spark.conf.get(setting, None) is None
-    with session_settings(spark, {setting: "9m"}), many_small_files(spark):
-        assert spark.conf.get(setting) == "9m"
+    plain, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "9m")
+    assert [tune_for_small_files(each).conf.get(setting) for each in (plain, chosen)] == ["1m", "9m"]
+
+
+def test_a_command_leaves_the_callers_session_as_it_is(spark):
+    before = spark.conf.getAll
+    assert session().conf.getAll == before
