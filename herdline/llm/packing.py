@@ -1,11 +1,12 @@
 """Packing documents into training sequences of one length, with little padding and no needless cuts.
 
-Only a document that is longer than a sequence is cut. Spark counts the pieces by length, minimum bin slack plans
-all sequences from that histogram, and each piece then works out its place from its rank among those of its length.
+A document is cut only if it is longer than a sequence, or if keeping it whole would cost much padding. Spark counts
+the pieces by length, minimum bin slack plans all sequences from that histogram, and each piece then works out its
+place from its rank among those of its length.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -23,16 +24,41 @@ from herdline.runtime.tasks import runs_in_tasks
 from herdline.runtime.workspace import scratch_table
 
 ID_BYTES = 4
+LANE_ROWS = 200
 
+_PIECE = ("start", "length", "ids", "doc_tokens")
 _SLOT = pa.struct(dict.fromkeys(["first_rank", "first_sequence", "first_offset", "per_sequence"], pa.int64()))
 _PLAN = pa.schema({"length": pa.int64(), "lanes": pa.int64(), "slots": pa.list_(_SLOT)})
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, capacity: int, end_id: int, text: str = "text", keep: Sequence[str] = ("doc_id",)
+    docs: DataFrame,
+    tokenizer: str,
+    capacity: int,
+    end_id: int,
+    text: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+    padding_target: float = 0.01,
+    checksum_only: bool = False,
 ) -> DataFrame:
-    """The pieces of ``cut_pieces``, each with the place that ``place_pieces`` gives it."""
-    return place_pieces(cut_pieces(docs, tokenizer, capacity, end_id, text, keep), capacity)
+    """The pieces of ``cut_pieces``, each with the place that ``place_pieces`` gives it.
+
+    Some lengths cannot be packed well, such as many pieces of just over half a sequence. If the plan would pad more
+    than the share ``padding_target``, the pieces of its slack sequences are cut in two and all is planned again,
+    which costs a second pass over the texts. The cuts follow from a hash, so repeated rows are cut alike.
+
+    With ``checksum_only`` a piece has ``ids_crc32`` in place of ``ids``, and no ids are stored or shuffled.
+    """
+
+    def stocked(pieces: DataFrame) -> _Stock:
+        if checksum_only:
+            pieces = pieces.drop("ids_crc32").withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+        return _Stock(pieces, capacity)
+
+    whole = cut_pieces(docs, tokenizer, capacity, end_id, text, keep)
+    stock = stocked(whole)
+    misfits = _misfits(stock, capacity, padding_target)
+    return _placed(stocked(_cut_in_two(whole, misfits)) if misfits else stock, LANE_ROWS)
 
 
 def cut_pieces(
@@ -45,7 +71,7 @@ def cut_pieces(
     These replace columns of the same name. A null or empty text is one piece that holds only ``end_id``.
     Every row is packed, also if it is repeated or has a null id.
     """
-    carried = Carried(docs, keep, ["start", "length", "ids", "doc_tokens"])
+    carried = Carried(docs, keep, _PIECE)
     cut = partial(_cut, PerWorker(docs.sparkSession, Encoder, tokenizer), capacity, end_id)
     texts = docs.select(*carried.hidden, column(text).alias("text"))
     return (
@@ -61,7 +87,7 @@ def cut_pieces(
     )
 
 
-def place_pieces(pieces: DataFrame, capacity: int, lane_rows: int = 200) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int, lane_rows: int = LANE_ROWS) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` in it to each row with a ``length`` from 1 to ``capacity``.
 
     Sequences are numbered from 0, and their pieces follow each other from offset 0 without gaps. Pieces of equal
@@ -71,12 +97,75 @@ def place_pieces(pieces: DataFrame, capacity: int, lane_rows: int = 200) -> Data
     One count per length is collected, and the broadcast plan has one row per length. Pieces of one length are
     ranked in lanes of about ``lane_rows``, so a common length is spread over as many tasks as it needs.
     """
-    carried = Carried(pieces, None, ["sequence_id", "offset"])
-    rows = scratch_table(pieces.select(*carried.hidden, "length").withColumn("lot", F.xxhash64(*carried.aliases)))
-    histogram = dict(rows.groupBy("length").count().limit(capacity + 1).collect())
-    plan = pieces.sparkSession.createDataFrame(_plan(histogram, capacity, lane_rows))
+    return _placed(_Stock(pieces, capacity), lane_rows)
+
+
+def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
+    """One row per sequence: ``sequence_id``, ``n_tokens``, the ``offsets`` at which its pieces start, and ``ids``.
+
+    The ids are padded to ``capacity``, unless their number is a power of two and so makes a batch shape already.
+    """
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
+    grouped = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, piece: F.concat(done, piece))
+    padded = F.rpad(ids, (ID_BYTES * _padded_length(capacity)).cast("int"), F.lit(pad_id.to_bytes(ID_BYTES, "little")))
+    return grouped.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
+
+
+def _padded_length(capacity: int) -> Column:
+    return F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
+
+
+class _Stock:
+    """Pieces as stored ``rows``, their ``histogram`` of lengths, and the ``fillings`` that take them all."""
+
+    def __init__(self, pieces: DataFrame, capacity: int) -> None:
+        self.carried = Carried(pieces, None, ["sequence_id", "offset"])
+        lot = F.xxhash64(*self.carried.aliases)
+        self.rows = scratch_table(pieces.select(*self.carried.hidden, "length").withColumn("lot", lot))
+        self.histogram = dict(self.rows.groupBy("length").count().limit(capacity + 1).collect())
+        self.fillings = list(fill_bins(self.histogram, capacity))
+
+
+def _misfits(stock: _Stock, capacity: int, padding_target: float) -> dict[int, float]:
+    """By length, the share of pieces that lie in slack sequences. Empty if the plan as a whole meets the target."""
+    wanted_tokens = (1 - padding_target) * capacity
+    tokens = sum(length * count for length, count in stock.histogram.items())
+    # One sequence takes what is left over, and may be all but empty in the best of plans.
+    if tokens >= wanted_tokens * (sum(repeats for _, repeats in stock.fillings) - 1):
+        return {}
+    counts = Counter()
+    for filling, repeats in stock.fillings:
+        if sum(filling.elements()) < wanted_tokens:
+            counts.update({length: count * repeats for length, count in filling.items()})
+    return {length: count / stock.histogram[length] for length, count in counts.items()}
+
+
+def _cut_in_two(pieces: DataFrame, shares: Mapping[int, float]) -> DataFrame:
+    """Cut these shares of the pieces of each length at scattered places, which gives lengths for every gap."""
+    carried = Carried(pieces, None, _PIECE)
+    by_length = pieces.sparkSession.createDataFrame(pa.table({"length": list(shares), "share": list(shares.values())}))
+    lot, length, skip, size = F.xxhash64(*carried.aliases, *_PIECE), F.col("length"), F.col("skip"), F.col("size")
+    is_drawn = F.pmod(lot, F.lit(2**30)) < F.col("share") * 2**30
+    cut = F.when(is_drawn, F.pmod(F.xxhash64(lot), length) + 1).otherwise(length)
+    return (
+        pieces.select(*carried.hidden, *_PIECE)
+        .join(F.broadcast(by_length), "length", "left")
+        .select("*", F.explode(F.create_map(F.lit(0), cut, cut, length - cut)).alias("skip", "size"))
+        .where(size > 0)
+        .select(
+            *carried.restored,
+            (F.col("start") + skip).alias("start"),
+            size.alias("length"),
+            F.substr("ids", (ID_BYTES * skip + 1).cast("int"), (ID_BYTES * size).cast("int")).alias("ids"),
+            "doc_tokens",
+        )
+    )
 
-    dealt = rows.join(F.broadcast(plan.drop("slots")), "length").withColumn("lane", F.pmod("lot", "lanes"))
+
+def _placed(stock: _Stock, lane_rows: int) -> DataFrame:
+    plan = stock.rows.sparkSession.createDataFrame(_plan(stock, lane_rows))
+    dealt = stock.rows.join(F.broadcast(plan.drop("slots")), "length").withColumn("lane", F.pmod("lot", "lanes"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     lanes = dealt.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("lot")) - 1
@@ -89,40 +178,24 @@ def place_pieces(pieces: DataFrame, capacity: int, lane_rows: int = 200) -> Data
         .join(F.broadcast(plan.drop("lanes")), "length")
         .withColumn("slot", F.element_at(F.filter("slots", lambda each: each.first_rank <= rank), -1))
         .select(
-            *carried.restored,
+            *stock.carried.restored,
             (slot.first_sequence + F.call_function("div", in_slot, slot.per_sequence)).alias("sequence_id"),
             (slot.first_offset + in_slot % slot.per_sequence * F.col("length")).alias("offset"),
         )
     )
 
 
-def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``n_tokens``, the ``offsets`` at which its pieces start, and ``ids``.
-
-    The ids are padded to ``capacity``, unless their number is a power of two and so makes a batch shape already.
-    """
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
-    grouped = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), pieces.alias("pieces"))
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, piece: F.concat(done, piece))
-    padded = F.rpad(ids, (ID_BYTES * _padded_length(capacity)).cast("int"), F.lit(pad_id.to_bytes(ID_BYTES, "little")))
-    return grouped.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
-
-
-def _padded_length(capacity: int) -> Column:
-    return F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(capacity)
-
-
-def _plan(histogram: Mapping[int, int], capacity: int, lane_rows: int) -> pa.Table:
+def _plan(stock: _Stock, lane_rows: int) -> pa.Table:
     """For each length its lanes and slots. A slot takes a run of ranks into a run of sequences that are alike."""
     slots, placed, sequences = defaultdict(list), defaultdict(int), 0
-    for filling, repeats in fill_bins(histogram, capacity):
+    for filling, repeats in stock.fillings:
         offset = 0
         for length, count in sorted(filling.items(), reverse=True):
             slots[length].append((placed[length], sequences, offset, count))
             placed[length] += count * repeats
             offset += count * length
         sequences += repeats
-    lanes = [math.ceil(histogram[length] / lane_rows) for length in slots]
+    lanes = [math.ceil(stock.histogram[length] / lane_rows) for length in slots]
     return pa.table([list(slots), lanes, list(slots.values())], schema=_PLAN)
 
 

@@ -60,10 +60,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences, with a checksum of its ids."""
-    tokenizer = read_tokenizer(PACKING_TOKENIZER)
-    pieces = packing.cut_pieces(read_documents(spark, data_dir), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    manifest = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.place_pieces(manifest, SEQUENCE_TOKENS)
+    docs, tokenizer = read_documents(spark, data_dir), read_tokenizer(PACKING_TOKENIZER)
+    return packing.pack_documents(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, checksum_only=True)
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,6 +125,32 @@ def test_round_trip_through_sequences_with_odd_rows(spark, definition, ids_of):
     assert_same_rows(found, expected)
 
 
+@pytest.mark.parametrize("checksum_only", [False, True])
+def test_pieces_of_just_over_half_a_sequence_are_cut_to_fit(spark, definition, ids_of, checksum_only):
+    rng = random.Random(2)
+    texts = {number: " ".join(rng.choices(["one", "two", "red"], k=130)) for number in [None, *range(600)]}
+    texts |= {600: None, 601: prose(rng, 1000)}
+    docs = with_clashes(documents(spark, texts.items()))
+    keep = [name for name in docs.columns if name != "text"]
+    pieces = pack_documents(docs, definition, 256, 2, keep=keep, checksum_only=checksum_only).collect()
+    lengths = sequence_lengths(pieces, 256)
+    assert sum(lengths) > 0.99 * 256 * len(lengths)
+
+    whole, done = {number: np.array([*ids_of(text), 2], "<u4") for number, text in texts.items()}, defaultdict(int)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        ids = whole[piece.doc_id][piece.start :][: piece.length]
+        assert (piece.start, piece.doc_tokens) == (done[piece.doc_id], len(whole[piece.doc_id]))
+        assert piece.ids_crc32 == zlib.crc32(ids) if checksum_only else piece.ids == ids.tobytes()
+        done[piece.doc_id] += piece.length
+    assert done == {number: len(ids) for number, ids in whole.items()}
+    assert sum(piece.length == 256 for piece in pieces) == len(whole[601]) // 256
+
+
+def test_documents_stay_whole_if_any_padding_is_accepted(spark, definition):
+    docs = documents(spark, [(number, "one two red one") for number in range(20)])
+    assert sequence_lengths(pack_documents(docs, definition, 8, 2, padding_target=1).collect(), 8) == [5] * 20
+
+
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
     one = (1).to_bytes(4, "little")
     placed = spark.createDataFrame([(0, 0, 3, one * 3), (1, 0, 4, one * 4)], ["sequence_id", "offset", "length", "ids"])
