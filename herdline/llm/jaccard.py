@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from herdline.llm.columns import Carried, column
 from herdline.llm.shingles import shingle_sets
 from herdline.operators.components import connected_components, lowest_connected
-from herdline.runtime.hints import computed_side
+from herdline.runtime.hints import broadcast_if_small, computed_side
 from herdline.runtime.tasks import runs_in_tasks
 from herdline.runtime.workspace import numbered, scratch_table
 
@@ -122,9 +122,10 @@ def drop_near_copies(
 
     classes = similarity_classes(rows, similarity, id_column="key", text=carried.alias_of(text))
     fates = classes.groupBy("key", (F.col("key") == F.col("component_id")).alias("stays")).count()
-    contested = computed_side(fates.where(~F.col("stays") | (F.col("count") > 1)))
-    repeated = rows.join(contested.where("stays"), "key", "left_semi").dropDuplicates(["key"])
-    return rows.join(contested, "key", "left_anti").unionByName(repeated).select(*carried.restored)
+    contested = scratch_table(fates.where(~F.col("stays") | (F.col("count") > 1)))
+    # Repeated rows are far fewer than near copies. Measured apart, they rarely cost a second shuffle of the texts.
+    repeated = rows.join(computed_side(contested.where("stays")), "key", "left_semi").dropDuplicates(["key"])
+    return rows.join(broadcast_if_small(contested), "key", "left_anti").unionByName(repeated).select(*carried.restored)
 
 
 def _at_least(share: Fraction, size: Column) -> Column:

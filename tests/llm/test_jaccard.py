@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from herdline.llm import jaccard
 from herdline.llm.jaccard import Similarity, drop_near_copies, similarity_classes
 from tests.llm.corpus import CLASHING, documents, edited, prose, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 
 def brute_force(rows, similarity):
@@ -101,5 +102,13 @@ def test_one_row_of_each_class_stays(spark):
     assert_same_rows(kept, [(*row, *CLASHING) for row in staying])
 
 
+def test_dropping_too_many_copies_to_broadcast_shuffles_the_texts_once(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("herdline.runtime.hints.BROADCAST_BYTES", 30_000)
+    rows = [*((number, "the same text") for number in range(10_000)), (-1, "twice"), (-1, "twice")]
+    kept = drop_near_copies(documents(spark, rows))
+    assert len(re.findall(r"\) SortMergeJoin", physical_plan(kept))) == 1
+    assert_same_rows(kept, [(0, "the same text"), (-1, "twice")])
+
+
 def test_an_empty_table(spark):
     assert similarity_classes(documents(spark, []), count_links=True).count() == 0
