@@ -7,6 +7,8 @@ from html import unescape
 
 from herdline.runtime.tasks import runs_in_tasks
 
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
 # Elements that do not interrupt a line of text. Any other one does.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark math nobr "
@@ -38,6 +40,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already exceed every code point, and Python refuses to convert thousands of them.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_SENTENCE_ENDS = tuple(".!?:;…\"”»)。！？")
 
 
 @dataclass(eq=False, repr=False)
@@ -47,6 +50,7 @@ class Element:
     tag: str
     parent: "Element | None" = None
     words: frozenset[str] = frozenset()
+    classes: str = ""
     hidden: bool = False
     in_link: bool = False
     box: "Element" = field(init=False)
@@ -54,14 +58,39 @@ class Element:
     def __post_init__(self) -> None:
         self.box = self.parent.box if self.tag in _INLINE else self
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        """What elements that a site styles alike have in common. Numbers count: ``col-8`` is not ``col-4``."""
+        return self.tag, self.classes
+
 
 @dataclass
 class Block:
-    """A run of text with its white space folded. ``element`` holds the longest stretch of it."""
+    """A run of text with its white space folded. ``element`` holds the longest stretch of it.
+
+    ``lead_words`` counts the words of an inline element that opens the block, such as a name in bold.
+    """
 
     text: str
     element: Element
     link_share: float
+    lead_words: int
+    ends_in_link: bool
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether the block is a heading of any level."""
+        return self.element.box.tag in HEADINGS
+
+    @property
+    def is_sentence(self) -> bool:
+        """Whether the text ends as a sentence does."""
+        return self.text.endswith(_SENTENCE_ENDS)
+
+    @property
+    def prose(self) -> float:
+        """The number of characters that are neither link nor heading."""
+        return 0 if self.is_heading else len(self.text) * (1 - self.link_share)
 
 
 class Page:
@@ -118,7 +147,7 @@ class Page:
         )
         in_link = self._current.in_link or (tag == "a" and "href" in attributes)
         words = frozenset(map(str.lower, _NAME_WORD.findall(names)))
-        self._current = Element(tag, self._current, words, hidden, in_link)
+        self._current = Element(tag, self._current, words, attributes.get("class", ""), hidden, in_link)
         self.elements.append(self._current)
         self._open_tags[tag] += 1
 
@@ -149,9 +178,13 @@ class Page:
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
         if text := " ".join("".join(piece for piece, _ in pieces).split()):
-            sizes = [len(piece.strip()) for piece, _ in pieces]
-            linked = sum(size for size, (_, element) in zip(sizes, pieces) if element.in_link)
-            self.blocks.append(Block(text, pieces[sizes.index(max(sizes))][1], linked / sum(sizes)))
+            stretches, elements = zip(*((piece, element) for piece, element in pieces if piece.strip()))
+            sizes = [len(stretch.strip()) for stretch in stretches]
+            link_share = sum(size for size, element in zip(sizes, elements) if element.in_link) / sum(sizes)
+            has_lead = len(elements) > 1 and elements[0].box is not elements[0]
+            lead_words = len(stretches[0].split()) if has_lead else 0
+            longest = elements[sizes.index(max(sizes))]
+            self.blocks.append(Block(text, longest, link_share, lead_words, elements[-1].in_link))
 
 
 @runs_in_tasks

@@ -31,8 +31,11 @@ PRIOR_WEIGHTS = {
     "paragraph": 0.5,
     "heading": 0.5,
     "headline": 6.0,
-    "in_body": 5.5,
     "notice": -3.0,
+    "in_body": 5.5,
+    "in_thread": -9.0,
+    "link_label": -7.0,
+    "inset": -8.0,
 }
 
 # Log odds that markup adds, and the cost of parting two neighbouring siblings.

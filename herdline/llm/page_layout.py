@@ -7,10 +7,15 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from herdline.llm.html_blocks import Block, Element, Page
+from herdline.llm.html_blocks import HEADINGS, Block, Element, Page
+from herdline.llm.page_shapes import Shapes
 from herdline.runtime.tasks import runs_in_tasks
 
-FEATURES = ("bias", "log_words", "link_share", "sentence", "paragraph", "heading", "headline", "in_body", "notice")
+# What a block is like in itself, and then where it stands.
+FEATURES = (
+    *("bias", "log_words", "link_share", "sentence", "paragraph", "heading", "headline", "notice"),
+    *("in_body", "in_thread", "link_label", "inset"),
+)
 
 # Tags, and words in classes, ids and roles, by which sites mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -21,11 +26,9 @@ _FURNITURE_WORDS = frozenset(
     "replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar "
     "topbar widget".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that arrange the text of their parent rather than hold a text of their own.
-_ARRANGING = frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split()) | _HEADINGS
+_ARRANGING = frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split()) | HEADINGS
 _WHOLE_PAGE = ("", "html", "body")
-_SENTENCE_ENDS = tuple(".!?:;…\"”»)。！？")
 _NOTICE = re.compile(r"©|all rights reserved|cookies|privacy policy|newsletter|advertisement|sponsored|sign up|log in")
 _NOTICE_CHARS = 300
 _AFTERMATTER = re.compile(
@@ -42,16 +45,17 @@ class Layout:
     def __init__(self, html: str) -> None:
         self._page = Page(html)
         self.blocks = self._page.blocks
-        marked = self._marked()
-        self.furniture, headline = self._furniture(marked), self._headline(marked)
-        if headline is not None:
-            self.furniture[headline] = False
-        roots = self._body_roots(headline)
-        body = self._inside(roots.__contains__)
-        tagged = self._inside(lambda element: element.tag == "article")
-        in_body = [block.element in body for block in self.blocks]
-        self.article = np.array([block.element in tagged for block in self.blocks], bool) & ~self.furniture
-        rows = [_features(block, number == headline, in_body[number]) for number, block in enumerate(self.blocks)]
+        marked, shapes = self._marked(), Shapes(self._page)
+        headline = self._headline(marked)
+        is_headline = np.arange(len(self.blocks)) == headline
+        self.furniture = self._furniture(marked, shapes.extents) & ~is_headline
+        self.article = self._blocks_inside(lambda element: element.tag == "article") & ~self.furniture
+
+        in_thread, link_label = shapes.threads(headline), shapes.link_labels() & ~is_headline
+        aside = self.furniture | in_thread
+        in_body = self._blocks_inside(self._body_roots(headline, aside).__contains__)
+        places = zip(in_body, in_thread, link_label, shapes.insets(in_body & ~aside))
+        rows = [(*_own_features(*block), *place) for block, place in zip(zip(self.blocks, is_headline), places)]
         self.features = np.array(rows, float).reshape(len(rows), len(FEATURES))
 
     def closeness(self) -> Iterator[tuple[int, int, float]]:
@@ -80,6 +84,10 @@ class Layout:
                 found.add(element)
         return found
 
+    def _blocks_inside(self, test: Callable[[Element], bool]) -> np.ndarray:
+        inside = self._inside(test)
+        return np.array([block.element in inside for block in self.blocks], bool)
+
     def _totals(self, amounts: Counter) -> Counter:
         """Amounts by element, with those of all elements inside added."""
         totals = amounts.copy()
@@ -95,7 +103,7 @@ class Layout:
         """
         prose, titles = Counter(), Counter()
         for block in self.blocks:
-            prose[block.element] += _prose(block)
+            prose[block.element] += block.prose
             titles[block.element] += block.element.box.tag == "h1"
         mains = Counter(element for element in self._page.elements if element.tag == "main")
         prose, titles, mains = map(self._totals, (prose, titles, mains))
@@ -108,17 +116,12 @@ class Layout:
 
         return set(filter(is_marked, self._page.elements))
 
-    def _furniture(self, marked: set[Element]) -> np.ndarray:
+    def _furniture(self, marked: set[Element], extents: dict[Element | None, range]) -> np.ndarray:
         """Blocks inside a marked element, or after a heading that announces comments or further reading."""
-        inside = self._inside(marked.__contains__)
-        furniture = np.array([block.element in inside for block in self.blocks], bool)
-
-        section_ends = {block.element: number + 1 for number, block in enumerate(self.blocks)}
-        for element in reversed(self._page.elements):
-            section_ends[element.parent] = max(section_ends.get(element.parent, 0), section_ends.get(element, 0))
+        furniture = self._blocks_inside(marked.__contains__)
         for number, block in enumerate(self.blocks):
-            if block.element.box.tag in _HEADINGS - {"h1"} and _AFTERMATTER.fullmatch(block.text):
-                furniture[number : section_ends[block.element.box.parent]] = True
+            if block.element.box.tag in HEADINGS - {"h1"} and _AFTERMATTER.fullmatch(block.text):
+                furniture[number : extents[block.element.box.parent].stop] = True
         return furniture
 
     def _headline(self, marked: set[Element]) -> int | None:
@@ -130,21 +133,21 @@ class Layout:
         fits = {}
         for number, block in enumerate(self.blocks):
             tag, in_landmark = block.element.box.tag, block.element in landmarks
-            if tag in _HEADINGS and block.element not in barred:
+            if tag in HEADINGS and block.element not in barred:
                 is_title = self._page.title.startswith(block.text[:40])
                 is_logo = not in_landmark and (block.link_share == 1 or block.element in in_header and not is_title)
                 if (is_title or tag == "h1") and not is_logo:
                     fits[number] = in_landmark, is_title, tag == "h1", len(block.text)
         return max(fits, key=fits.get, default=None)
 
-    def _body_roots(self, headline: int | None) -> set[Element]:
+    def _body_roots(self, headline: int | None, aside: np.ndarray) -> set[Element]:
         """The elements that hold the running text: the nearest around the headline with prose, or else the richest."""
         direct, bare = Counter(), set()
-        for block, is_furniture in zip(self.blocks, self.furniture):
-            if not is_furniture:
+        for block, is_aside in zip(self.blocks, aside):
+            if not is_aside:
                 near = (element for element, _ in zip(_ancestors(block.element.box), range(8)))
                 holder = next((each for each in near if each.tag not in _ARRANGING and each.box is each), None)
-                direct[holder or block.element.box] += _prose(block)
+                direct[holder or block.element.box] += block.prose
                 bare.add(block.element.box)
         if not direct:
             return set()
@@ -152,7 +155,7 @@ class Layout:
         def likeness(element: Element) -> object:
             """Like siblings count together if they are sections of one text, or paragraphs written as divisions."""
             has_kin = element.words or element.tag == "section" or element in bare
-            return (element.parent, element.tag, element.words) if has_kin else element
+            return (element.parent, element.kind, element.words) if has_kin else element
 
         kin, totals = Counter(), self._totals(direct)
         for element, prose in direct.items():
@@ -179,21 +182,16 @@ def _is_header(element: Element) -> bool:
     return element.tag == "header" or not element.words.isdisjoint(["header", "masthead", "banner"])
 
 
-def _prose(block: Block) -> float:
-    return 0 if block.element.box.tag in _HEADINGS else len(block.text) * (1 - block.link_share)
-
-
 @runs_in_tasks
-def _features(block: Block, is_headline: bool, in_body: bool) -> tuple:
-    text, tag = block.text, block.element.box.tag
+def _own_features(block: Block, is_headline: bool) -> tuple:
+    text = block.text
     return (
         1,
         math.log(min(text.count(" ") + 1, 100)),
         0 if is_headline else block.link_share**2,
-        text.endswith(_SENTENCE_ENDS),
-        tag == "p",
-        tag in _HEADINGS,
+        block.is_sentence,
+        block.element.box.tag == "p",
+        block.is_heading,
         is_headline,
-        in_body,
         len(text) <= _NOTICE_CHARS and bool(_NOTICE.search(text.lower())),
     )

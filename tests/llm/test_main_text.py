@@ -3,6 +3,7 @@
 import html
 import itertools
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from herdline.llm.min_cut import source_side
 from herdline.llm.page_layout import FEATURES, Layout
 from herdline.llm.tables import read_table
 from tests.llm.corpus import sample_rows, with_clashes
+from tests.llm.sites import Site
 from tests.support import assert_same_rows, sample_dir
 
 FIRST = "The herd crossed the river at dawn, and the drovers counted every head on the far bank."
@@ -79,6 +81,51 @@ def test_layouts_that_the_classifier_was_not_fitted_on(fitted, layout):
         assert main_text(layout.format(**PARTS), vector(weights)) == ARTICLE
 
 
+@pytest.mark.parametrize("style, least_precision", [("tags", 1), ("names", 1), ("codes", 0.98), ("bare", 0.98)])
+def test_random_sites(fitted, style, least_precision):
+    right = found = wanted = 0
+    for site in (Site(style, seed) for seed in range(10_000, 10_300)):
+        words, article = Counter(main_text(site.page, vector(fitted)).split()), Counter(site.article.split())
+        right, found, wanted = right + (words & article).total(), found + words.total(), wanted + article.total()
+    assert right >= least_precision * found and right >= 0.995 * wanted
+
+
+@pytest.mark.parametrize(
+    "extra",
+    [
+        "<div><h3>Talk</h3><div><b>Ann</b>{comment}</div><div><b>Bo, 3 May</b>{comment}</div></div>",
+        "<ol><li><div>Ann</div>{comment}<li><div>Bo</div>{comment}</ol>",
+        "<div><h3>More to read</h3>{links}</div>",
+        "<div class=x7>Our saddles last a lifetime.</div>",
+        "<div>Our saddles last a lifetime. <a href='/shop'>Buy one</a></div>",
+    ],
+)
+def test_unnamed_boilerplate_inside_the_article_goes(fitted, extra):
+    for tag, weights in itertools.product(["article", "div"], [PRIOR_WEIGHTS, fitted]):
+        assert main_text(f"<{tag}>{{title}}{{body}}{extra}</{tag}>".format(**PARTS), vector(weights)) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "extra",
+    [
+        "<ul><li><b>Water</b> is scarce.<li><b>Grass</b> is not.</ul>",
+        "<div><p><b>Ann:</b> Was it far?</p><p><b>Bo:</b> It was.</p></div>",
+        "<div><div><h2>Day one</h2>{comment}</div><div><h2>Day two</h2>{comment}</div></div>",
+        "<div><div><b>Step one</b>{comment}</div><div><b>Step two</b>{comment}</div></div><p>{first}</p>",
+        "<table><tr><td>Ann<td>{first}<tr><td>Bo<td>{second}</table>",
+        "<div><pre>count(herd)</pre></div><blockquote>{first}</blockquote>",
+    ],
+)
+def test_parts_of_an_article_that_resemble_boilerplate_stay(fitted, extra):
+    page = ("<div>{title}{body}" + extra + "</div>").format(**PARTS)
+    assert main_text(page, vector(fitted)).splitlines() == [block.text for block in Page(page).blocks]
+
+
+def test_columns_whose_classes_differ_only_in_a_number_are_not_one_text():
+    page = "<div class=col-8>{title}{body}</div><div class=col-4>{comment}</div>".format(**PARTS)
+    assert main_text(page, vector(PRIOR_WEIGHTS)) == ARTICLE
+
+
 def test_neighbours_keep_a_block_that_the_classifier_alone_would_drop():
     page = f"<div><p>{FIRST}</p><p>cookies</p><p>{SECOND}</p></div>"
     assert (Layout(page).features @ vector(PRIOR_WEIGHTS))[1] < 0
