@@ -70,17 +70,29 @@ def format_preferences(
     several rows and tasks; joined in the order of ``part``, their texts and masks are the whole example. Pairs are
     not keyed by their content, so a prompt that many of them share crowds no task.
     """
+    left, right = (
+        table.select(column(id_column).alias("id"), F.lit(side).alias("side"), "turn", "role", "text")
+        for side, table in zip(_SIDES, (chosen, rejected))
+    )
+    return format_sided_turns(left.union(right), template, "id", part_turns).withColumnRenamed("id", id_column)
+
+
+def format_sided_turns(
+    sided: DataFrame, template: ChatTemplate = ChatTemplate(), id_column: str = "conv_id", part_turns: int = 2048
+) -> DataFrame:
+    """``format_preferences`` for one table, in which each turn's ``side`` is ``chosen`` or ``rejected``.
+
+    Turns with a null or any other side are left out. Where the sides of a pair are stored together, they are
+    gathered into one row before the shuffle, whose compression then takes out most of the repeated prompt.
+    """
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit(template.unknown_role)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    left, right = (
-        table.select(column(id_column).alias("id"), F.lit(side).alias("side"), turn.alias("turn"))
-        for side, table in zip(_SIDES, (chosen, rejected))
-    )
-    turns = left.union(right).where(F.col("id").isNotNull())
+    turns = sided.select(column(id_column).alias("id"), "side", turn.alias("turn"))
+    turns = turns.where(F.col("id").isNotNull() & F.col("side").isin(*_SIDES))
     long_ids = computed_side(turns.groupBy("id").count().where(F.col("count") > part_turns))
     examples = _examples(turns.join(long_ids, "id", "left_anti").withColumn("part", F.lit(0)), template, _of_only_part)
     if not long_ids.isEmpty():

@@ -6,7 +6,7 @@ from itertools import groupby
 
 import pytest
 
-from herdline.llm.preferences import ChatTemplate, format_preferences
+from herdline.llm.preferences import ChatTemplate, format_preferences, format_sided_turns
 from herdline.llm.tables import SCHEMAS, read_table
 from tests.llm.corpus import table, with_clashes
 from tests.support import assert_same_rows, physical_plan
@@ -78,6 +78,15 @@ def test_nulls_and_ties(spark):
     assert_same_rows(format_preferences(turns(spark, chosen), turns(spark, rejected), SHORT), [expected])
 
 
+def test_both_sides_in_one_table(spark):
+    rows = [(1, side, 0, "u", "hi") for side in ("chosen", "rejected", "rejected")]
+    rows += [(1, "chosen", 1, "a", "yes"), (1, "rejected", 1, "a", "no")]
+    rows += [(1, None, 2, "a", "stray"), (2, "tie", 0, "u", "stray")]
+    sided = table(spark, rows, "conv_id bigint, side string, turn bigint, role string, text string")
+    expected = brute_force(1, [("u", "hi"), ("a", "yes")], [("u", "hi"), ("a", "no")])
+    assert_same_rows(format_sided_turns(sided, SHORT), [expected])
+
+
 def test_empty_tables(spark):
     assert format_preferences(turns(spark, []), turns(spark, [])).count() == 0
 
