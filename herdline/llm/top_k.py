@@ -1,8 +1,9 @@
 """Exact inner-product search by branch and bound over vectors that are stored dimension by dimension.
 
-Scores are accumulated over one block of dimensions after another. What the remaining dimensions can still add is
-at most the product of the two vectors' remaining norms, so a candidate is dropped as soon as that cannot lift it
-over the query's k-th best. See de Vries et al., "Efficient k-NN search on vertically decomposed data" (2002).
+Scores are accumulated over one block of dimensions after another, the heaviest first. What the remaining dimensions
+can still add is at most the product of the two vectors' remaining norms, so a candidate is dropped as soon as that
+cannot lift it over the query's k-th best. See de Vries et al., "Efficient k-NN search on vertically decomposed
+data" (2002).
 """
 
 import math
@@ -97,21 +98,29 @@ def _stored_vectors(table: DataFrame, id_column: str, vector: str) -> tuple[Data
 class _Columns:
     """Vectors in vertical layout: ``values[block, dimension, vector]``, and the norm that ``remains`` after a block."""
 
-    def __init__(self, rows: pa.Table, width: int, block_dimensions: int) -> None:
-        blocks = math.ceil(width / block_dimensions)
-        matrix = np.zeros((len(rows), blocks * block_dimensions), np.int64)
-        lengths = pc.list_value_length(rows["vector"]).to_numpy()
-        matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
-        self.ids = rows["id"].to_numpy()
-        self.values = np.ascontiguousarray(matrix.T).reshape(blocks, block_dimensions, len(rows))
+    def __init__(self, ids: pa.ChunkedArray, dimensions: np.ndarray, block_dimensions: int) -> None:
+        self.ids = ids.to_numpy()
+        shape = len(dimensions) // block_dimensions, block_dimensions, len(ids)
+        self.values = np.ascontiguousarray(dimensions).reshape(shape)
         norms = np.sqrt(np.cumsum(np.square(self.values[::-1], dtype=float).sum(axis=1), axis=0))[::-1]
         self.norms, self.remains = norms[0], np.pad(norms[1:], ((0, 1), (0, 0)))
 
 
+def _laid_out(tables: list[pa.Table], width: int, block_dimensions: int) -> list[_Columns]:
+    """The tables in one order of dimensions: by the product of their masses, so that the bound falls fastest."""
+    padded, matrices = math.ceil(width / block_dimensions) * block_dimensions, []
+    for rows in tables:
+        matrix, lengths = np.zeros((len(rows), padded), np.int64), pc.list_value_length(rows["vector"]).to_numpy()
+        matrix[np.arange(padded) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
+        matrices.append(matrix.T)
+    order = np.argsort(-math.prod(np.square(matrix, dtype=float).sum(axis=1) for matrix in matrices), kind="stable")
+    return [_Columns(rows["id"], matrix[order], block_dimensions) for rows, matrix in zip(tables, matrices)]
+
+
 @runs_in_tasks
 def _search_cell(query_rows: pa.Table, candidate_rows: pa.Table, k: int, width: int, block_dimensions: int) -> pa.Table:
     """The best ``k`` of the candidates, which are sorted by id, for each query."""
-    queries, candidates = (_Columns(rows, width, block_dimensions) for rows in (query_rows, candidate_rows))
+    queries, candidates = _laid_out([query_rows, candidate_rows], width, block_dimensions)
     greatest = queries.norms.max(initial=0) * candidates.norms.max(initial=0)
     if greatest >= 2.0**63:
         raise OverflowError("inner products may exceed 64 bits; quantise the vectors on a smaller scale")

@@ -38,7 +38,7 @@ def test_against_brute_force_with_ties_many_cells_and_huge_scores(spark, spread,
 
 def test_the_bound_keeps_a_candidate_that_only_wins_in_the_last_block():
     def columns(rows):
-        return top_k._Columns(pa.table({"id": range(len(rows)), "vector": rows}), width=3, block_dimensions=1)
+        return top_k._Columns(pa.array(range(len(rows))), np.transpose(rows), block_dimensions=1)
 
     candidates = columns([[-9, 0, 30], [5, 0, -30], *[[1, 1, 1]] * 200])
     found = top_k._survivors(columns([[1, 1, 1]]), slice(0, 1), candidates, slice(0, 202), np.array([20.5]))
@@ -68,3 +68,9 @@ def test_quantising(spark):
     rows = [[0.5, -0.001, 0.0], [], None, [1.0, None], [math.nan], [1.0, -math.inf]]
     given = spark.createDataFrame([(row,) for row in rows], "x array<float>")
     assert [row[0] for row in given.select(quantised(F.col("x"), 64)).collect()] == [[32, -1, 0], [], *[None] * 4]
+
+
+def test_the_dimensions_that_can_add_most_come_first():
+    tables = [pa.table({"id": [0], "vector": [vector]}) for vector in ([1, 50, -3, 2], [1, 0, 9, 2])]
+    query, candidate = top_k._laid_out(tables, width=4, block_dimensions=2)
+    assert query.values.ravel().tolist() == [-3, 2, 1, 50] and candidate.values.ravel().tolist() == [9, 2, 1, 0]
