@@ -1,7 +1,8 @@
 """How jobs tell what they found: complete audits go to files of JSON lines, and their first rows to the log."""
 
 import logging
-from collections.abc import Collection, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -13,8 +14,12 @@ from herdline.sources.sinks import write_lines
 
 log = logging.getLogger("herdline")
 
+Audits = Mapping[str, DataFrame]
+
 LOGGED_ROWS = 20
 
+_AUDITS_AT_ONCE = 16
+
 
 @contextmanager
 def reported_failure(job: str) -> Iterator[None]:
@@ -31,26 +36,42 @@ def log_schema(name: str, df: DataFrame) -> None:
     log.info("%s has the columns %s", name, ", ".join(f"{column} {kind}" for column, kind in df.dtypes))
 
 
-def report(audits: Mapping[str, DataFrame], folder: str | None = None, warn_of: Collection[str] = ()) -> None:
+def report(audits: Audits, folder: str | None = None, warn_of: Collection[str] = ()) -> None:
     """Log the first rows of each audit, and write it whole to ``<folder>/<name>`` if a folder is given.
 
     The audits are computed side by side. Those named in ``warn_of`` are warnings if they have any rows.
     A warning, and any audit that is not logged whole, ends with its number of rows and where they are stored.
     """
+    with reporting(folder, warn_of) as start:
+        start(audits)
+
+
+@contextmanager
+def reporting(folder: str | None = None, warn_of: Collection[str] = ()) -> Iterator[Callable[[Audits], None]]:
+    """Like ``report``, for a job that goes on meanwhile. Gives a function that starts audits and returns at once.
+
+    The end of the block waits for them, logs them in the order of their start, and raises the error of a failed one.
+    """
+    levels, pending = defaultdict(lambda: logging.INFO, dict.fromkeys(warn_of, logging.WARNING)), {}
 
-    def first_lines(name: str) -> list[str]:
-        lines = audits[name].select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
+    def first_lines(name: str, audit: DataFrame) -> list[str]:
+        lines = audit.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value"))
         if folder:
             lines = write_lines(lines, f"{folder}/{name}")
+            if not log.isEnabledFor(levels[name]):
+                return []
         shown = [line.value for line in lines.take(LOGGED_ROWS + 1)]
         if len(shown) > (0 if name in warn_of else LOGGED_ROWS):
             shown[LOGGED_ROWS:] = [f"{lines.count()} in all" + (f", listed in {folder}/{name}" if folder else "")]
         return shown
 
-    spark = next(iter(audits.values())).sparkSession
-    with ThreadPoolExecutor(len(audits)) as pool:
-        pending = {name: pool.submit(inheritable_thread_target(spark)(first_lines), name) for name in audits}
+    def start(audits: Audits) -> None:
+        for name, audit in audits.items():
+            pending[name] = pool.submit(inheritable_thread_target(audit.sparkSession)(first_lines), name, audit)
+
+    with ThreadPoolExecutor(_AUDITS_AT_ONCE) as pool:
+        yield start
     for name, outcome in pending.items():
         lines = outcome.result()
-        level = logging.WARNING if lines and name in warn_of else logging.INFO
+        level = levels[name] if lines else logging.INFO
         log.log(level, "%s:\n  %s", name.replace("_", " "), "\n  ".join(lines or ["none"]))

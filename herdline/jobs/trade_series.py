@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdline.jobs.reporting import log_schema, report, reported_failure
+from herdline.jobs.reporting import log_schema, report, reported_failure, reporting
 from herdline.operators.profiles import count_by, distinct_values
 from herdline.operators.rows import sums
 from herdline.operators.trade import cleaning, labels, series
-from herdline.runtime.workspace import checkpointed, scratch_table
+from herdline.runtime.workspace import scratch_table
 from herdline.settings import WINDOW, AnalysisWindow
 from herdline.sources.sinks import write_parquet
 from herdline.sources.trade_reports import read_report_folder
@@ -24,26 +24,19 @@ def run(
     """Turn a folder of trade reports into the series table, storing all audits in ``<output_dir>/audits``.
 
     One pass over the files condenses them, to a table that grows with the series and not with the rows. The series
-    and the counts come from that. A second pass copies out the rows outside the window, without a shuffle.
+    and the counts come from that. A second pass copies out the rows outside the window, without a shuffle. Each audit
+    starts as soon as its input exists.
     """
     labels.require_unique_keys(lookup)
     trade = read_report_folder(spark, reports_dir)
-    condensed = scratch_table(labels.condense(trade, lookup, window))
-    clean = cleaning.clean(condensed, window)
-    kept = labels.kept_rows(condensed, lookup, window)
-    table = checkpointed(series.series_table(kept))
-    audits = {
-        **loss_audits(condensed, lookup, window),
-        "rows_outside_window": cleaning.outside_window(trade, window),
-        "rows_per_year": count_by(cleaning.with_calendar(clean), "year"),
-        "excluded_commodities": labels.excluded_commodities(clean, lookup),
-        "rows_per_label": count_by(kept, "commodity_label"),
-        "series_count": series.cardinality(table),
-        "top_series": series.most_valuable(kept),
-        "coverage": series.coverage_overview(table, window),
-        "labels_present": distinct_values(table, "commodity_label"),
-    }
-    report(audits, f"{output_dir}/audits", warn_of=_WARNINGS)
+    with reporting(f"{output_dir}/audits", warn_of=_WARNINGS) as start:
+        start({"rows_outside_window": cleaning.outside_window(trade, window)})
+        condensed = scratch_table(labels.condense(trade, lookup, window))
+        kept = labels.kept_rows(condensed, lookup, window)
+        start(loss_audits(condensed, lookup, window))
+        start(_row_audits(cleaning.clean(condensed, window), kept, lookup))
+        table = series.series_table(kept)
+        start(_series_audits(table, window))
     log_schema("the series table", table)
     return table
 
@@ -75,3 +68,20 @@ def publish(table: DataFrame, output_dir: str) -> DataFrame:
     return stored.fillna("").groupBy(*PUBLISHED_BY).agg(
         F.count("*").alias("num_series_rows"), *sums("num_transactions", "total_value", "total_quantity")
     )
+
+
+def _row_audits(clean: DataFrame, kept: DataFrame, lookup: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "rows_per_year": count_by(cleaning.with_calendar(clean), "year"),
+        "excluded_commodities": labels.excluded_commodities(clean, lookup),
+        "rows_per_label": count_by(kept, "commodity_label"),
+        "top_series": series.most_valuable(kept),
+    }
+
+
+def _series_audits(table: DataFrame, window: AnalysisWindow) -> dict[str, DataFrame]:
+    return {
+        "series_count": series.cardinality(table),
+        "coverage": series.coverage_overview(table, window),
+        "labels_present": distinct_values(table, "commodity_label"),
+    }

@@ -1,5 +1,6 @@
-"""Where scratch data goes, and that task code reaches executors that lack the package."""
+"""Where scratch data and audits go, and that task code reaches executors that lack the package."""
 
+import logging
 import subprocess
 import sys
 from unittest import mock
@@ -7,6 +8,7 @@ from unittest import mock
 import pytest
 from pyspark import cloudpickle
 
+from herdline.jobs.reporting import reporting
 from herdline.operators.components import _batch_roots
 from herdline.operators.spatial.medians import _improver
 from herdline.runtime import workspace
@@ -54,3 +56,17 @@ def test_settings_for_small_files_yield_to_the_users_own(spark):
 def test_a_command_leaves_the_callers_session_as_it_is(spark):
     before = spark.conf.getAll
     assert session().conf.getAll == before
+
+
+def test_audits_are_stored_whole_even_if_the_log_shows_none(spark, tmp_path, caplog):
+    with caplog.at_level(logging.ERROR, "herdline"), reporting(str(tmp_path), warn_of=["late"]) as start:
+        start({"early": spark.range(30)})
+        start({"late": spark.range(3)})
+    assert [spark.read.json(str(tmp_path / name)).count() for name in ("early", "late")] == [30, 3]
+    assert not caplog.records
+
+
+def test_an_audit_that_fails_beside_a_job_fails_the_job(spark, tmp_path):
+    with pytest.raises(FileExistsError), reporting(str(tmp_path)) as start:
+        (tmp_path / "taken").write_text("not an audit")
+        start({"taken": spark.range(1)})
