@@ -60,7 +60,7 @@ KINDS = (
 
 # A scope ends at a blank line or at the heading of a section in a configuration file.
 _SCOPE_END = re.compile(r"\n(?=[ \t\r]*+\n|\[[\w .-]++\][ \t\r]*+\n)")
-_PARTS = "parts array<struct<start:bigint,kind:int,end:bigint,scope:int>>"
+_PARTS = "parts array<struct<start:bigint,kind:int,end:bigint,scope:int,match_start:bigint>>"
 
 
 def find_credentials(
@@ -76,6 +76,7 @@ def find_credentials(
     then in the order of ``kinds``, and may overlap. A weak part is listed only if at most ``reach`` characters of
     one scope separate it from its complement: an identifier or endpoint for a secret, and a secret for those.
     Parts that overlap do not complement each other. A weak part that only repeats a span is left out.
+    ``match_start`` is where the part's whole pattern starts: in ``token = value`` at the name, not at the value.
 
     ``secrets`` replaces a column of that name, and is empty for a null or empty text. Texts are scanned whole,
     and every row on its own: rows with the same or a null id never lend each other parts.
@@ -106,7 +107,8 @@ def _with_secrets(scanned: DataFrame, reach: int, kinds: Sequence[PartKind]) ->
     def described(parts: Column) -> Column:
         def describe(part: Column) -> Column:
             name, role = (_attribute(kinds, part.kind, field) for field in ("name", "role"))
-            return F.struct(name.alias("kind"), role.alias("role"), part.start.alias("start"), part.end.alias("end"))
+            places = (part[field].alias(field) for field in ("start", "end", "match_start"))
+            return F.struct(name.alias("kind"), role.alias("role"), *places)
 
         return F.transform(F.sort_array(parts), describe).alias("secrets")
 
@@ -148,7 +150,7 @@ def _linked_weak_parts(parts: DataFrame, reach: int, kinds: Sequence[PartKind])
         .join(offered, ["row", "scope", "is_secret", "side", "cell"])
         .where((F.col("last_edge") >= low) & (F.col("first_edge") <= high))
         .groupBy("row")
-        .agg(F.collect_set(F.struct("start", "kind", "end", "scope")).alias("linked"))
+        .agg(F.collect_set(F.struct("start", "kind", "end", "scope", "match_start")).alias("linked"))
     )
 
 
@@ -171,5 +173,5 @@ def _scan(kinds: Sequence[PartKind], texts: pa.Array) -> list[list]:
                 start, end = span = match.span(1)
                 if end - start >= kind.min_length and not (kind.weak and span in seen):
                     seen.add(span)
-                    found[row].append((start, number, end, bisect(scope_ends, start)))
+                    found[row].append((start, number, end, bisect(scope_ends, start), match.start()))
     return [found]

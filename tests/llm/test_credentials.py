@@ -20,9 +20,9 @@ BASE = {
 }
 
 
-def base_spans(text):
+def base_spans(text, whole_match=False):
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_match else group), order, kind, match.end(group))
         for order, (kind, (pattern, group, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -54,13 +54,20 @@ def spans_of(row):
 def test_the_query_on_the_sample(spark, data_dir):
     expected = []
     for doc_id, text in sample_rows(data_dir, "documents", "doc_id", "text"):
-        spans = base_spans(text)
+        spans = base_spans(text, whole_match=True)
         digest = hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
         expected.append((doc_id, *(sum(span[0] == kind for span in spans) for kind in BASE), digest))
     assert any(n_assign and n_hex for _, n_assign, _, n_hex, _ in expected)
     assert_same_rows(queries.leaked_credentials(spark, data_dir).drop("spans"), expected)
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = ["😀 Token = '0123456789abcdef'", f"secret={ACCESS}", "user=ann pwd=hunter2"]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = ["assign:2:27,hex:11:27", "assign:0:27,access:7:27", "login:5:8,password:13:20"]
+    assert_same_rows(queries.leaked_credentials(spark, str(tmp_path)).select("doc_id", "spans"), enumerate(expected))
+
+
 @pytest.mark.parametrize("reach", [0, 7, 30])
 def test_linking_against_all_pairs(spark, many_partitions, reach):
     rng = random.Random(reach)

@@ -81,7 +81,7 @@ def test_credentials(spark, folder):
 
     def describe(text):
         found = [
-            [(name, *match.span(1)) for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= least]
+            [(name, *match.span()) for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= least]
             for name, pattern, least in kinds
         ]
         spans = sorted(sum(found, []), key=lambda span: span[1])
