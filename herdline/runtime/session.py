@@ -1,4 +1,7 @@
-"""The Spark session of the command lines."""
+"""The Spark session of the command lines, and settings that hold for a single step."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +26,16 @@ def tune_for_small_files(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a setting to what runs inside the block, unless the user has chosen one. It is gone afterwards."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)

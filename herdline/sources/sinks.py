@@ -1,12 +1,15 @@
 """Writing finished tables. A rerun replaces the earlier output, whole or half-written, and nothing else."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from herdline.runtime.session import default_setting
 from herdline.sources.folders import Folder
 
 _SPARK_OUTPUT = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging-")
+_OPEN_FILES = 8
 
 # Quotes are doubled as in RFC 4180, and spaces around a value are part of it.
 _CSV_OPTIONS = {
@@ -20,7 +23,8 @@ _CSV_OPTIONS = {
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table, with a subfolder for each value of ``partition_by``, and return it as stored."""
-    _writer(df, path, partition_by).parquet(path)
+    with unsorted_writes(df.sparkSession):
+        _writer(df, path, partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
 
@@ -38,6 +42,14 @@ def write_lines(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).text(path)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside this block, a task that writes to a few subfolders keeps a file open in each and streams its rows.
+
+    By default it would first hold and sort all its rows. It still sorts the rest once it has ``_OPEN_FILES`` open.
+    """
+    return default_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES))
+
+
 def _writer(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that replaces the table at ``path``, once it is clear that nothing else lies there."""
     expected = _SPARK_OUTPUT + tuple(f"{column}=" for column in partition_by[:1])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from herdline.sources.folders import Folder
+from herdline.sources.sinks import unsorted_writes
 
 # For each partition's name, its folder below data/.
 Folders = dict[str, str]
@@ -160,7 +161,8 @@ class StoredTable:
         rows = rows.to(self._schema).withColumn("part", self._partition)
         if self._rebalance:
             rows = rows.hint("rebalance", "part")
-        rows.write.partitionBy("part").parquet(f"{self._data}/{write}")
+        with unsorted_writes(rows.sparkSession):
+            rows.write.partitionBy("part").parquet(f"{self._data}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> Folders:

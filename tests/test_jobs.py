@@ -23,7 +23,7 @@ from herdline.operators.trade import labels, series
 from herdline.settings import AnalysisWindow
 from herdline.sources.sinks import write_csv
 from tests.builders import HEADER, LABELS, box, county, feature, figure, response, table, trade, write_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, task_metrics
 
 REPORT = f"""Any title
 {HEADER}
@@ -195,6 +195,16 @@ def test_quarantine_keeps_rows_unchanged_and_a_rerun_replaces_both_tables(spark,
     assert_same_rows(quarantined, [(*second, "beta", "negative")])
 
 
+def test_quarantine_writes_rows_without_holding_them_and_leaves_no_setting(spark, lookup, tmp_path):
+    rows, settings = table(spark, "trade_records", [trade(), trade(None)] * 50).coalesce(1), spark.conf.getAll
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        labels.with_fate(rows, lookup).write.parquet(f"{tmp_path}/one_table")
+        trade_quarantine.run(rows, lookup, str(tmp_path))
+    one_table, both = (task["Peak Execution Memory"] for task in tasks if task["Output Metrics"]["Records Written"])
+    assert both == one_table
+    assert spark.conf.getAll == settings
+
+
 def test_quarantine_notices_rows_that_were_multiplied(spark, lookup, tmp_path):
     with pytest.raises(RuntimeError, match="differ from the input"):
         trade_quarantine.run(table(spark, "trade_records", [trade()]), lookup.union(lookup), str(tmp_path))

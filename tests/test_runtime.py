@@ -12,7 +12,7 @@ from herdline.jobs.reporting import reporting
 from herdline.operators.components import _batch_roots
 from herdline.operators.spatial.medians import _improver
 from herdline.runtime import workspace
-from herdline.runtime.session import session, tune_for_small_files
+from herdline.runtime.session import default_setting, session, tune_for_small_files
 from herdline.sources.trade_reports import _write_files
 
 
@@ -53,6 +53,18 @@ def test_settings_for_small_files_yield_to_the_users_own(spark):
     assert [tune_for_small_files(each).conf.get(setting) for each in (plain, chosen)] == ["1m", "9m"]
 
 
+def test_a_steps_setting_yields_to_the_users_own_and_ends_even_on_failure(spark):
+    setting, seen = "spark.sql.files.maxPartitionBytes", []
+    plain, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "9m")
+    for each in (plain, chosen):
+        with pytest.raises(OSError), default_setting(each, setting, "1m"):
+            seen.append(each.conf.get(setting))
+            raise OSError
+        seen.append(each.conf.get(setting, None))
+    assert seen == ["1m", None, "9m", "9m"]
+
+
 def test_a_command_leaves_the_callers_session_as_it_is(spark):
     before = spark.conf.getAll
     assert session().conf.getAll == before
