@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdline.runtime.session import default_setting
 from herdline.runtime.tasks import open_file_system, runs_in_tasks
 from herdline.sources.folders import Folder
 from herdline.sources.tables import TRADE_COLUMNS
@@ -34,6 +35,9 @@ _WIDER_TYPES = {"Period": "month", "Value ($)": "money"}
 ANIMAL_TYPES = ("Bovine", "Equine")
 FLOW_TYPES = ("Import", "Export")
 
+# Spark would send up to 64 MB of reports at once, and a Python worker holds several batches at a time.
+_BATCH_BYTES = 2**20
+
 
 class ReportSource(NamedTuple):
     """A report file, or a folder of them, and the tags of all its rows."""
@@ -97,7 +101,8 @@ def restore_reports(archive: DataFrame, folder: str, watched: bool = True) -> in
     """
     Folder(archive.sparkSession, folder).create()
     files = archive.where(F.isnotnull("content")).select("report_id", "animal_type", "flow_type", "content")
-    return files.mapInArrow(partial(_write_files, folder, watched), "report_id bigint").count()
+    with default_setting(archive.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+        return files.mapInArrow(partial(_write_files, folder, watched), "report_id bigint").count()
 
 
 def tag_folder(folder: str, animal_type: str, flow_type: str) -> str:
@@ -139,7 +144,7 @@ def _write_files(folder: str, watched: bool, batches: Iterator[pa.RecordBatch])
     files, root = open_file_system(folder)
     made = set()
     for batch in batches:
-        for report in batch.to_pylist():
+        for report, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
             place = tag_folder(root, report["animal_type"], report["flow_type"])
             if place not in made:
                 files.create_dir(place)
@@ -147,7 +152,7 @@ def _write_files(folder: str, watched: bool, batches: Iterator[pa.RecordBatch])
             target = f"{place}/{report['report_id']}.csv"
             draft = f"{place}/_{uuid.uuid4().hex}.draft" if watched else target
             with files.open_output_stream(draft) as stream:
-                stream.write(report["content"].encode())
+                stream.write(content.as_buffer())
             if watched:
                 files.move(draft, target)
         yield batch.select(["report_id"])

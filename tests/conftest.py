@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from herdline.sources import trade_reports
 from tests.awkward_tables import write_awkward_tables
 from tests.support import local_session, sample_dir, session_settings
 
@@ -18,6 +19,23 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def little_python_memory(spark, monkeypatch):
+    """In a session without a batch size of its own, fail any task that is handed over 2 MB of reports at once."""
+    write_files = trade_reports._write_files
+
+    def small(batch):
+        if batch.nbytes > 2 * 2**20:
+            raise MemoryError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def checking(folder, watched, batches):
+        return write_files(folder, watched, map(small, batches))
+
+    monkeypatch.setattr(trade_reports, "_write_files", checking)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     """A folder of tiny tables that are mostly corner cases."""

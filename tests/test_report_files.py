@@ -104,3 +104,11 @@ def test_restored_files_are_exact_and_restoring_again_adds_none(spark, tmp_path)
         assert trade_reports.restore_reports(archive, str(folder)) == 1
     assert [(path.name, path.read_bytes()) for path in folder.glob("*/*/*")] == [("-5.csv", content.encode())]
     assert_same_rows(trade_reports.read_report_folder(spark, str(folder)), [(-5, *ROW, "Bovine", "Export")])
+
+
+def test_an_archive_is_restored_a_few_reports_at_a_time(spark, tmp_path, little_python_memory):
+    long_report, settings = report(*[LINE] * 4000), spark.conf.getAll
+    archive = table(spark, "trade_reports", [*[long_report] * 60, report(content="")]).coalesce(1)
+    assert trade_reports.restore_reports(archive, str(tmp_path)) == 61
+    assert sorted(path.read_text() for path in tmp_path.glob("*/*/*")) == ["", *[long_report["content"]] * 60]
+    assert spark.conf.getAll == settings
