@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from herdline.functions.keys import series_id
 from herdline.operators.rows import sums, total
-from herdline.runtime.hints import computed_side
+from herdline.runtime.hints import computed_side, task_count
 from herdline.runtime.workspace import scratch_table
 from herdline.settings import WINDOW, AnalysisWindow
 
@@ -24,9 +24,13 @@ def training_table(kept: DataFrame, window: AnalysisWindow = WINDOW) -> DataFram
     """
     series, month_no, now = ["series_id", *_MARKET], window.month_no("period"), F.col("now")
     known_after = F.least(F.greatest(month_no, window.month_no("received_at")), F.lit(window.months))
-    arrivals = kept.groupBy(
-        series_id().alias("series_id"), *_MARKET, month_no.alias("month_no"), known_after.alias("known_after")
-    ).agg(*sums("value", "quantity"))
+    arrivals = scratch_table(
+        kept.groupBy(
+            series_id().alias("series_id"), *_MARKET, month_no.alias("month_no"), known_after.alias("known_after")
+        ).agg(*sums("value", "quantity"))
+    )
+    # Each arrival is repeated for every later month, so the tasks are sized by the rows that this makes.
+    (repeats,) = arrivals.agg(total(window.months - F.col("month_no"))).first()
 
     def known(measure: str) -> Column:
         return F.sum(F.when(F.col("known_after") < now, F.col(measure))).alias(measure)
@@ -34,7 +38,7 @@ def training_table(kept: DataFrame, window: AnalysisWindow = WINDOW) -> DataFram
     age, quantity = now - F.col("month_no"), F.col("quantity")
     table = scratch_table(
         # A series now has at most a row for each two months, and all further steps stay in its partition.
-        arrivals.repartition("series_id")
+        arrivals.repartition(task_count(kept.sparkSession, repeats), "series_id")
         .withColumn("now", F.explode(F.sequence("month_no", F.lit(window.months - 1))))
         .where(now >= _YEAR)
         .groupBy(*series, "now", "month_no")

@@ -1,6 +1,8 @@
 """Steering Spark where it cannot see the cost or the size of a step. None of this changes a result."""
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdline.runtime.workspace import scratch_table
@@ -9,6 +11,9 @@ from herdline.runtime.workspace import scratch_table
 BROADCAST_BYTES = 8 * 2**20
 BYTES_PER_CORE = 8 * 2**20
 
+# Between these bounds, a task that must hold its rows gets one core's share of them.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 500_000
+
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a table for broadcast if its statistics show it to be at most ``BROADCAST_BYTES``.
@@ -33,6 +38,12 @@ def spread_if_small(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(cores, key) if _size_in_bytes(df) < cores * BYTES_PER_CORE else df
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """How many tasks a step needs that holds this many rows in memory. Spark would go by their packed bytes."""
+    for_all_cores = min(spark.sparkContext.defaultParallelism, rows // MIN_TASK_ROWS)
+    return max(math.ceil(rows / MAX_TASK_ROWS), for_all_cores, 1)
+
+
 def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
 

@@ -3,13 +3,15 @@
 import math
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from herdline.commodities import lookup_table
 from herdline.operators.census import figures, herds, withheld
 from herdline.operators.spatial.adjacency import hot_spots
 from herdline.operators.trade import features, gravity, markets, quality, timeseries
 from herdline.operators.trade.labels import kept_rows
 from tests.builders import LABELS, box, county, figure, month, table, trade
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, task_metrics
 
 
 def kept(spark, rows):
@@ -124,3 +126,11 @@ def test_a_late_row_is_a_target_at_once_but_a_feature_only_after_it_arrives(spar
     expected = [(0, 0, 1, 1, 9, 10.0, 4), (0, 2, 0, 2, 10, 20.0, 0)]
     expected += [(0, 0, 0, 2, 10, 20.0, 0), (0, 4, 0, 6, 14, 30.0, 0)]
     assert_same_rows(found.drop("series_id"), [(month(number), *row) for number, row in enumerate(expected, start=12)])
+
+
+def test_few_trade_rows_that_make_many_training_rows_are_shared_among_tasks(spark, tmp_path):
+    states = F.explode(F.sequence(F.lit(1), F.lit(20_000)).cast("array<string>"))
+    rows = kept(spark, [trade(month(11))]).withColumn("state", states)
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        assert features.training_table(rows).count() == 20_000 * 48
+    assert max(task["Output Metrics"]["Records Written"] for task in tasks) <= 500_000
