@@ -17,14 +17,14 @@ from herdline import cli
 from herdline.commodities import lookup_table
 from herdline.jobs.stores import CensusStore, ReportStore, SeriesStore, deliveries_by_year
 from herdline.operators.trade.labels import kept_rows
-from herdline.plans import census_records_sql, inputs, streams_sql, trade_reports_sql
+from herdline.plans import census_records_sql, inputs, streams, streams_sql, trade_reports_sql
 from herdline.sources.folders import Folder
 from herdline.sources.stored_table import StoredTable
 from herdline.sources.tables import read_table, stream_table, table_path
 from herdline.sources.trade_reports import restore_reports, stream_report_folder
 from herdline.streaming.census import LiveStateHerds
 from herdline.streaming.trade import LiveSeries, QualityMonitor, TradeLanding, UnmappedWatch
-from tests.builders import LABELS, figure, report, table, trade
+from tests.builders import LABELS, figure, report, table, trade, write_table
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 
 
@@ -215,3 +215,12 @@ def test_report_files_count_once_across_restarts_however_old(spark, tmp_path, da
         backdate(path, years=1)
     cli.main(["watch-reports", inbox, store, "--lookup", table_path(data_dir, "commodity_lookup")])
     assert_matches_sql(job.read(), streams_sql.STREAM_REPORT_SERIES_SQL, data_dir)
+
+
+def test_the_report_stream_is_fed_a_few_reports_at_a_time(spark, tmp_path, little_python_memory):
+    count = 8 * spark.sparkContext.defaultParallelism
+    reports = [report("2020-01-01,B,Idaho,100,2", " " * 400_000)] * count
+    write_table(tmp_path / "trade_reports.parquet", "trade_reports", reports)
+    write_table(tmp_path / "commodity_lookup.parquet", "commodity_lookup", [{"commodity": "B", "commodity_label": "b"}])
+    expected = (date(2020, 1, 1), "Idaho", "Bovine", "Export", "b", 100 * count, 2 * count, count, 50.0)
+    assert_same_rows(streams.stream_report_series(spark, str(tmp_path)), [expected])
