@@ -7,7 +7,7 @@ from herdline.jobs.reporting import report, reported_failure
 from herdline.operators.trade import labels
 from herdline.operators.trade.quality import partner_variants
 from herdline.operators.trade.suggestions import sure_corrections
-from herdline.runtime.hints import computed_side
+from herdline.runtime.hints import bounded_distinct, computed_side
 from herdline.sources.sinks import write_parquet
 
 
@@ -25,7 +25,7 @@ def run(trade: DataFrame, lookup: DataFrame, output_dir: str, max_edits: int = 2
         "state": partner_variants(trade).select("state", "usual_spelling"),
         "commodity": sure_corrections(unmapped, lookup, max_edits),
     }
-    repaired = trade.distinct()
+    repaired = bounded_distinct(trade)
     for name, pairs in replacements.items():
         changes = {name: F.coalesce("better", name), f"{name}_before": F.when(F.isnotnull("better"), F.col(name))}
         repaired = repaired.join(computed_side(pairs.toDF(name, "better")), name, "left")

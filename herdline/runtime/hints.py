@@ -1,6 +1,8 @@
 """Steering Spark where it cannot see the cost or the size of a step. None of this changes a result."""
 
 import math
+from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +46,34 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / MAX_TASK_ROWS), for_all_cores, 1)
 
 
+def bounded_distinct(df: DataFrame, group: Column | None = None, sizes: Mapping[int, int] | None = None) -> DataFrame:
+    """``distinct`` for rows that are mostly unique, in one shuffle to tasks of at most about ``MAX_TASK_ROWS``.
+
+    Spark would first hold each whole split in a hash table, which saves next to nothing, and then share the rows
+    among a fixed number of tasks. Rows that agree on the integer ``group`` go to as few tasks as they need.
+    ``sizes`` is ``group_sizes`` of these rows or of more, if the caller has it already.
+    """
+    group = F.lit(0) if group is None else group
+    sizes = group_sizes(df, group) if sizes is None else sizes
+    if not sizes:
+        return df.distinct()
+    *starts, count = accumulate(sizes.values(), initial=0)
+    tasks = task_count(df.sparkSession, count)
+
+    def of_group(values: list[int]) -> Column:
+        return F.try_element_at(F.map_from_arrays(F.lit(list(sizes)), F.lit(values)), group)
+
+    # The groups lie end to end on a line that is cut into tasks. Equal rows fall on the same place.
+    place = of_group(starts) + F.pmod(F.xxhash64("*"), of_group(list(sizes.values())))
+    dealt = df.withColumn("_task", (place / (count / tasks)).cast("int"))
+    return dealt.repartitionById(tasks, "_task").distinct().drop("_task")
+
+
+def group_sizes(df: DataFrame, group: Column) -> dict[int, int]:
+    """The number of rows for each value of a non-null integer expression with few distinct values, in their order."""
+    return dict(sorted(df.select(group.alias("group")).groupBy("group").count().collect()))
+
+
 def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are computed exactly once per row.
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from herdline.runtime.hints import bounded_distinct, group_sizes
 from herdline.sources.folders import Folder
 from herdline.sources.sinks import unsorted_writes
 
@@ -98,14 +99,14 @@ class StoredTable:
     def append_unseen(self, delivery: str, rows: DataFrame, key: str) -> None:
         """Add the distinct rows whose ``key`` is not in the table yet, in one write.
 
-        Only the partitions that the rows fall in are searched. Finding those takes a pass over their columns.
+        Only the partitions that the rows fall in are searched. Finding those takes a pass over their columns,
+        which also tells how many tasks each of them needs.
         """
         if version := self._before(delivery):
-            touched = version.partitions
-            if len(touched) > 1:
-                touched = [f"part={part}" for (part,) in rows.select(self._partition).distinct().collect()]
-            unseen = rows.join(self._read(version.folders(touched)).select(key), key, "left_anti")
-            self._commit(version, delivery, self._write(unseen.distinct()))
+            sizes = group_sizes(rows, self._partition)
+            seen = self._read(version.folders(f"part={part}" for part in sizes)).select(key)
+            unseen = bounded_distinct(rows.join(seen, key, "left_anti"), self._partition, sizes)
+            self._commit(version, delivery, self._write(unseen, is_balanced=True))
 
     def merge(self, delivery: str, changes: DataFrame, combine: Combine) -> None:
         """Insert and update, rewriting only the partitions that the changes fall in.
@@ -155,11 +156,11 @@ class StoredTable:
         rows = source._read(changes.values()).unionByName(self._read(version.folders(changes)))
         return self._write(combine(rows)) if changes else {}
 
-    def _write(self, rows: DataFrame) -> Folders:
+    def _write(self, rows: DataFrame, is_balanced: bool = False) -> Folders:
         """Write rows to new folders, which are not part of the table until they are committed."""
         write = uuid.uuid4().hex
         rows = rows.to(self._schema).withColumn("part", self._partition)
-        if self._rebalance:
+        if self._rebalance and not is_balanced:
             rows = rows.hint("rebalance", "part")
         with unsorted_writes(rows.sparkSession):
             rows.write.partitionBy("part").parquet(f"{self._data}/{write}")

@@ -9,6 +9,7 @@ from herdline.jobs.stores import SeriesStore
 from herdline.operators.rows import sums, total
 from herdline.operators.trade.labels import kept_rows, unmapped_rows
 from herdline.operators.trade.quality import daily_quality
+from herdline.runtime.session import default_setting
 from herdline.runtime.workspace import checkpointed
 from herdline.settings import WINDOW, AnalysisWindow
 from herdline.sources.stored_table import StoredTable
@@ -44,6 +45,11 @@ class TradeLanding(StreamingJob):
         month = F.year("received_at") * 100 + F.month("received_at")
         self.records = StoredTable(spark, f"{self.folder}/records", SCHEMAS["trade_records"], month, rebalance=True)
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        # A backlog is shuffled to many tasks, and for that Spark buffers each split's rows unpacked.
+        with default_setting(stream.sparkSession, "spark.sql.files.maxPartitionBytes", "32m"):
+            return super().catch_up(stream)
+
     def apply(self, batch: DataFrame, number: int) -> None:
         self.records.append_unseen(str(number), batch, "record_id")
 

@@ -25,7 +25,7 @@ from herdline.sources.trade_reports import restore_reports, stream_report_folder
 from herdline.streaming.census import LiveStateHerds
 from herdline.streaming.trade import LiveSeries, QualityMonitor, TradeLanding, UnmappedWatch
 from tests.builders import LABELS, figure, report, table, trade, write_table
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, task_metrics
 
 
 @contextmanager
@@ -146,6 +146,18 @@ def test_a_batch_with_copies_is_written_once_and_its_log_file_does_not_repeat_th
     assert second == third
 
 
+def test_a_crowded_month_is_landed_in_one_shuffle_and_no_task_holds_all_of_it(spark, tmp_path):
+    ids = F.explode(F.sequence(F.lit(1), F.lit(510_000)))
+    rows = table(spark, "trade_records", [trade(quantity=None)]).withColumn("record_id", ids)
+    job = TradeLanding(spark, str(tmp_path))
+    with task_metrics(spark, tmp_path / "log") as tasks:
+        job.apply(rows.withColumn("record_id", F.col("record_id") % 505_000), 0)
+    assert job.records.read().count() == 505_000
+    shuffles = [task for task in tasks if task["Shuffle Write Metrics"]["Shuffle Records Written"] > 1]
+    assert [task["Peak Execution Memory"] for task in shuffles] == [0]
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 300_000
+
+
 def backdate(path: Path, years: int) -> None:
     """Make a file look as if it was moved in from an old archive."""
     os.utime(path, (time.time() - years * 366 * 86400,) * 2)
