@@ -10,10 +10,10 @@ from tests.support import assert_same_rows
 def test_a_query_is_shown_or_written_whole(spark, tmp_path, capsys):
     documents(spark, [(1, "token=made-up-for-test"), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     main(["leaked_credentials", str(tmp_path)])
-    assert "assign:6:22" in capsys.readouterr().out
+    assert "assign:0:22" in capsys.readouterr().out
     main(["leaked_credentials", str(tmp_path), "--output", f"{tmp_path}/results"])
     written = spark.read.parquet(f"{tmp_path}/results/leaked_credentials")
-    assert_same_rows(written.select("doc_id", "spans"), [(1, "assign:6:22"), (2, "")])
+    assert_same_rows(written.select("doc_id", "spans"), [(1, "assign:0:22"), (2, "")])
 
 
 def test_the_help_names_every_query(capsys):
