@@ -39,3 +39,20 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
         yield
     finally:
         spark.conf.unset(name)
+
+
+@contextmanager
+def limited_setting(spark: SparkSession, name: str, max_bytes: int) -> Iterator[None]:
+    """Hold a size to at most ``max_bytes`` inside the block, even if the user chose more. It is put back afterwards."""
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name)) <= max_bytes:
+        yield
+        return
+    chosen = spark.conf.get(name, None)
+    spark.conf.set(name, str(max_bytes))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, chosen)

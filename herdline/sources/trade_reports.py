@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdline.runtime.session import default_setting
+from herdline.runtime.session import limited_setting
 from herdline.runtime.tasks import open_file_system, runs_in_tasks
 from herdline.sources.folders import Folder
 from herdline.sources.tables import TRADE_COLUMNS
@@ -101,7 +101,7 @@ def restore_reports(archive: DataFrame, folder: str, watched: bool = True) -> in
     """
     Folder(archive.sparkSession, folder).create()
     files = archive.where(F.isnotnull("content")).select("report_id", "animal_type", "flow_type", "content")
-    with default_setting(archive.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+    with limited_setting(archive.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES):
         return files.mapInArrow(partial(_write_files, folder, watched), "report_id bigint").count()
 
 

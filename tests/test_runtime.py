@@ -12,7 +12,7 @@ from herdline.jobs.reporting import reporting
 from herdline.operators.components import _batch_roots
 from herdline.operators.spatial.medians import _improver
 from herdline.runtime import workspace
-from herdline.runtime.session import default_setting, session, tune_for_small_files
+from herdline.runtime.session import default_setting, limited_setting, session, tune_for_small_files
 from herdline.sources.trade_reports import _write_files
 
 
@@ -65,6 +65,17 @@ def test_a_steps_setting_yields_to_the_users_own_and_ends_even_on_failure(spark)
     assert seen == ["1m", None, "9m", "9m"]
 
 
+@pytest.mark.parametrize(("chosen", "inside"), [(None, "1048576"), ("256MB", "1048576"), ("64k", "64k")])
+def test_a_steps_limit_lowers_only_larger_sizes_and_ends_even_on_failure(spark, chosen, inside):
+    setting, own = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    if chosen:
+        own.conf.set(setting, chosen)
+    with pytest.raises(OSError), limited_setting(own, setting, 2**20):
+        assert own.conf.get(setting) == inside
+        raise OSError
+    assert own.conf.get(setting, None) == chosen
+
+
 def test_a_command_leaves_the_callers_session_as_it_is(spark):
     before = spark.conf.getAll
     assert session().conf.getAll == before

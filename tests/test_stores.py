@@ -25,7 +25,7 @@ from herdline.sources.trade_reports import restore_reports, stream_report_folder
 from herdline.streaming.census import LiveStateHerds
 from herdline.streaming.trade import LiveSeries, QualityMonitor, TradeLanding, UnmappedWatch
 from tests.builders import LABELS, figure, report, table, trade, write_table
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, task_metrics
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, session_settings, task_metrics
 
 
 @contextmanager
@@ -236,3 +236,15 @@ def test_the_report_stream_is_fed_a_few_reports_at_a_time(spark, tmp_path, littl
     write_table(tmp_path / "commodity_lookup.parquet", "commodity_lookup", [{"commodity": "B", "commodity_label": "b"}])
     expected = (date(2020, 1, 1), "Idaho", "Bovine", "Export", "b", 100 * count, 2 * count, count, 50.0)
     assert_same_rows(streams.stream_report_series(spark, str(tmp_path)), [expected])
+
+
+def test_the_report_stream_is_fed_a_few_reports_even_if_the_session_allows_many(spark, tmp_path, little_python_memory):
+    count = 8 * spark.sparkContext.defaultParallelism
+    reports = [report("2020-01-01,B,Idaho,100,2", " " * 400_000)] * count
+    write_table(tmp_path / "trade_reports.parquet", "trade_reports", reports)
+    write_table(tmp_path / "commodity_lookup.parquet", "commodity_lookup", [{"commodity": "B", "commodity_label": "b"}])
+    expected = (date(2020, 1, 1), "Idaho", "Bovine", "Export", "b", 100 * count, 2 * count, count, 50.0)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with session_settings(spark, {setting: "64m"}):
+        assert_same_rows(streams.stream_report_series(spark, str(tmp_path)), [expected])
+        assert spark.conf.get(setting) == "64m"
