@@ -1,11 +1,26 @@
 """The Spark session of the command lines, and settings that hold for a single step."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+@dataclass
+class _Hold:
+    """A setting that blocks rely on: the user's own value, if any, and how many of the blocks are open."""
+
+    chosen: str | None
+    blocks: int = 0
+    is_changed: bool = False
+
+
+_holds: dict[tuple[object, str], _Hold] = {}
+_holds_lock = threading.Lock()
+
+
 def session() -> SparkSession:
     """The active session as it is, or else a new one that is tuned for folders of reports."""
     active = SparkSession.getActiveSession()
@@ -28,31 +43,39 @@ def tune_for_small_files(spark: SparkSession) -> SparkSession:
     return spark
 
 
-@contextmanager
-def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def default_setting(spark: SparkSession, name: str, value: str) -> AbstractContextManager[None]:
     """Apply a setting to what runs inside the block, unless the user has chosen one. It is gone afterwards."""
-    if spark.conf.get(name, None) is not None:
-        yield
-        return
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(name)
+    return _held_setting(spark, name, value, lambda: spark.conf.get(name, None) is None)
 
 
-@contextmanager
-def limited_setting(spark: SparkSession, name: str, max_bytes: int) -> Iterator[None]:
+def limited_setting(spark: SparkSession, name: str, max_bytes: int) -> AbstractContextManager[None]:
     """Hold a size to at most ``max_bytes`` inside the block, even if the user chose more. It is put back afterwards."""
-    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name)) <= max_bytes:
-        yield
-        return
-    chosen = spark.conf.get(name, None)
-    spark.conf.set(name, str(max_bytes))
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    return _held_setting(spark, name, str(max_bytes), lambda: as_bytes(spark.conf.get(name)) > max_bytes)
+
+
+@contextmanager
+def _held_setting(spark: SparkSession, name: str, value: str, is_needed: Callable[[], bool]) -> Iterator[None]:
+    """Change a setting if needed, and put it back when the last block on any thread of the session has ended.
+
+    Spark reads some settings both when it plans a write and when it runs it, and fails if they change in between.
+    """
+    key = (spark._jsparkSession, name)
+    with _holds_lock:
+        hold = _holds.get(key) or _Hold(spark.conf.get(name, None))
+        if is_needed():
+            spark.conf.set(name, value)
+            hold.is_changed = True
+        hold.blocks += 1
+        _holds[key] = hold
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, chosen)
+        with _holds_lock:
+            hold.blocks -= 1
+            if not hold.blocks:
+                del _holds[key]
+                if hold.is_changed and hold.chosen is None:
+                    spark.conf.unset(name)
+                elif hold.is_changed:
+                    spark.conf.set(name, hold.chosen)

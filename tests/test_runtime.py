@@ -3,6 +3,7 @@
 import logging
 import subprocess
 import sys
+from contextlib import ExitStack
 from unittest import mock
 
 import pytest
@@ -76,6 +77,17 @@ def test_a_steps_limit_lowers_only_larger_sizes_and_ends_even_on_failure(spark,
     assert own.conf.get(setting, None) == chosen
 
 
+@pytest.mark.parametrize(("step", "value"), [(default_setting, "1024"), (limited_setting, 1024)])
+def test_a_setting_lasts_until_the_last_of_overlapping_steps_ends(spark, step, value):
+    setting, own = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession()
+    with ExitStack() as first:
+        first.enter_context(step(own, setting, value))
+        with step(own, setting, value):
+            first.close()
+            assert own.conf.get(setting, None) == "1024"
+    assert own.conf.get(setting, None) is None
+
+
 def test_a_command_leaves_the_callers_session_as_it_is(spark):
     before = spark.conf.getAll
     assert session().conf.getAll == before
