near_copy_classes: screen texts by parts of their shingle sets

Symptom: Shuffle grew faster than the corpus, and the first step, which sets aside texts without a near copy, gets weaker as fewer shingles are unique.
Evidence: At 0.10 and 0.51 GB the query shuffled 309 and 1,707 MB (power 1.06) in 51 and 220 CPU seconds. The first step alone went from 104 to 639 MB, read and shingled every text twice, and let 39,775 sets through, of which 12,240 link.
Fix: At thresholds from 6/7 up, count hashes of whole parts of a set, which stay unique in a large corpus, and store them in the first pass. The token counts of the remaining sets are no longer marked for broadcast, so that their shrinking does not move them into every task's memory. Groups and their unions still find every link, and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 860 -> 595 s, shuffle 1.84 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 1.99 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 109 MB; at 6 GB of input CPU 4745 -> 3204 s, shuffle 23.77 -> 13.26 GB, spill 2.47 -> 0.00 GB, read 35.14 -> 23.99 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 1074 -> 537 MB; with hot keys, at 0.6 GB of input CPU 617 -> 673 s, shuffle 0.71 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.78 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 105 -> 311 MB.

@@ -4,7 +4,7 @@ Similar sets are put into groups, and each group's token union is stored. A set
 group only if enough of it lies in that union, so only such groups are opened. See Li, Yu and Koudas, "LES3:
 learning-based exact set similarity search" (2021). On Spark the steps are:
 
-1. Equal sets become one, and sets that lack too much even of the union of all others are set aside.
+1. Equal sets become one, and sets with too many parts or tokens that no other set has are set aside.
 2. Each remaining set is anchored at a token that is typical of it. Sets with one anchor form groups of bounded size.
 3. The matrix is read at the rarest tokens of each group's members, which finds the groups that they could match.
 4. There each member's overlap with the group's union is bounded, and the group is opened for those that qualify.
@@ -26,13 +26,18 @@ from herdline.llm.columns import Carried, column
 from herdline.llm.shingles import shingle_sets
 from herdline.operators.components import connected_components, lowest_connected
 from herdline.runtime.hints import broadcast_if_small, computed_side
+from herdline.runtime.session import limited_setting
 from herdline.runtime.tasks import runs_in_tasks
 from herdline.runtime.workspace import numbered, scratch_table
 
 # A set weighs this much beyond its tokens, which bounds the number of short sets in a group.
 _SET_WEIGHT = 128
-# The first step looks at this share of all tokens, beyond the share that a match may lack.
+# The screen by tokens looks at this share of them, beyond the share that a match may lack.
 _SCREEN_MARGIN = 0.17
+# From this threshold up, a set has fewer parts than that screen has tokens. Further down, parts get ever smaller.
+_PARTS_FROM = Fraction(6, 7)
+# A task holds all parts of its split while it counts them, at many times their size on disk.
+_PARTS_SPLIT_BYTES = 8 * 2**20
 # Up to this many groups of one anchor, opening all for each other costs less than a second pass.
 _FEW_GROUPS = 16
 # Tokens that are compared in one matrix product.
@@ -76,13 +81,16 @@ def similarity_classes(
     ``group_tokens`` is the weight of a group; it bounds a task's memory and does not affect the result.
     """
     texts = docs.select(column(id_column).alias("id"), column(text).alias("text"))
-    rows = scratch_table(shingle_sets(texts, similarity.width, ["id"], share=0).drop("tokens"))
-    sets = scratch_table(
-        rows.where(F.col("size") > 0)
-        .groupBy("fingerprint", "size")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    )
-    suspects = _suspects(texts, sets, similarity)
+    if similarity.ratio >= _PARTS_FROM:
+        rows = shingle_sets(texts, similarity.width, ["id"], share=0, parts_for=similarity.ratio)
+        rows = numbered(rows.drop("tokens"))
+        sets = _distinct_sets(rows, "row", "max_private")
+        kept = _screen_by_parts(rows, sets)
+    else:
+        rows = scratch_table(shingle_sets(texts, similarity.width, ["id"], share=0).drop("tokens"))
+        sets = _distinct_sets(rows)
+        kept = _screen_by_tokens(texts, sets, similarity)
+    suspects = _suspects(texts, kept, similarity)
     forest = _forest(_anchored(suspects, similarity.ratio), similarity.ratio, group_tokens, count_links)
 
     partners = forest.groupBy("set").agg(F.sum("partners").alias("partners"))
@@ -133,8 +141,38 @@ def _at_least(share: Fraction, size: Column) -> Column:
     return F.call_function("div", size * share.numerator + (share.denominator - 1), F.lit(share.denominator))
 
 
-def _suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct sets that may have a partner, stored with their ``tokens`` and a number, ``set``.
+def _distinct_sets(rows: DataFrame, *least: str) -> DataFrame:
+    """One stored row for each set that is not empty, with its ``first_id``, its ``copies`` and the ``least`` values."""
+    return scratch_table(
+        rows.where(F.col("size") > 0)
+        .groupBy("fingerprint", "size")
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), *(F.min(name).alias(name) for name in least))
+    )
+
+
+def _screen_by_parts(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """The distinct sets that may have a partner, as few enough of their ``parts`` are theirs alone.
+
+    The larger a corpus, the more of a text's shingles also occur somewhere else. A part holds several shingles from
+    all over the text, so it stays unique unless another text is much like this one.
+    """
+    holders = (
+        rows.select("row", F.explode("parts").alias("part"))
+        .groupBy("part")
+        .agg(F.min("row").alias("row"), F.count("*").alias("copies"))
+    )
+    # A part is private to the set of its first row if it occurs just as often as that set does.
+    private = holders.groupBy("row", "copies").agg(F.count("*").alias("private"))
+    with limited_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes", _PARTS_SPLIT_BYTES):
+        return computed_side(
+            sets.join(private, ["row", "copies"], "left")
+            .where(F.zeroifnull("private") <= F.col("max_private"))
+            .select("fingerprint", "first_id", "copies")
+        )
+
+
+def _screen_by_tokens(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The distinct sets that may have a partner, as few enough of their tokens are theirs alone.
 
     A token that no other set has is missing from every union. To prove that a set has too many of those, it
     mostly suffices to look at part of the range of hashes; any set for which it does not suffice is kept.
@@ -151,12 +189,16 @@ def _suspects(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         .groupBy("owner")
         .agg(F.count("*").alias("private"))
     )
-    kept = computed_side(
+    return computed_side(
         sets.select("*", owner)
         .join(private, "owner", "left")
         .where(F.col("size") - F.zeroifnull("private") >= _at_least(similarity.ratio, F.col("size")))
         .select("fingerprint", "first_id", "copies")
     )
+
+
+def _suspects(texts: DataFrame, kept: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that a screen has kept, stored with their ``tokens`` and a number, ``set``."""
     their_texts = texts.join(kept, F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
     their_sets = shingle_sets(their_texts, similarity.width, []).dropDuplicates(["fingerprint"])
     return numbered(their_sets.join(kept, "fingerprint"), "set")
@@ -169,7 +211,8 @@ def _anchored(sets: DataFrame, ratio: Fraction) -> DataFrame:
     it, as neither their own edits nor phrases that all texts use are among those.
     """
     tokens = sets.select("set", F.explode("tokens").alias("token"))
-    shared = computed_side(tokens.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
+    # No broadcast is asked for: this table grows with the corpus, and is far larger in memory than on disk.
+    shared = scratch_table(tokens.groupBy("token").agg(F.count("*").alias("holders")).where(F.col("holders") > 1))
     median = F.col("median")
     typical = F.filter("ranked", lambda each: each.holders.between(median / 2, median * 2))
     return scratch_table(

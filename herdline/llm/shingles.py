@@ -1,6 +1,7 @@
 """Texts as sets of hashed word shingles."""
 
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
@@ -15,28 +16,65 @@ from herdline.runtime.tasks import runs_in_tasks
 
 _FOLDING = word_folding(b" \t\n\v\f\r")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+# Parts for each token in which a similar set may differ. The surplus allows for empty parts and chance matches.
+_PARTS_PER_DIFFERENCE = 1.125
 
 
-def shingle_sets(docs: DataFrame, width: int, keep: Sequence[str], share: float = 1.0, text: str = "text") -> DataFrame:
+def shingle_sets(
+    docs: DataFrame,
+    width: int,
+    keep: Sequence[str],
+    share: float = 1.0,
+    text: str = "text",
+    parts_for: Fraction | None = None,
+) -> DataFrame:
     """The columns ``keep``, and of each text's distinct shingles their ``size``, ``fingerprint`` and ``tokens``.
 
     Words lie between ASCII white space, with A to Z lower-cased. A shingle is ``width`` words in a row, or all
     words of a shorter text. A null text or one without words has none. A token is a shingle's 64-bit hash, and the
     fingerprint a 128-bit hash of the whole set. ``tokens`` holds those in the lowest ``share`` of all hashes.
+
+    ``parts_for``, a Jaccard index, adds ``parts``, the hashes of the parts that the set is cut into. Any set that
+    reaches this index with it has all but ``max_private`` of them too.
     """
     schema = "size bigint, fingerprint binary, tokens array<bigint>"
-    return map_texts(docs, text, partial(_sets, width, share), schema, keep)
+    if parts_for:
+        schema += ", parts array<bigint>, max_private bigint"
+    return map_texts(docs, text, partial(_sets, width, share, parts_for), schema, keep)
 
 
 @runs_in_tasks
-def _sets(width: int, share: float, texts: pa.Array) -> list:
+def _sets(width: int, share: float, parts_for: Fraction | None, texts: pa.Array) -> list:
     words = split_words(texts, _FOLDING)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, as_list(words.vocabulary)), np.uint64)[words.ids]
     sets = [_distinct_shingles(hashes[start:stop], width) for start, stop in pairwise(words.bounds.tolist())]
     sizes, tokens = np.array([len(each) for each in sets]), np.concatenate(sets)
     wanted = np.flatnonzero(tokens >> 32 < round(share * 2**32))
     listed = pa.ListArray.from_arrays(np.searchsorted(wanted, bounds_of(sizes)), tokens[wanted].view(np.int64))
-    return [sizes, [xxhash.xxh3_128_digest(each.tobytes()) for each in sets], listed]
+    columns = [sizes, [xxhash.xxh3_128_digest(each.tobytes()) for each in sets], listed]
+    if parts_for:
+        columns.extend(zip(*(_parts(each, parts_for) for each in sets)))
+    return columns
+
+
+def _parts(tokens: np.ndarray, ratio: Fraction) -> tuple[np.ndarray, int]:
+    """The hashes of a set's parts, and how many of them a set with a Jaccard index of at least ``ratio`` can lack.
+
+    A part is the tokens in one of some equal ranges of hashes. Two such sets differ in at most ``1 / ratio - 1``
+    times the smaller one's size, and each differing token changes one part. Both must be cut alike, so the number of
+    ranges goes by the next power of two above that size, and a set is cut once for each power that this can be.
+    """
+    size, common, differing = len(tokens), ratio.numerator, ratio.denominator - ratio.numerator
+    smallest_partner = -(-size * ratio.numerator // ratio.denominator)
+    places = (tokens >> 32).view(np.int64)
+    cuts, least_shared = [], size
+    for power in range(smallest_partner.bit_length(), size.bit_length() + 1):
+        sums = np.zeros(int(2**power * differing / common * _PARTS_PER_DIFFERENCE) + 1, np.uint64)
+        np.add.at(sums, (places * len(sums)) >> 32, tokens)
+        cuts.append(sums[sums != 0] + power)
+        least_shared = min(least_shared, len(cuts[-1]) - min(size, 2**power) * differing // common)
+    parts = np.concatenate(cuts).view(np.int64)
+    return parts, len(parts) - least_shared
 
 
 def _distinct_shingles(words: np.ndarray, width: int) -> np.ndarray:

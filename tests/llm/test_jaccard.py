@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from herdline.llm import jaccard
+from herdline.llm import jaccard, shingles
 from herdline.llm.jaccard import Similarity, drop_near_copies, similarity_classes
 from tests.llm.corpus import CLASHING, documents, edited, prose, with_clashes
 from tests.support import assert_same_rows, physical_plan
@@ -82,6 +82,49 @@ def test_a_large_family_needs_about_one_visit_per_group(spark, monkeypatch):
     assert all(100 < groups and routes < 2 * groups for routes, groups in visits)
 
 
+def test_texts_of_common_shingles_are_set_aside_before_grouping(spark, monkeypatch):
+    # Made-up texts of so few different words that, as in a vast corpus, every shingle is also in other texts.
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices("abcdefghijklmnop", k=rng.randint(100, 400))) for _ in range(300)]
+    rows = list(enumerate([*texts, edited(rng, texts[0], 1), *texts[1:100]]))
+    suspects, anchored = [], jaccard._anchored
+
+    def counting(sets, ratio):
+        suspects.append(sets.count())
+        return anchored(sets, ratio)
+
+    monkeypatch.setattr(jaccard, "_anchored", counting)
+    found = similarity_classes(documents(spark, rows), Similarity(3, 0.9))
+    assert_same_rows(found.select("doc_id", "component_id"), [(number, number % 300) for number, _ in rows])
+    assert suspects[0] < 15
+
+
+@pytest.mark.parametrize("ratio", [Fraction(1, 3), Fraction(6, 7), Fraction(9, 10), Fraction(99, 100), Fraction(1)])
+def test_sets_on_the_threshold_share_enough_parts(ratio):
+    rng = np.random.default_rng(5)
+    for union in [*range(1, 300), *range(1000, 1200)]:
+        differing = int(union * (1 - ratio))
+        # Evenly spaced differences change as many parts as they can.
+        spaced = np.linspace(0, union - 1, differing).astype(int)
+        tokens = np.sort(rng.integers(2**64, size=union, dtype=np.uint64))
+        for cut in {0, differing // 2}:
+            pair = [shingles._parts(np.delete(tokens, gone), ratio) for gone in (spaced[:cut], spaced[cut:])]
+            for (parts, max_private), (others, _) in itertools.permutations(pair):
+                assert len(set(parts) - set(others)) <= max_private
+
+
+@pytest.mark.parametrize("threshold", [0.9, 1.0])
+def test_odd_rows_at_a_high_threshold(spark, many_partitions, threshold):
+    rng = random.Random(6)
+    one, two, three = (prose(rng, 130) for _ in range(3))
+    repeated = [(1, one), (1, one), (1, one.upper()), (1, two), (2, f"{one} more"), (2, f"{one} more")]
+    nameless = [(None, f"{two} more"), (None, three), (None, f"{three} more"), (None, None)]
+    rows = [*repeated, *nameless, (3, None), (4, ""), (4, ""), (5, " \n"), (6, "word"), (7, "WORD")]
+    similarity = Similarity(3, threshold)
+    assert_same_rows(similarity_classes(documents(spark, rows), similarity, True), brute_force(rows, similarity))
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_a_group_stays_closed_if_its_union_lacks_too_much(monkeypatch):
     def block(*sets):
         members = pa.array([{"set": 0, "size": len(each), "copies": 1, "tokens": list(each)} for each in sets])
@@ -112,3 +155,9 @@ def test_dropping_too_many_copies_to_broadcast_shuffles_the_texts_once(spark, ma
 
 def test_an_empty_table(spark):
     assert similarity_classes(documents(spark, []), count_links=True).count() == 0
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
+def test_no_words_at_a_high_threshold(spark, rows):
+    found = similarity_classes(documents(spark, rows), Similarity(3, 0.9))
+    assert_same_rows(found, [(doc_id, 0, doc_id) for doc_id, _ in rows])
