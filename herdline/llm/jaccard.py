near_copy_classes: count parts in tasks of bounded size

Symptom: With Spark's default split and shuffle sizes, the tasks that count parts held too much and spilled.
Evidence: In the event log of a local run over 1.02 GB with a 5 GB heap, those tasks held up to 570 MB and spilled 1,632 MB. Parts lay in one row group a file, and their compact rows were merged into shuffle tasks of 4.6 million rows.
Fix: Store parts in small row groups, and limit splits and merged shuffle tasks to 8 MB while counting them. The settings are put back afterwards, and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 860 -> 595 s, shuffle 1.84 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 1.99 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 302 -> 109 MB; at 6 GB of input CPU 4745 -> 3204 s, shuffle 23.77 -> 13.26 GB, spill 2.47 -> 0.00 GB, read 35.14 -> 23.99 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 1074 -> 537 MB; with hot keys, at 0.6 GB of input CPU 617 -> 673 s, shuffle 0.71 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 0.78 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 105 -> 311 MB.

@@ -26,7 +26,7 @@ from herdline.llm.columns import Carried, column
 from herdline.llm.shingles import shingle_sets
 from herdline.operators.components import connected_components, lowest_connected
 from herdline.runtime.hints import broadcast_if_small, computed_side
-from herdline.runtime.session import limited_setting
+from herdline.runtime.session import default_setting, limited_setting
 from herdline.runtime.tasks import runs_in_tasks
 from herdline.runtime.workspace import numbered, scratch_table
 
@@ -36,8 +36,8 @@ _SET_WEIGHT = 128
 _SCREEN_MARGIN = 0.17
 # From this threshold up, a set has fewer parts than that screen has tokens. Further down, parts get ever smaller.
 _PARTS_FROM = Fraction(6, 7)
-# A task holds all parts of its split while it counts them, at many times their size on disk.
-_PARTS_SPLIT_BYTES = 8 * 2**20
+# A task holds all the parts that it reads while it counts them, at many times their stored size.
+_PARTS_TASK_BYTES = 8 * 2**20
 # Up to this many groups of one anchor, opening all for each other costs less than a second pass.
 _FEW_GROUPS = 16
 # Tokens that are compared in one matrix product.
@@ -82,8 +82,7 @@ def similarity_classes(
     """
     texts = docs.select(column(id_column).alias("id"), column(text).alias("text"))
     if similarity.ratio >= _PARTS_FROM:
-        rows = shingle_sets(texts, similarity.width, ["id"], share=0, parts_for=similarity.ratio)
-        rows = numbered(rows.drop("tokens"))
+        rows = _rows_with_parts(texts, similarity)
         sets = _distinct_sets(rows, "row", "max_private")
         kept = _screen_by_parts(rows, sets)
     else:
@@ -141,6 +140,13 @@ def _at_least(share: Fraction, size: Column) -> Column:
     return F.call_function("div", size * share.numerator + (share.denominator - 1), F.lit(share.denominator))
 
 
+def _rows_with_parts(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each text's ``parts`` with a number, ``row``. They are stored in small row groups, as no task reads less."""
+    rows = shingle_sets(texts, similarity.width, ["id"], share=0, parts_for=similarity.ratio)
+    with default_setting(texts.sparkSession, "parquet.block.size", str(_PARTS_TASK_BYTES // 4)):
+        return numbered(rows.drop("tokens"))
+
+
 def _distinct_sets(rows: DataFrame, *least: str) -> DataFrame:
     """One stored row for each set that is not empty, with its ``first_id``, its ``copies`` and the ``least`` values."""
     return scratch_table(
@@ -163,7 +169,10 @@ def _screen_by_parts(rows: DataFrame, sets: DataFrame) -> DataFrame:
     )
     # A part is private to the set of its first row if it occurs just as often as that set does.
     private = holders.groupBy("row", "copies").agg(F.count("*").alias("private"))
-    with limited_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes", _PARTS_SPLIT_BYTES):
+    with (
+        limited_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes", _PARTS_TASK_BYTES),
+        limited_setting(rows.sparkSession, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _PARTS_TASK_BYTES),
+    ):
         return computed_side(
             sets.join(private, ["row", "copies"], "left")
             .where(F.zeroifnull("private") <= F.col("max_private"))

@@ -10,7 +10,7 @@ import pytest
 from herdline.llm import jaccard, shingles
 from herdline.llm.jaccard import Similarity, drop_near_copies, similarity_classes
 from tests.llm.corpus import CLASHING, documents, edited, prose, with_clashes
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, session_settings, task_metrics
 
 
 def brute_force(rows, similarity):
@@ -99,6 +99,23 @@ def test_texts_of_common_shingles_are_set_aside_before_grouping(spark, monkeypat
     assert suspects[0] < 15
 
 
+def test_parts_from_one_large_split_are_counted_in_small_tasks(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(jaccard, "_PARTS_TASK_BYTES", 2**16)
+    rng = random.Random(7)
+    texts = documents(spark, [(number, prose(rng, 100)) for number in range(3000)]).toDF("id", "text").coalesce(1)
+    rows = jaccard._rows_with_parts(texts, Similarity(3, 0.9))
+    sets = jaccard._distinct_sets(rows, "row", "max_private")
+    merging = "spark.sql.adaptive.coalescePartitions"
+    by_size_alone = {f"{merging}.parallelismFirst": "false", f"{merging}.minPartitionSize": "1k"}
+    with session_settings(spark, by_size_alone), task_metrics(spark, tmp_path / "log") as tasks:
+        jaccard._screen_by_parts(rows, sets)
+    written = [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
+    read = [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+    assert max(written) < sum(written) / 4 and max(read) < sum(read) / 4
+    assert spark.conf.get("parquet.block.size", None) is None
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None
+
+
 @pytest.mark.parametrize("ratio", [Fraction(1, 3), Fraction(6, 7), Fraction(9, 10), Fraction(99, 100), Fraction(1)])
 def test_sets_on_the_threshold_share_enough_parts(ratio):
     rng = np.random.default_rng(5)
